@@ -46,6 +46,12 @@ def period_number(time: ColumnOrName, length: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, size), size)
 
 
+def period_start(time: ColumnOrName, length: timedelta) -> Column:
+    """When that period begins. Unlike ``date_trunc`` it never passes through a time zone."""
+    elapsed = period_number(time, length) * micros(length)
+    return F.timestamp_add("MICROSECOND", elapsed, moment(EPOCH))
+
+
 def date_of(time: ColumnOrName) -> Column:
     """The calendar date of a time."""
     return as_column(time).cast("date")

@@ -88,24 +88,34 @@ def lookup(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def repeated_join(many: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For loops: a function that inner-joins ``many`` to one table of values after another.
+def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows shuffled, sorted and cached once, so that joins on the keys need not move them.
 
-    ``many`` is salted, shuffled, sorted and cached once, so each iteration moves only the values.
     Pass stored rows, from which the blocks of a lost executor are cheap to rebuild.
     """
-    salting = Salting.measure(many, [key])
-    tasks = shuffle_partitions(many.sparkSession)
-    placed = salting.scatter(many).repartition(tasks, *salting.columns)
-    placed = placed.sortWithinPartitions(*salting.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield lambda one: placed.join(
-            salting.replicate(one).hint("merge"), salting.columns
-        ).drop(SALT)
+        yield placed
     finally:
         placed.unpersist()
 
 
+@contextmanager
+def repeated_join(many: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that inner-joins ``many`` to one table of values after another.
+
+    ``many`` is salted and :func:`cached_by` its key, so each iteration moves only the values.
+    """
+    salting = Salting.measure(many, [key])
+    with cached_by(salting.scatter(many), salting.columns) as placed:
+
+        def join(one: DataFrame) -> DataFrame:
+            return placed.join(salting.replicate(one).hint("merge"), salting.columns).drop(SALT)
+
+        yield join
+
+
 def _join(
     many: DataFrame, one: DataFrame, keys: list[str], how: str, frequencies_from: DataFrame
 ) -> DataFrame:
