@@ -36,8 +36,11 @@ def interval(length: timedelta) -> Column:
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
-    """Microseconds since 1970."""
-    return F.timestamp_diff("MICROSECOND", moment(EPOCH), as_column(time))
+    """Microseconds since 1970. ``timestamp_diff`` would shift the hour that summer time skips."""
+    day = date_of(time)
+    # An interval casts to whole seconds, so a million times the interval casts to microseconds.
+    within_day = ((as_column(time) - day.cast("timestamp_ntz")) * 1_000_000).cast("bigint")
+    return F.unix_date(day).cast("bigint") * micros(timedelta(days=1)) + within_day
 
 
 def period_number(time: ColumnOrName, length: timedelta) -> Column:

@@ -5,7 +5,7 @@ See Blondel et al., "Fast unfolding of communities in large networks", 2008.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import DEFAULT_SEED, draw
 from starmart.functions.measures import total
 from starmart.graphs.edges import relabelled, summed, undirected
-from starmart.operators.joins import join_many_to_one, lookup, repeated_join
+from starmart.operators.joins import Join, join_many_to_one, lookup, repeated_join
 from starmart.operators.stacking import stack
 from starmart.storage.scratch import materialize, workspace
 
@@ -57,9 +57,7 @@ def communities(
         return materialize(join_many_to_one(members, names, "label").drop("label"))
 
 
-def _best_communities(
-    nodes: DataFrame, along_ties: Callable[[DataFrame], DataFrame], all_degrees: int
-) -> DataFrame:
+def _best_communities(nodes: DataFrame, along_ties: Join, all_degrees: int) -> DataFrame:
     """Add ``best``: of a node's own and neighbouring communities, the one that suits it most.
 
     The ties carry their target's degree, so that the offers need no second join.

@@ -25,7 +25,7 @@ EVIDENCE_SHARE = Fraction(1, 4)
 def similar_audiences(
     page_views: DataFrame, min_similarity: float = 0.4, min_readers: int = 10
 ) -> DataFrame:
-    """All pairs of articles with ``min_readers`` or more whose Jaccard similarity is high enough."""
+    """Every two articles with enough readers whose Jaccard similarity reaches the minimum."""
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
         raise ValueError(f"The least similarity lies above 0 and up to 1, not at {min_similarity}.")

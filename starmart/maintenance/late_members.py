@@ -24,7 +24,7 @@ DELIVERED_COLUMNS = (*ARTICLE_ATTRIBUTES, "updated_at")
 
 
 def unknown_articles(page_views: DataFrame, ad_reports: DataFrame, extract: DataFrame) -> DataFrame:
-    """The logged article ids that the extract lacks, with their views, reports and first arrival."""
+    """Logged article ids that the extract lacks, with their views, reports and first arrival."""
     known = known_ids(extract, "article_id")
 
     def mentions(log: DataFrame, record_id: str, arrival: str, count: str) -> DataFrame:

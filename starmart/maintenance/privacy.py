@@ -57,10 +57,11 @@ def closed_accounts(users: DataFrame, page_views: DataFrame) -> DataFrame:
 def masked_views(
     page_views: DataFrame, articles: DataFrame, ads: DataFrame, secret: str
 ) -> DataFrame:
-    """Views for outside analysts: a token for the reader, masks for names, no device or referrer."""
+    """Views for outside analysts: tokens for readers, masks for names, no device or referrer."""
     dated = page_views.withColumn("event_date", date_of("event_timestamp"))
     described = lookup(
         distinct_views(dated, "user_id", "article_id", "ad_id", "event_date", *ENGAGEMENT_MEASURES),
+        hot_as_in=page_views,
         article_id=newest_versions(articles, "article_id", "category"),
         ad_id=newest_versions(ads, "ad_id", "ad_type"),
     )

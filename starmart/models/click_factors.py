@@ -6,7 +6,7 @@ weak articles looks poor in a plain average; fitting both factors together corre
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from starmart.functions.kpis import rate
 from starmart.functions.measures import DELIVERY_COUNTS
 from starmart.operators.current import latest_reports
-from starmart.operators.joins import cached_by, fits_broadcast, repeated_join
+from starmart.operators.joins import Join, cached_by, fits_broadcast, repeated_join
 from starmart.operators.stacking import stack
 from starmart.storage.scratch import materialize, workspace
 
 ITERATIONS_PER_WRITE = 4
 KEY_OF_KIND = {"ad": "ad_id", "article": "article_id"}
 
-Join = Callable[[DataFrame], DataFrame]
-
 
 def click_factors(ad_reports: DataFrame, iterations: int = 20) -> DataFrame:
     """One row per ad and per article, with its totals and its factor; 1 is average.

@@ -24,7 +24,7 @@ def category_shares(page_views: DataFrame, articles: DataFrame, min_views: int =
     categories = categories.withColumn("category", tidy_label("category")).dropna()
     views = distinct_views(page_views, "user_id", "article_id").dropna()
     return (
-        join_many_to_one(views, categories, "article_id", "inner")
+        join_many_to_one(views, categories, "article_id", "inner", hot_as_in=page_views)
         .groupBy("user_id", "category")
         .count()
         .withColumn("views", F.sum("count").over(Window.partitionBy("user_id")))

@@ -58,13 +58,13 @@ class OutcomeModel:
         sums = sums.toDF("factor", "key", "views", "residual")
         sums.write.mode("overwrite").parquet((folder / "effects").path)
 
-        # One featureless view at each extreme keeps the fit defined however little history there is.
+        # A featureless view at each extreme keeps the fit defined however short the history is.
         anchors = spark.range(1).select(F.explode(F.lit(list(self.extremes))).alias("label"))
         examples = stack([self._with_effects(labelled, folder, own_residual=residual), anchors])
         features = VectorAssembler(inputCols=list(self.factors), outputCol="features")
+        stages = Pipeline(stages=[features, self.regression()])
         with workspace(spark) as work:
-            fitted = Pipeline(stages=[features, self.regression()]).fit(work.keep(examples.fillna(0)))
-        save_model(fitted, folder)
+            save_model(stages.fit(work.keep(examples.fillna(0))), folder)
 
     def score(self, views: DataFrame, folder: Location) -> DataFrame:
         """``view_id``, the true outcome and the prediction of the model saved in the folder."""
@@ -158,7 +158,7 @@ def timed_views(page_views: DataFrame, users: DataFrame, articles: DataFrame) ->
 
 def _described(views: DataFrame, outcome: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     once = distinct_views(views, "received_at", "device_id", outcome, *dimensions)
-    return materialize(lookup(once, **dimensions))
+    return materialize(lookup(once, hot_as_in=views, **dimensions))
 
 
 def _reading_dimensions(users: DataFrame, articles: DataFrame) -> dict[str, DataFrame]:

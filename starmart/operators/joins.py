@@ -1,7 +1,8 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the "many" side.
 
 The other side is measured, and broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``.
-Beyond that both sides are shuffled, with the most frequent keys salted over all tasks.
+Beyond that both sides are shuffled, with the hot keys salted over all tasks. Spark's own skew
+handling is no substitute: it passes over joins whose other side is an aggregate, as most here are.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from starmart.functions.columns import as_column
-from starmart.session import byte_setting, shuffle_partitions
+from starmart.session import byte_setting, run_concurrently, shuffle_partitions
 
 SALT = "_salt"
-MAX_SALTED_KEYS = 512
 PIECES_PER_TASK = 4
+MAX_HOT_KEYS = 1024
 FIELD_BYTES = 8
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, uncompressed, against the session's broadcast threshold."""
@@ -35,7 +38,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Salting:
-    """A plan for cutting a table's most frequent keys into pieces that shuffle apart."""
+    """A plan for cutting a table's hot keys into pieces that shuffle apart.
+
+    Without hot keys it changes nothing, so an existing partitioning on the keys is still used.
+    """
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...]
@@ -43,48 +49,71 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Pick the ``k`` most frequent keys; no other can then hold over ``1 / k`` of the rows."""
-        tasks = shuffle_partitions(rows.sparkSession)
-        counts = rows.groupBy(_key_hash(keys).alias("hash")).count().where("count > 1")
-        hottest = counts.orderBy(F.desc("count")).take(min(2 * tasks, MAX_SALTED_KEYS))
-        return cls(tuple(keys), tuple(row["hash"] for row in hottest), PIECES_PER_TASK * tasks)
+        """A key is hot if it alone would fill a quarter of an average task."""
+        pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        counts = rows.groupBy(_key_hash(keys).alias("hash")).count()
+        all_rows = counts.agg(F.sum("count")).scalar()
+        hot = counts.where((F.col("count") > 1) & (F.col("count") * pieces > all_rows))
+        hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls(tuple(keys), tuple(row["hash"] for row in hottest), pieces)
 
     @property
     def columns(self) -> list[str]:
         """What to join on once both sides are salted."""
-        return [*self.keys, SALT]
+        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row of a hot key in one piece, by its content, so that retried tasks agree."""
+        if not self.hot_hashes:
+            return rows
         content = [as_column(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
         piece = F.pmod(F.xxhash64(*content), F.lit(self.pieces)).cast("int")
         return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy the row of each hot key into all of its pieces."""
+        """Copy each row of a hot key into all of its pieces."""
+        if not self.hot_hashes:
+            return rows
         last_piece = F.when(self._is_hot(), self.pieces - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
+    def join(self, many: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        return self.scatter(many).join(self.replicate(other), self.columns, how).drop(SALT)
+
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(list(self.hot_hashes))
 
 
 def join_many_to_one(
-    many: DataFrame, one: DataFrame, on: str | Sequence[str], how: str = "left"
+    many: DataFrame,
+    one: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    hot_as_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join. Null keys never match."""
-    return _join(many, one, [on] if isinstance(on, str) else list(on), how, frequencies_from=many)
+    """An inner, left, semi or anti equi-join. Null keys never match.
+
+    Finding the hot keys takes a pass over ``many``. If that is costly to compute, name in
+    ``hot_as_in`` the stored table that it comes from, and only a key column of that is scanned.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _plan_join(one, keys, how, many if hot_as_in is None else hot_as_in)(many)
 
 
-def lookup(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
+def lookup(
+    rows: DataFrame, hot_as_in: DataFrame | None = None, **dimensions: DataFrame
+) -> DataFrame:
     """Add the columns of each dimension, joined on the column that its keyword names.
 
     ``lookup(views, user_id=users, ad_id=ads)`` keeps every view; a null or unknown id gets nulls.
     """
-    joined = rows
-    for key, dimension in dimensions.items():
-        joined = _join(joined, dimension, [key], "left", frequencies_from=rows)
-    return joined
+
+    def plan(key: str) -> Join:
+        return _plan_join(dimensions[key], [key], "left", rows if hot_as_in is None else hot_as_in)
+
+    for join in run_concurrently(rows.sparkSession, plan, dimensions):
+        rows = join(rows)
+    return rows
 
 
 @contextmanager
@@ -102,7 +131,7 @@ def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def repeated_join(many: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_join(many: DataFrame, key: str) -> Iterator[Join]:
     """For loops: a function that inner-joins ``many`` to one table of values after another.
 
     ``many`` is salted and :func:`cached_by` its key, so each iteration moves only the values.
@@ -116,13 +145,11 @@ def repeated_join(many: DataFrame, key: str) -> Iterator[Callable[[DataFrame], D
         yield join
 
 
-def _join(
-    many: DataFrame, one: DataFrame, keys: list[str], how: str, frequencies_from: DataFrame
-) -> DataFrame:
+def _plan_join(one: DataFrame, keys: list[str], how: str, hot_as_in: DataFrame) -> Join:
     if fits_broadcast(one):
-        return many.join(F.broadcast(one), keys, how)
-    salting = Salting.measure(frequencies_from, keys)
-    return salting.scatter(many).join(salting.replicate(one), salting.columns, how).drop(SALT)
+        return lambda many: many.join(F.broadcast(one), keys, how)
+    salting = Salting.measure(hot_as_in, keys)
+    return lambda many: salting.join(many, one, how)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

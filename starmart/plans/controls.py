@@ -36,16 +36,20 @@ def warehouse_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def totals_by_name(gold: Layer) -> DataFrame:
-    """Both facts by advertiser and author: it shows the partitions of one, the masks of the other."""
+    """Both facts by advertiser and author, which shows one's partitions and the other's masks."""
+    names = ["advertiser", "author_name"]
     return stack(
         fact.read(gold)
-        .groupBy(F.lit(fact.name).alias("table_name"), "advertiser", "author_name")
+        .groupBy(*names, fact.hash_key)
+        .agg(_row_count(), F.sum(F.col(clicks).cast("bigint")).alias("clicks"))
+        .groupBy(*names)
         .agg(
-            _row_count(),
-            F.count_distinct(fact.hash_key).alias("key_count"),
+            total("row_count").alias("row_count"),
+            F.count(fact.hash_key).alias("key_count"),
             F.min(fact.hash_key).alias("least_hash_key"),
-            total(F.col(clicks).cast("bigint")).alias("click_total"),
+            total("clicks").alias("click_total"),
         )
+        .select(F.lit(fact.name).alias("table_name"), "*")
         for fact, clicks in ((ENGAGEMENT, "clicked_ad"), (AD_PERFORMANCE, "clicks"))
     )
 

@@ -138,6 +138,7 @@ def observed_engagement(
     )
     described = lookup(
         latest_by_key(views, ENGAGEMENT_GRAIN, ARRIVAL_ORDER),
+        hot_as_in=page_views,
         user_id=_user_attributes(users),
         article_id=articles_with_authors(articles, authors, "left").select(
             "article_id", ARTICLES.surrogate_key, "category", "language", "author_name"
@@ -159,6 +160,7 @@ def observed_ad_performance(
     reports = latest_reports(ad_reports.where(has_key(PLACEMENT_DAY)), *DELIVERY_MEASURES)
     described = lookup(
         reports.withColumns({name: F.col(name).cast("double") for name in DELIVERY_MEASURES}),
+        hot_as_in=ad_reports,
         ad_id=_ad_attributes(ads),
         article_id=articles_with_authors(articles, authors, "inner"),
     )

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from starmart.functions.draws import DEFAULT_SEED
 from starmart.operators.clustering import z_ordered
 from starmart.operators.current import ARRIVAL_ORDER
-from starmart.operators.dedup import require_unique
 from starmart.plans import facts
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.storage.tables import Table
@@ -83,8 +82,7 @@ def publish(rows: DataFrame, fact: Fact, gold: Layer) -> None:
     The fact is a snapshot: a matched row is replaced, and moves if its partition values changed.
     A null or repeated hash key is refused before anything is written.
     """
-    require_unique(rows, [fact.hash_key])
-    upsert_unique(fact.table(gold), rows, [fact.hash_key])
+    upsert_unique(fact.table(gold), rows, [fact.hash_key], verify=True)
 
 
 def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) -> None:

@@ -51,7 +51,7 @@ def load_silver(
     dimensions: Sequence[Dimension] = DIMENSIONS,
     mode: str = "overwrite",
 ) -> None:
-    """Refresh each dimension from the bronze table of its name. They do not depend on each other."""
+    """Refresh the dimensions side by side, each from the bronze table of its name."""
     run_concurrently(
         silver.spark, lambda dimension: load_dimension(dimension, bronze, silver, mode), dimensions
     )

@@ -245,6 +245,7 @@ def _bylined_articles(raw: RawTables, how: str) -> DataFrame:
 def _revenue_with_names(raw: RawTables) -> DataFrame:
     named = lookup(
         latest_reports(raw.ad_reports, "revenue"),
+        hot_as_in=raw.ad_reports,
         ad_id=newest_versions(raw.ads, "ad_id", "advertiser"),
         article_id=_bylined_articles(raw, "inner").select("article_id", "author_name"),
     )

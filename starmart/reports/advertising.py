@@ -52,6 +52,7 @@ def kpi_cube(ad_reports: DataFrame, ads: DataFrame, articles: DataFrame) -> Data
     axes = ["ad_type", "format", "category"]
     described = lookup(
         latest_reports(ad_reports, *DELIVERY_MEASURES),
+        hot_as_in=ad_reports,
         ad_id=newest_versions(ads, "ad_id", "ad_type", "format"),
         article_id=newest_versions(articles, "article_id", "category"),
     )
@@ -136,7 +137,7 @@ def flag_comparison(page_views: DataFrame, ads: DataFrame, seed: int = DEFAULT_S
     """
     needed = ["user_id", "ad_id"]
     views = distinct_views(page_views.where(has_key(needed)), *needed, "clicked_ad")
-    typed = lookup(views, ad_id=newest_versions(ads, "ad_id", "ad_type"))
+    typed = lookup(views, hot_as_in=page_views, ad_id=newest_versions(ads, "ad_id", "ad_type"))
     readers = typed.groupBy("user_id", "ad_type").agg(F.avg(is_click().cast("int")).alias("rate"))
 
     rates = [F.when(F.col("ads_flag") == group, F.col("rate")) for group in (0, 1)]

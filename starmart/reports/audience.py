@@ -29,6 +29,7 @@ PACE_WINDOWS_PER_BLOCK = 10
 def sessions(page_views: DataFrame) -> DataFrame:
     """Each reader's visits, with entry and exit article, reading time and ad clicks."""
     timed = page_views.where(has_key(["user_id", "event_timestamp"]))
+    span_keys = timed.select("user_id", span_number())
     spans = number_sessions(spans_of(timed, "user_id"), "user_id")
     spans = materialize(spans.select("user_id", "span_no", "session_no"))
 
@@ -37,7 +38,7 @@ def sessions(page_views: DataFrame) -> DataFrame:
     views = distinct_views(measured, *columns).select("*", span_number())
     place = F.struct(*READING_ORDER)
     return (
-        join_many_to_one(views, spans, ["user_id", "span_no"], "inner")
+        join_many_to_one(views, spans, span_keys.columns, "inner", hot_as_in=span_keys)
         .groupBy("user_id", "session_no")
         .agg(
             F.min("event_timestamp").alias("started_at"),

@@ -19,7 +19,7 @@ FINISHED_PERCENT = 75
 
 
 def engagement_summary(page_views: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each article's audience, reading time, scroll depth and ad clicks; zeros if it went unread."""
+    """Each article's audience, reading time, scroll depth and ad clicks; zeros if unread."""
     views = distinct_views(page_views, "article_id", "user_id", "ad_id", *ENGAGEMENT_MEASURES)
     totals = views.groupBy("article_id").agg(
         F.count("*").alias("views"),
@@ -85,7 +85,7 @@ def top_articles_by_location(page_views: DataFrame, users: DataFrame, top: int =
     homes = homes.withColumn("location", tidy_label("location")).dropna()
 
     counted = (
-        join_many_to_one(readings, homes, "user_id", "inner")
+        join_many_to_one(readings, homes, "user_id", "inner", hot_as_in=page_views)
         .groupBy("location", "week_start", "article_id")
         .agg(F.count("*").alias("readers"), F.sum("count").alias("views"))
     )

@@ -75,8 +75,9 @@ def measure_quantiles(page_views: DataFrame, articles: DataFrame) -> DataFrame:
     sound = {"read_time_seconds": sound_read_time(), "scroll_depth": sound_scroll_depth()}
     views = distinct_views(page_views.withColumns(sound), "article_id", *sound)
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    categories = newest_versions(articles, "article_id", "category")
     return (
-        lookup(views, article_id=newest_versions(articles, "article_id", "category"))
+        lookup(views, hot_as_in=page_views, article_id=categories)
         .unpivot("category", list(sound), "measure", "value")
         .dropna(subset="value")
         .groupBy("category", "measure")

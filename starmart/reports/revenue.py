@@ -44,7 +44,8 @@ def by_location(ad_reports: DataFrame, page_views: DataFrame, users: DataFrame)
     Reports that cover no logged view make one unallocated row, so the total is preserved.
     """
     dated = page_views.withColumn("event_date", date_of("event_timestamp"))
-    views = distinct_views(dated.where(has_key(PLACEMENT_DAY)), *PLACEMENT_DAY, "user_id")
+    shown = dated.where(has_key(PLACEMENT_DAY))
+    views = distinct_views(shown, *PLACEMENT_DAY, "user_id")
     views_per_report = views.groupBy(*PLACEMENT_DAY).agg(F.count("*").alias("views"))
     reports = latest_reports(ad_reports, "revenue")
     reports = materialize(reports.join(views_per_report, list(PLACEMENT_DAY), "left"))
@@ -52,7 +53,7 @@ def by_location(ad_reports: DataFrame, page_views: DataFrame, users: DataFrame)
     share = (F.col("revenue") / F.col("views")).alias("share")
     shares = reports.dropna(subset="views").select(*PLACEMENT_DAY, share)
     readers = (
-        join_many_to_one(views, shares, PLACEMENT_DAY, "inner")
+        join_many_to_one(views, shares, PLACEMENT_DAY, "inner", hot_as_in=shown)
         .groupBy("user_id")
         .agg(F.count("*").alias("views"), finite_total("share").alias("revenue"))
         .join(newest_versions(users, "user_id", "location"), "user_id", "left")
@@ -85,7 +86,7 @@ def author_scorecard(
     )
     views = distinct_views(page_views, "article_id", "user_id")
     audience = (
-        join_many_to_one(views, bylines, "article_id", "inner")
+        join_many_to_one(views, bylines, "article_id", "inner", hot_as_in=page_views)
         .groupBy("author_id")
         .agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("readers"))
     )

@@ -52,7 +52,7 @@ TYPE_TESTS: Mapping[str, Callable[[Column], Column]] = {
 
 def lines_of(content: str, limit: int = -1) -> Column:
     """A file's lines, without byte-order mark and without their LF or CRLF."""
-    return F.split(F.regexp_replace(content, r"\A﻿", ""), r"\r?\n", limit)
+    return F.split(F.regexp_replace(content, r"\A\ufeff", ""), r"\r?\n", limit)
 
 
 def column_names(header_fields: Column) -> Column:

@@ -60,7 +60,8 @@ def parse_documents(files: DataFrame, fields: Fields = ARTICLE_FIELDS) -> DataFr
     wrapped = F.concat(F.lit("["), "content", F.lit(',"'), "seal", F.lit('"]'))
     parsed = sealed.select("path", "seal", _elements(F.try_parse_json(wrapped)).alias("parts"))
     document = F.when(F.get("parts", 1).try_cast("string") == F.col("seal"), F.get("parts", 0))
-    listed = parsed.select("path", F.coalesce(_elements(document), F.array(document)).alias("items"))
+    items = F.coalesce(_elements(document), F.array(document))
+    listed = parsed.select("path", items.alias("items"))
 
     one_null = F.array(F.lit(None).cast("variant"))
     objects = F.when(F.forall("items", _is_object), F.col("items")).otherwise(one_null)

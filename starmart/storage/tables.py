@@ -158,11 +158,9 @@ class WholeTable(Table):
     def _live_slot(self) -> Location | None:
         """The folder that the catalog points at, unless the table is attached elsewhere."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        location = json.loads(details)["location"].rstrip("/")
-        for slot in self.SLOTS:
-            if location.endswith(f"/{slot}"):
-                return self.folder / slot
-        return None
+        location = Location(self.spark, json.loads(details)["location"]).absolute()
+        slots = (self.folder / slot for slot in self.SLOTS)
+        return next((slot for slot in slots if slot.absolute() == location), None)
 
     def _idle_slot(self) -> Location:
         live = self._live_slot()
@@ -290,8 +288,8 @@ class PartitionedTable(Table):
 
     def _partitions(self, rows: DataFrame) -> dict[str, list[str | None]]:
         """Partition values by their encoded form: one entry per folder, as in the catalog."""
-        texts = self._partition_texts()
-        return dict(rows.select(encode_key(*texts), F.array(*texts)).distinct().collect())
+        values, texts = rows.select(*self.partitioned_by).distinct(), self._partition_texts()
+        return dict(values.select(encode_key(*texts), F.array(*texts)).collect())
 
     def _within(self, partitions: Mapping[str, object]) -> Column:
         return encode_key(*self._partition_texts()).isin(list(partitions))

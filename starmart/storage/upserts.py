@@ -42,19 +42,30 @@ def upsert(
 
 
 def upsert_unique(
-    table: Table, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()
+    table: Table,
+    source: DataFrame,
+    keys: Sequence[str],
+    newer_by: Sequence[str] = (),
+    verify: bool = False,
 ) -> None:
     """The cheaper upsert for a table and a source that both hold one row per key.
 
-    The caller vouches for that. Null is a key like any other. With ``newer_by``, a stored row
-    gives way only to one that is later by those columns, so deliveries may come in any order, and
-    a delivery that brings nothing new touches no file.
+    With ``verify``, a source with a repeated or null key is refused. Without, the caller vouches
+    for it, and null is a key like any other. With ``newer_by``, a stored row gives way only to one
+    that is later by those columns, so deliveries may come in any order, and a delivery that brings
+    nothing new touches no file.
     """
+
+    def verified(rows: DataFrame) -> DataFrame:
+        if verify:
+            require_unique(rows, keys)
+        return rows
+
     if not table.exists():
-        table.replace(source)
+        table.replace(verified(source))
         return
     with workspace(table.spark) as work:
-        source = work.keep(table.conform(source))
+        source = verified(work.keep(table.conform(source)))
         if newer_by:
             stored = table.read_for_update()
             if _partitioned_by_key(table, keys):

@@ -38,7 +38,7 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table])
         if self.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        # By default Spark skips a file dated a week before the newest one; late files are normal here.
+        # By default Spark skips files a week older than the newest, and here they can be.
         return reader.option("maxFileAge", "3650d").parquet(self.path)
 
     def start(

@@ -72,8 +72,7 @@ def stream_hourly_engagement(
     raw = RawTables(spark, data_dir)
     warehouse = warehouse_with_dimensions(raw, warehouse, [ARTICLES])
     backfill(live.update_hourly_engagement, raw.location("page_views"), warehouse)
-    columns = ["hour_start", "category", "views", "avg_read_time", "ad_views", "ad_clicks"]
-    return warehouse.gold.read(live.HOURLY_ENGAGEMENT).select(*columns)
+    return warehouse.gold.read(live.HOURLY_ENGAGEMENT).select(*live.HOURLY_COLUMNS)
 
 
 def stream_trending_articles(

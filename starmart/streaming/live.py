@@ -39,9 +39,10 @@ TRENDING_ARTICLES = "trending_articles"
 DEVICE_SESSIONS = "device_sessions"
 
 ON_TIME = timedelta(hours=24)
-# The next on-time event can lie this far behind the latest one; Spark drops a tie, hence the second.
+# How far the next on-time event can lie behind the latest, plus a second since Spark drops a tie.
 WATERMARK_DELAY = f"{int((ON_TIME + MAX_CLOCK_LEAD).total_seconds()) + 1} seconds"
 
+HOURLY_COLUMNS = ("hour_start", "category", "views", "avg_read_time", "ad_views", "ad_clicks")
 HOURLY_SUMS = ("views", "timed_views", "read_seconds", "ad_views", "ad_clicks")
 SESSION_SUMS = ("views", "anonymous_views", "ad_clicks")
 SESSION_PARTITIONS = {"ended_on": "date"}

@@ -7,7 +7,8 @@ import pytest
 
 from starmart.session import build_session
 from starmart.storage.warehouse import Warehouse
-from tests.support import session_settings
+from tests.awkward_tables import write_awkward_tables
+from tests.support import LARGE_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,15 +17,24 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         },
     )
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def demanding_spark(spark):
+    """A second session with the plans of large data, in a time zone far from UTC's rules."""
+    session = spark.newSession()
+    for name, value in {**LARGE_PLANS, "spark.sql.session.timeZone": "America/St_Johns"}.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the raw tables at each scale."""
@@ -36,6 +46,18 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.sandbox(spark)
@@ -43,10 +65,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def large_plans(spark):
-    """Plan as for large data: nothing is small enough to broadcast or to share a task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_PLANS):
         yield

@@ -9,12 +9,76 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.raw import SCHEMAS
+from starmart.storage.files import Location
 
 TOLERANCE = 1e-9
 
+# Plan as for large data: nothing is small enough to broadcast or to share a task.
+LARGE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+# A made-up landing folder. Its extracts have no version columns, and one article has no author.
+SMALL_DELIVERY = {
+    "dim_users.csv": "user_id,location\n1,Aston\n2,\n",
+    "dim_authors.csv": "author_id,name,department,language_specialization\n1,A. Madeup,News,en\n",
+    "dim_ads.csv": (
+        "ad_id,ad_type,advertiser,format\n"
+        "1,banner,Madeup Ltd,image\n1,banner,Madeup Ltd,image\n2,video,Madeup/2,text\n3,,,\n"
+    ),
+    "dim_articles.csv": (
+        "article_id,author_id,title,category,publish_date,language\n"
+        "1,1,First,news,2025-01-01,en\n2,1,Second,sport,2025-01-02,de\n3,,Third,,,\n"
+    ),
+}
+
+
+class Stopped(Exception):
+    """Raised where a test pretends that the process was killed."""
+
+
+def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows as tuples, or as dicts whose missing columns are null."""
+    declared = [column.split() for column in schema.split(",")]
+    fields = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in declared])
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame. ``schema`` is a column list or the name of a raw table."""
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_raw_table(table: str, rows: Iterable[tuple | dict], file: Path) -> None:
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), file)
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def local_path(location: Location) -> Path:
+    return Path(location.path.removeprefix("file:"))
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
