@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, salted_join
 from starmart.operators.ordered import OrderedRows, row_number
 from starmart.storage.scratch import materialize
 
@@ -31,10 +31,11 @@ def similar_audiences(
         raise ValueError(f"The least similarity lies above 0 and up to 1, not at {min_similarity}.")
     audiences = materialize(_ordered_audiences(page_views, min_readers))
     pair = ["small", "large", "small_size", "large_size"]
+    readers = audiences.select("article_id", "user_id")
+    of_small, of_large = readers.toDF("small", "user_id"), readers.toDF("large", "user_id")
     overlaps = (
-        _candidates(audiences, threshold)
-        .join(audiences.select(F.col("article_id").alias("small"), "user_id"), "small")
-        .join(audiences.select(F.col("article_id").alias("large"), "user_id"), ["large", "user_id"])
+        salted_join(of_small, _candidates(audiences, threshold), "small")
+        .join(of_large, ["large", "user_id"])
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_readers"))
     )
@@ -86,7 +87,7 @@ def _candidates(audiences: DataFrame, threshold: Fraction) -> DataFrame:
     overlap = needed_overlap(small_size, large_size)
     is_smaller = F.array(small_size, "small") < F.array(large_size, "large")
     return (
-        smalls.join(larges, "user_id")
+        salted_join(larges, smalls, "user_id")
         .where(is_smaller & (small_size >= least_small_size))
         .where(at_front("small", overlap) & at_front("large", overlap))
         .groupBy("small", "large", "small_size", "large_size")

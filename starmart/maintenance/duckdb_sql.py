@@ -5,6 +5,7 @@ from __future__ import annotations
 from starmart.duckdb_sql import (
     ADS,
     ARTICLES,
+    AUTHORS,
     LATEST_REPORTS,
     REPORT_RECENCY,
     USERS,
@@ -12,7 +13,9 @@ from starmart.duckdb_sql import (
     finite_sum,
     hash_key,
     newest,
+    newest_first,
 )
+from starmart.plans.duckdb_sql import OBSERVED_ENGAGEMENT
 
 USER_HISTORY = """
     WITH saves AS (
@@ -108,3 +111,47 @@ ENGAGEMENT_KEY_MAPPING = f"""
                  {hash_key("article_id", "user_id", "ad_id")} AS hash_key
           FROM page_views)
 """
+
+_ENGAGEMENT_WITH_CURRENT_ARTICLES = f"""
+    WITH offers AS (
+        SELECT *, min(delivery) OVER (PARTITION BY article_id, author_id) AS first_delivery
+        FROM (SELECT *, 1 AS delivery FROM {newest("raw_articles", "article_id, author_id")}
+              UNION ALL
+              SELECT * REPLACE (2 AS load_no)
+              FROM {newest("article_updates", "article_id, author_id")})
+        QUALIFY delivery = max(delivery) OVER (PARTITION BY article_id, author_id)
+    ), members AS (
+        SELECT *, row_number() OVER (
+                      ORDER BY first_delivery, {hash_key("article_id", "author_id")}) AS member
+        FROM offers
+    ), current AS (
+        SELECT article_id, member AS new_key, category AS new_category, language AS new_language,
+               (SELECT nullif(name, '') FROM {AUTHORS} WHERE author_id = members.author_id)
+                   AS new_name
+        FROM members
+        QUALIFY row_number() OVER (
+            PARTITION BY article_id ORDER BY {newest_first("raw_articles")}) = 1
+    )
+    SELECT fact.*, new_key, new_category, new_language, new_name
+    FROM ({OBSERVED_ENGAGEMENT}) fact
+    LEFT JOIN members ON member = dim_articles_sk_id
+    LEFT JOIN current USING (article_id)
+"""
+
+REFRESHED_ENGAGEMENT = f"""
+    SELECT * EXCLUDE (new_key, new_category, new_language, new_name)
+             REPLACE (new_key AS dim_articles_sk_id, new_category AS category,
+                      new_language AS article_language, new_name AS author_name)
+    FROM ({_ENGAGEMENT_WITH_CURRENT_ARTICLES})
+"""
+
+STALE_ENGAGEMENT_ROWS = f"""
+    SELECT unnest(['dim_users', 'dim_articles', 'dim_ads']) AS dimension, count(*) AS fact_rows,
+           count(*) - unnest([count(dim_users_sk_id), count(dim_articles_sk_id),
+                              count(dim_ads_sk_id)]) AS unkeyed_rows,
+           0::bigint AS dangling_rows,
+           unnest([0, count(*) FILTER ((dim_articles_sk_id, category, article_language, author_name)
+                      IS DISTINCT FROM (new_key, new_category, new_language, new_name)), 0])
+               AS stale_rows
+    FROM ({_ENGAGEMENT_WITH_CURRENT_ARTICLES})
+"""

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import moment
-from starmart.maintenance import history, late_members, privacy, restatement
+from starmart.maintenance import fact_refresh, history, late_members, privacy, restatement
 from starmart.maintenance.key_migration import key_mapping
 from starmart.operators.current import PLACEMENT_DAY, known_ids
 from starmart.operators.dedup import has_key
 from starmart.plans.extracts import warehouse_with_dimensions
 from starmart.plans.facts import ENGAGEMENT_GRAIN
-from starmart.plans.silver import ARTICLES
+from starmart.plans.gold import OBSERVED_ENGAGEMENT, publish_observed_engagement
+from starmart.plans.silver import ARTICLES, merge_dimension
 from starmart.sources.raw import RawTables
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
@@ -97,9 +98,9 @@ def masked_engagement_export(
 ) -> DataFrame:
     """Export views without personal data. For a real export, pass a secret that only you know."""
     raw = RawTables(spark, data_dir)
-    folder = (warehouse or Warehouse.sandbox(spark)).root / "exports" / "engagement"
+    folder = (warehouse or Warehouse.sandbox(spark)).new_version("exports", "engagement")
     views = privacy.masked_views(raw.page_views, raw.articles, raw.ads, secret)
-    views.write.mode("overwrite").parquet(folder.path)
+    views.write.parquet(folder.path)
     return spark.read.schema(views.schema).parquet(folder.path)
 
 
@@ -109,3 +110,27 @@ def fact_key_migration(
     """Store the mapping from concatenated engagement keys to unambiguous ones."""
     mapping = key_mapping(RawTables(spark, data_dir).page_views, ENGAGEMENT_GRAIN)
     return (warehouse or Warehouse.sandbox(spark)).silver.store("engagement_key_mapping", mapping)
+
+
+def stale_fact_audit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Count the published engagement rows that the article updates have left out of date."""
+    warehouse = _published_before_updates(RawTables(spark, data_dir), warehouse)
+    return fact_refresh.audit(OBSERVED_ENGAGEMENT.read(warehouse.gold), warehouse.silver)
+
+
+def refresh_fact_attributes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Carry the article updates into the published engagement fact, without the view log."""
+    warehouse = _published_before_updates(RawTables(spark, data_dir), warehouse)
+    fact_refresh.refresh(OBSERVED_ENGAGEMENT, warehouse)
+    return OBSERVED_ENGAGEMENT.read(warehouse.gold)
+
+
+def _published_before_updates(raw: RawTables, warehouse: Warehouse | None) -> Warehouse:
+    warehouse = warehouse_with_dimensions(raw, warehouse)
+    publish_observed_engagement(raw.page_views, warehouse)
+    merge_dimension(raw.article_updates.drop("load_no"), ARTICLES, warehouse.silver)
+    return warehouse

@@ -12,7 +12,6 @@ from starmart.models import churn, forecast, segments, view_outcomes
 from starmart.models.categories import suggest_categories
 from starmart.models.click_factors import click_factors
 from starmart.models.recommendations import recommend
-from starmart.models.saving import model_folder
 from starmart.models.view_outcomes import CLICKS, READ_TIME, OutcomeModel
 from starmart.sources.raw import RawTables
 from starmart.storage.scratch import materialize
@@ -81,7 +80,7 @@ def reader_churn_model(
     cutoff: datetime = CHURN_CUTOFF,
 ) -> DataFrame:
     """Each active reader's chance of staying away for the four weeks from the cutoff's date."""
-    folder = model_folder(warehouse or Warehouse.sandbox(spark), "churn")
+    folder = (warehouse or Warehouse.sandbox(spark)).new_version("models", "churn")
     days = materialize(churn.daily_views(RawTables(spark, data_dir).page_views))
     churn.train(days, cutoff.date(), folder)
     return churn.score(days, cutoff.date(), folder)
@@ -100,13 +99,14 @@ def fill_missing_category(
     cutoff: datetime = CUTOFF,
 ) -> DataFrame:
     """A category from the title for articles that lack one, and for those held out as a check."""
-    folder = model_folder(warehouse or Warehouse.sandbox(spark), "category")
+    folder = (warehouse or Warehouse.sandbox(spark)).new_version("models", "category")
     return suggest_categories(RawTables(spark, data_dir).articles, cutoff.date(), folder)
 
 
 def _backtest(
     model: OutcomeModel, views: DataFrame, cutoff: datetime, warehouse: Warehouse
 ) -> DataFrame:
-    folder, is_past = model_folder(warehouse, model.outcome), F.col("received_at") < moment(cutoff)
+    folder = warehouse.new_version("models", model.outcome)
+    is_past = F.col("received_at") < moment(cutoff)
     model.train(views.where(is_past), folder)
     return model.score(views.where(~is_past), folder)

@@ -1,19 +1,14 @@
-"""Keeping fitted models."""
+"""Keeping fitted models. Each goes to a new folder, so one that is in use is never replaced."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 
 from starmart.storage.files import Location
-from starmart.storage.warehouse import Warehouse
-
-
-def model_folder(warehouse: Warehouse, name: str) -> Location:
-    return warehouse.root / "models" / name
 
 
 def save_model(model: PipelineModel, folder: Location) -> None:
-    model.write().overwrite().save((folder / "stages").path)
+    model.save((folder / "stages").path)
 
 
 def load_model(folder: Location) -> PipelineModel:

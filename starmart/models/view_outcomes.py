@@ -56,7 +56,7 @@ class OutcomeModel:
         values = labelled.unpivot("label", list(self.factors), "factor", "key")
         sums = values.groupBy("factor", "key").agg(F.count("*"), F.sum(residual))
         sums = sums.toDF("factor", "key", "views", "residual")
-        sums.write.mode("overwrite").parquet((folder / "effects").path)
+        sums.write.parquet((folder / "effects").path)
 
         # A featureless view at each extreme keeps the fit defined however short the history is.
         anchors = spark.range(1).select(F.explode(F.lit(list(self.extremes))).alias("label"))

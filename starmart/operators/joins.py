@@ -77,13 +77,18 @@ class Salting:
         last_piece = F.when(self._is_hot(), self.pieces - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
 
-    def join(self, many: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, many: DataFrame, other: DataFrame, how: str) -> DataFrame:
         return self.scatter(many).join(self.replicate(other), self.columns, how).drop(SALT)
 
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(list(self.hot_hashes))
 
 
+def salted_join(many: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner join with the hot keys of ``many`` salted. ``other`` may repeat keys too."""
+    return Salting.measure(many, [key]).join(many, other, "inner")
+
+
 def join_many_to_one(
     many: DataFrame,
     one: DataFrame,

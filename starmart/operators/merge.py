@@ -51,13 +51,18 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def newer_than(
-    offers: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+    offers: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ties_win: bool = False,
 ) -> DataFrame:
-    """The offers whose key is new, or that come strictly later by ``order`` than its stored row."""
+    """The offers whose key is new, or that come later by ``order`` than its stored row."""
     compared = [as_column(name) for name in (*keys, *order)]
     rank = precedence(offers.select(*compared), keys, order)
     standing = stored.select(*_renamed_keys(keys), rank.alias("_standing"))
-    return offers.join(standing, [*_same_key(keys), F.col("_standing") >= rank], "left_anti")
+    outranked = F.col("_standing") > rank if ties_win else F.col("_standing") >= rank
+    return offers.join(standing, [*_same_key(keys), outranked], "left_anti")
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -86,13 +86,16 @@ def publish(rows: DataFrame, fact: Fact, gold: Layer) -> None:
 
 
 def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) -> None:
-    """Merge any stretch of the view log into gold. An earlier view never replaces a later one."""
+    """Merge any stretch of the view log into gold.
+
+    An earlier view never replaces a later one. The same view does, with today's attributes.
+    """
     users, articles, authors, ads = (
         warehouse.silver.read(dimension.name) for dimension in (USERS, ARTICLES, AUTHORS, ADS)
     )
     rows = facts.observed_engagement(page_views, users, articles, authors, ads)
     table = OBSERVED_ENGAGEMENT.table(warehouse.gold)
-    upsert_unique(table, rows, [facts.ENGAGEMENT_KEY], newer_by=ARRIVAL_ORDER)
+    upsert_unique(table, rows, [facts.ENGAGEMENT_KEY], newer_by=ARRIVAL_ORDER, ties_win=True)
 
 
 def publish_observed_ad_performance(ad_reports: DataFrame, warehouse: Warehouse) -> None:

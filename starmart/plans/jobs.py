@@ -23,17 +23,20 @@ from starmart.plans.extracts import READER_PANEL, load_numbers, warehouse_with_d
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT, SYNTHETIC_FACTS, Fact
 from starmart.plans.runs import GoldRun, load_article_changes, resume_gold
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, DIMENSIONS, USERS, Dimension
-from starmart.session import run_concurrently
+from starmart.session import run_concurrently, shuffle_partitions
 from starmart.sources import csv_text, json_text
 from starmart.sources.archive import USERS_FILE, files_named, manifest
 from starmart.sources.raw import RawTables
 from starmart.storage import upserts
+from starmart.storage.layout import lookup_cost
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
 # A fixed default makes the jobs reproducible; scheduled loads pass their own time.
 AS_OF = datetime(2025, 5, 1)
 RUN_INTERVAL = timedelta(days=1)
+# Four ranges of each key: with fewer files there is too little to skip for a comparison.
+MIN_CLUSTERED_FILES = 16
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,15 +242,11 @@ def resume_gold_after_stop(
 def zorder_cluster(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Cluster both facts on their surrogate keys, and show which file holds each row.
-
-    The clustered tables are unpartitioned: a lookup by key would have to open every partition.
-    """
+    """Cluster both facts on their surrogate keys, and show which file holds each row."""
     warehouse = _panel_warehouse(RawTables(spark, data_dir), warehouse)
 
     def placed_rows(fact: Fact) -> DataFrame:
-        clustered = replace(fact, name=f"{fact.name}_clustered", partitioned_by={})
-        clustered.table(warehouse.gold).replace(gold.synthetic_rows(fact, warehouse.silver, as_of))
+        clustered = _stored_for_clustering(fact, warehouse, as_of)
         gold.cluster(clustered, warehouse.gold)
         first, second = fact.clustered_by
         keys = warehouse.gold.read(clustered.name).select(
@@ -263,6 +262,27 @@ def zorder_cluster(
     return placed.select("table_name", "hash_key", "first_key", "second_key", Z_VALUE, "file_name")
 
 
+def clustering_benefit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The share of the ad fact that a filter on either key reads, before and after clustering."""
+    raw = RawTables(spark, data_dir)
+    warehouse = warehouse_with_dimensions(raw, warehouse, (ADS, ARTICLES, AUTHORS))
+    fact = _stored_for_clustering(AD_PERFORMANCE, warehouse, as_of)
+
+    def costs(layout: str) -> DataFrame:
+        return stack(
+            lookup_cost(warehouse.gold.read(fact.name), key).select(
+                F.lit(layout).alias("layout"), F.lit(key).alias("key_name"), "*"
+            )
+            for key in fact.clustered_by
+        )
+
+    before = materialize(costs("as_loaded"))
+    gold.cluster(fact, warehouse.gold, files=max(shuffle_partitions(spark), MIN_CLUSTERED_FILES))
+    return stack([before, costs("clustered")])
+
+
 def observed_engagement_fact(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -291,6 +311,13 @@ def _panel_warehouse(raw: RawTables, warehouse: Warehouse | None) -> Warehouse:
     return warehouse_with_dimensions(raw, warehouse, extracts=READER_PANEL)
 
 
+def _stored_for_clustering(fact: Fact, warehouse: Warehouse, as_of: datetime) -> Fact:
+    """The fact in an unpartitioned table, as a lookup by key would have to open every partition."""
+    flat = replace(fact, name=f"{fact.name}_clustered", partitioned_by={})
+    flat.table(warehouse.gold).replace(gold.synthetic_rows(fact, warehouse.silver, as_of))
+    return flat
+
+
 def _republished(
     fact: Fact, raw: RawTables, warehouse: Warehouse | None, as_of: datetime
 ) -> DataFrame:

@@ -145,3 +145,16 @@ VIEWS_AGAINST_REPORTS = f"""
     FULL JOIN {LATEST_REPORTS} USING (ad_id, article_id, event_date)
     WHERE ad_id IS NOT NULL AND article_id IS NOT NULL AND event_date IS NOT NULL
 """
+
+_CAUGHT_BY_EACH_WAIT = ", ".join(
+    f"""count(DISTINCT view_id) FILTER (
+            received_at - event_timestamp BETWEEN -INTERVAL 5 MINUTE AND INTERVAL 1 {unit}
+        ) AS within_{unit}"""
+    for unit in ("minute", "hour", "day", "week")
+)
+
+ARRIVAL_DELAYS = f"""
+    SELECT received_at::date AS received_date, count(DISTINCT view_id) AS views,
+           count(*) - views AS copies, {_CAUGHT_BY_EACH_WAIT}
+    FROM page_views GROUP BY received_date
+"""

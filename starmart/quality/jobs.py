@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.stacking import stack
 from starmart.quality import keys, reconciliation, validation
 from starmart.quality.profile import profile_columns
+from starmart.quality.timeliness import arrival_delays
 from starmart.sources.archive import USERS_FILE, files_named
 from starmart.sources.raw import RawTables
 from starmart.storage.scratch import workspace
@@ -96,3 +97,8 @@ def reconcile_views_with_reports(spark: SparkSession, data_dir: str) -> DataFram
     """Logged ad views against the ad server's reports, to find delivery that went unbilled."""
     raw = RawTables(spark, data_dir)
     return reconciliation.views_against_reports(raw.page_views, raw.ad_reports)
+
+
+def view_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many views came twice and how many within a minute, hour, day and week."""
+    return arrival_delays(RawTables(spark, data_dir).page_views)

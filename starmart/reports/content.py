@@ -1,10 +1,11 @@
-"""How articles are read."""
+"""How articles are found and read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.kpis import rate
 from starmart.functions.measures import is_ad_click, sound_read_time, sound_scroll_depth
 from starmart.functions.text import tidy_label
 from starmart.functions.times import date_of, week_start
@@ -17,6 +18,9 @@ from starmart.plans.facts import ENGAGEMENT_MEASURES
 ENGAGED_SECONDS = 30
 FINISHED_PERCENT = 75
 
+# The host of an address. Spark's URL parser gives up on the stray spaces that real referrers hold.
+HOST_PATTERN = r"^ *[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#: ]+)"
+
 
 def engagement_summary(page_views: DataFrame, articles: DataFrame) -> DataFrame:
     """Each article's audience, reading time, scroll depth and ad clicks; zeros if unread."""
@@ -111,3 +115,26 @@ def age_curve(page_views: DataFrame, articles: DataFrame) -> DataFrame:
     category = Window.partitionBy("category")
     share = F.sum("views").over(category.orderBy("age_days")) / F.sum("views").over(category)
     return ages.withColumn("cumulative_share", share)
+
+
+def traffic_sources(page_views: DataFrame) -> DataFrame:
+    """How many readers each linking site sends, and how they read and click. Null is no link."""
+    sourced = page_views.withColumns(
+        {
+            "host": tidy_label(F.regexp_extract("referrer", HOST_PATTERN, 1)),
+            "seconds": sound_read_time(),
+            "clicked": is_ad_click(),
+        }
+    )
+    return (
+        distinct_views(sourced, "host", "user_id", "ad_id", "seconds", "clicked")
+        .groupBy("host")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_distinct("user_id").alias("readers"),
+            F.avg("seconds").alias("avg_read_time"),
+            F.count("ad_id").alias("ad_views"),
+            F.count_if("clicked").alias("ad_clicks"),
+        )
+        .withColumn("click_rate", rate("ad_clicks", "ad_views"))
+    )

@@ -208,6 +208,14 @@ AGE_CURVE = f"""
     WHERE age_days >= 0
 """
 
+TRAFFIC_SOURCES = f"""
+    SELECT {tidy("regexp_extract(referrer, '^ *[A-Za-z]+://([^/?#@]*@)?([^/?#: ]+)', 2)")} AS host,
+           count(*) AS views, count(DISTINCT user_id) AS readers,
+           avg(read_time_seconds) {_SOUND_TIME} AS avg_read_time, count(ad_id) AS ad_views,
+           count(*) FILTER ({AD_CLICK}) AS ad_clicks, {rate("ad_clicks", "ad_views")} AS click_rate
+    FROM {VIEWS} GROUP BY host
+"""
+
 READER_SESSIONS = f"""
     WITH marked AS (
         SELECT *, coalesce(event_timestamp > lag(event_timestamp) OVER reading + INTERVAL 30 MINUTE,

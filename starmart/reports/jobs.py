@@ -106,6 +106,11 @@ def article_age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.age_curve(raw.page_views, raw.articles)
 
 
+def traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience, reading time and ad click rate that each linking site brings."""
+    return content.traffic_sources(RawTables(spark, data_dir).page_views)
+
+
 def reader_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signed-in reader's visits."""
     return audience.sessions(RawTables(spark, data_dir).page_views)

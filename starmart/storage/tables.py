@@ -34,6 +34,10 @@ class SchemaMismatchError(ValueError):
     """Rows cannot be added to a table without losing columns or digits."""
 
 
+class ForeignTableError(RuntimeError):
+    """The catalog has a table of this name that was not made here and must not be written to."""
+
+
 class Table(ABC):
     """A catalog table that may not exist yet. ``name`` is qualified and quoted."""
 
@@ -97,11 +101,22 @@ class Table(ABC):
     def _register_from_folder(self) -> bool:
         """Enter the table in the catalog if its folder holds one."""
 
+    def _catalog_location(self) -> Location | None:
+        """Where the catalog says that the table lies; None if it has no entry."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
+        details = json.loads(description[0][0])
+        if details["type"] != "EXTERNAL":
+            raise ForeignTableError(f"{self.name} is {details['type']}; choose another name.")
+        return Location(self.spark, details["location"]).absolute()
+
     def _register(self, schema: StructType, location: Location) -> None:
         """(Re)make the catalog entry. The table is external, so this touches no file."""
         partitions = ", ".join(map(quoted, self.partitioned_by))
         clause = f"PARTITIONED BY ({partitions})" if partitions else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self._catalog_location():
+            self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) "
             f"USING parquet {clause} LOCATION :location",
@@ -157,8 +172,7 @@ class WholeTable(Table):
 
     def _live_slot(self) -> Location | None:
         """The folder that the catalog points at, unless the table is attached elsewhere."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
-        location = Location(self.spark, json.loads(details)["location"]).absolute()
+        location = self._catalog_location()
         slots = (self.folder / slot for slot in self.SLOTS)
         return next((slot for slot in slots if slot.absolute() == location), None)
 
@@ -210,8 +224,7 @@ class PartitionedTable(Table):
         if not self.exists():
             self.replace(rows)
             return
-        writer = _appender(self._balanced(self.conform(rows)))
-        writer.partitionBy(*self.partitioned_by).parquet(self.folder.path)
+        self._write(_appender(self._balanced(self.conform(rows))))
         self._sync_catalog()
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -253,7 +266,11 @@ class PartitionedTable(Table):
         staged.remove()
 
     def discard_history(self) -> None:
-        """Nothing to do: partitions are overwritten where they lie."""
+        # Partitions are overwritten where they lie; only a stopped rewrite leaves a staged copy.
+        nothing = self.read_for_update().limit(0)
+        for leftover in self._staging.children():
+            if leftover.is_folder():
+                nothing.write.mode("overwrite").parquet(leftover.path)
 
     def _finish_pending(self, layout: Transform | None = None) -> None:
         """Carry out the noted overwrite, if any. Doing so twice does no harm."""
@@ -299,7 +316,11 @@ class PartitionedTable(Table):
         return rows.hint("rebalance", *self.partitioned_by)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        self._write(rows.write.mode("overwrite").option("partitionOverwriteMode", mode))
+
+    def _write(self, writer: DataFrameWriter) -> None:
+        if self._catalog_location() not in (None, self.folder.absolute()):
+            raise ForeignTableError(f"{self.name} does not lie in {self.folder.path}.")
         writer.partitionBy(*self.partitioned_by).parquet(self.folder.path)
 
     def _sync_catalog(self) -> None:

@@ -46,6 +46,7 @@ def upsert_unique(
     source: DataFrame,
     keys: Sequence[str],
     newer_by: Sequence[str] = (),
+    ties_win: bool = False,
     verify: bool = False,
 ) -> None:
     """The cheaper upsert for a table and a source that both hold one row per key.
@@ -53,7 +54,7 @@ def upsert_unique(
     With ``verify``, a source with a repeated or null key is refused. Without, the caller vouches
     for it, and null is a key like any other. With ``newer_by``, a stored row gives way only to one
     that is later by those columns, so deliveries may come in any order, and a delivery that brings
-    nothing new touches no file.
+    nothing new touches no file. With ``ties_win`` it also gives way to one that is just as late.
     """
 
     def verified(rows: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def upsert_unique(
             stored = table.read_for_update()
             if _partitioned_by_key(table, keys):
                 stored = stored.where(table.partitions_of(source))
-            source = work.keep(newer_than(source, stored, keys, newer_by))
+            source = work.keep(newer_than(source, stored, keys, newer_by, ties_win))
             if source.isEmpty():
                 return
         table.rewrite(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.columns import quoted
+from starmart.functions.times import utc_now
 from starmart.storage.files import Location
 from starmart.storage.scratch import scratch_root
 from starmart.storage.tables import PartitionedTable, WholeTable
@@ -97,3 +98,8 @@ class Warehouse:
     @property
     def spark(self) -> SparkSession:
         return self.root.spark
+
+    def new_version(self, kind: str, name: str) -> Location:
+        """An unused folder under ``<root>/<kind>/<name>``. Later versions sort after earlier."""
+        unused = (self.root / kind / name).new_folder(f"{utc_now():%Y%m%dT%H%M%S%f}")
+        return Location(self.spark, unused.path)

@@ -5,36 +5,40 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import epoch_micros
+from starmart.operators.joins import Salting
 from starmart.sources.raw import SCHEMAS
 from starmart.storage.files import SUCCESS_MARKER, Location
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.feeds import BYTES_PER_BATCH, Feed, StreamJob
+from starmart.streaming.feeds import EVERYTHING, Feed, StreamJob, default_batch_bytes
 
 
 def backfill(
-    job: StreamJob,
-    page_views: Location,
-    warehouse: Warehouse,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    job: StreamJob, page_views: Location, warehouse: Warehouse, batch_bytes: int | None = None
 ) -> None:
     """Run the job over a whole stored log. If it is stopped, call it again to go on.
 
     A stored table's files are in no order, and a watermark would drop what comes behind it. So a
     log that fits one batch is taken in one, and a larger one is first cut by arrival time.
     """
-    batches = math.ceil(page_views.size() / bytes_per_batch)
-    if batches <= 1:
-        job(Feed.of_table(page_views, max_bytes_per_batch=None), warehouse).awaitTermination()
+    spark = warehouse.spark
+    views = spark.read.schema(SCHEMAS["page_views"]).parquet(page_views.path)
+    batches = math.ceil(page_views.size() / (batch_bytes or default_batch_bytes(spark)))
+    if Salting.measure(views, ["view_id"]).hot_hashes:
+        # A stream sends all copies of a view to one task, so a flood of them is combined first.
+        views = views.distinct()
+    elif batches <= 1:
+        job(Feed.of_table(page_views, EVERYTHING), warehouse).awaitTermination()
         return
 
     folder = warehouse.root / "backfills" / job.__name__
     waiting, inbox = folder / "waiting", folder / "inbox"
     if not (waiting / SUCCESS_MARKER).exists():
-        _cut_by_arrival(page_views, batches, waiting)
-    feed = Feed((inbox / "*").path, max_bytes_per_batch=None)
+        _cut_by_arrival(views, max(batches, 2), waiting)
+    feed = Feed((inbox / "*").path, EVERYTHING)
     if inbox.exists():
         job(feed, warehouse).awaitTermination()
     for delivery in waiting.children():
@@ -43,13 +47,13 @@ def backfill(
             job(feed, warehouse).awaitTermination()
 
 
-def _cut_by_arrival(page_views: Location, batches: int, target: Location) -> None:
+def _cut_by_arrival(views: DataFrame, batches: int, target: Location) -> None:
     """Write about equally large, consecutive stretches of the log to folders that sort in order."""
-    views = page_views.spark.read.schema(SCHEMAS["page_views"]).parquet(page_views.path)
     timed = views.withColumn("arrival", epoch_micros("received_at").cast("double"))
     stretches = QuantileDiscretizer(
         numBuckets=batches, relativeError=0.1 / batches, inputCol="arrival", outputCol="stretch"
     )
     delivery = F.format_string("%08d", F.col("stretch").cast("int")).alias("delivery")
     cut = stretches.fit(timed).transform(timed).select(*views.columns, delivery)
-    cut.write.mode("overwrite").partitionBy("delivery").parquet(target.path)
+    writer = cut.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("delivery").parquet(target.path)

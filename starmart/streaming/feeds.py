@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import byte_setting, shuffle_partitions, unless_configured
 from starmart.sources.raw import SCHEMAS
 from starmart.storage.files import Location
 from starmart.storage.warehouse import Warehouse
 
-BYTES_PER_BATCH = 64 * 2**30
+EVERYTHING = 2**62
+
+STATE_SETTINGS = {
+    # A day of view ids outgrows the executors' heaps long before it outgrows their disks.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No result here waits for the watermark, so old state can wait for the next batch with rows.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """A batch that gives every task of the session about one input split."""
+    return shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 @dataclass(frozen=True)
 class Feed:
     """A folder, or a glob, in which Parquet files appear.
 
-    ``max_bytes_per_batch`` bounds what one batch takes of a backlog. With ``every``, such as
+    ``batch_bytes`` bounds what one batch takes of a backlog. With ``every``, such as
     ``"5 minutes"``, the stream runs until it is stopped; without, it ends once it has caught up.
     """
 
     path: str
-    max_bytes_per_batch: int | None = BYTES_PER_BATCH
+    batch_bytes: int | None = None
     every: str | None = None
 
     @classmethod
-    def of_table(cls, table: Location, **settings) -> Feed:
+    def of_table(cls, table: Location, batch_bytes: int | None = None) -> Feed:
         """A stored table as a feed. Spark's file source takes a single file only as a glob."""
-        parent, _, name = table.path.rstrip("/").rpartition("/")
-        return cls(f"{parent}/{{{name}}}", **settings)
+        parent = posixpath.dirname(table.path.rstrip("/"))
+        return cls(posixpath.join(parent, f"{{{table.name}}}"), batch_bytes)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of this raw table."""
-        reader = spark.readStream.schema(SCHEMAS[table])
-        if self.max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
-        # By default Spark skips files a week older than the newest, and here they can be.
-        return reader.option("maxFileAge", "3650d").parquet(self.path)
+        return (
+            spark.readStream.schema(SCHEMAS[table])
+            .option("maxBytesPerTrigger", self.batch_bytes or default_batch_bytes(spark))
+            # By default Spark skips a file that is dated a week before the newest one.
+            .option("maxFileAge", "3650d")
+            .parquet(self.path)
+        )
 
     def start(
         self,
@@ -51,13 +70,14 @@ class Feed:
     ) -> StreamingQuery:
         """Start the warehouse's stream of this name, from where it last stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", (warehouse.root / "checkpoints" / name).path)
             .trigger(**trigger)
             .foreachBatch(write_batch)
-            .start()
         )
+        with unless_configured(warehouse.spark, STATE_SETTINGS):
+            return writer.start()
 
 
 StreamJob = Callable[[Feed, Warehouse], StreamingQuery]

@@ -60,8 +60,6 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with workspace(warehouse.spark) as work:
             views = work.keep(batch.drop("arrival"))
-            if views.isEmpty():
-                return
             append_batch(untimely, views.where(~arrived_within(ON_TIME)), batch_id)
             articles = warehouse.silver.read(ARTICLES.name)
             additions = _hourly_sums(views.where(arrived_within(ON_TIME)), articles)

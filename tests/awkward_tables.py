@@ -24,6 +24,7 @@ SAVE_TIMES = [None, SKIPPED_HOUR, *(datetime(2025, 1, 1) + timedelta(n) for n in
 LOCATIONS = [None, "", " ", "Aston", "ASTON ", "Ödby", "ödby", "Nor, Upper", "\U0001f989", "～"]
 CATEGORIES = [None, "", "sport", "sport", "Sport ", "news", "news", "NEWS", "culture"]
 TITLES = [None, "", ' a, "b" ', "back\\slash\\", "two\nlines", "cup final", "Vote Count", "ヴォルミ"]
+REFERRERS = [None, "", "no link", " https://made-up.example/é b", "HTTP://me@Made-Up.example:80?q"]
 AMOUNTS = [None, NAN, INFINITY, -INFINITY, 0.0, -2.675, 1.005, *(7.31 * n for n in range(1, 30))]
 
 HEADER = "user_id,location,account_status,updated_at"
@@ -163,7 +164,7 @@ def _views(dice: random.Random) -> list[tuple]:
                 dice.choice([None, NAN, -0.5, 0.0, 74.99, 75.0, 100.0, 100.01]),
                 dice.choice([None, 0, 0, 1, 1, 2]),
                 dice.choice([None, own_device, own_device, kiosk]),
-                dice.choice([None, "", " https://made-up.example/é"]),
+                dice.choice(REFERRERS),
                 time + delay,
             )
         )

@@ -1,14 +1,46 @@
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from starmart.session import build_session
+from starmart.sources.raw import SCHEMAS
 from starmart.storage.warehouse import Warehouse
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LARGE_PLANS, session_settings
+from tests.support import LARGE_PLANS, session_settings, write_raw_table
+
+CONCURRENT_TESTS = 5
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's ``side_by_side`` tests together: on small tables one job leaves cores idle.
+
+    Such tests may use parameters, session fixtures and ``warehouse``, and change no setting.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        with ThreadPoolExecutor(CONCURRENT_TESTS) as pool:
+            for item in pyfuncitem.session.items:
+                if item.path == pyfuncitem.path and item.get_closest_marker("side_by_side"):
+                    arguments = _arguments(item, pyfuncitem._request.getfixturevalue)
+                    item.stash[OUTCOME] = pool.submit(item.obj, **arguments)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def _arguments(item, fixture) -> dict:
+    names = inspect.signature(item.obj).parameters
+    own = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+    if "warehouse" in names:
+        own["warehouse"] = Warehouse.sandbox(fixture("spark"))
+    return {name: own[name] if name in own else fixture(name) for name in names}
 
 
 @pytest.fixture(scope="session")
@@ -46,11 +78,6 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_data_dir(data_root) -> str:
-    return str(data_root / "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -58,6 +85,16 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def folders(data_root, data_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """Every set of raw tables by name, for tests that take the name as a parameter."""
+    empty = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_raw_table(table, [], empty / f"{table}.parquet")
+    large = data_root / "sf0.1"
+    return {"sample": data_dir, "large": str(large), "awkward": awkward_dir, "empty": str(empty)}
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.sandbox(spark)

@@ -9,23 +9,25 @@ import pytest
 from starmart.reports import duckdb_sql, estimates, jobs
 from tests.support import assert_rows, duckdb_over, frame
 
+pytestmark = pytest.mark.side_by_side
+on_both_tables = pytest.mark.parametrize("tables", ["large", "awkward"])
 
-@pytest.fixture(params=["large_data_dir", "awkward_dir"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
 
-
-def test_reach_is_within_five_percent(spark, tables):
-    exact = {row[:3]: row[3] for row in duckdb_over(tables).sql(duckdb_sql.EXACT_REACH).fetchall()}
-    found = {row[:3]: row.reach for row in jobs.approx_ad_reach(spark, tables).collect()}
+@on_both_tables
+def test_reach_is_within_five_percent(spark, folders, tables):
+    folder = folders[tables]
+    exact = {row[:3]: row[3] for row in duckdb_over(folder).sql(duckdb_sql.EXACT_REACH).fetchall()}
+    found = {row[:3]: row.reach for row in jobs.approx_ad_reach(spark, folder).collect()}
     assert found.keys() == exact.keys()
     for span, readers in exact.items():
         assert found[span] >= 1 and abs(found[span] - readers) <= 0.05 * readers + 2
 
 
-def test_overlap_is_within_five_percent_of_the_joint_audience(spark, tables):
-    exact = duckdb_over(tables).sql(duckdb_sql.EXACT_AUDIENCE_OVERLAP).fetchall()
-    found = {row[:2]: row for row in jobs.approx_audience_overlap(spark, tables).collect()}
+@on_both_tables
+def test_overlap_is_within_five_percent_of_the_joint_audience(spark, folders, tables):
+    folder = folders[tables]
+    exact = duckdb_over(folder).sql(duckdb_sql.EXACT_AUDIENCE_OVERLAP).fetchall()
+    found = {row[:2]: row for row in jobs.approx_audience_overlap(spark, folder).collect()}
     assert found.keys() == {row[:2] for row in exact}
     for first, second, either, shared in exact:
         pair, allowed = found[first, second], 0.05 * either + 2
@@ -43,9 +45,11 @@ def test_overlap_stays_accurate_once_audiences_outgrow_their_sketches(spark):
     assert pair.shared_readers == pytest.approx(100_000, rel=0.06)
 
 
-def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, tables):
-    groups = duckdb_over(tables).sql(duckdb_sql.SORTED_MEASURES).fetchall()
-    found = {row[:2]: row for row in jobs.approx_read_time_quantiles(spark, tables).collect()}
+@on_both_tables
+def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, folders, tables):
+    folder = folders[tables]
+    groups = duckdb_over(folder).sql(duckdb_sql.SORTED_MEASURES).fetchall()
+    found = {row[:2]: row for row in jobs.approx_read_time_quantiles(spark, folder).collect()}
     assert found.keys() == {group[:2] for group in groups}
     for category, measure, values in groups:
         row, slack = found[category, measure], 0.005 * len(values) + 1

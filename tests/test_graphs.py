@@ -15,6 +15,8 @@ from starmart.graphs.pagerank import pagerank
 from starmart.graphs.similarity import similar_audiences
 from tests.support import assert_rows, duckdb_over, frame
 
+pytestmark = pytest.mark.side_by_side
+
 EDGES = "source bigint, target bigint, weight bigint"
 
 

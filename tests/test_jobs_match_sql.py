@@ -1,13 +1,11 @@
 """Every job with an exact result against its statement in SQL.
 
-Each runs twice: on the sample tables with default settings, and on the awkward tables with the
-salted joins and sliced windows that large data gets.
+Each runs on the sample tables, on empty ones, and on the awkward tables with the salted joins and
+sliced windows that large data gets.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starmart.graphs import duckdb_sql as graphs_sql
@@ -90,6 +88,8 @@ STATEMENTS = {
     maintenance.erase_closed_users: maintenance_sql.ERASED_USERS,
     maintenance.masked_engagement_export: maintenance_sql.MASKED_VIEWS,
     maintenance.fact_key_migration: maintenance_sql.ENGAGEMENT_KEY_MAPPING,
+    maintenance.stale_fact_audit: maintenance_sql.STALE_ENGAGEMENT_ROWS,
+    maintenance.refresh_fact_attributes: maintenance_sql.REFRESHED_ENGAGEMENT,
     quality.bronze_profile: quality_sql.COLUMN_PROFILES,
     quality.duplicate_key_audit: quality_sql.REPEATED_KEYS,
     quality.orphan_key_audit: quality_sql.FOREIGN_KEY_COVERAGE,
@@ -97,6 +97,7 @@ STATEMENTS = {
     quality.validate_ad_reports: quality_sql.REPORT_STATUSES,
     quality.landing_schema_drift: quality_sql.HEADER_DRIFT,
     quality.reconcile_views_with_reports: quality_sql.VIEWS_AGAINST_REPORTS,
+    quality.view_arrival_delays: quality_sql.ARRIVAL_DELAYS,
     reports.advertiser_daily_kpis: reports_sql.ADVERTISER_DAYS,
     reports.ad_kpi_cube: reports_sql.KPI_CUBE,
     reports.best_ads_per_article: reports_sql.BEST_ADS,
@@ -111,6 +112,7 @@ STATEMENTS = {
     reports.engagement_funnel: reports_sql.ENGAGEMENT_FUNNEL,
     reports.top_articles_by_location: reports_sql.TOP_ARTICLES_BY_LOCATION,
     reports.article_age_curve: reports_sql.AGE_CURVE,
+    reports.traffic_sources: reports_sql.TRAFFIC_SOURCES,
     reports.reader_sessions: reports_sql.READER_SESSIONS,
     reports.active_readers: reports_sql.ACTIVE_READERS,
     reports.reader_retention: reports_sql.RETENTION,
@@ -131,27 +133,12 @@ STATEMENTS = {
 }
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
-CONCURRENT_JOBS = 5
-
-
-def compare(job, spark, data_dir) -> None:
-    result = job(spark, data_dir)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(result)]
-    assert_matches_sql(result, STATEMENTS[job], data_dir)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, demanding_spark, data_dir, awkward_dir):
-    """The selected comparisons, started side by side: on small tables one job leaves cores idle."""
-    setups = {"sample": (spark, data_dir), "awkward": (demanding_spark, awkward_dir)}
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    yield {(job, tables): pool.submit(compare, job, *setups[tables]) for job, tables in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(comparisons, job, tables):
-    comparisons[job, tables].result()
+def test_job_matches_sql(spark, demanding_spark, folders, job, tables):
+    result = job(demanding_spark if tables == "awkward" else spark, folders[tables])
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(result)]
+    assert_matches_sql(result, STATEMENTS[job], folders[tables])

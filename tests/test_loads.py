@@ -35,6 +35,7 @@ def loaded(warehouse, tmp_path) -> Warehouse:
     return warehouse
 
 
+@pytest.mark.side_by_side
 def test_surrogate_keys_are_never_given_to_another_member(spark, warehouse):
     def reload(*ids: int) -> dict[int, int]:
         extract = frame(spark, "id int", [(value,) for value in ids])
@@ -59,6 +60,7 @@ def test_a_merged_delivery_has_the_last_word_unless_told_otherwise(
     assert_rows(stored.select("text", THINGS.surrogate_key), [(survivor, 1)])
 
 
+@pytest.mark.side_by_side
 def test_a_dimension_can_be_merged_from_a_bronze_table_of_another_name(spark, warehouse):
     for value in (1, 2):
         warehouse.bronze.store("changes", frame(spark, "id int", [(value,)]))
@@ -156,12 +158,14 @@ def assert_ranges_are_disjoint(placed) -> None:
         assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+@pytest.mark.side_by_side
 def test_clustered_facts_keep_their_rows_in_disjoint_ranges(demanding_spark, data_dir):
     placed = jobs.zorder_cluster(demanding_spark, data_dir)
     assert_matches_sql(placed.drop("file_name"), duckdb_sql.Z_VALUES, data_dir)
     assert_ranges_are_disjoint(placed)
 
 
+@pytest.mark.side_by_side
 def test_clustering_within_partitions_lets_either_key_skip_most_files(spark, warehouse):
     fact = Fact("grid", ("id", "x", "y", "p"), "id", {"p": "string"}, ("x", "y"))
     grid = spark.range(2 * 64 * 64).selectExpr(
@@ -176,3 +180,19 @@ def test_clustering_within_partitions_lets_either_key_skip_most_files(spark, war
     assert_ranges_are_disjoint(add_z_value(placed, "x", "y"))
     for key in fact.clustered_by:
         assert placed.where(F.col(key) == 20).select("file_name").distinct().count() < 64 / 2
+
+
+@pytest.mark.side_by_side
+def test_clustering_more_than_halves_what_a_lookup_reads(spark, data_dir):
+    shares = {row[:2]: row.share_read for row in jobs.clustering_benefit(spark, data_dir).collect()}
+    for key in AD_PERFORMANCE.clustered_by:
+        assert shares["clustered", key] < 0.5 < 0.9 < shares["as_loaded", key] <= 1
+
+
+def test_a_view_published_again_takes_todays_attributes(spark, loaded):
+    views = frame(spark, "page_views", [{"view_id": 1, "user_id": 1, "received_at": MONDAY}])
+    gold.publish_observed_engagement(views, loaded)
+    moved = frame(spark, "user_id int, location string", [(1, "Ödby")])
+    silver.merge_dimension(moved, USERS, loaded.silver)
+    gold.publish_observed_engagement(views, loaded)
+    assert_rows(gold.OBSERVED_ENGAGEMENT.read(loaded.gold).select("location"), [("Ödby",)])

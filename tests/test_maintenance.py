@@ -6,9 +6,11 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.maintenance import jobs, late_members, privacy, restatement
-from starmart.plans.silver import ARTICLES, merge_dimension, replace_dimension
-from tests.support import Stopped, assert_rows, frame, local_path
+from starmart.maintenance import fact_refresh, jobs, late_members, privacy, restatement
+from starmart.plans.gold import ENGAGEMENT
+from starmart.plans.runs import load_warehouse
+from starmart.plans.silver import ADS, ARTICLES, USERS, merge_dimension, replace_dimension
+from tests.support import SMALL_DELIVERY, Stopped, assert_rows, frame, local_path, write_files
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -61,6 +63,7 @@ def test_an_erasure_that_leaves_rows_is_not_recorded(accounts, warehouse):
     assert not warehouse.silver.table(privacy.ERASURE_RECORD).exists()
 
 
+@pytest.mark.side_by_side
 def test_export_files_hold_no_personal_column(spark, awkward_dir, warehouse):
     jobs.masked_engagement_export(spark, awkward_dir, warehouse)
     exported = pq.read_table(local_path(warehouse.root) / "exports" / "engagement")
@@ -68,6 +71,7 @@ def test_export_files_hold_no_personal_column(spark, awkward_dir, warehouse):
     assert set(exported["advertiser"].to_pylist()) == {"*****"}
 
 
+@pytest.mark.side_by_side
 def test_restating_rewrites_only_days_with_a_later_report(spark, warehouse):
     def report(report_id: int, day: int, revenue: float | None, arrival: datetime) -> tuple:
         return (report_id, 1, 1, date(2024, 12, day), 1, 1, 1.0, revenue, arrival)
@@ -90,6 +94,7 @@ def test_restating_rewrites_only_days_with_a_later_report(spark, warehouse):
     assert files() == after
 
 
+@pytest.mark.side_by_side
 def test_a_placeholder_keeps_its_key_when_filled_and_when_later_merged(spark, warehouse):
     silver = warehouse.silver
     extract = frame(spark, "raw_articles", [{"article_id": 1, "title": "known"}])
@@ -103,3 +108,25 @@ def test_a_placeholder_keeps_its_key_when_filled_and_when_later_merged(spark, wa
 
     stored = silver.read(ARTICLES.name).select("article_id", "title", ARTICLES.surrogate_key)
     assert_rows(stored, [(1, "known", 1), (5, None, 2), (9, "late", 3)])
+
+
+def test_a_refresh_renews_stale_rows_and_leaves_those_of_a_vanished_member(
+    spark, warehouse, tmp_path
+):
+    def findings() -> dict[str, tuple[bool, bool]]:
+        audit = fact_refresh.audit(ENGAGEMENT.read(warehouse.gold), warehouse.silver).collect()
+        return {row.dimension: (row.dangling_rows > 0, row.stale_rows > 0) for row in audit}
+
+    write_files(tmp_path, SMALL_DELIVERY)
+    load_warehouse(str(tmp_path), warehouse)
+    remaining_user = frame(spark, "user_id int, location string", [(2, "Ödby")])
+    replace_dimension(remaining_user, USERS, warehouse.silver)
+    renamed = warehouse.bronze.read(ADS.name).replace("Madeup Ltd", "")
+    replace_dimension(renamed, ADS, warehouse.silver)
+    clean = (False, False)
+    assert findings() == {USERS.name: (True, True), ARTICLES.name: clean, ADS.name: (False, True)}
+
+    fact_refresh.refresh(ENGAGEMENT, warehouse)
+    assert findings() == {USERS.name: (True, False), ARTICLES.name: clean, ADS.name: clean}
+    locations = ENGAGEMENT.read(warehouse.gold).select("location").distinct()
+    assert_rows(locations, [("Aston",), ("Ödby",)])

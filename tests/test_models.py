@@ -17,16 +17,10 @@ from starmart.models.recommendations import recommend
 from starmart.sources.raw import RawTables
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, duckdb_over, frame
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(params=["large_data_dir", "awkward_dir"])
-def tables(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def has_signal(tables, large_data_dir) -> bool:
-    """The awkward tables are random, so nothing can be learned from them."""
-    return tables == large_data_dir
+# The awkward tables are random, so accuracy is asked for only on the large ones.
+on_both_tables = pytest.mark.parametrize("tables", ["large", "awkward"])
 
 
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -34,23 +28,27 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes == 1].mean() - (positives + 1) / 2) / negatives
 
 
-def test_click_model(spark, tables, has_signal):
-    scored = jobs.click_model(spark, tables)
-    assert_matches_sql(scored.drop("click_probability"), duckdb_sql.HELD_OUT_CLICKS, tables)
+@on_both_tables
+def test_click_model(spark, folders, tables):
+    folder = folders[tables]
+    scored = jobs.click_model(spark, folder)
+    assert_matches_sql(scored.drop("click_probability"), duckdb_sql.HELD_OUT_CLICKS, folder)
     views = scored.toPandas()
     assert views.click_probability.between(0, 1, inclusive="neither").all()
-    if has_signal:
+    if tables == "large":
         assert area_under_roc(views.clicked_ad, views.click_probability) > 0.64
         assert views.click_probability.mean() == pytest.approx(views.clicked_ad.mean(), rel=0.1)
 
 
-def test_read_time_model(spark, tables, has_signal):
-    scored = jobs.read_time_model(spark, tables)
-    assert_matches_sql(scored.drop("predicted_seconds"), duckdb_sql.HELD_OUT_READ_TIMES, tables)
+@on_both_tables
+def test_read_time_model(spark, folders, tables):
+    folder = folders[tables]
+    scored = jobs.read_time_model(spark, folder)
+    assert_matches_sql(scored.drop("predicted_seconds"), duckdb_sql.HELD_OUT_READ_TIMES, folder)
     views = scored.toPandas()
     assert views.predicted_seconds.between(0, 300).all()
-    if has_signal:
-        [(past_mean,)] = duckdb_over(tables).sql(duckdb_sql.PAST_MEAN_READ_TIME).fetchall()
+    if tables == "large":
+        [(past_mean,)] = duckdb_over(folder).sql(duckdb_sql.PAST_MEAN_READ_TIME).fetchall()
         error = np.linalg.norm(views.read_time_seconds - views.predicted_seconds)
         assert error < 0.85 * np.linalg.norm(views.read_time_seconds - past_mean)
 
@@ -73,21 +71,25 @@ def test_outcomes_after_the_cutoff_do_not_reach_the_predictions(spark, awkward_d
     assert_rows(after, map(tuple, before.collect()))
 
 
-def test_churn_model(spark, tables, has_signal):
-    scored = jobs.reader_churn_model(spark, tables)
-    assert_matches_sql(scored.drop("churn_probability"), duckdb_sql.CHURN_OUTCOMES, tables)
+@on_both_tables
+def test_churn_model(spark, folders, tables):
+    folder = folders[tables]
+    scored = jobs.reader_churn_model(spark, folder)
+    assert_matches_sql(scored.drop("churn_probability"), duckdb_sql.CHURN_OUTCOMES, folder)
     readers = scored.toPandas()
     assert readers.churn_probability.between(0, 1).all()
-    if has_signal:
+    if tables == "large":
         assert area_under_roc(readers.churned, readers.churn_probability) > 0.6
 
 
-def test_revenue_forecast(spark, tables, has_signal):
-    forecast = jobs.revenue_forecast(spark, tables).collect()
-    expected = duckdb_over(tables).sql(duckdb_sql.ACTUAL_AND_AVERAGE_REVENUE).fetchall()
+@on_both_tables
+def test_revenue_forecast(spark, folders, tables):
+    folder = folders[tables]
+    forecast = jobs.revenue_forecast(spark, folder).collect()
+    expected = duckdb_over(folder).sql(duckdb_sql.ACTUAL_AND_AVERAGE_REVENUE).fetchall()
     assert_same_rows([row[:3] for row in forecast], [row[:3] for row in expected])
     assert all(0 <= row.forecast_revenue < float("inf") for row in forecast)
-    if has_signal:
+    if tables == "large":
         error, baseline = (sum(abs(r[2] - r[3]) for r in rows) for rows in (forecast, expected))
         assert error < 0.9 * baseline
 
@@ -109,13 +111,15 @@ def test_forecast_repeats_a_weekly_rhythm_and_ignores_later_reports(spark):
     assert_rows(forecast, [(1, day, usual(day)) for day in coming])
 
 
-def test_category_suggestions(spark, tables, has_signal):
-    suggested = jobs.fill_missing_category(spark, tables)
+@on_both_tables
+def test_category_suggestions(spark, folders, tables):
+    folder = folders[tables]
+    suggested = jobs.fill_missing_category(spark, folder)
     listed = suggested.drop("predicted_category")
-    assert_matches_sql(listed, duckdb_sql.ARTICLES_TO_CATEGORISE, tables)
+    assert_matches_sql(listed, duckdb_sql.ARTICLES_TO_CATEGORISE, folder)
     articles = suggested.toPandas()
     assert articles.predicted_category.notna().all()
-    if has_signal:
+    if tables == "large":
         holdout = articles[articles.role == "holdout"]
         assert (holdout.category == holdout.predicted_category).mean() > 0.7
 
@@ -124,7 +128,8 @@ def test_holdout_articles_are_not_learned_from(spark, warehouse):
     def suggestions(*articles: tuple):
         columns = ("article_id", "title", "category", "publish_date")
         rows = frame(spark, "raw_articles", [dict(zip(columns, row)) for row in articles])
-        suggested = suggest_categories(rows, date(2025, 3, 15), warehouse.root / "model")
+        folder = warehouse.new_version("models", "category")
+        suggested = suggest_categories(rows, date(2025, 3, 15), folder)
         return suggested.select("article_id", "predicted_category")
 
     wanted = [(1, "CUP", "held out", date(2025, 3, 15)), (2, "Vote!", " ", None)]
@@ -134,9 +139,11 @@ def test_holdout_articles_are_not_learned_from(spark, warehouse):
     assert_rows(suggestions(*wanted, *known), [(1, "sport"), (2, "news")])
 
 
-def test_reader_segments(spark, tables, has_signal):
-    readers = jobs.reader_segments(spark, tables).toPandas().set_index("user_id").sort_index()
-    views = duckdb_over(tables).sql(duckdb_sql.VIEWS_PER_READER_AND_CATEGORY).df()
+@on_both_tables
+def test_reader_segments(spark, folders, tables):
+    folder = folders[tables]
+    readers = jobs.reader_segments(spark, folder).toPandas().set_index("user_id").sort_index()
+    views = duckdb_over(folder).sql(duckdb_sql.VIEWS_PER_READER_AND_CATEGORY).df()
     views = views.pivot(index="user_id", columns="topic", values="views").fillna(0)
     assert readers.views.to_dict() == views.sum(axis=1).to_dict()
     assert readers.segment.between(0, 7).all()
@@ -144,16 +151,18 @@ def test_reader_segments(spark, tables, has_signal):
     profiles = views.div(readers.views, axis=0)
     gaps = profiles - profiles.groupby(readers.segment).transform("mean")
     np.testing.assert_allclose(readers.distance, np.linalg.norm(gaps, axis=1), atol=1e-7)
-    if has_signal:
+    if tables == "large":
         assert (readers.distance**2).sum() < 0.6 * np.linalg.norm(profiles - profiles.mean()) ** 2
 
 
-def test_recommendations(spark, tables, has_signal):
+@on_both_tables
+def test_recommendations(spark, folders, tables):
+    folder = folders[tables]
     past, later, picks = defaultdict(set), defaultdict(set), defaultdict(list)
-    readings = duckdb_over(tables).sql(duckdb_sql.PAST_AND_LATER_READINGS).fetchall()
+    readings = duckdb_over(folder).sql(duckdb_sql.PAST_AND_LATER_READINGS).fetchall()
     for user, article, is_past in readings:
         (past if is_past else later)[user].add(article)
-    for row in sorted(jobs.article_recommendations(spark, tables).collect()):
+    for row in sorted(jobs.article_recommendations(spark, folder).collect()):
         picks[row.user_id].append(row)
     readers = Counter(article for articles in past.values() for article in articles)
     chart = sorted(readers, key=lambda article: (-readers[article], article))
@@ -168,7 +177,7 @@ def test_recommendations(spark, tables, has_signal):
         assert scores == sorted(scores, reverse=True) and np.isfinite(scores).all()
         hits += bool(chosen & later[user])
         chart_hits += bool(later[user].intersection(chart_picks))
-    if has_signal:
+    if tables == "large":
         assert hits > chart_hits
 
 

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import pytest
+
 from starmart.quality import jobs
 from starmart.quality.profile import profile_columns
 from starmart.sources.raw import RawTables
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_every_view_lands_whole_in_exactly_one_table(spark, awkward_dir, warehouse):
     jobs.validate_page_views(spark, awkward_dir, warehouse)

@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import KeyViolationError
 from starmart.storage import scratch
 from starmart.storage.files import Location
-from starmart.storage.tables import PartitionedTable, SchemaMismatchError, Table
+from starmart.storage.layout import compact, lookup_cost
+from starmart.storage.tables import ForeignTableError, PartitionedTable, SchemaMismatchError, Table
 from starmart.storage.upserts import upsert, upsert_unique
 from tests.support import Stopped, assert_rows, frame, local_path, plan_of, session_settings
 
@@ -91,6 +93,13 @@ def test_an_attached_file_is_never_written_to(spark, warehouse, tmp_path):
     assert sorted(source.iterdir()) == before
 
 
+def test_someone_elses_table_of_the_same_name_is_left_alone(spark, table):
+    frame(spark, SCHEMA, STORED).write.saveAsTable(table.name)
+    with pytest.raises(ForeignTableError):
+        table.replace(frame(spark, SCHEMA, []))
+    assert_rows(table.read(), STORED)
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "/etc"])
 def test_a_table_name_cannot_lead_out_of_its_layer(warehouse, name):
     with pytest.raises(ValueError):
@@ -145,7 +154,10 @@ def test_an_overwrite_stopped_half_way_is_finished_by_the_next_writer(
         forget(partitioned)
 
     upsert_unique(partitioned, frame(spark, SCHEMA, [(3, "C", "z")]), ["k"])
+    partitioned.discard_history()
     assert_rows(partitioned.read(), [(1, "a", "x"), (2, "B", "x"), (3, "C", "z")])
+    staging = local_path(partitioned.folder).parent / "_staging"
+    assert not any(pq.read_metadata(file).num_rows for file in staging.rglob("*.parquet"))
 
 
 def test_a_change_may_not_stray_into_undeclared_partitions(spark, partitioned):
@@ -174,6 +186,23 @@ def test_older_and_repeated_offers_touch_no_file(spark, table):
     assert_rows(table.read(), [(1, "m", "x"), (None, "z", "x")])
 
 
+def test_compaction_rewrites_only_cluttered_partitions(spark, partitioned):
+    partitioned.replace(frame(spark, SCHEMA, STORED))
+    tidy = {file for file in data_files(partitioned) if file.parent.name != "p=x"}
+    for _ in range(3):
+        partitioned.append(frame(spark, SCHEMA, STORED[:1]))
+    compact(partitioned)
+    assert len(data_files(partitioned)) == 3 and tidy < data_files(partitioned)
+    assert_rows(partitioned.read(), STORED + STORED[:1] * 3)
+
+
+def test_lookup_cost_equals_trying_every_key(spark, partitioned):
+    files = {"x": [1, 2, 6], "y": [5, 10]}
+    partitioned.replace(frame(spark, SCHEMA, [(k, "v", p) for p in files for k in files[p]]))
+    rows_read = [len(ks) for key in range(1, 11) for ks in files.values() if ks[0] <= key <= ks[-1]]
+    assert_rows(lookup_cost(partitioned.read(), "k"), [(2, sum(rows_read) / 10 / 5)])
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_workspace_clears_only_its_own(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

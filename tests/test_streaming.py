@@ -16,6 +16,7 @@ from starmart.plans.extracts import warehouse_with_dimensions
 from starmart.plans.gold import OBSERVED_ENGAGEMENT
 from starmart.plans.silver import ARTICLES, USERS
 from starmart.sources.raw import RawTables
+from starmart.storage.warehouse import Warehouse
 from starmart.streaming import duckdb_sql, jobs, live, loads
 from starmart.streaming.backfill import backfill
 from starmart.streaming.feeds import Feed
@@ -23,42 +24,52 @@ from tests.support import Stopped, assert_matches_sql, assert_rows, write_raw_ta
 
 MIDNIGHT = datetime(2025, 1, 2)
 
-
-@pytest.fixture
-def raw(spark, awkward_dir) -> RawTables:
-    return RawTables(spark, awkward_dir)
+# The batches written so far in each warehouse whose stream is to be stopped once.
+WRITTEN: dict[Warehouse, list[int]] = {}
 
 
-def run_with_a_stop(stream, after_batch: int) -> None:
-    written, start = [], Feed.start
+@pytest.fixture(scope="module", autouse=True)
+def stop_after_the_second_batch():
+    start = Feed.start
 
-    def start_stopping_once(feed, name, rows, write_batch, *arguments, **keywords):
+    def start_and_stop_once(feed, name, rows, write_batch, warehouse, **keywords):
         def write_then_stop(batch, batch_id):
             write_batch(batch, batch_id)
-            written.append(batch_id)
-            if len(written) == after_batch + 1:
-                raise Stopped
+            if warehouse in WRITTEN:
+                WRITTEN[warehouse].append(batch_id)
+                if WRITTEN[warehouse] == [0, 1]:
+                    raise Stopped
+
+        return start(feed, name, rows, write_then_stop, warehouse, **keywords)
+
+    with mock.patch.object(Feed, "start", start_and_stop_once):
+        yield
+
+
+@pytest.fixture(scope="session")
+def raw(spark, awkward_dir) -> RawTables:
+    return RawTables(spark, awkward_dir)
 
-        return start(feed, name, rows, write_then_stop, *arguments, **keywords)
 
-    with mock.patch.object(Feed, "start", start_stopping_once):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            stream()
+def run_with_a_stop(stream, warehouse: Warehouse) -> None:
+    WRITTEN[warehouse] = []
+    with pytest.raises(StreamingQueryException, match="Stopped"):
         stream()
-    assert written.count(after_batch) == 2 and written[-1] > after_batch
+    stream()
+    assert WRITTEN[warehouse] == [0, 1, 1, 2]
 
 
-def run_file_by_file(job, table: str, raw: RawTables, warehouse) -> None:
-    feed = Feed.of_table(raw.location(table), max_bytes_per_batch=1)
-    run_with_a_stop(lambda: job(feed, warehouse).awaitTermination(), after_batch=1)
+def run_file_by_file(job, table: str, raw: RawTables, warehouse: Warehouse) -> None:
+    feed = Feed.of_table(raw.location(table), batch_bytes=1)
+    run_with_a_stop(lambda: job(feed, warehouse).awaitTermination(), warehouse)
 
 
-def run_in_arrival_order(job, raw: RawTables, warehouse) -> None:
+def run_in_arrival_order(job, raw: RawTables, warehouse: Warehouse) -> None:
     log = raw.location("page_views")
-    # Batch 1 only moves the watermark, so batch 2 is the second that has rows.
-    run_with_a_stop(lambda: backfill(job, log, warehouse, log.size() // 3 + 1), after_batch=2)
+    run_with_a_stop(lambda: backfill(job, log, warehouse, log.size() // 3 + 1), warehouse)
 
 
+@pytest.mark.side_by_side
 def test_user_files(raw, warehouse):
     run_file_by_file(loads.load_user_files, "landing_files", raw, warehouse)
     lines = f"FROM ({loads_sql.PARSED_USER_FILES}) WHERE status"
@@ -80,12 +91,14 @@ def test_a_file_delivered_again_is_not_loaded_again(warehouse, tmp_path):
     assert warehouse.bronze.read(loads.STREAMED_USERS).count() == 2
 
 
+@pytest.mark.side_by_side
 def test_bronze_views(raw, warehouse):
     run_file_by_file(loads.land_views, "page_views", raw, warehouse)
     stored = warehouse.bronze.read(loads.STREAMED_VIEWS)
     assert_matches_sql(stored, duckdb_sql.LANDED_VIEWS, raw.folder)
 
 
+@pytest.mark.side_by_side
 def test_user_dimension(raw, warehouse):
     run_file_by_file(loads.update_users, "raw_users", raw, warehouse)
     users = warehouse.silver.read(USERS.name)
@@ -95,12 +108,14 @@ def test_user_dimension(raw, warehouse):
     assert keys == list(range(1, len(keys) + 1))
 
 
+@pytest.mark.side_by_side
 def test_a_caught_up_job_run_again_changes_nothing(spark, data_dir, warehouse):
     for _ in range(2):
         users = jobs.stream_dim_users(spark, data_dir, warehouse)
         assert_matches_sql(users, loads_sql.USER_DIMENSION, data_dir)
 
 
+@pytest.mark.side_by_side
 def test_engagement_fact(raw, warehouse):
     warehouse_with_dimensions(raw, warehouse)
     run_file_by_file(loads.update_engagement, "page_views", raw, warehouse)
@@ -108,11 +123,13 @@ def test_engagement_fact(raw, warehouse):
     assert_matches_sql(stored, loads_sql.OBSERVED_ENGAGEMENT, raw.folder)
 
 
+@pytest.mark.side_by_side
 def test_ad_kpis(raw, warehouse):
     run_file_by_file(loads.update_ad_kpis, "ad_reports", raw, warehouse)
     assert_matches_sql(warehouse.gold.read(loads.AD_DAY_KPIS), duckdb_sql.AD_DAY_KPIS, raw.folder)
 
 
+@pytest.mark.side_by_side
 def test_hourly_engagement(raw, warehouse):
     warehouse_with_dimensions(raw, warehouse, [ARTICLES])
     run_in_arrival_order(live.update_hourly_engagement, raw, warehouse)
@@ -122,12 +139,14 @@ def test_hourly_engagement(raw, warehouse):
     assert_matches_sql(set_aside, duckdb_sql.UNTIMELY_VIEWS, raw.folder)
 
 
+@pytest.mark.side_by_side
 def test_trending_articles(raw, warehouse):
     run_in_arrival_order(live.update_trending_articles, raw, warehouse)
     rankings = warehouse.gold.read(live.TRENDING_ARTICLES)
     assert_matches_sql(rankings, duckdb_sql.TRENDING_ARTICLES, raw.folder)
 
 
+@pytest.mark.side_by_side
 def test_device_sessions(raw, warehouse):
     run_in_arrival_order(live.update_device_sessions, raw, warehouse)
     sessions = warehouse.gold.read(live.DEVICE_SESSIONS).drop("batch_id", "ended_on")
@@ -143,7 +162,8 @@ def test_the_latest_possible_view_joins_two_sessions_across_midnight(warehouse,
     fast_clock = view(3, 24 * 60 + 5, next_day)
     deliveries = [
         [view(1, -30, MIDNIGHT), view(2, 30, MIDNIGHT + timedelta(hours=1)), fast_clock],
-        [view(4, 0, next_day), fast_clock],
+        [fast_clock],
+        [view(4, 0, next_day)],
     ]
     for number, views in enumerate(deliveries):
         write_raw_table("page_views", views, tmp_path / f"{number}.parquet")
