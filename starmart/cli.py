@@ -10,6 +10,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.draws import DEFAULT_SEED
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.command(arguments)
     except UsageError as error:
         parser.error(str(error))
-    except runs.LayerFailedError as error:
+    except (runs.LayerFailedError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -82,6 +83,7 @@ def _list(arguments: argparse.Namespace) -> None:
 def _load(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(build_session(arguments.master), arguments)
     runs.load_warehouse(arguments.landing, warehouse, arguments.as_of, arguments.seed)
+    print(f"Loaded {arguments.landing} into {warehouse.root.path}.")
 
 
 def _resume(arguments: argparse.Namespace) -> None:

@@ -29,8 +29,11 @@ def uniform_integer(unit: Column, below: int) -> Column:
 
 
 def uniform_amount(unit: Column, maximum: float, places: int) -> Column:
-    """Turn a draw into a double from 0 to ``maximum`` with so many decimal places."""
-    return F.round(unit * maximum, places)
+    """Turn a draw into a double from 0 to ``maximum`` with so many decimal places, halves up.
+
+    A draw has only 32 bits, so this arithmetic is exact and spares the decimals of ``F.round``.
+    """
+    return F.floor(unit * (maximum * 10**places) + 0.5) / F.lit(10.0**places)
 
 
 def flag(unit: Column, threshold: float = 0.5, above: Any = 1, otherwise: Any = 0) -> Column:

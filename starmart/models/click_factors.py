@@ -67,11 +67,8 @@ def _factor_joins(placements: DataFrame) -> Iterator[tuple[Join, Join]]:
     the ad factors are broadcast, and an iteration shuffles nothing but sums per ad.
     """
     if fits_broadcast(placements.select("ad_id", F.lit(1.0).alias("factor")).distinct()):
-        with cached_by(placements, ["article_id"]) as placed:
-            yield (
-                lambda ads: placed.join(F.broadcast(ads), "ad_id"),
-                lambda articles: placed.join(articles.hint("merge"), "article_id"),
-            )
+        with cached_by(placements, ["article_id"]) as cached:
+            yield (lambda ads: cached.rows.join(F.broadcast(ads), "ad_id")), cached.join
     else:
         with repeated_join(placements, "ad_id") as by_ad:
             with repeated_join(placements, "article_id") as by_article:

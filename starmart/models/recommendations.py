@@ -22,8 +22,8 @@ from starmart.operators.stacking import stack
 from starmart.storage.scratch import materialize
 
 HALF_LIFE = timedelta(days=7)
-# Reading this many half-lives old or older keeps a weight, so that no reader's weights sum to 0.
-MAX_HALF_LIVES = 200
+# Weights are whole numbers, from this down to 1, so that their sums give the same chart every time.
+FRESH_WEIGHT = 2**20
 COMPANIONS = 10
 COMPANION_WEIGHT = 0.3
 
@@ -55,7 +55,7 @@ def _readings(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Each reader's articles, with a ``weight`` that fades from when they last opened them."""
     age = (epoch_micros(moment(cutoff)) - epoch_micros(F.max("received_at"))) / micros(HALF_LIFE)
     pairs = history.dropna(subset=["user_id", "article_id"]).groupBy("user_id", "article_id")
-    return pairs.agg(F.pow(0.5, F.least(age, F.lit(MAX_HALF_LIVES))).alias("weight"))
+    return pairs.agg((F.floor(FRESH_WEIGHT * F.pow(0.5, age)) + 1).alias("weight"))
 
 
 def _chart(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import as_column
@@ -55,11 +55,19 @@ def has_key(keys: Sequence[str]) -> Column:
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`KeyViolationError` if a key is repeated or has a null part."""
-    counted = rows.groupBy(*map(as_column, keys)).agg(F.count("*").alias("_rows"))
-    example = counted.where((F.col("_rows") > 1) | ~has_key(keys)).first()
-    if example is not None:
-        *values, count = example
+    """Raise :class:`KeyViolationError` if a key is repeated or has a null part.
+
+    Only 16-byte fingerprints of the keys are shuffled, unless two of those turn out equal.
+    """
+
+    def first_violation(*identity: Column) -> Row | None:
+        counted = rows.groupBy(has_key(keys).alias("_keyed"), *identity)
+        return counted.agg(F.count("*").alias("_rows")).where("_rows > 1 OR NOT _keyed").first()
+
+    columns = [as_column(key) for key in keys]
+    fingerprint = [F.xxhash64(F.lit(half), *columns) for half in (0, 1)]
+    if example := first_violation(*fingerprint) and first_violation(*columns):
+        _, *values, count = example
         key = dict(zip(keys, values))
         raise KeyViolationError(f"Keys must be unique and not null, but {count} rows have {key}.")
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, FractionalType, StringType, StructField
 
 from starmart.functions.columns import as_column
 from starmart.session import byte_setting, run_concurrently, shuffle_partitions
@@ -63,11 +63,19 @@ class Salting:
         return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one piece, by its content, so that retried tasks agree."""
+        """Put each row of a hot key in one piece, by its content, so that retried tasks agree.
+
+        Fractions are left out: a sum of doubles can end in another digit when it is recomputed.
+        """
         if not self.hot_hashes:
             return rows
-        content = [as_column(f.name) for f in rows.schema if isinstance(f.dataType, AtomicType)]
-        piece = F.pmod(F.xxhash64(*content), F.lit(self.pieces)).cast("int")
+        exact = [
+            as_column(field.name)
+            for field in rows.schema
+            if isinstance(field.dataType, AtomicType)
+            and not isinstance(field.dataType, FractionalType)
+        ]
+        piece = F.pmod(F.xxhash64(_key_hash(self.keys), *exact), F.lit(self.pieces)).cast("int")
         return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -121,16 +129,32 @@ def lookup(
     return rows
 
 
+@dataclass(frozen=True)
+class CachedRows:
+    """Rows that lie shuffled and sorted by their keys. See :func:`cached_by`."""
+
+    rows: DataFrame
+    keys: list[str]
+    tasks: int
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """An inner join that moves only ``other``."""
+        return self.rows.join(other.repartition(self.tasks, *self.keys).hint("merge"), self.keys)
+
+
 @contextmanager
-def cached_by(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows shuffled, sorted and cached once, so that joins on the keys need not move them.
+def cached_by(stored: DataFrame, keys: list[str]) -> Iterator[CachedRows]:
+    """Shuffle, sort and cache rows once, for a loop that joins them again and again.
 
-    Pass stored rows, from which the blocks of a lost executor are cheap to rebuild.
+    Pass stored rows, from which the blocks of a lost executor are cheap to rebuild. Spark never
+    merges cached partitions, so a table of few files gets no more of them than there are cores.
     """
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    placed = placed.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = stored.sparkSession
+    useful = max(len(stored.inputFiles()), spark.sparkContext.defaultParallelism)
+    tasks = min(shuffle_partitions(spark), useful)
+    placed = stored.repartition(tasks, *keys).sortWithinPartitions(*keys)
     try:
-        yield placed
+        yield CachedRows(placed.persist(StorageLevel.MEMORY_AND_DISK), keys, tasks)
     finally:
         placed.unpersist()
 
@@ -142,12 +166,8 @@ def repeated_join(many: DataFrame, key: str) -> Iterator[Join]:
     ``many`` is salted and :func:`cached_by` its key, so each iteration moves only the values.
     """
     salting = Salting.measure(many, [key])
-    with cached_by(salting.scatter(many), salting.columns) as placed:
-
-        def join(one: DataFrame) -> DataFrame:
-            return placed.join(salting.replicate(one).hint("merge"), salting.columns).drop(SALT)
-
-        yield join
+    with cached_by(salting.scatter(many), salting.columns) as cached:
+        yield lambda one: cached.join(salting.replicate(one)).drop(SALT)
 
 
 def _plan_join(one: DataFrame, keys: list[str], how: str, hot_as_in: DataFrame) -> Join:

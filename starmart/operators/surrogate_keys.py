@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import as_column
+from starmart.functions.keys import leading_hex
 from starmart.session import shuffle_partitions
 
 BUCKETS_PER_TASK = 8
@@ -33,18 +36,17 @@ def _number_by_hash(rows: DataFrame, hash_key: str, surrogate_key: str, after: i
     """``row_number`` over the hash key, without bringing all rows to one task.
 
     Hash keys are uniform, so their leading digits cut the rows into even, ordered buckets. Each
-    bucket is numbered on its own and shifted by the sizes of those before it. Only the bucket
-    sizes, 65,536 at most, meet in one place and are broadcast.
+    bucket is numbered on its own and shifted by the sizes of those before it. Only those sizes are
+    collected, and there are 65,536 at most.
     """
     wanted = BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     digits = min(len(f"{wanted:x}"), MAX_PREFIX_DIGITS)
-    bucketed = rows.withColumn("_bucket", F.substring(hash_key, 1, digits))
+    bucket = leading_hex(hash_key, digits).cast("int")
 
-    rows_through = F.sum("count").over(Window.orderBy("_bucket"))
-    offsets = bucketed.groupBy("_bucket").count()
-    offsets = offsets.select("_bucket", (rows_through - F.col("count") + after).alias("_offset"))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(16**digits)), initial=after)
+    # One text literal, because a list would be sent to the JVM element by element.
+    offset_of = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
 
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(hash_key))
-    numbered = bucketed.withColumn("_position", position).join(F.broadcast(offsets), "_bucket")
-    number = F.col("_offset") + F.col("_position")
-    return numbered.select(*map(as_column, rows.columns), number.alias(surrogate_key))
+    position = F.row_number().over(Window.partitionBy(bucket).orderBy(hash_key))
+    return rows.withColumn(surrogate_key, offset_of[bucket] + position)

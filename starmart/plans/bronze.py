@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import total
 from starmart.functions.times import date_of
+from starmart.operators.ordered import OrderedRows, running_sum
 from starmart.session import run_concurrently
 from starmart.sources import csv_text, json_text
 from starmart.sources.archive import ARTICLES_FILE, USERS_FILE, files_named
@@ -101,7 +102,7 @@ def growth_by_delivery(users: DataFrame) -> DataFrame:
     """The size of an appended user table just after each delivery.
 
     A user or a version is counted in the delivery that first brought it. Running totals over the
-    few deliveries then describe every past state without reading the table once per delivery.
+    deliveries then describe every past state without reading the table once per delivery.
     """
     version = [name for name in users.columns if name != "load_no"]
     first_load = F.min("load_no").alias("load_no")
@@ -115,14 +116,12 @@ def growth_by_delivery(users: DataFrame) -> DataFrame:
     added = arrivals.groupBy("load_no").agg(
         *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("row", "version", "account"))
     )
-    so_far = Window.orderBy("load_no")
-    return added.select(
-        "load_no",
-        F.col("row").alias("added_rows"),
-        F.sum("row").over(so_far).alias("total_rows"),
-        F.sum("account").over(so_far).alias("distinct_users"),
-        F.sum(F.col("row") - F.col("version")).over(so_far).alias("repeated_rows"),
+    growth = OrderedRows.of(added, [], ["load_no"]).with_columns(
+        total_rows=running_sum("row"),
+        distinct_users=running_sum("account"),
+        repeated_rows=running_sum(F.col("row") - F.col("version")),
     )
+    return growth.rows.withColumnRenamed("row", "added_rows").drop("version", "account")
 
 
 def _ingest(file: LandedFile, bronze: Layer, mode: str, schema: Schema = None) -> Table:

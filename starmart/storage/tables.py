@@ -29,6 +29,9 @@ from starmart.storage.files import SUCCESS_MARKER, Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Some clusters turn success markers off, but here they tell a finished folder from a broken one.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class SchemaMismatchError(ValueError):
     """Rows cannot be added to a table without losing columns or digits."""
@@ -140,7 +143,7 @@ class WholeTable(Table):
     def replace(self, rows: DataFrame) -> None:
         exists = self.exists()
         idle = self._idle_slot() if exists else self.folder / self.SLOTS[0]
-        rows.write.mode("overwrite").parquet(idle.path)
+        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(idle.path)
         if exists and self.read().schema == rows.schema.toNullable():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": idle.path})
         else:
@@ -166,8 +169,7 @@ class WholeTable(Table):
 
     def discard_history(self) -> None:
         # Without a success marker the emptied folder is never mistaken for the newer one.
-        writer = self.read().limit(0).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer = self.read().limit(0).write.mode("overwrite").option(MARK_SUCCESS, False)
         writer.parquet(self._idle_slot().path)
 
     def _live_slot(self) -> Location | None:
@@ -213,28 +215,33 @@ class PartitionedTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table from another source. If this stops half way, run it again."""
-        if self._pending.read_note():
-            self._pending.write_note("")
+        self._note_pending()
         self._overwrite(self._balanced(rows), "static")
         self._register(rows.schema, self.folder)
-        self._sync_catalog()
+        self._finish_pending()
 
     def append(self, rows: DataFrame) -> None:
         self._finish_pending()
         if not self.exists():
             self.replace(rows)
             return
+        self._note_pending()
         self._write(_appender(self._balanced(self.conform(rows))))
-        self._sync_catalog()
+        self._finish_pending()
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace just the partitions that the rows, which come from another source, lie in."""
+        """Replace just the partitions that the rows, which come from another source, lie in.
+
+        The folder is not listed, so this costs the same however many partitions the table has.
+        """
         self._finish_pending()
         if not self.exists():
             self.replace(rows)
             return
         self._overwrite(self._balanced(self.conform(rows)), "dynamic")
-        self._sync_catalog()
+        for values in self._partitions(rows).values():
+            self._on_partition(f"ALTER TABLE {self.name} ADD IF NOT EXISTS", values)
+        self.spark.catalog.refreshTable(self.name)
 
     def rewrite(
         self,
@@ -260,8 +267,7 @@ class PartitionedTable(Table):
             raise
 
         emptied = [values for label, values in touched.items() if label not in filled]
-        note = {"rows": staged.name, "schema": stored.schema.jsonValue(), "emptied": emptied}
-        self._pending.write_note(json.dumps(note))
+        self._note_pending(staged=staged.name, schema=stored.schema.jsonValue(), emptied=emptied)
         self._finish_pending(layout)
         staged.remove()
 
@@ -272,33 +278,43 @@ class PartitionedTable(Table):
             if leftover.is_folder():
                 nothing.write.mode("overwrite").parquet(leftover.path)
 
+    def _note_pending(self, **overwrite: object) -> None:
+        """Note that the folder is about to change, and from which staged rows if there are any."""
+        self._pending.write_note(json.dumps(overwrite))
+
     def _finish_pending(self, layout: Transform | None = None) -> None:
-        """Carry out the noted overwrite, if any. Doing so twice does no harm."""
+        """Complete the noted change and tell the catalog. Doing so twice does no harm."""
         try:
-            note = json.loads(self._pending.read_note())
+            overwrite = json.loads(self._pending.read_note())
         except json.JSONDecodeError:
-            # No note, or one cut off while it was written: the overwrite never began.
+            # No note, or one cut off while it was written: no change has begun.
             return
-        schema = StructType.fromJson(note["schema"])
-        rows = self.spark.read.schema(schema).parquet((self._staging / note["rows"]).path)
-        self._overwrite((layout or self._balanced)(rows), "dynamic")
-        if not self.spark.catalog.tableExists(self.name):
-            self._register(schema, self.folder)
-        self._sync_catalog()
-        for values in note["emptied"]:
+        if overwrite:
+            schema = StructType.fromJson(overwrite["schema"])
+            staged = self._staging / overwrite["staged"]
+            rows = self.spark.read.schema(schema).parquet(staged.path)
+            self._overwrite((layout or self._balanced)(rows), "dynamic")
+            if not self.spark.catalog.tableExists(self.name):
+                self._register(schema, self.folder)
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.recoverPartitions(self.name)
+        for values in overwrite.get("emptied", ()):
             self._drop_partition(values)
         self._pending.write_note("")
 
     def _drop_partition(self, values: list[str | None]) -> None:
+        nulls = ", ".join(["NULL"] * (len(self.read().columns) - len(values)))
+        # Dropping a partition of an external table leaves its files, so overwrite it with nothing.
+        self._on_partition(f"INSERT OVERWRITE {self.name}", values, f"SELECT {nulls} WHERE false")
+        self._on_partition(f"ALTER TABLE {self.name} DROP IF EXISTS", values)
+
+    def _on_partition(self, before: str, values: list[str | None], after: str = "") -> None:
+        """Run a statement around a ``PARTITION`` clause. The values are bound, never spliced in."""
         arguments = {f"value{index}": value for index, value in enumerate(values)}
         spec = ", ".join(
             f"{quoted(name)} = :{marker}" for name, marker in zip(self.partitioned_by, arguments)
         )
-        nulls = ", ".join(["NULL"] * (len(self.read().columns) - len(values)))
-        # Dropping a partition of an external table leaves its files, so overwrite it with nothing.
-        overwrite = f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false"
-        self.spark.sql(overwrite, arguments)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})", arguments)
+        self.spark.sql(f"{before} PARTITION ({spec}) {after}", arguments)
 
     def _partition_texts(self) -> list[Column]:
         return [empty_to_null(as_column(name).cast("string")) for name in self.partitioned_by]
@@ -321,10 +337,8 @@ class PartitionedTable(Table):
     def _write(self, writer: DataFrameWriter) -> None:
         if self._catalog_location() not in (None, self.folder.absolute()):
             raise ForeignTableError(f"{self.name} does not lie in {self.folder.path}.")
-        writer.partitionBy(*self.partitioned_by).parquet(self.folder.path)
-
-    def _sync_catalog(self) -> None:
-        self.spark.catalog.recoverPartitions(self.name)
+        writer.option(MARK_SUCCESS, True).partitionBy(*self.partitioned_by)
+        writer.parquet(self.folder.path)
 
     def _register_from_folder(self) -> bool:
         self._finish_pending()
@@ -333,7 +347,7 @@ class PartitionedTable(Table):
             typed = {name: F.lit(None).cast(kind) for name, kind in self.partitioned_by.items()}
             schema = self.spark.read.parquet(self.folder.path).withColumns(typed).schema
             self._register(schema, self.folder)
-            self._sync_catalog()
+            self.spark.catalog.recoverPartitions(self.name)
         return self.spark.catalog.tableExists(self.name)
 
 

@@ -65,9 +65,11 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
             additions = _hourly_sums(views.where(arrived_within(ON_TIME)), articles)
             _add_to_hours(hourly, additions, batch_id)
 
-    # Copies share their arrival time, so an id can be forgotten soon after it has arrived.
     views = (
         feed.read(warehouse.spark, "page_views")
+        # Only views that are set aside need the widest column.
+        .withColumn("referrer", F.when(~arrived_within(ON_TIME), F.col("referrer")))
+        # Copies share their arrival time, so an id can be forgotten soon after it has arrived.
         .withColumn("arrival", to_instant("received_at"))
         .withWatermark("arrival", WATERMARK_DELAY)
         .dropDuplicates(["view_id", "arrival"])

@@ -14,11 +14,13 @@ from starmart.functions.measures import delivery_totals
 from starmart.maintenance.restatement import DAY_PARTITIONS, fold_reports
 from starmart.operators.dedup import has_key, latest_by_key
 from starmart.operators.enrich import add_exact_kpis
+from starmart.operators.joins import join_many_to_one
 from starmart.plans import bronze
 from starmart.plans.gold import publish_observed_engagement
 from starmart.plans.silver import USERS, merge_dimension
 from starmart.sources import csv_text
 from starmart.sources.archive import USERS_FILE, files_named
+from starmart.storage.layout import compact
 from starmart.storage.scratch import workspace
 from starmart.storage.tables import PartitionedTable
 from starmart.storage.upserts import upsert_unique
@@ -44,11 +46,15 @@ def load_user_files(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     )
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        if ledger.exists():
-            earlier = ledger.read().where(F.col("batch_id") < batch_id)
-            files = files.join(earlier.select("path"), "path", "left_anti")
         with workspace(warehouse.spark) as work:
-            files = work.keep(latest_by_key(files, ["path"]))
+            # Repeats are sought among the paths alone, so that contents are normally not shuffled.
+            paths = files.select("path")
+            if not paths.groupBy("path").count().where("count > 1").isEmpty():
+                files = latest_by_key(files, ["path"])
+            if ledger.exists():
+                earlier = ledger.read().where(F.col("batch_id") < batch_id).select("path")
+                repeats = work.keep(earlier.join(paths, "path", "left_semi"))
+                files = join_many_to_one(files, repeats, "path", "left_anti")
             records = work.keep(csv_text.parse_records(files))
             append_batch(loaded, bronze.good_user_records(records), batch_id)
             append_batch(quarantine, bronze.rejected_user_lines(records), batch_id)
@@ -58,20 +64,23 @@ def load_user_files(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     return feed.start(STREAMED_USERS, files, write_batch, warehouse)
 
 
-def land_views(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
+def land_views(feed: Feed, warehouse: Warehouse, compact_every: int = 50) -> StreamingQuery:
     """Append each view to bronze once, however late its copies come.
 
     A copy carries the arrival time of its original, so only the ids in the partitions of the
-    batch's own dates are read to find it.
+    batch's own dates are read to find it. As the table's only writer, the stream also merges the
+    small files that it leaves, once in ``compact_every`` batches.
     """
     table = warehouse.bronze.partitioned_table(STREAMED_VIEWS, bronze.ARRIVAL_PARTITIONS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         views = batch.distinct()
         if table.exists():
-            stored = table.read().where(table.partitions_of(batch))
+            stored = table.read_for_update().where(table.partitions_of(batch))
             views = views.join(stored.select("view_id"), "view_id", "left_anti")
         table.append(views)
+        if (batch_id + 1) % compact_every == 0:
+            compact(table)
 
     views = bronze.with_received_date(feed.read(warehouse.spark, "page_views"))
     return feed.start(STREAMED_VIEWS, views, write_batch, warehouse)

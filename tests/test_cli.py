@@ -43,6 +43,12 @@ def test_a_failed_load_names_its_layer(options, tmp_path, capsys):
     assert "bronze layer failed" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_in_a_line(options, tmp_path, capsys):
+    assert main(["cluster", "fact_ad_performance", *options]) == 1
+    assert main(["run", "add_kpis", f"--data={tmp_path}"]) == 1
+    assert len(capsys.readouterr().err.splitlines()) == 2
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "flags")
     parameters = ["--set=name=everyone", "--set=threshold=-1", "--set=above=5"]

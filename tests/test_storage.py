@@ -3,6 +3,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,16 @@ def test_append_does_not_publish_what_a_killed_append_left(spark, partitioned):
     assert_rows(partitioned.read(), [*STORED, (4, "d", "x")])
 
 
+def test_the_next_writer_sees_an_append_that_stopped_before_telling_the_catalog(
+    spark, partitioned
+):
+    partitioned.replace(frame(spark, SCHEMA, STORED))
+    stop = mock.patch.object(spark.catalog, "recoverPartitions", side_effect=Stopped)
+    with stop, pytest.raises(Stopped):
+        partitioned.append(frame(spark, SCHEMA, [(4, "d", "new")]))
+    assert_rows(partitioned.read_for_update(), [*STORED, (4, "d", "new")])
+
+
 def test_a_new_catalog_finds_the_latest_rows_in_the_folder(spark, table):
     table.replace(frame(spark, SCHEMA, [(1, "a", "007")]))
     for value in ("b", "c"):

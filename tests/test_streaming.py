@@ -98,6 +98,16 @@ def test_bronze_views(raw, warehouse):
     assert_matches_sql(stored, duckdb_sql.LANDED_VIEWS, raw.folder)
 
 
+def test_the_view_stream_merges_its_small_files(warehouse, tmp_path):
+    for view_id in range(4):
+        view = {"view_id": view_id, "received_at": MIDNIGHT}
+        write_raw_table("page_views", [view], tmp_path / f"{view_id}.parquet")
+    feed = Feed(str(tmp_path), batch_bytes=1)
+    loads.land_views(feed, warehouse, compact_every=4).awaitTermination()
+    stored = warehouse.bronze.read(loads.STREAMED_VIEWS)
+    assert_rows(stored.groupBy("_metadata.file_path").count().select("count"), [(4,)])
+
+
 @pytest.mark.side_by_side
 def test_user_dimension(raw, warehouse):
     run_file_by_file(loads.update_users, "raw_users", raw, warehouse)
