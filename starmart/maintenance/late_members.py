@@ -70,7 +70,8 @@ def fill_placeholders(updates: DataFrame, silver: Layer) -> None:
     waiting = stored.where(_is_placeholder()).select("article_id", ARTICLES.surrogate_key)
     arrived = newest_versions(updates, "article_id", *DELIVERED_COLUMNS)
     filled = _with_hash_key(waiting.join(arrived, "article_id"))
-    not_yet_members = filled.join(stored.select(ARTICLES.hash_key), ARTICLES.hash_key, "left_anti")
+    full_members = stored.where(~_is_placeholder()).select(ARTICLES.hash_key)
+    not_yet_members = filled.join(full_members, ARTICLES.hash_key, "left_anti")
     upsert_unique(table, not_yet_members, [ARTICLES.surrogate_key])
 
 

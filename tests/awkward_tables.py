@@ -76,8 +76,8 @@ OTHER_FILES = {
 }
 
 
-def write_awkward_tables(folder: Path) -> None:
-    dice = random.Random(5)
+def write_awkward_tables(folder: Path, seed: int = 5) -> None:
+    dice = random.Random(seed)
     tables = {
         "raw_users": _users(dice, 90, USER_IDS),
         "panel_users": _users(dice, 7, [1, 12]),

@@ -98,16 +98,16 @@ def test_restating_rewrites_only_days_with_a_later_report(spark, warehouse):
 def test_a_placeholder_keeps_its_key_when_filled_and_when_later_merged(spark, warehouse):
     silver = warehouse.silver
     extract = frame(spark, "raw_articles", [{"article_id": 1, "title": "known"}])
-    updates = frame(spark, "raw_articles", [{"article_id": 9, "author_id": 4, "title": "late"}])
+    updates = frame(spark, "raw_articles", [(9, 4, "late"), (7, None, "unsigned")])
     replace_dimension(extract, ARTICLES, silver)
     for _ in range(2):
-        mentioned = frame(spark, "article_id bigint", [(9,), (1,), (5,), (5,), (None,)])
+        mentioned = frame(spark, "article_id bigint", [(9,), (1,), (7,), (5,), (5,), (None,)])
         late_members.add_placeholders(mentioned, silver)
         late_members.fill_placeholders(updates, silver)
     merge_dimension(updates, ARTICLES, silver)
 
     stored = silver.read(ARTICLES.name).select("article_id", "title", ARTICLES.surrogate_key)
-    assert_rows(stored, [(1, "known", 1), (5, None, 2), (9, "late", 3)])
+    assert_rows(stored, [(1, "known", 1), (5, None, 2), (7, "unsigned", 3), (9, "late", 4)])
 
 
 def test_a_refresh_renews_stale_rows_and_leaves_those_of_a_vanished_member(
