@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.draws import DEFAULT_SEED
 from starmart.plans import gold, runs
 from starmart.session import build_session
+from starmart.sources.archive import read_landing_area
+from starmart.sources.raw import RawTables
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import live, loads
 from starmart.streaming.feeds import Feed
@@ -96,6 +98,12 @@ def _cluster(arguments: argparse.Namespace) -> None:
     gold.cluster(fact, _warehouse(build_session(arguments.master), arguments).gold, arguments.files)
 
 
+def _archive(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    archive = RawTables(spark, arguments.data).location("landing_files")
+    read_landing_area(spark, arguments.deliveries).write.parquet(archive.path)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs().get(arguments.job)
     if job is None:
@@ -145,15 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="describe every job").set_defaults(command=_list)
 
-    def command(name: str, action: Callable, purpose: str, needs_warehouse: bool = True):
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=action)
         options.add_argument("--master", help="such as local[*]; leave out under spark-submit")
-        options.add_argument("--warehouse", required=needs_warehouse, help="its root folder")
-        for layer in ("bronze", "silver", "gold"):
-            options.add_argument(f"--{layer}", default=layer, help=f"the {layer} database")
-        options.add_argument("--gold-path", help="a folder for gold outside the warehouse")
-        options.add_argument("--catalog", help="the catalog that holds the databases")
         return options
 
     load = command("load", _load, "load a landing folder into bronze, silver and gold")
@@ -161,13 +164,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--as-of", type=datetime.fromisoformat, help="the load time; default now")
     load.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the synthetic measures")
 
-    command("resume", _resume, "finish a gold run that was stopped")
+    resume = command("resume", _resume, "finish a gold run that was stopped")
 
     cluster = command("cluster", _cluster, "rewrite a gold fact in Z-order")
     cluster.add_argument("fact", choices=[fact.name for fact in gold.FACTS])
     cluster.add_argument("--files", type=int, help="the number of ranges; default by size")
 
-    run = command("run", _run, "run one job over a folder of raw tables", needs_warehouse=False)
+    archive = command("archive", _archive, "gather past deliveries as the raw table landing_files")
+    archive.add_argument("--deliveries", required=True, help="holds one folder per delivery")
+    archive.add_argument("--data", required=True, help="the folder of raw tables")
+
+    run = command("run", _run, "run one job over a folder of raw tables")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder of raw tables")
     run.add_argument("--output", help="a new folder for the result; default is to show its start")
@@ -177,4 +184,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--feed", required=True, help="the folder in which Parquet files appear")
     stream.add_argument("--every", help="such as '5 minutes'; default is to stop when caught up")
+
+    for options in (load, resume, cluster, run, stream):
+        options.add_argument("--warehouse", required=options is not run, help="its root folder")
+        for layer in ("bronze", "silver", "gold"):
+            options.add_argument(f"--{layer}", default=layer, help=f"the {layer} database")
+        options.add_argument("--gold-path", help="a folder for gold outside the warehouse")
+        options.add_argument("--catalog", help="the catalog that holds the databases")
     return parser

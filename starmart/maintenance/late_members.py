@@ -14,7 +14,7 @@ from starmart.functions.measures import total
 from starmart.maintenance.history import ARTICLE_ATTRIBUTES
 from starmart.operators.current import known_ids, newest_versions
 from starmart.operators.joins import join_many_to_one
-from starmart.operators.ordered import OrderedRows, row_number
+from starmart.operators.ordered import OrderedRows, running_sum
 from starmart.operators.stacking import stack
 from starmart.plans.silver import ARTICLES, issued_keys
 from starmart.storage.upserts import upsert_unique
@@ -44,20 +44,23 @@ def unknown_articles(page_views: DataFrame, ad_reports: DataFrame, extract: Data
 
 
 def add_placeholders(article_ids: DataFrame, silver: Layer) -> None:
-    """Append a placeholder for each id that the dimension lacks, numbered on in id order."""
+    """Append a placeholder for each id that the dimension lacks, numbered on in id order.
+
+    One that a full reload of the dimension has dropped gets its earlier number back.
+    """
     table = silver.table(ARTICLES.name)
-    stored = table.read()
-    highest = issued_keys(ARTICLES, silver).agg(F.max(ARTICLES.surrogate_key)).first()[0] or 0
+    stored, issued = table.read(), issued_keys(ARTICLES, silver)
+    highest = issued.agg(F.max(ARTICLES.surrogate_key)).first()[0] or 0
     missing = known_ids(article_ids, "article_id").join(
         known_ids(stored, "article_id"), "article_id", "left_anti"
     )
-    numbered = OrderedRows.of(missing, [], ["article_id"]).with_columns(number=row_number()).rows
-    placeholders = numbered.select(
-        "article_id",
-        *(F.lit(None).cast(stored.schema[name].dataType).alias(name) for name in DELIVERED_COLUMNS),
-        (F.col("number") + highest).alias(ARTICLES.surrogate_key),
-    )
-    table.append(_with_hash_key(placeholders))
+    blanks = {name: F.lit(None).cast(stored.schema[name].dataType) for name in DELIVERED_COLUMNS}
+    keyed = _with_hash_key(missing.withColumns(blanks)).join(issued, ARTICLES.hash_key, "left")
+
+    new_so_far = running_sum(F.isnull(ARTICLES.surrogate_key).cast("int"))
+    numbered = OrderedRows.of(keyed, [], ["article_id"]).with_columns(new_so_far=new_so_far).rows
+    number = F.coalesce(ARTICLES.surrogate_key, F.col("new_so_far") + highest)
+    table.append(numbered.withColumn(ARTICLES.surrogate_key, number).drop("new_so_far"))
 
 
 def fill_placeholders(updates: DataFrame, silver: Layer) -> None:

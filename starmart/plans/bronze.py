@@ -76,14 +76,13 @@ def rejected_user_lines(records: DataFrame) -> DataFrame:
 
 def load_article_files(archive: DataFrame, bronze: Layer) -> tuple[DataFrame, DataFrame]:
     """Store the records of all article JSON files, and apart from them the corrupt files."""
-    files = files_named(archive, ARTICLES_FILE)
     with workspace(bronze.spark) as work:
-        records = work.keep(json_text.parse_documents(files))
+        records = work.keep(json_text.parse_documents(files_named(archive, ARTICLES_FILE)))
         is_ok = F.col("status") == json_text.OK
-        corrupt = records.where(~is_ok).select("path", "record_no", "status")
+        corrupt = records.where(~is_ok).drop(*json_text.ARTICLE_FIELDS)
         return (
             bronze.store("landed_articles", records.where(is_ok).drop("status")),
-            bronze.store("landed_articles_quarantine", corrupt.join(files, "path")),
+            bronze.store("landed_articles_quarantine", corrupt),
         )
 
 

@@ -113,7 +113,9 @@ def issued_keys(dimension: Dimension, silver: Layer) -> DataFrame | None:
     if not table.exists():
         return None
     current = table.read().select(dimension.hash_key, dimension.surrogate_key)
-    return current.unionByName(retired.read()).distinct() if retired.exists() else current
+    if not retired.exists():
+        return current
+    return current.unionByName(retired.read().join(current, dimension.hash_key, "left_anti"))
 
 
 def account_for_bronze(dimension: Dimension, bronze: Layer, silver: Layer) -> DataFrame:

@@ -27,6 +27,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    # Listing a few hundred local folders takes less time than scheduling a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # No session adds code of its own, and a class loader per session slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 _SETTINGS_LOCK = threading.Lock()
@@ -39,6 +46,8 @@ def build_session(
     builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

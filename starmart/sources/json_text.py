@@ -53,20 +53,24 @@ ARTICLE_FIELDS: Fields = {
 
 
 def parse_documents(files: DataFrame, fields: Fields = ARTICLE_FIELDS) -> DataFrame:
-    """One ``ok`` row per object, numbered from 1, or one ``corrupt`` row, numbered 0, per file."""
+    """One ``ok`` row per object, numbered from 1, or one ``corrupt`` row, numbered 0, per file.
+
+    Good records have their fields and corrupt files their ``raw_content``.
+    """
     # The parser stops after the first document and ignores the rest. Wrapped in an array that
     # ends with the content's own hash, a file passes only if it was one document and no more.
-    sealed = files.select("path", "content", F.md5("content").alias("seal"))
     wrapped = F.concat(F.lit("["), "content", F.lit(',"'), "seal", F.lit('"]'))
-    parsed = sealed.select("path", "seal", _elements(F.try_parse_json(wrapped)).alias("parts"))
     document = F.when(F.get("parts", 1).try_cast("string") == F.col("seal"), F.get("parts", 0))
-    items = F.coalesce(_elements(document), F.array(document))
-    listed = parsed.select("path", items.alias("items"))
-
-    one_null = F.array(F.lit(None).cast("variant"))
-    objects = F.when(F.forall("items", _is_object), F.col("items")).otherwise(one_null)
-    records = listed.select("path", F.posexplode(objects).alias("index", "record"))
-    is_corrupt = F.isnull("record")
+    is_corrupt, one_null = F.col("is_corrupt"), F.array(F.lit(None).cast("variant"))
+    objects = F.when(is_corrupt, one_null).otherwise(F.col("items"))
+    records = (
+        files.withColumn("seal", F.md5("content"))
+        .withColumn("parts", _elements(F.try_parse_json(wrapped)))
+        .withColumn("items", F.coalesce(_elements(document), F.array(document)))
+        .withColumn("is_corrupt", ~F.forall("items", _is_object))
+        .withColumn("raw_content", F.when(is_corrupt, F.col("content")))
+        .select("path", is_corrupt, "raw_content", F.posexplode(objects).alias("index", "record"))
+    )
     return records.select(
         "path",
         F.when(is_corrupt, 0).otherwise(F.col("index") + 1).alias("record_no"),
@@ -75,6 +79,7 @@ def parse_documents(files: DataFrame, fields: Fields = ARTICLE_FIELDS) -> DataFr
             convert(F.try_variant_get("record", json_path, "variant")).alias(name)
             for name, (json_path, convert) in fields.items()
         ),
+        "raw_content",
     )
 
 

@@ -50,6 +50,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.log.level": "OFF",
         },

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +28,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_job_guide_is_complete():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` ", guide, re.MULTILINE) == list(all_jobs())
+
+
 def test_load_cluster_and_resume(spark, options, databases, tmp_path, capsys):
     write_files(tmp_path / "landing", SMALL_DELIVERY)
     options.append(f"--gold-path={tmp_path / 'published'}")
@@ -49,6 +56,15 @@ def test_a_missing_input_is_reported_in_a_line(options, tmp_path, capsys):
     assert len(capsys.readouterr().err.splitlines()) == 2
 
 
+def test_archived_deliveries_can_be_checked(spark, tmp_path, capsys):
+    # The bad id is made up for the test.
+    write_files(tmp_path / "deliveries", {"monday/dim_users.csv": "user_id\n1\nn/a\n"})
+    data = f"--data={tmp_path / 'raw'}"
+    assert main(["archive", f"--deliveries={tmp_path / 'deliveries'}", data]) == 0
+    assert main(["run", "scan_csv", data]) == 0
+    assert "bad_user_id" in capsys.readouterr().out
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "flags")
     parameters = ["--set=name=everyone", "--set=threshold=-1", "--set=above=5"]

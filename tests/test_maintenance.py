@@ -110,6 +110,15 @@ def test_a_placeholder_keeps_its_key_when_filled_and_when_later_merged(spark, wa
     assert_rows(stored, [(1, "known", 1), (5, None, 2), (7, "unsigned", 3), (9, "late", 4)])
 
 
+@pytest.mark.side_by_side
+def test_a_placeholder_keeps_its_key_across_full_reloads(spark, warehouse):
+    for mentioned in ([(9,)], [(5,), (9,)]):
+        replace_dimension(frame(spark, "raw_articles", [(1, 1)]), ARTICLES, warehouse.silver)
+        late_members.add_placeholders(frame(spark, "raw_articles", mentioned), warehouse.silver)
+    stored = warehouse.silver.read(ARTICLES.name).select("article_id", ARTICLES.surrogate_key)
+    assert_rows(stored, [(1, 1), (9, 2), (5, 3)])
+
+
 def test_a_refresh_renews_stale_rows_and_leaves_those_of_a_vanished_member(
     spark, warehouse, tmp_path
 ):

@@ -162,8 +162,9 @@ def test_one_late_value_decides_a_column_type(spark):
 
 
 def test_a_json_file_is_one_document_or_corrupt(spark):
-    files = archived(spark, '[{"n": 1}, {"n": "2"}]', "[]", '{"n": 1} {"n": 2}', '{"n": 1}]')
+    corrupt = ['{"n": 1} {"n": 2}', '{"n": 1}]']
+    files = archived(spark, '[{"n": 1}, {"n": "2"}]', "[]", *corrupt)
     assert_rows(
-        json_text.parse_documents(files, {"n": ("$.n", json_text.json_integer)}),
-        [("0", 1, "ok", 1), ("0", 2, "ok", None), *((path, 0, "corrupt", None) for path in "23")],
+        json_text.parse_documents(files, {"n": ("$.n", json_text.json_integer)}).drop("path"),
+        [(1, "ok", 1, None), (2, "ok", None, None), *((0, "corrupt", None, t) for t in corrupt)],
     )
