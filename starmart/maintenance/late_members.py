@@ -13,7 +13,7 @@ from starmart.functions.keys import hash_key
 from starmart.functions.measures import total
 from starmart.maintenance.history import ARTICLE_ATTRIBUTES
 from starmart.operators.current import known_ids, newest_versions
-from starmart.operators.joins import join_many_to_one
+from starmart.operators.joins import fits_broadcast
 from starmart.operators.ordered import OrderedRows, running_sum
 from starmart.operators.stacking import stack
 from starmart.plans.silver import ARTICLES, issued_keys
@@ -26,13 +26,16 @@ DELIVERED_COLUMNS = (*ARTICLE_ATTRIBUTES, "updated_at")
 def unknown_articles(page_views: DataFrame, ad_reports: DataFrame, extract: DataFrame) -> DataFrame:
     """Logged article ids that the extract lacks, with their views, reports and first arrival."""
     known = known_ids(extract, "article_id")
+    few_known = fits_broadcast(known)
 
     def mentions(log: DataFrame, record_id: str, arrival: str, count: str) -> DataFrame:
         records = log.select("article_id", record_id, arrival).dropna(subset="article_id")
-        unknown = join_many_to_one(records, known, "article_id", "left_anti")
-        return unknown.groupBy("article_id").agg(
-            F.count_distinct(record_id).alias(count), F.min(arrival).alias("first_seen_at")
-        )
+        totals = [F.count_distinct(record_id).alias(count), F.min(arrival).alias("first_seen_at")]
+        if few_known:
+            unknown = records.join(F.broadcast(known), "article_id", "left_anti")
+            return unknown.groupBy("article_id").agg(*totals)
+        # The log has to be shuffled either way, and counting first also combines its copies.
+        return records.groupBy("article_id").agg(*totals).join(known, "article_id", "left_anti")
 
     in_views = mentions(page_views, "view_id", "received_at", "views")
     in_reports = mentions(ad_reports, "report_id", "reported_at", "reports")

@@ -9,7 +9,7 @@ from starmart.functions.keys import token
 from starmart.functions.times import date_of
 from starmart.operators.current import distinct_views, newest_versions
 from starmart.operators.enrich import mask_columns
-from starmart.operators.joins import join_many_to_one, lookup
+from starmart.operators.joins import join_many_to_one, lookup, with_place_in_file
 from starmart.plans.facts import ENGAGEMENT_MEASURES
 from starmart.session import run_concurrently
 from starmart.storage.tables import Table
@@ -92,7 +92,8 @@ def _erase(table: Table, user_ids: DataFrame) -> None:
         return owners.join(user_ids, "user_id", "left_semi")
 
     def other_rows(stored: DataFrame) -> DataFrame:
-        return join_many_to_one(stored, user_ids, "user_id", "left_anti").select(*stored.columns)
+        others = join_many_to_one(with_place_in_file(stored), user_ids, "user_id", "left_anti")
+        return others.select(*stored.columns)
 
     table.rewrite(other_rows, touching=rows_of_users)
     table.discard_history()

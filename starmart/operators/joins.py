@@ -20,6 +20,7 @@ from starmart.functions.columns import as_column
 from starmart.session import byte_setting, run_concurrently, shuffle_partitions
 
 SALT = "_salt"
+PLACE_IN_FILE = "_place_in_file"
 PIECES_PER_TASK = 4
 MAX_HOT_KEYS = 1024
 FIELD_BYTES = 8
@@ -36,6 +37,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A value to spread rows by that a retried task arrives at again, unlike a random one.
+
+    Fractions are left out: a sum of doubles can end in another digit when it is recomputed.
+    """
+    exact = [
+        as_column(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+    return F.xxhash64(F.lit(0), *exact)
+
+
+def with_place_in_file(stored: DataFrame) -> DataFrame:
+    """Add a column that tells identical rows of a Parquet table apart, so salting spreads them."""
+    return stored.withColumn(PLACE_IN_FILE, F.col("_metadata.row_index"))
+
+
 @dataclass(frozen=True)
 class Salting:
     """A plan for cutting a table's hot keys into pieces that shuffle apart.
@@ -63,19 +82,10 @@ class Salting:
         return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row of a hot key in one piece, by its content, so that retried tasks agree.
-
-        Fractions are left out: a sum of doubles can end in another digit when it is recomputed.
-        """
+        """Put each row of a hot key in one piece."""
         if not self.hot_hashes:
             return rows
-        exact = [
-            as_column(field.name)
-            for field in rows.schema
-            if isinstance(field.dataType, AtomicType)
-            and not isinstance(field.dataType, FractionalType)
-        ]
-        piece = F.pmod(F.xxhash64(_key_hash(self.keys), *exact), F.lit(self.pieces)).cast("int")
+        piece = F.pmod(content_hash(rows), F.lit(self.pieces)).cast("int")
         return rows.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

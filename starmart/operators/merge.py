@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import as_column
 from starmart.operators.dedup import has_key, precedence
-from starmart.operators.joins import join_many_to_one
+from starmart.operators.joins import PLACE_IN_FILE, join_many_to_one
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -24,7 +24,7 @@ def merge(
     """
     action = action_column or "_action"
     target = target.drop(action)
-    columns = [as_column(name) for name in target.columns]
+    columns = [as_column(name) for name in target.columns if name != PLACE_IN_FILE]
     key_columns = [as_column(key) for key in keys]
     keyed, keyless = source.where(has_key(keys)), source.where(~has_key(keys))
 

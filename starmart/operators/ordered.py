@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName, as_column
 from starmart.operators.dedup import has_key
+from starmart.operators.joins import content_hash
 from starmart.operators.stacking import stack
 from starmart.session import shuffle_partitions
 from starmart.storage.scratch import materialize
@@ -96,6 +97,7 @@ class OrderedRows:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedRows:
         """Order the rows within each key, or as one group if there are no keys.
 
+        Rows that tie are never cut apart, so end ``order`` with something that tells rows apart.
         The slices are written to scratch, which pins the cuts should a task be run again.
         """
         ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
@@ -168,7 +170,7 @@ def as_of_join(
         key, F.col(version_time).alias(event_time), F.struct(*attributes).alias("_change")
     )
     timeline = stack([events.where(datable), changes]).withColumn("_event", F.isnull("_change"))
-    ordered = OrderedRows.of(timeline, [key], [event_time, "_event"])
+    ordered = OrderedRows.of(timeline, [key], [event_time, "_event", content_hash(events)])
     dated = ordered.with_columns(_version=last_known("_change")).rows.where("_event")
     return stack([dated.select(*events.columns, "_version.*"), events.where(~datable)])
 

@@ -74,6 +74,6 @@ def _key_totals(hash_key: str) -> list[Column]:
     """The checksum does not depend on row order, and moves if any key is lost or repeated."""
     return [
         _row_count(),
-        F.count_distinct(hash_key).alias("key_count"),
+        F.count_distinct(F.unhex(hash_key)).alias("key_count"),
         total(leading_hex(hash_key, CHECKSUM_DIGITS)).alias("key_checksum"),
     ]

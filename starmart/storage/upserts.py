@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import has_key, require_unique
+from starmart.operators.joins import with_place_in_file
 from starmart.operators.merge import INSERTED, merge, newer_than, replace_by_key, with_keys_in
 from starmart.storage.scratch import workspace
 from starmart.storage.tables import Table, Transform
@@ -36,7 +37,7 @@ def upsert(
             table.replace(source.withColumns(actions))
             return
         table.rewrite(
-            lambda stored: merge(stored, source, keys, action_column),
+            lambda stored: merge(with_place_in_file(stored), source, keys, action_column),
             _affected_rows(table, source, keys),
         )
 

@@ -13,11 +13,12 @@ from starmart.functions.keys import hash_key
 from starmart.operators import ordered
 from starmart.operators.dedup import KeyViolationError, latest_by_key, require_unique
 from starmart.operators.fanout import fan_out, fan_out_by_bucket
-from starmart.operators.joins import fits_broadcast, join_many_to_one, lookup
+from starmart.operators.joins import fits_broadcast, join_many_to_one, lookup, with_place_in_file
 from starmart.operators.merge import merge
 from starmart.operators.ordered import OrderedRows
 from starmart.operators.sessions import number_sessions
 from starmart.operators.surrogate_keys import assign_surrogate_keys
+from starmart.storage.scratch import materialize
 from tests.support import assert_rows, frame, plan_of, session_settings
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -82,6 +83,12 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, large_plans):
     assert largest_task_share(lookup(skewed_rows(spark), key=names)) < 0.22
 
 
+def test_identical_stored_rows_are_spread_by_their_place_in_the_file(spark, large_plans):
+    copies = with_place_in_file(materialize(skewed_rows(spark).drop("id")))
+    names = spark.range(500).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    assert largest_task_share(lookup(copies, key=names)) < 0.22
+
+
 def test_fan_out_makes_each_pair_once_on_even_tasks(spark):
     pairs = fan_out(spark.range(2000, numPartitions=1), spark.range(3).toDF("partner"), ["id"])
     assert_rows(pairs, itertools.product(range(2000), range(3)))
@@ -188,6 +195,13 @@ def test_as_of_join_takes_the_version_in_force(spark, large_plans):
     assert_rows(joined, [(*event, *in_force.get(event, (None, None))) for event in events])
 
 
+def test_as_of_join_spreads_events_of_one_key_at_one_moment(spark, large_plans):
+    events = spark.range(4000).selectExpr("id", "1 AS k", "5 AS at")
+    versions = frame(spark, "k int, since int", [(1, 5)])
+    dated = ordered.as_of_join(events, versions, "k", "at", "since").where("since = 5")
+    assert dated.count() == 4000 and largest_task_share(dated) < 0.2
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     best = ordered.top_k(skewed_rows(spark), ["key"], ["id"], 2, "place")
     assert "Partial" in plan_of(best)
