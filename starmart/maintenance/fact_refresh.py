@@ -61,19 +61,18 @@ def refresh(fact: Fact, warehouse: Warehouse) -> None:
 
 def _with_current_values(engagement: DataFrame, silver: Layer) -> DataFrame:
     """Add, under each dimension's name, what the row would copy from it today."""
-    members = {
-        USERS: silver.read(USERS.name),
-        ARTICLES: _current_articles(silver),
-        ADS: silver.read(ADS.name).withColumn("advertiser", empty_to_null("advertiser")),
-    }
-    current = {
-        dimension.surrogate_key: rows.select(
-            F.col("own_key" if dimension == ARTICLES else dimension.surrogate_key),
-            F.struct(*COPIED_COLUMNS[dimension]),
-        ).toDF(dimension.surrogate_key, dimension.name)
-        for dimension, rows in members.items()
-    }
-    return lookup(engagement, **current)
+
+    def by_key(dimension: Dimension, members: DataFrame, key: str) -> DataFrame:
+        values = F.struct(*COPIED_COLUMNS[dimension])
+        return members.select(key, values).toDF(dimension.surrogate_key, dimension.name)
+
+    ads = silver.read(ADS.name).withColumn("advertiser", empty_to_null("advertiser"))
+    return lookup(
+        engagement,
+        dim_users_sk_id=by_key(USERS, silver.read(USERS.name), USERS.surrogate_key),
+        dim_articles_sk_id=by_key(ARTICLES, _current_articles(silver), "own_key"),
+        dim_ads_sk_id=by_key(ADS, ads, ADS.surrogate_key),
+    )
 
 
 def _current_articles(silver: Layer) -> DataFrame:

@@ -31,7 +31,7 @@ def backfill(
         # A stream sends all copies of a view to one task, so a flood of them is combined first.
         views = views.distinct()
     elif batches <= 1:
-        job(Feed.of_table(page_views, EVERYTHING), warehouse).awaitTermination()
+        job(Feed(page_views.path, EVERYTHING), warehouse).awaitTermination()
         return
 
     folder = warehouse.root / "backfills" / job.__name__

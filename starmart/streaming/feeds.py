@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.session import byte_setting, shuffle_partitions, unless_configured
 from starmart.sources.raw import SCHEMAS
 from starmart.storage.files import Location
+from starmart.storage.tables import Table
 from starmart.storage.warehouse import Warehouse
 
 EVERYTHING = 2**62
@@ -32,9 +33,21 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
+def checkpoint_of(name: str, warehouse: Warehouse) -> Location:
+    return warehouse.root / "checkpoints" / name
+
+
+def require_checkpoint(name: str, warehouse: Warehouse, table: Table) -> None:
+    """For a table that records batch numbers: refuse to count from 0 again once it exists."""
+    if table.exists() and not checkpoint_of(name, warehouse).exists():
+        raise FileNotFoundError(
+            f"The checkpoint of {table.name} is gone. Restore it, or start in a new warehouse."
+        )
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A folder, or a glob, in which Parquet files appear.
+    """A folder or glob in which Parquet files appear, or a single such file.
 
     ``batch_bytes`` bounds what one batch takes of a backlog. With ``every``, such as
     ``"5 minutes"``, the stream runs until it is stopped; without, it ends once it has caught up.
@@ -44,12 +57,6 @@ class Feed:
     batch_bytes: int | None = None
     every: str | None = None
 
-    @classmethod
-    def of_table(cls, table: Location, batch_bytes: int | None = None) -> Feed:
-        """A stored table as a feed. Spark's file source takes a single file only as a glob."""
-        parent = posixpath.dirname(table.path.rstrip("/"))
-        return cls(posixpath.join(parent, f"{{{table.name}}}"), batch_bytes)
-
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of this raw table."""
         return (
@@ -57,7 +64,7 @@ class Feed:
             .option("maxBytesPerTrigger", self.batch_bytes or default_batch_bytes(spark))
             # By default Spark skips a file that is dated a week before the newest one.
             .option("maxFileAge", "3650d")
-            .parquet(self.path)
+            .parquet(self._glob(spark))
         )
 
     def start(
@@ -72,12 +79,25 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", (warehouse.root / "checkpoints" / name).path)
+            .option("checkpointLocation", checkpoint_of(name, warehouse).path)
             .trigger(**trigger)
             .foreachBatch(write_batch)
         )
         with unless_configured(warehouse.spark, STATE_SETTINGS):
             return writer.start()
 
+    def _glob(self, spark: SparkSession) -> str:
+        """The path as a glob that matches just itself.
+
+        In that form Spark also takes a single file, and does not tie the checkpoint to one folder,
+        so a live feed can take over from a backfill.
+        """
+        if any(character in self.path for character in "*?[{"):
+            return self.path
+        if not Location(spark, self.path).exists():
+            raise FileNotFoundError(f"There is no feed at {self.path}.")
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f"{{{name}}}")
+
 
 StreamJob = Callable[[Feed, Warehouse], StreamingQuery]

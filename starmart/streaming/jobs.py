@@ -97,4 +97,4 @@ def stream_device_sessions(
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> Feed:
-    return Feed.of_table(RawTables(spark, data_dir).location(table))
+    return Feed(RawTables(spark, data_dir).location(table).path)

@@ -30,7 +30,7 @@ from starmart.plans.silver import ARTICLES
 from starmart.storage.scratch import workspace
 from starmart.storage.tables import PartitionedTable, Table
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.feeds import Feed
+from starmart.streaming.feeds import Feed, require_checkpoint
 from starmart.streaming.loads import BATCH_PARTITIONS, append_batch
 
 HOURLY_ENGAGEMENT = "hourly_engagement"
@@ -56,6 +56,7 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
     """
     hourly = warehouse.gold.table(HOURLY_ENGAGEMENT)
     untimely = warehouse.silver.partitioned_table(UNTIMELY_VIEWS, BATCH_PARTITIONS)
+    require_checkpoint(HOURLY_ENGAGEMENT, warehouse, hourly)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with workspace(warehouse.spark) as work:
@@ -69,7 +70,7 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
         feed.read(warehouse.spark, "page_views")
         # Only views that are set aside need the widest column.
         .withColumn("referrer", F.when(~arrived_within(ON_TIME), F.col("referrer")))
-        # Copies share their arrival time, so an id can be forgotten soon after it has arrived.
+        # Copies share their arrival time, which is sound even where the browser's clock is not.
         .withColumn("arrival", to_instant("received_at"))
         .withWatermark("arrival", WATERMARK_DELAY)
         .dropDuplicates(["view_id", "arrival"])
@@ -116,6 +117,7 @@ def update_device_sessions(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     is merged into the stored sessions, of which only those that ended recently are read.
     """
     sessions = warehouse.gold.partitioned_table(DEVICE_SESSIONS, SESSION_PARTITIONS)
+    require_checkpoint(DEVICE_SESSIONS, warehouse, sessions)
 
     def write_batch(views: DataFrame, batch_id: int) -> None:
         spans = spans_of(

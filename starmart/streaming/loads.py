@@ -25,7 +25,7 @@ from starmart.storage.scratch import workspace
 from starmart.storage.tables import PartitionedTable
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.feeds import Feed
+from starmart.streaming.feeds import Feed, require_checkpoint
 
 STREAMED_USERS = "streamed_users"
 STREAMED_USERS_QUARANTINE = "streamed_users_quarantine"
@@ -44,6 +44,7 @@ def load_user_files(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         warehouse.bronze.partitioned_table(name, BATCH_PARTITIONS)
         for name in (STREAMED_USERS, STREAMED_USERS_QUARANTINE, FILE_LEDGER)
     )
+    require_checkpoint(STREAMED_USERS, warehouse, ledger)
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
         with workspace(warehouse.spark) as work:

@@ -13,7 +13,14 @@ from starmart.functions.keys import hash_key
 from starmart.operators import ordered
 from starmart.operators.dedup import KeyViolationError, latest_by_key, require_unique
 from starmart.operators.fanout import fan_out, fan_out_by_bucket
-from starmart.operators.joins import fits_broadcast, join_many_to_one, lookup, with_place_in_file
+from starmart.operators.joins import (
+    SALT,
+    Salting,
+    fits_broadcast,
+    join_many_to_one,
+    lookup,
+    with_place_in_file,
+)
 from starmart.operators.merge import merge
 from starmart.operators.ordered import OrderedRows
 from starmart.operators.sessions import number_sessions
@@ -89,6 +96,17 @@ def test_identical_stored_rows_are_spread_by_their_place_in_the_file(spark, larg
     assert largest_task_share(lookup(copies, key=names)) < 0.22
 
 
+def test_a_recomputed_row_gets_the_same_salt(spark):
+    salting = Salting.measure(skewed_rows(spark), ["key"])
+
+    def salts(partitions: int, summed: float) -> list:
+        rows = skewed_rows(spark).repartition(partitions).withColumn("summed", F.lit(summed))
+        return sorted(salting.scatter(rows).select("id", SALT).collect())
+
+    assert len(salting.hot_hashes) == 2
+    assert salts(3, (0.1 + 0.2) + 0.3) == salts(7, 0.1 + (0.2 + 0.3))
+
+
 def test_fan_out_makes_each_pair_once_on_even_tasks(spark):
     pairs = fan_out(spark.range(2000, numPartitions=1), spark.range(3).toDF("partner"), ["id"])
     assert_rows(pairs, itertools.product(range(2000), range(3)))

@@ -16,6 +16,7 @@ from starmart.plans.extracts import warehouse_with_dimensions
 from starmart.plans.gold import OBSERVED_ENGAGEMENT
 from starmart.plans.silver import ARTICLES, USERS
 from starmart.sources.raw import RawTables
+from starmart.storage.files import Location
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import duckdb_sql, jobs, live, loads
 from starmart.streaming.backfill import backfill
@@ -60,7 +61,7 @@ def run_with_a_stop(stream, warehouse: Warehouse) -> None:
 
 
 def run_file_by_file(job, table: str, raw: RawTables, warehouse: Warehouse) -> None:
-    feed = Feed.of_table(raw.location(table), batch_bytes=1)
+    feed = Feed(raw.location(table).path, batch_bytes=1)
     run_with_a_stop(lambda: job(feed, warehouse).awaitTermination(), warehouse)
 
 
@@ -98,6 +99,22 @@ def test_bronze_views(raw, warehouse):
     assert_matches_sql(stored, duckdb_sql.LANDED_VIEWS, raw.folder)
 
 
+def test_a_running_stream_picks_up_files_as_they_appear(warehouse, tmp_path):
+    feed, elsewhere = tmp_path / "feed", tmp_path / "being_written.parquet"
+    feed.mkdir()
+    stream = loads.update_ad_kpis(Feed(str(feed), every="100 milliseconds"), warehouse)
+    try:
+        for report_id, clicks in ((1, 10), (2, 30)):
+            report = (report_id, 1, 1, MIDNIGHT.date(), 100, clicks, 3.0, 4.0, MIDNIGHT)
+            write_raw_table("ad_reports", [report], elsewhere)
+            elsewhere.rename(feed / f"{report_id}.parquet")
+            stream.processAllAvailable()
+            kpis = warehouse.gold.read(loads.AD_DAY_KPIS)
+            assert_rows(kpis.select("reports", "calc_ctr"), [(1, clicks / 100)])
+    finally:
+        stream.stop()
+
+
 def test_the_view_stream_merges_its_small_files(warehouse, tmp_path):
     for view_id in range(4):
         view = {"view_id": view_id, "received_at": MIDNIGHT}
@@ -181,3 +198,21 @@ def test_the_latest_possible_view_joins_two_sessions_across_midnight(warehouse,
 
     sessions = warehouse.gold.read(live.DEVICE_SESSIONS).select("started_at", "views")
     assert_rows(sessions, [(datetime(2025, 1, 1, 23, 30), 3), (fast_clock["event_timestamp"], 1)])
+
+
+def test_a_live_feed_goes_on_where_a_backfill_ended(spark, warehouse, tmp_path):
+    def view(view_id: int) -> dict:
+        time = MIDNIGHT + timedelta(minutes=view_id)
+        return {"view_id": view_id, "device_id": 1, "event_timestamp": time, "received_at": time}
+
+    write_raw_table("page_views", [view(1), view(2)], tmp_path / "log.parquet")
+    write_raw_table("page_views", [view(2), view(3)], tmp_path / "feed" / "new.parquet")
+    backfill(live.update_device_sessions, Location(spark, str(tmp_path / "log.parquet")), warehouse)
+    live.update_device_sessions(Feed(str(tmp_path / "feed")), warehouse).awaitTermination()
+    assert_rows(warehouse.gold.read(live.DEVICE_SESSIONS).select("views"), [(3,)])
+
+
+def test_a_stream_that_has_lost_its_checkpoint_does_not_start(spark, warehouse, tmp_path):
+    warehouse.gold.store(live.HOURLY_ENGAGEMENT, spark.range(1).toDF("batch_id"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        live.update_hourly_engagement(Feed(str(tmp_path)), warehouse)
