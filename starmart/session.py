@@ -36,7 +36,7 @@ SINGLE_MACHINE_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS_LOCK = threading.Lock()
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(

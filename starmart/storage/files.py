@@ -67,10 +67,13 @@ class Location:
 
     def write_note(self, line: str) -> None:
         """Make this a file holding one short line of ASCII bookkeeping."""
+        self.write_bytes(line.encode("ascii"))
+
+    def write_bytes(self, content: bytes) -> None:
         system, path = self._resolve()
         stream = system.create(path, True)
         try:
-            stream.write(line.encode("ascii"))
+            stream.write(content)
         finally:
             stream.close()
 
