@@ -139,8 +139,11 @@ def _signatures(text: str, lexicon: np.ndarray) -> np.ndarray:
     for start in range(0, len(terms), TERMS_PER_STEP):
         step = slice(start, start + TERMS_PER_STEP)
         in_subset[:, step] = terms[step].view(np.uint64) * _SEEDS <= _LIMITS
+    members = terms[np.nonzero(in_subset)[1]].tobytes()
+    ends = (in_subset.sum(axis=1).cumsum() * terms.itemsize).tolist()
     signatures = [
-        xxhash.xxh3_64_intdigest(terms[in_subset[subset]], seed=subset)
-        for subset in np.flatnonzero(in_subset.any(axis=1)).tolist()
+        xxhash.xxh3_64_intdigest(members[start:end], subset)
+        for subset, (start, end) in enumerate(zip([0, *ends], ends))
+        if start < end
     ]
     return np.array(signatures, np.uint64).view(np.int64)

@@ -69,4 +69,5 @@ def test_likeness_follows_the_share_of_common_terms(spark, prints):
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(docs, lexicon, prints):
     joined = replace(lexicon, broadcast_terms=0).with_fingerprint(docs)
     assert joined.columns == [*docs.columns, "fingerprint"]
-    assert dict(joined.where(F.col("row") == "kept").select("doc_id", "fingerprint").collect()) == prints
+    intact = joined.where(F.col("row") == "kept")
+    assert dict(intact.select("doc_id", "fingerprint").collect()) == prints
