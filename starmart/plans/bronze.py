@@ -77,7 +77,7 @@ def rejected_user_lines(records: DataFrame) -> DataFrame:
 def load_article_files(archive: DataFrame, bronze: Layer) -> tuple[DataFrame, DataFrame]:
     """Store the records of all article JSON files, and apart from them the corrupt files."""
     with workspace(bronze.spark) as work:
-        records = work.keep(json_text.parse_documents(files_named(archive, ARTICLES_FILE)))
+        records = json_text.parse_documents(files_named(archive, ARTICLES_FILE), keep=work.keep)
         is_ok = F.col("status") == json_text.OK
         corrupt = records.where(~is_ok).drop(*json_text.ARTICLE_FIELDS)
         return (

@@ -6,28 +6,39 @@ reader would need a job for every differing header.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import from_instant
-from starmart.sources.landing import classify_files
+from starmart.sources.landing import LandingError, classify_files
 from starmart.storage.files import Location
 from starmart.storage.scratch import materialize
 
 USERS_FILE = "dim_users.csv"
 ARTICLES_FILE = "dim_articles.json"
+HIDDEN_PATH = r"(?:^|/)(?:\.|_[^/=]*(?:/|$))"
+MAX_HIDDEN_BYTES = 2**26
 
 
 def read_landing_area(spark: SparkSession, root: str) -> DataFrame:
     """The UTF-8 files under ``root`` in the archive's shape, with paths relative to it.
 
-    Spark's listing leaves out empty files and those whose name starts with ``_`` or ``.``.
+    Spark's readers pass over empty files and those whose name starts with ``_`` or ``.``. These
+    markers and notes are fetched one by one, and more than 64 MB of them raise.
     """
+    folder = Location(spark, root)
     files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    prefix = Location(spark, root).absolute().path.rstrip("/") + "/"
-    return files.select(
+    prefix = folder.absolute().path.rstrip("/") + "/"
+    visible = files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        from_instant("modificationTime").alias("landed_at"),
+        F.unix_millis("modificationTime").alias("modified_at"),
+        "content",
+    ).where(~F.col("path").rlike(HIDDEN_PATH))
+    return visible.union(_passed_over(folder)).select(
+        "path",
+        from_instant(F.timestamp_millis("modified_at")).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
@@ -52,3 +63,11 @@ def manifest(archive: DataFrame) -> DataFrame:
 
 def _directly_in_folder() -> Column:
     return F.regexp_count("path", F.lit("/")) == 1
+
+
+def _passed_over(root: Location) -> DataFrame:
+    sizes = {path: size for path, size in root.walk() if not size or re.search(HIDDEN_PATH, path)}
+    if sum(sizes.values()) > MAX_HIDDEN_BYTES:
+        raise LandingError(f"Cannot archive hidden files as large as {max(sizes, key=sizes.get)}.")
+    files = [(path, (root / path).modified_at(), (root / path).read_bytes()) for path in sizes]
+    return root.spark.createDataFrame(files, "path string, modified_at bigint, content binary")

@@ -2,48 +2,61 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.columns import as_column
 from starmart.session import byte_setting
-from starmart.storage.files import Location
+from starmart.storage.files import Location, literal
 
 Schema = StructType | str | None
 
+UNFIT_RECORD = "_unfit_record"
+
 
 def read_csv(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
     """Standard CSV with a header: quotes are doubled, and quoted fields may span lines.
 
-    Without a schema the types are inferred. That reads the file twice and turns ``007`` into 7,
-    so declare one for large files and for identifiers that are text.
+    A short record is filled up with nulls. One with surplus fields, or with a value that its
+    declared type cannot hold, raises. Without a schema the types are inferred. That reads the file
+    twice and turns ``007`` into 7, so declare one for large files and for ids that are text.
     """
-    return _reader(spark, schema).csv(
-        _literal(path),
-        header=True,
-        inferSchema=schema is None,
-        escape='"',
-        multiLine=_must_read_whole(spark, path),
-    )
+    lines = spark.read.text(literal(path), lineSep="\n")
+    header = (lines.first() or [""])[0]
+    options = {"header": True, "escape": '"', "multiLine": not _can_split(lines, path, header)}
+    if options["multiLine"] and header.endswith("\r"):
+        # A line end that the parser has to detect is also rewritten inside quoted fields.
+        options["lineSep"] = "\r\n"
+
+    columns = _reader(spark, schema).csv(literal(path), inferSchema=True, **options).schema
+    reader = _reader(spark, StructType([*columns]).add(UNFIT_RECORD, "string"))
+    records = reader.csv(literal(path), columnNameOfCorruptRecord=UNFIT_RECORD, **options)
+    fields = F.regexp_count(F.regexp_replace(UNFIT_RECORD, '"[^"]*"', ""), F.lit(",")) + 1
+    # The message holds every column, since the parser counts fields only when it reads them all.
+    record = F.to_json(F.struct(*map(as_column, records.columns)))
+    message = F.concat(F.lit(f"A record does not fit the columns of {path}: "), record)
+    refusal = F.when(fields >= len(columns), F.raise_error(message).cast("boolean"))
+    return records.where(refusal.otherwise(True)).drop(UNFIT_RECORD)
 
 
 def read_json(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
     """A file holding one object, an array of objects, or one of these per line.
 
-    Spark's whole-file mode would read only the first line of the last kind, so the first line
-    decides the mode. A corrupt file raises.
+    Spark reads the first document of a line or file and ignores the rest. So all of the text is
+    checked first, and any other layout raises, as does a corrupt file.
     """
-    lines = spark.read.text(_literal(path)).where(F.trim("value") != "")
-    first_is_complete = lines.select(F.try_parse_json("value").isNotNull()).first()
-    line_by_line = first_is_complete is not None and first_is_complete[0]
-    return _reader(spark, schema).json(_literal(path), multiLine=not line_by_line, mode="FAILFAST")
+    lines = spark.read.text(literal(path)).where(F.col("value").rlike(r"\S"))
+    whole = not _each_is_one_document(lines)
+    records = _reader(spark, schema).json(literal(path), multiLine=whole, mode="FAILFAST")
+    if whole and not _each_is_one_document(spark.read.text(literal(path), wholetext=True)):
+        raise ValueError(f"{path} is neither one JSON document nor one on each line.")
+    return records
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
     """Parquet, which describes itself."""
-    return _reader(spark, schema).parquet(_literal(path))
+    return _reader(spark, schema).parquet(literal(path))
 
 
 READERS = {"csv": read_csv, "json": read_json, "parquet": read_parquet}
@@ -56,21 +69,28 @@ def read_file(spark: SparkSession, path: str, file_format: str, schema: Schema =
     return READERS[file_format](spark, path, schema)
 
 
-def _must_read_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to keep each CSV file in one task, as records that span lines require.
+def _can_split(lines: DataFrame, path: str, header: str) -> bool:
+    """Whether the file is worth splitting, and gives the same rows and types when read by line.
 
-    For a file worth splitting, a parallel scan first looks for a line that leaves a quote open.
+    It does not if a line leaves a quote open, holds only blanks or a stray carriage return, or
+    repeats the header. A parallel scan looks for those.
     """
+    spark = lines.sparkSession
     if Location(spark, path).size() <= byte_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        return True
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(_literal(path)).where(leaves_quote_open).isEmpty()
+        return False
+    line = F.regexp_replace("value", r"\A\uFEFF|\r\z", "")
+    unquoted = F.regexp_replace(line, r'(?<![^,])(?:"[^"]*+")++(?![^,])', "x")
+    is_header = line == header.strip("\ufeff\r")
+    awkward, headers = lines.agg(
+        F.count_if(unquoted.rlike(r'"|\A[\x00- ]+\z') | line.contains("\r")), F.count_if(is_header)
+    ).first()
+    return not awkward and 0 < headers <= len(lines.inputFiles())
 
 
-def _reader(spark: SparkSession, schema: Schema) -> DataFrameReader:
-    return spark.read if schema is None else spark.read.schema(schema)
+def _each_is_one_document(texts: DataFrame) -> bool:
+    followed = F.concat(F.lit("["), F.btrim("value", F.lit("\ufeff")), F.lit(",0]"))
+    return texts.where(~F.json_array_length(followed).eqNullSafe(2)).isEmpty()
 
 
-def _literal(path: str) -> str:
-    """Escape what Spark would take for a glob, as in ``users[2].csv``."""
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+def _reader(spark: SparkSession, schema: Schema) -> DataFrameReader:
+    return spark.read if schema is None else spark.read.schema(schema)

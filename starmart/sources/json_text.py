@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import parse_date
+from starmart.session import unless_configured
+from starmart.storage.scratch import materialize
 
 OK, CORRUPT = "ok", "corrupt"
 
@@ -52,11 +54,21 @@ ARTICLE_FIELDS: Fields = {
 }
 
 
-def parse_documents(files: DataFrame, fields: Fields = ARTICLE_FIELDS) -> DataFrame:
+def parse_documents(
+    files: DataFrame,
+    fields: Fields = ARTICLE_FIELDS,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """One ``ok`` row per object, numbered from 1, or one ``corrupt`` row, numbered 0, per file.
 
-    Good records have their fields and corrupt files their ``raw_content``.
+    Good records have their fields and corrupt files their ``raw_content``. Of a key that an object
+    repeats, the last value counts. The files are parsed at once, and ``keep`` stores the result.
     """
+    with unless_configured(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return keep(_records(files, fields))
+
+
+def _records(files: DataFrame, fields: Fields) -> DataFrame:
     # The parser stops after the first document and ignores the rest. Wrapped in an array that
     # ends with the content's own hash, a file passes only if it was one document and no more.
     wrapped = F.concat(F.lit("["), "content", F.lit(',"'), "seal", F.lit('"]'))

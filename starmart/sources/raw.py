@@ -17,6 +17,7 @@ _ARTICLES = (
 SCHEMAS = {
     "raw_users": f"{_USERS}, load_no int",
     "panel_users": f"{_USERS}, load_no int",
+    "user_snapshots": f"{_USERS}, load_no int",
     "raw_authors": (
         "author_id bigint, name string, department string, language_specialization string, "
         "updated_at timestamp_ntz"
@@ -62,6 +63,11 @@ class RawTables:
         """The same for the standing reader panel."""
         return self.read("panel_users")
 
+    @property
+    def user_snapshots(self) -> DataFrame:
+        """Complete exports of the accounts, numbered by ``load_no``, from which ids can vanish."""
+        return self.read("user_snapshots")
+
     @property
     def authors(self) -> DataFrame:
         """Every saved version of every author."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,11 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def literal(path: str) -> str:
+    """Escape what Spark would take for a glob, as in ``users[2].csv``."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, named by a path or by a URI such as ``s3a://bucket/key``."""
@@ -54,6 +61,24 @@ class Location:
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names]
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file under the folder."""
+        system, path = self._resolve()
+        for status in system.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).walk())
+            else:
+                yield name, status.getLen()
+
+    def read_bytes(self) -> bytes:
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_note(self) -> str:
         """The line that :meth:`write_note` left here; empty if there is none."""
         if not self.exists():

@@ -90,6 +90,7 @@ def write_awkward_tables(folder: Path, seed: int = 5) -> None:
         "page_views": _views(dice),
         "ad_reports": _reports(dice),
         "landing_files": _landing_files(),
+        "user_snapshots": _users(random.Random(seed), 30, USER_IDS),
     }
     for table, rows in tables.items():
         dice.shuffle(rows)

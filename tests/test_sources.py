@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart.plans.bronze import ingest_file, load_bronze
 from starmart.sources import csv_text, json_text
@@ -168,3 +169,48 @@ def test_a_json_file_is_one_document_or_corrupt(spark):
         json_text.parse_documents(files, {"n": ("$.n", json_text.json_integer)}).drop("path"),
         [(1, "ok", 1, None), (2, "ok", None, None), *((0, "corrupt", None, t) for t in corrupt)],
     )
+
+
+ON_BOTH_SIDES_OF_A_SPLIT = pytest.mark.parametrize("split_bytes", ["10", "1m"])
+
+
+@ON_BOTH_SIDES_OF_A_SPLIT
+@pytest.mark.parametrize(
+    "text, rows",
+    [
+        ("id,name\n007,a\nid,name\n", [("007", "a"), ("id", "name")]),
+        ("id,name\n007,a\n   \n\n2\n", [("007", "a"), ("   ", None), ("2", None)]),
+        ('id,name\r\n1,"a\r\nb"\r\n2,"c\nd"\r\n', [(1, "a\r\nb"), (2, "c\nd")]),
+        ('\ufeffid,name\r\n1,"a,b"\r\n\r\n2\r\n', [(1, "a,b"), (2, None)]),
+    ],
+)
+def test_rows_and_types_do_not_depend_on_file_size(spark, tmp_path, split_bytes, text, rows):
+    write_files(tmp_path, {"a.csv": text})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(read_csv(spark, str(tmp_path / "a.csv")).select("id", "name"), rows)
+
+
+@ON_BOTH_SIDES_OF_A_SPLIT
+def test_surplus_fields_raise(spark, tmp_path, split_bytes):
+    write_files(tmp_path, {"a.csv": "id,name\n1,a\n2,b,,extra\n"})
+    settings = session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    with settings, pytest.raises(PySparkException, match="2,b,,extra"):
+        read_csv(spark, str(tmp_path / "a.csv")).count()
+
+
+@pytest.mark.parametrize("text", ['{\n"id": 1\n}\n{"id": 2}\n{"id": 3}', '{"id": 1} {"id": 2}'])
+def test_json_documents_in_a_row_raise(spark, tmp_path, text):
+    write_files(tmp_path, {"a.json": text})
+    with pytest.raises(ValueError, match="one JSON document"):
+        read_json(spark, str(tmp_path / "a.json"))
+
+
+def test_a_repeated_json_key_loses_no_record(spark):
+    files = archived(spark, '[{"article_id": 1}, {"article_id": 2, "x": 1, "x": 2}]')
+    assert_rows(json_text.parse_documents(files).select("article_id"), [(1,), (2,)])
+
+
+def test_the_archive_keeps_empty_and_hidden_files(spark, tmp_path):
+    files = {"mon/a.csv": "x", "mon/b.csv": "", "mon/_c.csv": "é", "mon/.d": "", "_tue/e.csv": "y"}
+    write_files(tmp_path, files)
+    assert_rows(read_landing_area(spark, str(tmp_path)).drop("landed_at"), files.items())
