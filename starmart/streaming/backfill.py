@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+from urllib.parse import unquote
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
@@ -11,40 +13,59 @@ from pyspark.sql import functions as F
 from starmart.functions.times import epoch_micros
 from starmart.operators.joins import Salting
 from starmart.sources.raw import SCHEMAS
-from starmart.storage.files import SUCCESS_MARKER, Location
+from starmart.storage.files import Location, literal
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import EVERYTHING, Feed, StreamJob, default_batch_bytes
 
+WAITING, FILES_NOTE = "waiting", "files.json"
+
 
 def backfill(
     job: StreamJob, page_views: Location, warehouse: Warehouse, batch_bytes: int | None = None
 ) -> None:
-    """Run the job over a whole stored log. If it is stopped, call it again to go on.
+    """Run the job over a whole stored log. Call it again after a stop, or once the log has grown.
 
-    A stored table's files are in no order, and a watermark would drop what comes behind it. So a
-    log that fits one batch is taken in one, and a larger one is first cut by arrival time.
+    A stored table's files are in no order, and a watermark would drop what comes behind it. So
+    files that fit one batch are taken in one, and more are first cut by arrival time. Either way
+    the call notes which files it took, and the next takes only the others.
     """
-    spark = warehouse.spark
-    views = spark.read.schema(SCHEMAS["page_views"]).parquet(page_views.path)
-    batches = math.ceil(page_views.size() / (batch_bytes or default_batch_bytes(spark)))
-    if Salting.measure(views, ["view_id"]).hot_hashes:
+    spark, folder = warehouse.spark, warehouse.root / "backfills" / job.__name__
+    reader = spark.read.schema(SCHEMAS["page_views"])
+    intakes = [intake for intake in (folder / "intakes").children() if _files_of(intake)]
+    all_files = reader.parquet(page_views.path).inputFiles()
+    if new_files := sorted(set(all_files).difference(*map(_files_of, intakes))):
+        views = reader.parquet(*(literal(unquote(file)) for file in new_files))
+        new_bytes = page_views.size() * len(new_files) / len(all_files)
+        batches = math.ceil(new_bytes / (batch_bytes or default_batch_bytes(spark)))
         # A stream sends all copies of a view to one task, so a flood of them is combined first.
-        views = views.distinct()
-    elif batches <= 1:
-        job(Feed(page_views.path, EVERYTHING), warehouse).awaitTermination()
-        return
-
-    folder = warehouse.root / "backfills" / job.__name__
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    if not (waiting / SUCCESS_MARKER).exists():
-        _cut_by_arrival(views, max(batches, 2), waiting)
+        flooded = bool(Salting.measure(views, ["view_id"]).hot_hashes)
+        ever_cut = any((intake / WAITING).exists() for intake in intakes)
+
+        intakes.append(folder / "intakes" / f"{len(intakes):08d}")
+        if flooded or ever_cut or batches > 1:
+            views = views.distinct() if flooded else views
+            _cut_by_arrival(views, max(batches, 2), intakes[-1] / WAITING)
+        else:
+            job(Feed(page_views.path, EVERYTHING), warehouse).awaitTermination()
+        (intakes[-1] / FILES_NOTE).write_note(json.dumps(new_files))
+
+    inbox = folder / "inbox"
     feed = Feed((inbox / "*").path, EVERYTHING)
     if inbox.exists():
         job(feed, warehouse).awaitTermination()
-    for delivery in waiting.children():
-        if delivery.is_folder():
-            delivery.move_to(inbox / delivery.name.replace("=", "-"))
-            job(feed, warehouse).awaitTermination()
+    for intake in intakes:
+        for delivery in (intake / WAITING).children():
+            if delivery.is_folder():
+                delivery.move_to(inbox / f"{intake.name}-{delivery.name.replace('=', '-')}")
+                job(feed, warehouse).awaitTermination()
+
+
+def _files_of(intake: Location) -> list[str]:
+    """The log files that an earlier call took; none if it stopped before it had taken them."""
+    try:
+        return json.loads((intake / FILES_NOTE).read_note())
+    except json.JSONDecodeError:
+        return []
 
 
 def _cut_by_arrival(views: DataFrame, batches: int, target: Location) -> None:

@@ -63,7 +63,7 @@ class Feed:
             spark.readStream.schema(SCHEMAS[table])
             .option("maxBytesPerTrigger", self.batch_bytes or default_batch_bytes(spark))
             # By default Spark skips a file that is dated a week before the newest one.
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", f"{EVERYTHING}ms")
             .parquet(self._glob(spark))
         )
 
