@@ -2,28 +2,37 @@
 
 Such a result is far larger than its inputs, and Spark sizes tasks by their input. Left alone it
 would compute everything in the one task that read the articles, or the two that hold the values
-of a flag. Here the larger side is dealt into one tile per task and the partners are copied to
-each tile, which makes an evenly loaded equi-join whatever the size of either side.
+of a flag. Here the partners are measured. If they fit a broadcast, the rows are dealt evenly over
+all tasks and meet them there. If not, both sides are cut into tiles that meet in a square grid, so
+each is copied only by the square root of the number of tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import as_column
-from starmart.operators.joins import fits_broadcast
+from starmart.operators.joins import content_hash, fits_broadcast
 from starmart.session import shuffle_partitions
 
 TILE = "_tile"
 BUCKET = "_bucket"
+MATCHED = "_matched"
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """One row for each row and partner. ``spread_by`` are columns that identify a row."""
-    return _tiled_join(rows, partners, spread_by, on=[], how="inner")
+    if not fits_broadcast(partners):
+        return _grid_join(rows, partners, spread_by, on=[], has_partners=F.lit(True))
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionById(tasks, _tile_of(spread_by, tasks))
+    dealt = dealt.withColumn(TILE, _tile_of(spread_by, 1))
+    in_one_tile = partners.withColumn(TILE, F.explode(F.lit([0])))
+    return dealt.join(F.broadcast(in_one_tile), TILE).drop(TILE)
 
 
 def fan_out_by_bucket(
@@ -43,20 +52,35 @@ def fan_out_by_bucket(
     partners = partners.withColumn(BUCKET, _bucket(partner_draw, buckets))
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), BUCKET, "left").drop(BUCKET)
-    return _tiled_join(rows, partners, spread_by, on=[BUCKET], how="left").drop(BUCKET)
+    filled = [bucket for (bucket,) in partners.select(BUCKET).distinct().collect()]
+    return _grid_join(rows, partners, spread_by, [BUCKET], F.col(BUCKET).isin(filled)).drop(BUCKET)
 
 
 def _bucket(unit: Column, buckets: int) -> Column:
     return F.greatest(F.ceil(unit * buckets) - 1, F.lit(0))
 
 
-def _tiled_join(
-    rows: DataFrame, partners: DataFrame, spread_by: Sequence[str], on: list[str], how: str
+def _tile_of(spread_by: Sequence[str], tiles: int) -> Column:
+    return F.pmod(F.xxhash64(*map(as_column, spread_by)), F.lit(tiles)).cast("int")
+
+
+def _grid_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    spread_by: Sequence[str],
+    on: list[str],
+    has_partners: Column,
 ) -> DataFrame:
-    tiles = shuffle_partitions(rows.sparkSession)
-    own_tile = F.pmod(F.xxhash64(*map(as_column, spread_by)), F.lit(tiles)).cast("int")
-    every_tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    dealt = rows.withColumn(TILE, own_tile).repartitionById(tiles, TILE)
-    copied = partners.withColumn(TILE, every_tile).repartitionById(tiles, TILE)
+    """Each row visits one line of the grid and each partner one column, so they meet just once."""
+    side = math.ceil(math.sqrt(shuffle_partitions(rows.sparkSession)))
+    first = _tile_of(spread_by, side) * side
+    line = F.sequence(first, first + F.when(has_partners, side - 1).otherwise(0))
+    top = F.pmod(content_hash(partners), F.lit(side)).cast("int")
+    column = F.sequence(top, F.lit(side * side - 1), F.lit(side))
+
+    dealt = rows.withColumn(TILE, F.explode(line)).repartitionById(side * side, TILE)
+    copied = partners.withColumn(TILE, F.explode(column)).withColumn(MATCHED, F.lit(True))
     # Spark's size estimate ignores the copying; a merge join can spill where a broadcast cannot.
-    return dealt.join(copied.hint("merge"), [TILE, *on], how).drop(TILE)
+    copied = copied.repartitionById(side * side, TILE).hint("merge")
+    joined = dealt.join(copied, [TILE, *on], "left")
+    return joined.where(F.col(MATCHED) | ~has_partners).drop(TILE, MATCHED)

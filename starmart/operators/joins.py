@@ -22,7 +22,6 @@ from starmart.session import byte_setting, run_concurrently, shuffle_partitions
 SALT = "_salt"
 PLACE_IN_FILE = "_place_in_file"
 PIECES_PER_TASK = 4
-MAX_HOT_KEYS = 1024
 FIELD_BYTES = 8
 
 Join = Callable[[DataFrame], DataFrame]
@@ -69,12 +68,22 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
         """A key is hot if it alone would fill a quarter of an average task."""
+        return cls.measure_each(rows, [keys])[0]
+
+    @classmethod
+    def measure_each(cls, rows: DataFrame, keyings: Sequence[Sequence[str]]) -> list[Salting]:
+        """Measure several keys in one pass. None can have more hot values than there are pieces."""
+        if not keyings:
+            return []
         pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        counts = rows.groupBy(_key_hash(keys).alias("hash")).count()
-        all_rows = counts.agg(F.sum("count")).scalar()
-        hot = counts.where((F.col("count") > 1) & (F.col("count") * pieces > all_rows))
-        hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(tuple(keys), tuple(row["hash"] for row in hottest), pieces)
+        hashes = F.posexplode(F.array(*map(_key_hash, keyings))).alias("keying", "hash")
+        counts = rows.select(hashes).groupBy("keying", "hash").count()
+        all_rows = counts.agg(F.sum("count") / len(keyings)).scalar()
+        hot = counts.where((F.col("count") > 1) & (F.col("count") * pieces > all_rows)).collect()
+        return [
+            cls(tuple(keys), tuple(row["hash"] for row in hot if row.keying == number), pieces)
+            for number, keys in enumerate(keyings)
+        ]
 
     @property
     def columns(self) -> list[str]:
@@ -120,7 +129,9 @@ def join_many_to_one(
     ``hot_as_in`` the stored table that it comes from, and only a key column of that is scanned.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _plan_join(one, keys, how, many if hot_as_in is None else hot_as_in)(many)
+    if fits_broadcast(one):
+        return many.join(F.broadcast(one), keys, how)
+    return Salting.measure(many if hot_as_in is None else hot_as_in, keys).join(many, one, how)
 
 
 def lookup(
@@ -130,12 +141,15 @@ def lookup(
 
     ``lookup(views, user_id=users, ad_id=ads)`` keeps every view; a null or unknown id gets nulls.
     """
-
-    def plan(key: str) -> Join:
-        return _plan_join(dimensions[key], [key], "left", rows if hot_as_in is None else hot_as_in)
-
-    for join in run_concurrently(rows.sparkSession, plan, dimensions):
-        rows = join(rows)
+    fit = run_concurrently(rows.sparkSession, fits_broadcast, dimensions.values())
+    large = [key for key, fits in zip(dimensions, fit) if not fits]
+    measured = rows if hot_as_in is None else hot_as_in
+    saltings = dict(zip(large, Salting.measure_each(measured, [[key] for key in large])))
+    for key, dimension in dimensions.items():
+        if key in saltings:
+            rows = saltings[key].join(rows, dimension, "left")
+        else:
+            rows = rows.join(F.broadcast(dimension), key, "left")
     return rows
 
 
@@ -180,13 +194,6 @@ def repeated_join(many: DataFrame, key: str) -> Iterator[Join]:
         yield lambda one: cached.join(salting.replicate(one)).drop(SALT)
 
 
-def _plan_join(one: DataFrame, keys: list[str], how: str, hot_as_in: DataFrame) -> Join:
-    if fits_broadcast(one):
-        return lambda many: many.join(F.broadcast(one), keys, how)
-    salting = Salting.measure(hot_as_in, keys)
-    return lambda many: salting.join(many, one, how)
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that an ``int`` key on one side meets a ``bigint`` key on the other."""
     return F.xxhash64(*(as_column(key).cast("string") for key in keys))

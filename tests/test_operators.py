@@ -232,3 +232,9 @@ def test_a_span_inside_a_longer_one_does_not_end_the_session(spark):
     rows = frame(spark, "k int, started_at timestamp_ntz, ended_at timestamp_ntz", spans)
     expected = [(*span, number) for span, number in zip(spans, [1, 1, 1, 2])]
     assert_rows(number_sessions(rows, "k"), expected)
+
+
+def test_partners_too_large_to_broadcast_give_the_same_pairs(spark, large_plans):
+    pairs = fan_out(spark.range(90, numPartitions=1), spark.range(70).toDF("partner"), ["id"])
+    assert_rows(pairs, itertools.product(range(90), range(70)))
+    assert largest_task_share(pairs) < 0.25
