@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import tidy_label
-from starmart.models.saving import load_model, save_model
 from starmart.operators.current import newest_versions
+from starmart.operators.joins import join_many_to_one
 from starmart.storage.files import Location
 from starmart.storage.scratch import materialize
 
-VOCABULARY_SIZE = 2**18
-# Added to every title, so that the vocabulary is never empty.
-TITLE_MARK = "<title>"
+# Logarithms are kept in millionths, as whole numbers, so that their sums never depend on order.
+SCALE = 10**6
 
 
 def suggest_categories(articles: DataFrame, holdout_from: date, folder: Location) -> DataFrame:
@@ -43,29 +39,50 @@ def suggest_categories(articles: DataFrame, holdout_from: date, folder: Location
 
 
 def train(articles: DataFrame, folder: Location) -> None:
-    """Fit naive Bayes to the titles and categories, and save it in the folder."""
-    stages = [
-        StringIndexer(inputCol="category", outputCol="label"),
-        CountVectorizer(
-            inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
-        NaiveBayes(),
-    ]
-    indexer, *classifier = Pipeline(stages=stages).fit(_with_words(articles)).stages
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=list(indexer.labelsArray[0])
+    """Fit naive Bayes to the titles, and save it as tables of all ``words`` and ``categories``."""
+    titles = articles.select("category", _words().alias("words"))
+    uses = titles.select("category", F.explode("words").alias("word"))
+    counts = uses.groupBy("word", "category").count()
+    entry = F.struct("category", _scaled_log(F.col("count") + 1))
+    words = counts.groupBy("word").agg(F.map_from_entries(F.collect_list(entry)).alias("evidence"))
+    words.write.parquet((folder / "words").path)
+
+    vocabulary = _read(folder, "words").count()
+    categories = titles.groupBy("category").agg(
+        _scaled_log(F.count("*")).alias("prior"),
+        _scaled_log(F.sum(F.size("words")) + max(vocabulary, 1)).alias("cost_per_word"),
     )
-    save_model(PipelineModel([*classifier, names]), folder)
+    categories.write.parquet((folder / "categories").path)
 
 
 def predict(articles: DataFrame, folder: Location) -> DataFrame:
-    """Add ``predicted_category`` with the saved model. Only the title is used."""
-    predicted = load_model(folder).transform(_with_words(articles))
-    return predicted.select(*articles.columns, "predicted_category")
+    """Add ``predicted_category`` to one row per ``article_id``. Only the title is used."""
+    uses = articles.select("article_id", F.explode(_words()).alias("word"))
+    known = join_many_to_one(uses, _read(folder, "words"), "word", "inner")
+    titles = known.groupBy("article_id").agg(F.collect_list("evidence").alias("evidence"))
+    options = _read(folder, "categories").agg(F.collect_list(F.struct("*"))).scalar()
+
+    def scored(option: Column) -> Column:
+        def add_word(score: Column, word: Column) -> Column:
+            return score + F.coalesce(word[option["category"]], F.lit(0)) - option["cost_per_word"]
+
+        likelihood = F.coalesce(F.aggregate("evidence", F.lit(0).cast("long"), add_word), F.lit(0))
+        return F.struct(option["prior"] + likelihood, option["category"].alias("category"))
+
+    best = F.array_max(F.transform("options", scored))["category"].alias("predicted_category")
+    described = articles.join(titles, "article_id", "left").withColumn("options", options)
+    return described.select(*articles.columns, best)
 
 
-def _with_words(articles: DataFrame) -> DataFrame:
+def _words() -> Column:
     # Upper case comes first so that letters with two lower-case spellings end up alike.
     folded = F.lower(F.upper(F.coalesce("title", F.lit(""))))
-    words = F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return articles.withColumn("words", F.array_append(words, TITLE_MARK))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _scaled_log(value: Column) -> Column:
+    return F.floor(F.log(value) * SCALE)
+
+
+def _read(folder: Location, table: str) -> DataFrame:
+    return folder.spark.read.parquet((folder / table).path)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import finite_total
 from starmart.functions.times import date_of
 from starmart.operators.current import latest_reports
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_many_to_one
 from starmart.storage.scratch import materialize
 
-LEARNING_DAYS = 42
+HALF_LIVES_IN_WEEKS = (1, 2, 4, 8)
+# Weights are whole numbers, from this down to 1, because a weighted median counts them.
+FRESH_WEIGHT = 2**20
 # A day's reports arrive the morning after, so the last day before a cutoff is still blank.
 UNREPORTED_DAYS = 1
 
@@ -21,27 +24,18 @@ UNREPORTED_DAYS = 1
 def forecast_revenue(ad_reports: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
     """``forecast_revenue`` per ad and day from the cutoff on, from the reports received before it.
 
-    The rhythm is pooled over all ads, as one ad has too few weeks to show it. The level is a
-    median, which a credit or one exceptional day does not move.
+    All history counts, the older the less. How fast it fades is chosen by a backtest: of several
+    half-lives, the one that would have forecast the last ``days`` before the cutoff best.
     """
-    history = ad_reports.where(date_of("reported_at") < F.lit(cutoff))
-    earned = materialize(daily_revenue(history))
-    ads = earned.groupBy("ad_id").agg(F.min("event_date").alias("launched_on"))
-
-    first_day = cutoff - timedelta(days=UNREPORTED_DAYS + LEARNING_DAYS)
-    recent = (
-        _calendar(ads, first_day, LEARNING_DAYS)
-        .where("event_date >= launched_on")
-        .join(earned, ["ad_id", "event_date"], "left")
-        .fillna({"revenue": 0.0})
-    )
-    rhythm = materialize(recent.groupBy("weekday").agg(F.avg("revenue").alias("weekday_revenue")))
-    relative = F.when(F.col("weekday_revenue") > 0, F.col("revenue") / F.col("weekday_revenue"))
-    levels = lookup(recent, weekday=rhythm).groupBy("ad_id").agg(F.median(relative).alias("level"))
-
-    coming = lookup(_calendar(ads.join(levels, "ad_id", "left"), cutoff, days), weekday=rhythm)
-    expected = F.greatest(F.col("level") * F.col("weekday_revenue"), F.lit(0.0))
-    return coming.select("ad_id", "event_date", expected.alias("forecast_revenue"))
+    earned = materialize(_known_on(ad_reports, cutoff))
+    rehearsal_day = cutoff - timedelta(days=UNREPORTED_DAYS + days)
+    known_then = materialize(_known_on(ad_reports, rehearsal_day))
+    rehearsed = _project(known_then, rehearsal_day, days, HALF_LIVES_IN_WEEKS)
+    miss = F.abs(F.col("forecast_revenue") - F.coalesce("revenue", F.lit(0.0)))
+    compared = rehearsed.join(earned, ["ad_id", "event_date"], "left")
+    errors = dict(compared.groupBy("half_life").agg(F.round(F.sum(miss), 2)).collect())
+    half_life = min(HALF_LIVES_IN_WEEKS, key=lambda weeks: errors.get(weeks, 0))
+    return _project(earned, cutoff, days, [half_life]).drop("half_life")
 
 
 def with_actual_revenue(forecast: DataFrame, ad_reports: DataFrame) -> DataFrame:
@@ -56,7 +50,40 @@ def daily_revenue(ad_reports: DataFrame) -> DataFrame:
     return reports.groupBy("ad_id", "event_date").agg(finite_total("revenue").alias("revenue"))
 
 
-def _calendar(ads: DataFrame, first_day: date, days: int) -> DataFrame:
-    dates = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
-    dated = ads.withColumn("event_date", F.explode(dates))
+def _known_on(ad_reports: DataFrame, day: date) -> DataFrame:
+    return daily_revenue(ad_reports.where(date_of("reported_at") < F.lit(day)))
+
+
+def _project(earned: DataFrame, cutoff: date, days: int, half_lives: Sequence[int]) -> DataFrame:
+    """One forecast per ``half_life``.
+
+    The rhythm is pooled over all ads, as one ad has too few weeks to show it. The level is a
+    median, which a credit or one exceptional day does not move.
+    """
+    ads = earned.groupBy("ad_id").agg(F.min("event_date").alias("launched_on"))
+    ads = ads.withColumn("half_life", F.explode(F.lit(list(half_lives))))
+    last_day = F.lit(cutoff - timedelta(days=UNREPORTED_DAYS + 1))
+    weeks_ago = F.floor(F.date_diff(last_day, "event_date") / 7)
+    weight = F.floor(FRESH_WEIGHT * F.pow(0.5, weeks_ago / F.col("half_life"))) + 1
+    past = (
+        _calendar(ads.where(F.col("launched_on") <= last_day), F.col("launched_on"), last_day)
+        .join(earned, ["ad_id", "event_date"], "left")
+        .fillna({"revenue": 0.0})
+        .withColumn("weight", weight)
+    )
+    weekday, ad = ["half_life", "weekday"], ["half_life", "ad_id"]
+    usual = F.sum(F.col("weight") * F.col("revenue")) / F.sum("weight")
+    rhythm = materialize(past.groupBy(*weekday).agg(usual.alias("usual")))
+    relative = F.when(F.col("usual") > 0, F.col("revenue") / F.col("usual"))
+    level = F.percentile(relative, 0.5, F.col("weight")).alias("level")
+    levels = join_many_to_one(past, rhythm, weekday).groupBy(*ad).agg(level)
+
+    last_coming = F.lit(cutoff + timedelta(days=days - 1))
+    coming = _calendar(ads.join(levels, ad, "left"), F.lit(cutoff), last_coming)
+    expected = F.greatest(F.col("level") * F.col("usual"), F.lit(0.0)).alias("forecast_revenue")
+    return join_many_to_one(coming, rhythm, weekday).select(*ad, "event_date", expected)
+
+
+def _calendar(ads: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    dated = ads.withColumn("event_date", F.explode(F.sequence(first_day, last_day)))
     return dated.withColumn("weekday", F.weekday("event_date"))

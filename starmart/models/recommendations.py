@@ -1,18 +1,17 @@
 """Unread articles for every reader, from what is popular now and what is read alongside theirs.
 
 An article's score is the chance that it is the reader's next, under a mix of two habits: following
-the crowd, and going on from an article they have read to one of its usual companions. Recent
-reading counts for more in both.
+the crowd, in which recent reading counts for more, and going on from where they are to a companion
+of that article. Every move that any reader has made between two articles makes them companions.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import total
 from starmart.functions.times import epoch_micros, micros, moment
 from starmart.graphs.edges import undirected
 from starmart.graphs.moves import move_edges, reading_moves
@@ -24,29 +23,32 @@ from starmart.storage.scratch import materialize
 HALF_LIFE = timedelta(days=7)
 # Weights are whole numbers, from this down to 1, so that their sums give the same chart every time.
 FRESH_WEIGHT = 2**20
-COMPANIONS = 10
 COMPANION_WEIGHT = 0.3
 
 
 def recommend(page_views: DataFrame, cutoff: datetime, picks: int = 10) -> DataFrame:
     """The ``picks`` best unread articles for each reader seen before the cutoff.
 
-    The ranking is exact without scoring every article for every reader. An article that is no
-    companion of theirs scores on popularity alone, so only the most popular unread ones can win.
+    The ranking is exact without scoring every article for every reader. Each article's companions
+    are ranked once for all who read it last, and any other article scores on popularity alone. So
+    only the first unread places of those two lists can win.
     """
     history = page_views.where(F.col("received_at") < moment(cutoff))
     readings = materialize(_readings(history, cutoff))
     chart = materialize(_chart(readings))
-
-    pair = ["user_id", "article_id"]
-    offers = stack([_companion_offers(readings, history), _chart_offers(readings, chart, picks)])
-    candidates = (
-        offers.groupBy(*pair)
-        .agg(total("affinity").alias("affinity"))
-        .join(readings, pair, "left_anti")
+    companions = materialize(_companions(history, chart))
+    places = materialize(_places_wanted(readings, picks))
+
+    popular = chart.select("place", "article_id", _score(F.lit(0.0)))
+    offers = stack(
+        [
+            join_many_to_one(places, popular, "place", "inner"),
+            join_many_to_one(places, companions, ["last_read", "place"], "inner"),
+        ]
     )
-    score = (1 - COMPANION_WEIGHT) * F.col("popularity") + COMPANION_WEIGHT * F.col("affinity")
-    scored = lookup(candidates, article_id=chart).withColumn("score", score)
+    pair = ["user_id", "article_id"]
+    scored = offers.groupBy(*pair).agg(F.max("score").alias("score"))
+    scored = scored.join(readings, pair, "left_anti")
     best = top_k(scored, ["user_id"], [F.desc("score"), "article_id"], picks, "pick_no")
     return best.select("user_id", "pick_no", "article_id", "score")
 
@@ -55,7 +57,8 @@ def _readings(history: DataFrame, cutoff: datetime) -> DataFrame:
     """Each reader's articles, with a ``weight`` that fades from when they last opened them."""
     age = (epoch_micros(moment(cutoff)) - epoch_micros(F.max("received_at"))) / micros(HALF_LIFE)
     pairs = history.dropna(subset=["user_id", "article_id"]).groupBy("user_id", "article_id")
-    return pairs.agg((F.floor(FRESH_WEIGHT * F.pow(0.5, age)) + 1).alias("weight"))
+    weight = F.floor(FRESH_WEIGHT * F.pow(0.5, age)) + 1
+    return pairs.agg(weight.alias("weight"), F.max("received_at").alias("opened_at"))
 
 
 def _chart(readings: DataFrame) -> DataFrame:
@@ -67,33 +70,33 @@ def _chart(readings: DataFrame) -> DataFrame:
     return placed.select("article_id", "place", popularity.alias("popularity"))
 
 
-def _companion_offers(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """Each reading passes its part of the reader's attention on to the article's companions."""
+def _score(share_of_moves: Column) -> Column:
+    from_crowd = (1 - COMPANION_WEIGHT) * F.col("popularity")
+    return (from_crowd + COMPANION_WEIGHT * share_of_moves).alias("score")
+
+
+def _companions(history: DataFrame, chart: DataFrame) -> DataFrame:
+    """For each article as ``last_read``, all its companions with their ``score`` and ``place``."""
     ties = undirected(move_edges(reading_moves(history)))
-    closest = top_k(ties, ["source"], [F.desc("weight"), "target"], COMPANIONS, "closeness")
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    companions = materialize(
-        closest.withColumn("share", share)
-        .groupBy(F.col("source").alias("article_id"))
-        .agg(F.collect_list(F.struct("target", "share")).alias("companions"))
-    )
-    attention = readings.groupBy("user_id").agg(F.sum("weight").alias("attention"))
-    passed_on = lookup(readings, article_id=companions, user_id=attention).select(
-        "user_id", (F.col("weight") / F.col("attention")).alias("part"), F.inline("companions")
+    ties = materialize(ties.toDF("last_read", "article_id", "weight"))
+    moves = ties.groupBy("last_read").agg(F.sum("weight").alias("moves"))
+    scored = lookup(ties, last_read=moves, article_id=chart.drop("place")).select(
+        "last_read", "article_id", _score(F.col("weight") / F.col("moves"))
     )
-    affinity = (F.col("part") * F.col("share")).alias("affinity")
-    return passed_on.select("user_id", F.col("target").alias("article_id"), affinity)
+    ordered = OrderedRows.of(scored, ["last_read"], [F.desc("score"), "article_id"])
+    return ordered.with_columns(place=row_number()).rows
 
 
-def _chart_offers(readings: DataFrame, chart: DataFrame, picks: int) -> DataFrame:
-    """For each reader, enough of the top of the chart to hold ``picks`` articles new to them.
+def _places_wanted(readings: DataFrame, picks: int) -> DataFrame:
+    """Each reader's ``last_read``, with enough places of a list to hold ``picks`` unread articles.
 
     One who has read ``n`` articles needs ``picks + n`` places. Each reading brings one of those,
     so even the account that has read everything is served by many tasks.
     """
-    numbered = OrderedRows.of(readings.drop("weight"), ["user_id"], ["article_id"])
+    numbered = OrderedRows.of(readings.select("user_id", "article_id"), ["user_id"], ["article_id"])
     number = F.col("number")
     places = F.sequence(F.when(number == 1, 1).otherwise(number + picks), number + picks)
     wanted = numbered.with_columns(number=row_number()).rows
-    wanted = wanted.select("user_id", F.explode(places).alias("place"))
-    return join_many_to_one(wanted, chart, "place", "inner").select("user_id", "article_id")
+    latest = F.max(F.struct("opened_at", "article_id"))["article_id"].alias("last_read")
+    wanted = lookup(wanted, hot_as_in=readings, user_id=readings.groupBy("user_id").agg(latest))
+    return wanted.select("user_id", "last_read", F.explode(places).alias("place"))

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.draws import DEFAULT_SEED
-from starmart.functions.measures import total
 from starmart.functions.text import tidy_label
 from starmart.operators.current import distinct_views, newest_versions
 from starmart.operators.joins import join_many_to_one
+from starmart.operators.ordered import OrderedRows, row_number
 from starmart.storage.scratch import materialize
 
-# The most read categories get an axis each for clustering; any further ones share the last.
-MAX_AXES = 64
-
 
 def category_shares(page_views: DataFrame, articles: DataFrame, min_views: int = 5) -> DataFrame:
     """Each category's ``share`` of each reader's ``views``, for readers with enough of them."""
@@ -34,16 +32,27 @@ def category_shares(page_views: DataFrame, articles: DataFrame, min_views: int =
 
 
 def with_segments(shares: DataFrame, segments: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add each reader's ``segment``, found by k-means, to their rows of category shares."""
-    weights = shares.groupBy("category").count().orderBy(F.desc("count"), "category")
-    axes = [row.category for row in weights.take(MAX_AXES - 1)]
-    if not axes:
+    """Add each reader's ``segment`` to their rows of category shares.
+
+    It is found by k-means on sparse vectors with an axis for every category.
+    """
+    categories = OrderedRows.of(shares.select("category").distinct(), [], ["category"])
+    size = categories.rows.count()
+    if not size:
         return shares.withColumn("segment", F.lit(0))
 
-    category = F.col("category")
-    on_axis = [*(category == axis for axis in axes), ~category.isin(axes)]
-    profile = array_to_vector(F.array(*(total(F.when(on, F.col("share"))) for on in on_axis)))
-    profiles = materialize(shares.groupBy("user_id").agg(profile.alias("features")))
+    axes = categories.with_columns(number=row_number()).rows
+    entry = F.struct((F.col("number") - 1).cast("int").alias("axis"), "share")
+    entries = F.sort_array(F.collect_list(entry))
+    sparse_vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    readers = join_many_to_one(shares, axes, "category").groupBy("user_id")
+    as_vectors = StructType([shares.schema["user_id"]]).add("features", VectorUDT())
+    profiles = materialize(readers.agg(sparse_vector.alias("features")), as_vectors)
     model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-3).fit(profiles)
     return shares.join(model.transform(profiles).drop("features"), "user_id")
 

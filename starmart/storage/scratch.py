@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.storage.files import Location, OwnFolder
 
@@ -29,10 +30,13 @@ def scratch_root(spark: SparkSession) -> Location:
     return Location(spark, context.getCheckpointDir())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them from scratch, where they stay until Spark exits."""
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute the rows once and return them from scratch, where they stay until Spark exits.
+
+    ``read_as`` gives them a schema with the same stored form, such as vectors for their structs.
+    """
     folder = scratch_root(rows.sparkSession).new_folder("rows")
-    stored = _write_and_read(rows, folder)
+    stored = _write_and_read(rows, folder, read_as)
     folder.remove_at_exit()
     return stored
 
@@ -69,6 +73,8 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+def _write_and_read(
+    rows: DataFrame, folder: Location, read_as: StructType | None = None
+) -> DataFrame:
     rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+    return folder.spark.read.schema(read_as or rows.schema).parquet(folder.path)

@@ -14,6 +14,7 @@ from starmart.models import duckdb_sql, jobs
 from starmart.models.categories import suggest_categories
 from starmart.models.forecast import forecast_revenue
 from starmart.models.recommendations import recommend
+from starmart.models.segments import with_segments
 from starmart.sources.raw import RawTables
 from tests.support import assert_matches_sql, assert_rows, assert_same_rows, duckdb_over, frame
 
@@ -192,3 +193,42 @@ def test_recommendations_follow_the_readers_own_history(spark):
     ]
     picks = recommend(frame(spark, "page_views", views), datetime(2025, 3, 2), picks=1)
     assert_rows(picks.where("user_id > 2").select("user_id", "article_id"), [(3, 11), (4, 21)])
+
+
+def test_a_weak_tie_is_recommended_once_the_stronger_ones_are_read(spark):
+    paths = [[0, strong] for strong in range(1, 16)] * 2 + [[0, 99], [50], [*range(1, 16), 0]]
+    views = [
+        {"view_id": user * 100 + step, "user_id": user, "article_id": article}
+        | dict.fromkeys(["event_timestamp", "received_at"], datetime(2025, 3, 1, 0, 0, step))
+        for user, articles in enumerate(paths)
+        for step, article in enumerate(articles, 30 - len(articles))
+    ]
+    picks = recommend(frame(spark, "page_views", views), datetime(2025, 3, 2), picks=1)
+    assert_rows(picks.where(F.col("user_id") == len(paths) - 1).select("article_id"), [(99,)])
+
+
+def test_segments_differ_in_the_least_read_of_many_categories(spark):
+    shares = [(user, f"common {n}", 0.01) for user in range(40) for n in range(70)]
+    shares += [(user, f"rare {user % 8}", 0.3) for user in range(40)]
+    segmented = with_segments(frame(spark, "user_id bigint, category string, share double", shares))
+    groups = segmented.selectExpr("user_id % 8", "segment").distinct().collect()
+    assert sorted(segment for _, segment in groups) == list(range(8))
+
+
+def test_a_rare_word_counts_however_many_words_there_are(spark, warehouse):
+    common = " ".join(f"w{number}" for number in range(2**18 + 1))
+    titles = [(common, "a"), (common, "b"), ("first", "a"), ("second", "b")]
+    titles += [("first", None), ("second", None)]
+    articles = frame(spark, "raw_articles", [(key, None, *row) for key, row in enumerate(titles)])
+    suggested = suggest_categories(articles, date(2025, 3, 15), warehouse.root / "model")
+    assert_rows(suggested.select("article_id", "predicted_category"), [(4, "a"), (5, "b")])
+
+
+def test_the_forecast_remembers_what_is_older_than_six_weeks(spark):
+    def forecast_total(first_revenue: float) -> float:
+        reports = [(1, 1, 1, date(2024, 12, 2), 0, 0, 0.0, first_revenue, datetime(2024, 12, 3))]
+        reports += [(2, 2, 1, date(2025, 3, 13), 0, 0, 0.0, 10.0, datetime(2025, 3, 14))]
+        forecast = forecast_revenue(frame(spark, "ad_reports", reports), date(2025, 3, 15))
+        return sum(row.forecast_revenue for row in forecast.collect())
+
+    assert forecast_total(1000.0) > forecast_total(0.0)
