@@ -5,7 +5,7 @@ See Blondel et al., "Fast unfolding of communities in large networks", 2008.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from starmart.functions.measures import total
 from starmart.graphs.edges import relabelled, summed, undirected
 from starmart.operators.joins import Join, join_many_to_one, lookup, repeated_join
 from starmart.operators.stacking import stack
-from starmart.storage.scratch import materialize, workspace
+from starmart.storage.scratch import Workspace, materialize, workspace
 
 # If all nodes moved at once, two neighbours could swap communities for ever.
 MOVING_SHARE = 2 / 3
+# Modularity has stopped rising when this many passes in a row each add less than this share to it.
+PATIENCE, MIN_GAIN = 2, 0.01
 
 
-def communities(
-    edges: DataFrame, passes: Sequence[int] = (6, 3), seed: int = DEFAULT_SEED
-) -> DataFrame:
+def communities(edges: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per ``node``: its ``degree`` and its ``community``, named after its least node.
 
     Directions are ignored. In a pass, nodes join the neighbouring community that gains most
-    modularity. ``passes`` has one entry per level; between levels communities fuse into nodes.
+    modularity. When that stops rising, communities fuse into the nodes of the next level, and the
+    search ends with the first level that does not raise it.
     """
     with workspace(edges.sparkSession) as work:
         edges = work.keep(undirected(edges))
@@ -35,31 +36,48 @@ def communities(
         members = work.keep(degrees.withColumn("label", F.col("node")), "members")
         all_degrees = members.agg(total("degree")).first()[0]
 
-        for level, level_passes in enumerate(passes):
+        for level in count() if all_degrees else ():
             fused = members.groupBy("label").agg(F.sum("degree").alias("degree"))
-            nodes = fused.withColumn("node", F.col("label"))
             ties = work.keep(lookup(edges, target=fused.toDF("target", "degree")), "ties")
-            with repeated_join(ties, "source") as along_ties:
-                for number in range(level_passes):
-                    moves = draw("node", f"{level}.{number}", seed) < MOVING_SHARE
-                    label = F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label")
-                    choices = _best_communities(nodes, along_ties, all_degrees)
-                    nodes = work.keep(choices.select("node", "degree", label), "nodes")
-
-            labels = nodes.select("node", "label")
+            nodes = fused.withColumn("node", F.col("label"))
+            labels, has_risen = _climb(nodes, ties, all_degrees, work, level, seed)
             moved = join_many_to_one(members, labels.toDF("label", "onward"), "label")
             moved = moved.select("node", "degree", F.col("onward").alias("label"))
             members = work.keep(moved, "members")
-            if level + 1 < len(passes):
-                edges = work.keep(summed(relabelled(edges, labels)))
+            if not has_risen:
+                break
+            edges = work.keep(summed(relabelled(edges, labels)))
 
         names = members.groupBy("label").agg(F.min("node").alias("community"))
         return materialize(join_many_to_one(members, names, "label").drop("label"))
 
 
+def _climb(
+    nodes: DataFrame, ties: DataFrame, all_degrees: int, work: Workspace, level: int, seed: int
+) -> tuple[DataFrame, bool]:
+    """The best ``label`` found for each ``node`` of one level, and whether modularity rose."""
+    inside_nodes = 1 - ties.agg(total("weight")).first()[0] / all_degrees
+    best, highest, last_rise = nodes, None, 0
+    with repeated_join(ties, "source") as along_ties:
+        for number in count():
+            choices = work.keep(_best_communities(nodes, along_ties, all_degrees))
+            restless = F.count_if(F.col("best") != F.col("label"))
+            modularity, movers = choices.agg(inside_nodes + F.sum("modularity"), restless).first()
+            if highest is not None and modularity - highest > MIN_GAIN * abs(highest):
+                last_rise = number
+            if highest is None or modularity > highest:
+                best, highest = choices, modularity
+            if not movers or number - last_rise >= PATIENCE:
+                return best.select("node", "label"), last_rise > 0
+            moves = draw("node", f"{level}.{number}", seed) < MOVING_SHARE
+            label = F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label")
+            nodes = choices.select("node", "degree", label)
+
+
 def _best_communities(nodes: DataFrame, along_ties: Join, all_degrees: int) -> DataFrame:
     """Add ``best``: of a node's own and neighbouring communities, the one that suits it most.
 
+    ``modularity`` is the node's part of the present modularity, but for the weight inside itself.
     The ties carry their target's degree, so that the offers need no second join.
     """
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
@@ -76,4 +94,5 @@ def _best_communities(nodes: DataFrame, along_ties: Join, all_degrees: int) -> D
     return options.groupBy("node", "degree").agg(
         F.max_by("label", "is_own").alias("label"),
         F.max_by("label", F.struct(gain, "is_own", "label")).alias("best"),
+        (F.max_by(gain, "is_own") / all_degrees).alias("modularity"),
     )

@@ -28,7 +28,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
-    pool = least_id - 1
+    pool = least_id - 1 if least_id > -(2**63) else _unused_id(nodes)
     even_share = F.when(F.col("node") == pool, dead_ends).otherwise(1) / size
     with_pool = nodes.select("node").union(edges.sparkSession.range(pool, pool + 1))
     scores = with_pool.withColumn("score", even_share)
@@ -50,6 +50,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             return materialize(nodes.join(scores, "node"))
 
 
+def _unused_id(nodes: DataFrame) -> int:
+    successors = nodes.select(F.try_add("node", F.lit(1)).alias("node"))
+    return successors.join(nodes, "node", "left_anti").agg(F.min("node")).first()[0]
+
+
 def _node_weights(edges: DataFrame) -> DataFrame:
     arriving = edges.select("target", "weight").toDF("node", "weight_in")
     leaving = edges.select("source", "weight").toDF("node", "weight_out")

@@ -5,10 +5,12 @@ This is prefix filtering (Xiao et al., "Efficient similarity joins for near dupl
 lightest readers first. If two audiences share ``n`` readers, the ``k``-th of those stands at least
 ``n - k`` places before the end of both lists. So similar audiences must meet several times near
 the front, and the heavy readers, who would pair everything with everything, sit at the back.
+Where a front would reach them, fewer meetings are asked for, and so a shorter front will do.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -29,12 +31,12 @@ def similar_audiences(
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
         raise ValueError(f"The least similarity lies above 0 and up to 1, not at {min_similarity}.")
-    audiences = materialize(_ordered_audiences(page_views, min_readers))
+    audiences = materialize(ordered_audiences(page_views, min_readers))
     pair = ["small", "large", "small_size", "large_size"]
     readers = audiences.select("article_id", "user_id")
     of_small, of_large = readers.toDF("small", "user_id"), readers.toDF("large", "user_id")
     overlaps = (
-        salted_join(of_small, _candidates(audiences, threshold), "small")
+        salted_join(of_small, _candidates(audiences, threshold, min_readers), "small")
         .join(of_large, ["large", "user_id"])
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_readers"))
@@ -52,51 +54,69 @@ def similar_audiences(
     )
 
 
-def _ordered_audiences(page_views: DataFrame, min_readers: int) -> DataFrame:
-    """Each article's readers with the audience's ``size`` and their ``place`` in it."""
+def ordered_audiences(page_views: DataFrame, min_readers: int) -> DataFrame:
+    """Each article's readers with their ``place``, its ``size`` and how many are ``light``."""
     readings = materialize(page_views.select("article_id", "user_id").dropna().distinct())
-    sizes = readings.groupBy("article_id").agg(F.count("*").alias("size"))
     appetites = readings.groupBy("user_id").agg(F.count("*").alias("articles_read"))
-    described = lookup(readings, article_id=sizes, user_id=appetites)
+    # A reader is heavy who alone would make more pairs than there are readings.
+    is_light = F.col("articles_read") <= math.isqrt(readings.count())
+    weighed = materialize(lookup(readings, user_id=appetites))
+    sizes = weighed.groupBy("article_id").agg(
+        F.count("*").alias("size"), F.count_if(is_light).alias("light")
+    )
+    described = lookup(weighed, article_id=sizes)
     ordered = OrderedRows.of(
         described.where(F.col("size") >= min_readers), ["article_id"], ["articles_read", "user_id"]
     )
     return ordered.with_columns(place=row_number()).rows.drop("articles_read")
 
 
-def _candidates(audiences: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a ``small`` and a ``large`` audience that meet often enough at the front."""
-
-    def needed_overlap(first_size: Column, second_size: Column) -> Column:
-        return _at_least(first_size + second_size, threshold / (1 + threshold))
+def fronts(audiences: DataFrame, threshold: Fraction, min_readers: int) -> list[DataFrame]:
+    """The readers through which an audience seeks partners, as ``small`` one and as ``large``.
 
-    def at_front(role: str, overlap: Column) -> Column:
-        evidence = _at_least(overlap, EVIDENCE_SHARE)
-        return F.col(f"{role}_place") <= F.col(f"{role}_size") - overlap + evidence
+    Before the partner is known, a front is as long as the least demanding partner makes it.
+    """
+    least_small_size = F.greatest(_at_least(F.col("large_size"), threshold), F.lit(min_readers))
+    result = []
+    for role, partner_size in (("small", F.col("small_size")), ("large", least_small_size)):
+        overlap = _needed_overlap(F.col(f"{role}_size") + partner_size, threshold)
+        names = {name: f"{role}_{name}" for name in ("size", "place", "light")}
+        renamed = audiences.withColumnsRenamed({"article_id": role, **names})
+        result.append(renamed.where(_at_front(role, overlap, _meetings(overlap, role))))
+    return result
 
-    def as_role(role: str) -> DataFrame:
-        names = {"article_id": role, "size": f"{role}_size", "place": f"{role}_place"}
-        return audiences.withColumnsRenamed(names)
 
+def _candidates(audiences: DataFrame, threshold: Fraction, min_readers: int) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` audience that meet often enough at the front."""
+    smalls, larges = fronts(audiences, threshold, min_readers)
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    least_small_size = _at_least(large_size, threshold)
-    # Before the partner is known, the front is as long as the least demanding partner makes it.
-    smalls = as_role("small").where(at_front("small", needed_overlap(small_size, small_size)))
-    larges = as_role("large").where(at_front("large", least_small_size))
-
-    overlap = needed_overlap(small_size, large_size)
+    overlap = _needed_overlap(small_size + large_size, threshold)
+    meetings = _meetings(overlap, "small", "large")
     is_smaller = F.array(small_size, "small") < F.array(large_size, "large")
     return (
         salted_join(larges, smalls, "user_id")
-        .where(is_smaller & (small_size >= least_small_size))
-        .where(at_front("small", overlap) & at_front("large", overlap))
-        .groupBy("small", "large", "small_size", "large_size")
+        .where(is_smaller & (small_size >= _at_least(large_size, threshold)))
+        .where(_at_front("small", overlap, meetings) & _at_front("large", overlap, meetings))
+        .groupBy("small", "large", "small_size", "large_size", meetings.alias("meetings"))
         .count()
-        .where(F.col("count") >= _at_least(overlap, EVIDENCE_SHARE))
-        .drop("count")
+        .where("count >= meetings")
+        .drop("count", "meetings")
     )
 
 
+def _needed_overlap(both_sizes: Column, threshold: Fraction) -> Column:
+    return _at_least(both_sizes, threshold / (1 + threshold))
+
+
+def _meetings(overlap: Column, *roles: str) -> Column:
+    light_places = (F.col(f"{role}_light") - F.col(f"{role}_size") + overlap for role in roles)
+    return F.greatest(F.least(_at_least(overlap, EVIDENCE_SHARE), *light_places), F.lit(1))
+
+
+def _at_front(role: str, overlap: Column, meetings: Column) -> Column:
+    return F.col(f"{role}_place") <= F.col(f"{role}_size") - overlap + meetings
+
+
 def _at_least(count: Column, share: Fraction) -> Column:
     """The least whole number not below ``count * share``, free of floating-point error."""
     scaled = count * share.numerator + (share.denominator - 1)

@@ -3,12 +3,13 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from starmart.duckdb_sql import MOVES
-from starmart.graphs import jobs
+from starmart.graphs import jobs, similarity
 from starmart.graphs.communities import communities
 from starmart.graphs.components import connected_components
 from starmart.graphs.pagerank import pagerank
@@ -72,12 +73,31 @@ def test_similar_audiences_equal_brute_force(spark, min_similarity):
     }
     audiences[80] = audiences[81] = set(range(20))
     expected = [
-        (a, b, len(first), len(second), len(first & second), similarity)
+        (a, b, len(first), len(second), len(first & second), jaccard)
         for (a, first), (b, second) in itertools.combinations(audiences.items(), 2)
         if min(len(first), len(second)) >= 5
-        and (similarity := len(first & second) / len(first | second)) >= min_similarity
+        and (jaccard := len(first & second) / len(first | second)) >= min_similarity
     ]
     readings = [(article, user) for article, users in audiences.items() for user in users]
     views = frame(spark, "article_id bigint, user_id bigint", [*readings * 2, (1, None), (None, 1)])
     assert expected
     assert_rows(similar_audiences(views, min_similarity, min_readers=5), expected)
+
+
+def test_pagerank_takes_the_extreme_ids(spark):
+    least, greatest = -(2**63), 2**63 - 1
+    ranked = pagerank(frame(spark, EDGES, [(least, greatest, 1), (greatest, least, 1)]), 2)
+    assert_rows(ranked.select("node", "score"), [(least, 0.5), (greatest, 0.5)])
+
+
+def test_communities_of_a_long_ring_grow_for_as_many_levels_as_they_gain(spark):
+    ring = spark.range(900).selectExpr("id AS source", "(id + 1) % 900 AS target", "1L AS weight")
+    assert communities(ring).select("community").distinct().count() < 2 * 900**0.5
+
+
+def test_accounts_that_read_everything_pair_no_articles(spark):
+    readings = [(article, article * 5 + own) for article in range(200) for own in range(5)]
+    readings += [(article, -crawler) for article in range(200) for crawler in range(1, 6)]
+    views = frame(spark, "article_id bigint, user_id bigint", readings)
+    for front in similarity.fronts(similarity.ordered_audiences(views, 10), Fraction(2, 5), 10):
+        assert (front.count(), front.where("user_id < 0").count()) == (1000, 0)
