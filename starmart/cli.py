@@ -14,9 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.draws import DEFAULT_SEED
-from starmart.plans import gold, runs
+from starmart.plans import gold, runs, silver
 from starmart.session import build_session
 from starmart.sources.archive import read_landing_area
+from starmart.sources.formats import READERS
 from starmart.sources.raw import RawTables
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import live, loads
@@ -46,6 +47,7 @@ STREAMS = {
     "device_sessions": live.update_device_sessions,
 }
 
+LAYERS = ("bronze", "silver", "gold")
 PARAMETER_PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
 
@@ -84,7 +86,16 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     warehouse = _warehouse(build_session(arguments.master), arguments)
-    runs.load_warehouse(arguments.landing, warehouse, arguments.as_of, arguments.seed)
+    runs.load_warehouse(
+        arguments.landing,
+        warehouse,
+        arguments.as_of,
+        arguments.seed,
+        file_format=arguments.format,
+        bronze_mode=arguments.bronze_mode,
+        silver_mode=arguments.silver_mode,
+        facts=gold.SYNTHETIC_FACTS if arguments.synthetic_engagement else [gold.AD_PERFORMANCE],
+    )
     print(f"Loaded {arguments.landing} into {warehouse.root.path}.")
 
 
@@ -143,7 +154,8 @@ def _parse_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    options = ("bronze", "silver", "gold", "gold_path", "catalog")
+    catalogs = (f"{layer}_catalog" for layer in LAYERS)
+    options = (*LAYERS, *catalogs, "gold_path", "catalog", "take_over")
     settings = {name: getattr(arguments, name) for name in options}
     return Warehouse.open(spark, arguments.warehouse, **settings)
 
@@ -163,6 +175,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="the folder of delivered files")
     load.add_argument("--as-of", type=datetime.fromisoformat, help="the load time; default now")
     load.add_argument("--seed", type=int, default=DEFAULT_SEED, help="of the synthetic measures")
+    load.add_argument("--format", choices=READERS, help="of all files; default by extension")
+    load.add_argument("--bronze-mode", choices=("overwrite", "append"), default="overwrite")
+    load.add_argument("--silver-mode", choices=silver.MODES, default="overwrite")
+    load.add_argument(
+        "--synthetic-engagement",
+        action="store_true",
+        help="also pair every user with every article and half the ads; for a small reader panel",
+    )
 
     resume = command("resume", _resume, "finish a gold run that was stopped")
 
@@ -187,8 +207,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for options in (load, resume, cluster, run, stream):
         options.add_argument("--warehouse", required=options is not run, help="its root folder")
-        for layer in ("bronze", "silver", "gold"):
+        for layer in LAYERS:
             options.add_argument(f"--{layer}", default=layer, help=f"the {layer} database")
+            options.add_argument(f"--{layer}-catalog", help="its catalog, if not the common one")
+        options.add_argument("--take-over", action="store_true", help="write to managed tables too")
         options.add_argument("--gold-path", help="a folder for gold outside the warehouse")
         options.add_argument("--catalog", help="the catalog that holds the databases")
     return parser

@@ -35,6 +35,6 @@ def leading_hex(digest: ColumnOrName, digits: int) -> Column:
     return F.conv(F.substring(as_column(digest), 1, digits), 16, 10).cast("bigint")
 
 
-def token(identifier: ColumnOrName, secret: str) -> Column:
+def token(identifier: ColumnOrName, secret: Column | str) -> Column:
     """A stable pseudonym that only holders of the secret can recompute. Null stays null."""
-    return F.sha2(F.concat(F.lit(f"{secret}:"), as_column(identifier).cast("string")), 256)
+    return F.sha2(F.concat(F.lit(secret), F.lit(":"), as_column(identifier).cast("string")), 256)

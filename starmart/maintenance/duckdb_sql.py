@@ -119,7 +119,8 @@ _ENGAGEMENT_WITH_CURRENT_ARTICLES = f"""
               UNION ALL
               SELECT * REPLACE (2 AS load_no)
               FROM {newest("article_updates", "article_id, author_id")})
-        QUALIFY delivery = max(delivery) OVER (PARTITION BY article_id, author_id)
+        QUALIFY row_number() OVER (
+            PARTITION BY article_id, author_id ORDER BY {newest_first("raw_articles")}) = 1
     ), members AS (
         SELECT *, row_number() OVER (
                       ORDER BY first_delivery, {hash_key("article_id", "author_id")}) AS member

@@ -132,5 +132,6 @@ def refresh_fact_attributes(
 def _published_before_updates(raw: RawTables, warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse_with_dimensions(raw, warehouse)
     publish_observed_engagement(raw.page_views, warehouse)
-    merge_dimension(raw.article_updates.drop("load_no"), ARTICLES, warehouse.silver)
+    updates = raw.article_updates.drop("load_no")
+    merge_dimension(updates, ARTICLES, warehouse.silver, only_newer=True)
     return warehouse

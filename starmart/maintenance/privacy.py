@@ -65,9 +65,11 @@ def masked_views(
         article_id=newest_versions(articles, "article_id", "category"),
         ad_id=newest_versions(ads, "ad_id", "ad_type"),
     )
+    # As a row of data and not a literal, the secret stays out of query plans and event logs.
+    hidden = page_views.sparkSession.createDataFrame([(secret,)], "secret string").scalar()
     return mask_columns(described).select(
         "view_id",
-        token("user_id", secret).alias("reader_token"),
+        token("user_id", hidden).alias("reader_token"),
         "event_date",
         "category",
         "author_name",

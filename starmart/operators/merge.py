@@ -12,6 +12,7 @@ from starmart.operators.dedup import has_key, precedence
 from starmart.operators.joins import PLACE_IN_FILE, join_many_to_one
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+REPLACED = "_replaced"
 
 
 def merge(
@@ -50,19 +51,25 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return _match_keys(rows, other, keys, "left_semi")
 
 
-def newer_than(
-    offers: DataFrame,
+def changes_to(
     stored: DataFrame,
+    offers: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str] = (),
     ties_win: bool = False,
+    noting: Sequence[str] = (),
 ) -> DataFrame:
-    """The offers whose key is new, or that come later by ``order`` than its stored row."""
-    compared = [as_column(name) for name in (*keys, *order)]
-    rank = precedence(offers.select(*compared), keys, order)
-    standing = stored.select(*_renamed_keys(keys), rank.alias("_standing"))
-    outranked = F.col("_standing") > rank if ties_win else F.col("_standing") >= rank
-    return offers.join(standing, [*_same_key(keys), outranked], "left_anti")
+    """The offers whose key is new, or that come later by ``order``, if any, than its stored row.
+
+    ``REPLACED`` is null for a new key, and else holds the ``noting`` columns of the stored row.
+    """
+    compared = offers.select(*map(as_column, (*keys, *order)))
+    rank = precedence(compared, keys, order) if order else F.lit(0)
+    replaced = F.struct(rank.alias("_rank"), *map(as_column, noting)).alias(REPLACED)
+    paired = offers.join(stored.select(*_renamed_keys(keys), replaced), _same_key(keys), "left")
+    standing = F.col(REPLACED)["_rank"]
+    wins = rank >= standing if ties_win or not order else rank > standing
+    return paired.where(F.isnull(REPLACED) | wins).select(*map(as_column, offers.columns), REPLACED)
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

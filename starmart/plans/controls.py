@@ -11,17 +11,24 @@ from starmart.functions.keys import leading_hex
 from starmart.functions.measures import total
 from starmart.functions.times import date_of
 from starmart.operators.stacking import stack
+from starmart.plans import logs
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
-from starmart.plans.silver import DIMENSIONS
+from starmart.plans.silver import ARTICLES, DIMENSIONS
 from starmart.storage.warehouse import Layer, Warehouse
 
 CHECKSUM_DIGITS = 6
 
 
-def warehouse_totals(warehouse: Warehouse) -> DataFrame:
-    """One row per table of the load. Bronze has no keys, so only its rows are counted."""
+def warehouse_totals(warehouse: Warehouse, run_date: date | None = None) -> DataFrame:
+    """One row per table of the load. Bronze has no keys, so only its rows are counted.
+
+    With ``run_date`` it also shows what that day's run has changed: the fact rows that it wrote,
+    and totals of the article keys and titles.
+    """
 
     def totals(layer: str, name: str, rows: DataFrame, aggregates: list[Column]) -> DataFrame:
+        if run_date:
+            aggregates = [*aggregates, *_change_totals(rows, run_date)]
         return rows.agg(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), *aggregates)
 
     parts = []
@@ -35,6 +42,24 @@ def warehouse_totals(warehouse: Warehouse) -> DataFrame:
     return stack(parts)
 
 
+def log_totals(warehouse: Warehouse) -> DataFrame:
+    """One row per log and layer: its rows, its main measure and, in gold, its key checksum."""
+    parts = []
+    for log, measure in ((logs.VIEWS, "read_time_seconds"), (logs.REPORTS, "impression")):
+        checksum = total(leading_hex(logs.FACT_OF[log].hash_key, CHECKSUM_DIGITS))
+        parts += [
+            table.read().agg(
+                F.lit(log).alias("log_name"),
+                F.lit(layer).alias("layer"),
+                _row_count(),
+                total(F.col(measure).cast("bigint")).alias("measure_total"),
+                (checksum if layer == "gold" else F.lit(None).cast("bigint")).alias("key_checksum"),
+            )
+            for layer, table in logs.tables_of(log, warehouse).items()
+        ]
+    return stack(parts)
+
+
 def totals_by_name(gold: Layer) -> DataFrame:
     """Both facts by advertiser and author, which shows one's partitions and the other's masks."""
     names = ["advertiser", "author_name"]
@@ -77,3 +102,13 @@ def _key_totals(hash_key: str) -> list[Column]:
         F.count_distinct(F.unhex(hash_key)).alias("key_count"),
         total(leading_hex(hash_key, CHECKSUM_DIGITS)).alias("key_checksum"),
     ]
+
+
+def _change_totals(rows: DataFrame, run_date: date) -> list[Column]:
+    by_column = {
+        time: F.count_if(date_of(time) == F.lit(run_date)).alias("refreshed_rows")
+        for time in ("event_timestamp", "event_date")
+    }
+    by_column[ARTICLES.surrogate_key] = total(ARTICLES.surrogate_key).alias("article_key_total")
+    by_column["title"] = total(F.length("title")).alias("title_length")
+    return [aggregate for column, aggregate in by_column.items() if column in rows.columns]

@@ -19,6 +19,7 @@ from starmart.duckdb_sql import (
     newest,
     to_places,
 )
+from starmart.quality.duckdb_sql import QUARANTINED_VIEWS, REPORT_STATUSES
 
 _ARTICLE_KEY = hash_key("article_id", "author_id")
 _AD_FACT_KEY = hash_key("article_id", "ad_id")
@@ -502,3 +503,60 @@ DRAWN_DELIVERY = f"""
            {_drawn(_AD_FACT_KEY, "impression", "clicks", "cost", "revenue")}
     FROM {_REPORTED}
 """
+
+USER_KEYS_AFTER_DELETES = f"""
+    WITH held AS (
+        SELECT *, dense_rank() OVER (ORDER BY load_no) AS turn,
+               load_no = max(load_no) OVER () AS is_last
+        FROM {newest("user_snapshots", "user_id, load_no")}
+    ), members AS (
+        SELECT user_id, {hash_key("user_id")} AS dim_users_hash_key, min(load_no) AS first_load_no,
+               max(load_no) AS last_load_no, (count(*) FILTER (gap > 1))::int AS times_returned,
+               bool_or(is_last) AS is_current, max(location) FILTER (is_last) AS location
+        FROM (SELECT *, turn - lag(turn) OVER (PARTITION BY user_id ORDER BY turn) AS gap FROM held)
+        GROUP BY user_id
+    )
+    SELECT user_id, dim_users_hash_key,
+           row_number() OVER (ORDER BY first_load_no, dim_users_hash_key) AS dim_users_sk_id,
+           * EXCLUDE (user_id, dim_users_hash_key)
+    FROM members
+"""
+
+
+def _log_totals(log: str, measure: str, clean: str, rejected: str, fact: str, key: str) -> str:
+    checksum = f"coalesce(sum(('0x' || left({key}_hash_key, 6))::bigint), 0)"
+    clean_rows = f"SELECT DISTINCT * FROM {log} WHERE {clean}"
+    layers = {
+        "bronze": f"FROM {log}",
+        "clean": clean_rows,
+        "quarantine": f"SELECT DISTINCT * FROM {log} WHERE {rejected}",
+        "gold": f"WITH clean AS ({clean_rows}) FROM (WITH {log} AS (FROM clean) FROM ({fact}))",
+    }
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{log}' AS log_name, '{layer}' AS layer, count(*) AS row_count,
+               coalesce(sum({measure}), 0)::bigint AS measure_total,
+               ({checksum if layer == "gold" else "NULL"})::bigint AS key_checksum
+        FROM ({rows})
+        """
+        for layer, rows in layers.items()
+    )
+
+
+_VIEW_TOTALS = _log_totals(
+    "page_views",
+    "read_time_seconds",
+    f"view_id NOT IN (SELECT view_id FROM ({QUARANTINED_VIEWS}))",
+    f"view_id IN (SELECT view_id FROM ({QUARANTINED_VIEWS}))",
+    OBSERVED_ENGAGEMENT,
+    "fact_article_engagement",
+)
+_REPORT_TOTALS = _log_totals(
+    "ad_reports",
+    "impression",
+    f"report_id IN (SELECT report_id FROM ({REPORT_STATUSES}) WHERE status = 'accepted')",
+    f"report_id IN (SELECT report_id FROM ({REPORT_STATUSES}) WHERE status = 'rejected')",
+    OBSERVED_AD_PERFORMANCE,
+    "fact_ad_performance",
+)
+LOG_TOTALS_BY_LAYER = f"{_VIEW_TOTALS} UNION ALL {_REPORT_TOTALS}"

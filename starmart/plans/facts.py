@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.draws import DEFAULT_SEED, draw
 from starmart.functions.keys import hash_key
 from starmart.functions.measures import DELIVERY_MEASURES
-from starmart.operators.current import ARRIVAL_ORDER, PLACEMENT_DAY, VERSION_ORDER, latest_reports
+from starmart.operators.current import ARRIVAL_ORDER, PLACEMENT_DAY, REPORT_ORDER, VERSION_ORDER
 from starmart.operators.dedup import has_key, latest_by_key
 from starmart.operators.enrich import (
     NAME_MASKS,
@@ -28,12 +28,17 @@ from starmart.operators.enrich import (
 from starmart.operators.fanout import fan_out, fan_out_by_bucket
 from starmart.operators.joins import join_many_to_one, lookup
 from starmart.plans.silver import ADS, ARTICLES, USERS
+from starmart.storage.tables import Transform
 
 ENGAGEMENT_KEY = "fact_article_engagement_hash_key"
 ENGAGEMENT_GRAIN = ("article_id", "user_id", "ad_id")
 ENGAGEMENT_MEASURES = ("read_time_seconds", "scroll_depth", "clicked_ad")
 ENGAGEMENT_NAMES = {"language": "article_language"}
 
+# Neighbouring ids are read at about the same time, so a batch of views touches few of the ranges.
+ARTICLE_RANGE = "article_range"
+ARTICLES_PER_RANGE, ARTICLE_RANGES = 4096, 256
+
 AD_KEY = "fact_ad_performance_hash_key"
 AD_GRAIN = ("article_id", "ad_id")
 
@@ -89,16 +94,19 @@ def synthetic_engagement(
     seed: int = DEFAULT_SEED,
     ad_buckets: int = 2,
     masks: Mapping[str, str] | None = None,
+    layout: Transform | None = None,
 ) -> DataFrame:
     """Every user with every article and about ``1 / ad_buckets`` of the ads.
 
     The result has users x articles x ads / ``ad_buckets`` rows, so feed it a reader panel. Authors
-    are attached before the rows multiply, and an article without one is kept.
+    are attached before the rows multiply, and an article without one is kept. ``layout`` orders the
+    rows while they are still narrow, before their keys are hashed and their measures drawn.
     """
     bylined = articles_with_authors(articles, authors, "left")
     pairs = fan_out(bylined, _user_attributes(users), spread_by=["article_id"])
+    triples = attach_ads(pairs, _ad_attributes(ads), seed, ad_buckets)
     return (
-        attach_ads(pairs, _ad_attributes(ads), seed, ad_buckets)
+        (layout(triples) if layout else triples)
         .withColumn(ENGAGEMENT_KEY, hash_key(*ENGAGEMENT_GRAIN))
         .transform(add_synthetic_measures, ENGAGEMENT_KEY, *ENGAGEMENT_MEASURES, seed=seed)
         .transform(stamp_load_time, as_of)
@@ -114,10 +122,12 @@ def synthetic_ad_performance(
     as_of: datetime | None = None,
     seed: int = DEFAULT_SEED,
     masks: Mapping[str, str] = NAME_MASKS,
+    layout: Transform | None = None,
 ) -> DataFrame:
     """Every ad on every article that has a known author."""
     bylined = articles_with_authors(articles, authors, "inner")
     placements = fan_out(bylined, _ad_attributes(ads), spread_by=["article_id"])
+    placements = layout(placements) if layout else placements
     return _ad_columns(with_synthetic_delivery(placements, as_of, seed), masks)
 
 
@@ -131,7 +141,7 @@ def observed_engagement(
     """The last-received view of each article, user and ad. A failed lookup loses no row.
 
     ``received_at`` and ``view_id`` follow the published columns. They let a merge tell which of
-    two rows is the later.
+    two rows is the later. ``article_range`` comes last and tells it where to look.
     """
     views = page_views.select(
         *ENGAGEMENT_GRAIN, *ARRIVAL_ORDER, "event_timestamp", *ENGAGEMENT_MEASURES
@@ -146,7 +156,9 @@ def observed_engagement(
         ad_id=_ad_attributes(ads),
     )
     keyed = described.withColumn(ENGAGEMENT_KEY, hash_key(*ENGAGEMENT_GRAIN))
-    return _engagement_columns(keyed, *ARRIVAL_ORDER)
+    number = F.pmod(F.floor(F.col("article_id") / ARTICLES_PER_RANGE), F.lit(ARTICLE_RANGES))
+    ranged = keyed.withColumn(ARTICLE_RANGE, F.coalesce(number, F.lit(0)).cast("int"))
+    return _engagement_columns(ranged, *ARRIVAL_ORDER, ARTICLE_RANGE)
 
 
 def observed_ad_performance(
@@ -156,8 +168,12 @@ def observed_ad_performance(
     authors: DataFrame,
     masks: Mapping[str, str] = NAME_MASKS,
 ) -> DataFrame:
-    """The last report of each day on each known ad and article with a known author."""
-    reports = latest_reports(ad_reports.where(has_key(PLACEMENT_DAY)), *DELIVERY_MEASURES)
+    """The last report of each day on each known ad and article with a known author.
+
+    ``reported_at`` and ``report_id`` follow the published columns, for merges to compare.
+    """
+    reports = ad_reports.select(*PLACEMENT_DAY, *REPORT_ORDER, *DELIVERY_MEASURES)
+    reports = latest_by_key(reports.where(has_key(PLACEMENT_DAY)), PLACEMENT_DAY, REPORT_ORDER)
     described = lookup(
         reports.withColumns({name: F.col(name).cast("double") for name in DELIVERY_MEASURES}),
         hot_as_in=ad_reports,
@@ -165,7 +181,7 @@ def observed_ad_performance(
         article_id=articles_with_authors(articles, authors, "inner"),
     )
     known = described.where(has_key([ADS.surrogate_key, ARTICLES.surrogate_key]))
-    return _ad_columns(known.withColumn(AD_KEY, hash_key(*AD_GRAIN)), masks)
+    return _ad_columns(known.withColumn(AD_KEY, hash_key(*AD_GRAIN)), masks, *REPORT_ORDER)
 
 
 def articles_with_authors(articles: DataFrame, authors: DataFrame, how: str) -> DataFrame:
@@ -216,5 +232,5 @@ def _engagement_columns(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.withColumnsRenamed(ENGAGEMENT_NAMES).select(*ENGAGEMENT_COLUMNS, *extra)
 
 
-def _ad_columns(rows: DataFrame, masks: Mapping[str, str]) -> DataFrame:
-    return mask_columns(add_kpis(rows), masks).select(*AD_COLUMNS)
+def _ad_columns(rows: DataFrame, masks: Mapping[str, str], *extra: str) -> DataFrame:
+    return mask_columns(add_kpis(rows), masks).select(*AD_COLUMNS, *extra)

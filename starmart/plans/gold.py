@@ -7,13 +7,17 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.draws import DEFAULT_SEED
-from starmart.operators.clustering import z_ordered
-from starmart.operators.current import ARRIVAL_ORDER
+from starmart.functions.keys import hash_key
+from starmart.operators.clustering import ZOrder
+from starmart.operators.current import ARRIVAL_ORDER, REPORT_ORDER
+from starmart.operators.dedup import require_unique
+from starmart.operators.stacking import stack
 from starmart.plans import facts
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
-from starmart.storage.tables import Table
+from starmart.storage.tables import Table, Transform
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
 
@@ -52,7 +56,11 @@ AD_PERFORMANCE = Fact(
     partitioned_by={"event_date": "date"},
     clustered_by=(ADS.surrogate_key, ARTICLES.surrogate_key),
 )
-OBSERVED_ENGAGEMENT = replace(ENGAGEMENT, name="fact_observed_engagement")
+OBSERVED_ENGAGEMENT = replace(
+    ENGAGEMENT,
+    name="fact_observed_engagement",
+    partitioned_by={**ENGAGEMENT.partitioned_by, facts.ARTICLE_RANGE: "int"},
+)
 OBSERVED_AD_PERFORMANCE = replace(AD_PERFORMANCE, name="fact_observed_ad_performance")
 
 SYNTHETIC_FACTS = (ENGAGEMENT, AD_PERFORMANCE)
@@ -65,24 +73,35 @@ def synthetic_rows(
     as_of: datetime | None = None,
     seed: int = DEFAULT_SEED,
     articles_table: str = ARTICLES.name,
+    layout: Transform | None = None,
 ) -> DataFrame:
     """The rows of one of the :data:`SYNTHETIC_FACTS`, from the stored dimensions."""
     articles, authors, ads = map(silver.read, (articles_table, AUTHORS.name, ADS.name))
     if fact == ENGAGEMENT:
         users = silver.read(USERS.name)
-        return facts.synthetic_engagement(users, articles, authors, ads, as_of, seed)
+        return facts.synthetic_engagement(users, articles, authors, ads, as_of, seed, layout=layout)
     if fact == AD_PERFORMANCE:
-        return facts.synthetic_ad_performance(ads, articles, authors, as_of, seed)
+        return facts.synthetic_ad_performance(ads, articles, authors, as_of, seed, layout=layout)
     raise ValueError(f"{fact.name} is built from logs, not from the dimensions alone.")
 
 
-def publish(rows: DataFrame, fact: Fact, gold: Layer) -> None:
+def require_unique_members(fact: Fact, silver: Layer) -> None:
+    """Raise if a synthetic fact would repeat a key. That shows before its rows have multiplied."""
+    dimensions = (USERS, AUTHORS, ADS) if fact == ENGAGEMENT else (AUTHORS, ADS)
+    members = stack(
+        silver.read(each.name).select(F.lit(each.name), hash_key(*each.key)).toDF("table", "member")
+        for each in dimensions
+    )
+    require_unique(members, members.columns)
+
+
+def publish(rows: DataFrame, fact: Fact, gold: Layer, verify: bool = True) -> None:
     """Create the fact's table, or merge into it on the hash key.
 
     The fact is a snapshot: a matched row is replaced, and moves if its partition values changed.
-    A null or repeated hash key is refused before anything is written.
+    With ``verify``, a null or repeated hash key is refused before anything is written.
     """
-    upsert_unique(fact.table(gold), rows, [fact.hash_key], verify=True)
+    upsert_unique(fact.table(gold), rows, [fact.hash_key], verify=verify)
 
 
 def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) -> None:
@@ -95,22 +114,24 @@ def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) ->
     )
     rows = facts.observed_engagement(page_views, users, articles, authors, ads)
     table = OBSERVED_ENGAGEMENT.table(warehouse.gold)
-    upsert_unique(table, rows, [facts.ENGAGEMENT_KEY], newer_by=ARRIVAL_ORDER, ties_win=True)
+    key, fixed = [facts.ENGAGEMENT_KEY], [facts.ARTICLE_RANGE]
+    upsert_unique(table, rows, key, newer_by=ARRIVAL_ORDER, ties_win=True, fixed_by_key=fixed)
 
 
 def publish_observed_ad_performance(ad_reports: DataFrame, warehouse: Warehouse) -> None:
-    """Merge the days that the reports cover into gold; pass all reports on those days."""
+    """Merge any stretch of the reports into gold. An earlier one never replaces a later one."""
     ads, articles, authors = (
         warehouse.silver.read(dimension.name) for dimension in (ADS, ARTICLES, AUTHORS)
     )
     rows = facts.observed_ad_performance(ad_reports, ads, articles, authors)
     table = OBSERVED_AD_PERFORMANCE.table(warehouse.gold)
-    upsert_unique(table, rows, [facts.AD_KEY, "event_date"])
+    upsert_unique(table, rows, [facts.AD_KEY, "event_date"], newer_by=REPORT_ORDER, ties_win=True)
 
 
 def cluster(fact: Fact, gold: Layer, files: int | None = None) -> None:
     """Rewrite a stored fact in Z-order, so that a filter on either key can skip most files."""
+    curve = ZOrder(*fact.clustered_by)
     fact.table(gold).rewrite(
         lambda stored: stored,
-        layout=lambda rows: z_ordered(rows, *fact.clustered_by, list(fact.partitioned_by), files),
+        layout=lambda rows: curve.arrange(rows, list(fact.partitioned_by), files),
     )

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions.draws import DEFAULT_SEED
 from starmart.functions.keys import hash_key
-from starmart.operators.clustering import Z_VALUE, add_z_value
+from starmart.functions.times import moment
+from starmart.operators.clustering import Z_VALUE, ZOrder
 from starmart.operators.current import VERSION_ORDER
 from starmart.operators.dedup import has_key, latest_by_key
 from starmart.operators.stacking import stack
-from starmart.plans import bronze, controls, gold, silver
+from starmart.plans import bronze, controls, gold, logs, silver
 from starmart.plans.extracts import READER_PANEL, load_numbers, warehouse_with_dimensions
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT, SYNTHETIC_FACTS, Fact
 from starmart.plans.runs import GoldRun, load_article_changes, resume_gold
@@ -34,6 +35,7 @@ from starmart.storage.warehouse import Warehouse
 
 # A fixed default makes the jobs reproducible; scheduled loads pass their own time.
 AS_OF = datetime(2025, 5, 1)
+BACKFILL_BEFORE = datetime(2025, 3, 1)
 RUN_INTERVAL = timedelta(days=1)
 # Four ranges of each key: with fewer files there is too little to skip for a comparison.
 MIN_CLUSTERED_FILES = 16
@@ -152,6 +154,38 @@ def surrogate_key(
     return members.select("user_id", USERS.hash_key, USERS.surrogate_key, "first_load_no")
 
 
+def surrogate_key_after_deletes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Reload the users from each full export; list every key ever given, and who came and went."""
+    layer = (warehouse or Warehouse.sandbox(spark)).silver
+    exports = RawTables(spark, data_dir).user_snapshots
+    numbers = load_numbers(exports)
+    for export in [exports.where(F.col("load_no") == number) for number in numbers] or [exports]:
+        silver.replace_dimension(export, USERS, layer)
+
+    loads, sequence = F.col("loads"), F.lit(numbers).cast("array<int>")
+    turns = F.transform(loads, lambda load_no: F.array_position(sequence, load_no))
+    stays = F.size(F.array_except(turns, F.transform(turns, lambda turn: turn + 1)))
+    attendance = exports.groupBy("user_id").agg(F.collect_set("load_no").alias("loads"))
+    current = layer.read(USERS.name).select(USERS.hash_key, "location", F.lit(True).alias("held"))
+    return (
+        attendance.withColumn(USERS.hash_key, hash_key("user_id"))
+        .join(silver.issued_keys(USERS, layer), USERS.hash_key)
+        .join(current, USERS.hash_key, "left")
+        .select(
+            "user_id",
+            USERS.hash_key,
+            USERS.surrogate_key,
+            F.array_min(loads).alias("first_load_no"),
+            F.array_max(loads).alias("last_load_no"),
+            (stays - 1).alias("times_returned"),
+            F.isnotnull("held").alias("is_current"),
+            "location",
+        )
+    )
+
+
 def upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge article changes into the unkeyed extract, recording what happened to each row."""
     table = (warehouse or Warehouse.sandbox(spark)).bronze.table("merged_articles")
@@ -246,20 +280,20 @@ def zorder_cluster(
     warehouse = _panel_warehouse(RawTables(spark, data_dir), warehouse)
 
     def placed_rows(fact: Fact) -> DataFrame:
-        clustered = _stored_for_clustering(fact, warehouse, as_of)
-        gold.cluster(clustered, warehouse.gold)
+        curve = ZOrder(*fact.clustered_by)
+        rows = gold.synthetic_rows(fact, warehouse.silver, as_of, layout=curve.arrange)
+        stored = warehouse.gold.store(_unpartitioned(fact).name, rows)
         first, second = fact.clustered_by
-        keys = warehouse.gold.read(clustered.name).select(
+        return curve.with_value(stored).select(
             F.lit(fact.name).alias("table_name"),
             F.col(fact.hash_key).alias("hash_key"),
             F.col(first).alias("first_key"),
             F.col(second).alias("second_key"),
+            Z_VALUE,
             F.col("_metadata.file_path").alias("file_name"),
         )
-        return add_z_value(keys, "first_key", "second_key")
 
-    placed = stack(run_concurrently(spark, placed_rows, SYNTHETIC_FACTS))
-    return placed.select("table_name", "hash_key", "first_key", "second_key", Z_VALUE, "file_name")
+    return stack(run_concurrently(spark, placed_rows, SYNTHETIC_FACTS))
 
 
 def clustering_benefit(
@@ -268,7 +302,8 @@ def clustering_benefit(
     """The share of the ad fact that a filter on either key reads, before and after clustering."""
     raw = RawTables(spark, data_dir)
     warehouse = warehouse_with_dimensions(raw, warehouse, (ADS, ARTICLES, AUTHORS))
-    fact = _stored_for_clustering(AD_PERFORMANCE, warehouse, as_of)
+    fact = _unpartitioned(AD_PERFORMANCE)
+    warehouse.gold.store(fact.name, gold.synthetic_rows(AD_PERFORMANCE, warehouse.silver, as_of))
 
     def costs(layout: str) -> DataFrame:
         return stack(
@@ -303,6 +338,22 @@ def observed_ad_fact(
     return gold.OBSERVED_AD_PERFORMANCE.read(warehouse.gold)
 
 
+def logs_to_gold(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    backfill_before: datetime = BACKFILL_BEFORE,
+) -> DataFrame:
+    """Load recent logs through validation into both facts, then older history; total each layer."""
+    raw = RawTables(spark, data_dir)
+    warehouse = warehouse_with_dimensions(raw, warehouse)
+    for is_recent in (True, False):
+        views = raw.page_views.where((F.col("received_at") >= moment(backfill_before)) == is_recent)
+        in_delivery = (F.col("reported_at") >= moment(backfill_before)) == is_recent
+        logs.load_logs(views, raw.ad_reports.where(in_delivery), warehouse)
+    return controls.log_totals(warehouse)
+
+
 def _dimension(dimension: Dimension, raw: RawTables, warehouse: Warehouse | None) -> DataFrame:
     return warehouse_with_dimensions(raw, warehouse, [dimension]).silver.read(dimension.name)
 
@@ -311,20 +362,16 @@ def _panel_warehouse(raw: RawTables, warehouse: Warehouse | None) -> Warehouse:
     return warehouse_with_dimensions(raw, warehouse, extracts=READER_PANEL)
 
 
-def _stored_for_clustering(fact: Fact, warehouse: Warehouse, as_of: datetime) -> Fact:
+def _unpartitioned(fact: Fact) -> Fact:
     """The fact in an unpartitioned table, as a lookup by key would have to open every partition."""
-    flat = replace(fact, name=f"{fact.name}_clustered", partitioned_by={})
-    flat.table(warehouse.gold).replace(gold.synthetic_rows(fact, warehouse.silver, as_of))
-    return flat
+    return replace(fact, name=f"{fact.name}_clustered", partitioned_by={})
 
 
 def _republished(
     fact: Fact, raw: RawTables, warehouse: Warehouse | None, as_of: datetime
 ) -> DataFrame:
     warehouse = _panel_warehouse(raw, warehouse)
-    gold.publish(gold.synthetic_rows(fact, warehouse.silver, as_of), fact, warehouse.gold)
-
+    GoldRun.start(warehouse, as_of, facts=[fact]).finish()
     changed = load_article_changes(raw.article_updates.drop("load_no"), warehouse.silver)
-    rows = gold.synthetic_rows(fact, warehouse.silver, as_of + RUN_INTERVAL, articles_table=changed)
-    gold.publish(rows, fact, warehouse.gold)
+    GoldRun.start(warehouse, as_of + RUN_INTERVAL, articles_table=changed, facts=[fact]).finish()
     return fact.read(warehouse.gold)

@@ -8,6 +8,8 @@ therefore first notes its settings in the gold folder and ticks off each fact as
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,8 +18,14 @@ from pyspark.sql import DataFrame
 from starmart.functions.draws import DEFAULT_SEED
 from starmart.functions.times import utc_now
 from starmart.plans.bronze import load_bronze
-from starmart.plans.gold import SYNTHETIC_FACTS, Fact, publish, synthetic_rows
-from starmart.plans.silver import ARTICLES, load_silver, members_of, merge_dimension
+from starmart.plans.gold import (
+    SYNTHETIC_FACTS,
+    Fact,
+    publish,
+    require_unique_members,
+    synthetic_rows,
+)
+from starmart.plans.silver import ARTICLES, DIMENSIONS, load_silver, members_of, merge_dimension
 from starmart.session import run_concurrently
 from starmart.storage.files import Location
 from starmart.storage.warehouse import Layer, Warehouse
@@ -34,6 +42,15 @@ class LayerFailedError(RuntimeError):
         self.layer = layer
 
 
+@contextmanager
+def loading(layer: str) -> Iterator[None]:
+    """Report any failure within the block as that of this layer."""
+    try:
+        yield
+    except Exception as error:
+        raise LayerFailedError(layer, error) from error
+
+
 @dataclass(frozen=True)
 class GoldRun:
     """One run's settings. ``articles_table`` is the silver table whose articles it covers."""
@@ -43,6 +60,7 @@ class GoldRun:
     as_of: datetime
     seed: int
     articles_table: str
+    facts: Sequence[str] = tuple(fact.name for fact in SYNTHETIC_FACTS)
 
     @classmethod
     def start(
@@ -51,13 +69,16 @@ class GoldRun:
         as_of: datetime | None = None,
         seed: int = DEFAULT_SEED,
         articles_table: str = ARTICLES.name,
+        facts: Sequence[Fact] = SYNTHETIC_FACTS,
     ) -> GoldRun:
         """Note a new run. ``as_of`` defaults to now and is then the same for both facts."""
         runs = _runs_folder(warehouse)
         number = 1 + max((int(run.name) for run in runs.children()), default=0)
-        run = cls(warehouse, runs / f"{number:08d}", as_of or utc_now(), seed, articles_table)
-        settings = {"as_of": run.as_of.isoformat(), "seed": seed, "articles_table": articles_table}
-        (run.notes / SETTINGS_NOTE).write_note(json.dumps(settings))
+        names = [fact.name for fact in facts]
+        settings = {"seed": seed, "articles_table": articles_table, "facts": names}
+        run = cls(warehouse, runs / f"{number:08d}", as_of or utc_now(), **settings)
+        note = json.dumps({"as_of": run.as_of.isoformat(), **settings})
+        (run.notes / SETTINGS_NOTE).write_note(note)
         return run
 
     @classmethod
@@ -71,12 +92,14 @@ class GoldRun:
         return None
 
     def unpublished(self) -> list[Fact]:
-        return [fact for fact in SYNTHETIC_FACTS if not self._tick(fact).exists()]
+        wanted = (fact for fact in SYNTHETIC_FACTS if fact.name in self.facts)
+        return [fact for fact in wanted if not self._tick(fact).exists()]
 
     def publish(self, fact: Fact) -> None:
         silver, gold = self.warehouse.silver, self.warehouse.gold
+        require_unique_members(fact, silver)
         rows = synthetic_rows(fact, silver, self.as_of, self.seed, self.articles_table)
-        publish(rows, fact, gold)
+        publish(rows, fact, gold, verify=False)
         self._tick(fact).write_note(utc_now().isoformat())
 
     def finish(self) -> None:
@@ -113,19 +136,29 @@ def load_warehouse(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     seed: int = DEFAULT_SEED,
+    *,
+    file_format: str | None = None,
+    bronze_mode: str = "overwrite",
+    silver_mode: str = "overwrite",
+    facts: Sequence[Fact] = SYNTHETIC_FACTS,
 ) -> None:
-    """Landed files to bronze, silver and gold, each layer reading what the one before stored."""
+    """Landed files to bronze, silver and gold, each layer reading what the one before stored.
+
+    The default modes suit full extracts. For a delivery of changes, ``append`` to bronze and
+    ``merge_newer`` into silver. A stored dimension that the delivery does not mention stays.
+    """
     as_of = as_of or utc_now()
-    layers = {
-        "bronze": lambda: load_bronze(landing_folder, warehouse.bronze),
-        "silver": lambda: load_silver(warehouse.bronze, warehouse.silver),
-        "gold": lambda: GoldRun.start(warehouse, as_of, seed).finish(),
-    }
-    for layer, load in layers.items():
-        try:
-            load()
-        except Exception as error:
-            raise LayerFailedError(layer, error) from error
+    with loading("bronze"):
+        delivered = load_bronze(landing_folder, warehouse.bronze, file_format, bronze_mode)
+    with loading("silver"):
+        due = [
+            dimension
+            for dimension in DIMENSIONS
+            if dimension.name in delivered or not warehouse.silver.table(dimension.name).exists()
+        ]
+        load_silver(warehouse.bronze, warehouse.silver, due, silver_mode)
+    with loading("gold"):
+        GoldRun.start(warehouse, as_of, seed, facts=facts).finish()
 
 
 def _runs_folder(warehouse: Warehouse) -> Location:

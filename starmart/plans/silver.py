@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from starmart.operators.current import VERSION_ORDER
 from starmart.operators.dedup import latest_by_key, ranked_columns
 from starmart.operators.surrogate_keys import assign_surrogate_keys
 from starmart.session import run_concurrently
+from starmart.storage.scratch import workspace
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer
 
@@ -43,6 +45,7 @@ ARTICLES = Dimension("dim_articles", ("article_id", "author_id"))
 AUTHORS = Dimension("dim_authors", ("author_id",))
 ADS = Dimension("dim_ads", ("ad_id",))
 DIMENSIONS = (USERS, ARTICLES, AUTHORS, ADS)
+MODES = ("overwrite", "merge", "merge_newer")
 
 
 def load_silver(
@@ -64,8 +67,12 @@ def load_dimension(
     mode: str = "overwrite",
     source_table: str | None = None,
 ) -> DataFrame:
-    """Refresh one dimension: ``overwrite`` for a full extract, ``merge`` for one of changes."""
-    writes = {"overwrite": replace_dimension, "merge": merge_dimension}
+    """Refresh one dimension: ``overwrite`` for a full extract, or a merge for one of changes.
+
+    With ``merge`` the delivery has the last word, and with ``merge_newer`` the newest version.
+    """
+    merge_newer = partial(merge_dimension, only_newer=True)
+    writes = dict(zip(MODES, (replace_dimension, merge_dimension, merge_newer)))
     if mode not in writes:
         raise ValueError(f"The mode is one of {list(writes)}, not {mode!r}.")
     writes[mode](bronze.read(source_table or dimension.name), dimension, silver)
@@ -79,13 +86,14 @@ def replace_dimension(extract: DataFrame, dimension: Dimension, silver: Layer) -
     another member and are theirs again should they return.
     """
     table = silver.table(dimension.name)
-    members = members_of(extract, dimension)
-    if table.exists():
-        stored = table.read().select(dimension.hash_key, dimension.surrogate_key)
-        dropped = stored.join(members, dimension.hash_key, "left_anti")
-        if not dropped.isEmpty():
-            upsert_unique(silver.table(_retired_keys(dimension)), dropped, [dimension.hash_key])
-    table.replace(_numbered(members, dimension, silver))
+    with workspace(silver.spark) as work:
+        members = work.keep(members_of(extract, dimension))
+        if table.exists():
+            stored = table.read().select(dimension.hash_key, dimension.surrogate_key)
+            dropped = stored.join(members, dimension.hash_key, "left_anti")
+            if not dropped.isEmpty():
+                upsert_unique(silver.table(_retired_keys(dimension)), dropped, [dimension.hash_key])
+        table.replace(_numbered(members, dimension, silver))
 
 
 def merge_dimension(
@@ -95,10 +103,11 @@ def merge_dimension(
 
     The delivery has the last word, unless ``only_newer`` leaves that to the newest version.
     """
-    offers = _numbered(members_of(changes, dimension), dimension, silver)
     ranking = ranked_columns(changes, dimension.key, _version_order(changes, dimension))
     table = silver.table(dimension.name)
-    upsert_unique(table, offers, [dimension.hash_key], newer_by=ranking if only_newer else ())
+    with workspace(silver.spark) as work:
+        offers = _numbered(work.keep(members_of(changes, dimension)), dimension, silver)
+        upsert_unique(table, offers, [dimension.hash_key], newer_by=ranking if only_newer else ())
 
 
 def members_of(extract: DataFrame, dimension: Dimension) -> DataFrame:

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import byte_setting
+from starmart.operators.joins import content_hash
+from starmart.operators.ordered import OrderedRows, row_number
 from starmart.storage.tables import PartitionedTable
 
-# A file is small below this part of what one task reads.
-SMALL_FILE_SHARE = 1 / 16
-
 
 def lookup_cost(stored: DataFrame, key: str) -> DataFrame:
     """One row: the table's ``files``, and the ``share_read`` of its rows by a filter on one key.
@@ -27,13 +25,26 @@ def lookup_cost(stored: DataFrame, key: str) -> DataFrame:
     return files.agg(F.count("*").alias("files"), share.alias("share_read"))
 
 
-def compact(table: PartitionedTable, min_small_files: int = 4) -> None:
-    """Rewrite the partitions in which appends have piled up small files, and no others."""
-    small = byte_setting(table.spark, "spark.sql.files.maxPartitionBytes") * SMALL_FILE_SHARE
+def file_counts(table: PartitionedTable) -> DataFrame:
+    """Each partition's ``files``. It is ``cluttered`` with over twice as many as its rows need."""
+    columns = list(table.partitioned_by)
+    files = table.read_for_update().groupBy(*columns, "_metadata.file_path").count()
+    cluttered = F.count("*") > 2 * F.ceil(F.sum("count") / table.rows_per_file)
+    return files.groupBy(*columns).agg(F.count("*").alias("files"), cluttered.alias("cluttered"))
+
 
-    def cluttered(stored: DataFrame) -> DataFrame:
-        files = stored.where(F.col("_metadata.file_size") < small)
-        files = files.select(*table.partitioned_by, "_metadata.file_path").distinct()
-        return files.groupBy(*table.partitioned_by).count().where(F.col("count") >= min_small_files)
+def compact(table: PartitionedTable) -> None:
+    """Rewrite each cluttered partition as exactly the files that it needs, and touch no other."""
+    columns = list(table.partitioned_by)
 
-    table.rewrite(lambda stored: stored, touching=cluttered)
+    def in_full_files(rows: DataFrame) -> DataFrame:
+        ordered = OrderedRows.of(rows, columns, [content_hash(rows)])
+        numbered = ordered.with_columns(_number=row_number()).rows
+        file = F.ceil(F.col("_number") / table.rows_per_file)
+        return numbered.repartition(*columns, file).drop("_number")
+
+    table.rewrite(
+        lambda stored: stored,
+        touching=lambda stored: file_counts(table).where("cluttered"),
+        layout=in_full_files,
+    )

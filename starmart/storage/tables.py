@@ -1,11 +1,12 @@
 """Parquet tables in Spark's catalog that can be rewritten from their own rows without loss.
 
 Spark's overwrite clears a table before it writes, and refuses a query that reads the same table.
-The two kinds of table here get around that in different ways:
+The kinds of table here get around that in different ways:
 
 * :class:`WholeTable` writes the new rows beside the old and then points the catalog at them.
 * :class:`PartitionedTable` stages the new rows of the affected partitions, notes that it has
   done so, and only then overwrites them. The next writer finishes an interrupted overwrite.
+* :class:`ManagedTable` does the same for all rows of a table whose files the catalog owns.
 
 Each table allows one writer at a time. Its folder is the record: a catalog that has forgotten the
 table, as Spark's default one does between runs, learns it again on first use.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType
 from starmart.functions.columns import as_column, quoted
 from starmart.functions.keys import encode_key
 from starmart.functions.text import empty_to_null
-from starmart.storage.files import SUCCESS_MARKER, Location
+from starmart.storage.files import SUCCESS_MARKER, Location, OwnFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Some clusters turn success markers off, but here they tell a finished folder from a broken one.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+GENERATION_NOTE = "_generation"
+ROWS_PER_FILE = 1_000_000
 
 
 class SchemaMismatchError(ValueError):
@@ -144,6 +147,8 @@ class WholeTable(Table):
         exists = self.exists()
         idle = self._idle_slot() if exists else self.folder / self.SLOTS[0]
         rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(idle.path)
+        latest = max(_generation(self.folder / slot) for slot in self.SLOTS)
+        (idle / GENERATION_NOTE).write_note(str(latest + 1))
         if exists and self.read().schema == rows.schema.toNullable():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": idle.path})
         else:
@@ -186,7 +191,9 @@ class WholeTable(Table):
         slots = [self.folder / slot for slot in self.SLOTS]
         complete = [slot for slot in slots if (slot / SUCCESS_MARKER).exists()]
         if complete:
-            newest = max(complete, key=lambda slot: (slot / SUCCESS_MARKER).modified_at())
+            # File times decide only between folders from before generations were noted.
+            complete.sort(key=lambda slot: (slot / SUCCESS_MARKER).modified_at(), reverse=True)
+            newest = max(complete, key=_generation)
             self._register(self.spark.read.parquet(newest.path).schema, newest)
         return bool(complete)
 
@@ -198,10 +205,16 @@ class PartitionedTable(Table):
     """
 
     def __init__(
-        self, name: str, folder: Location, partitioned_by: Mapping[str, str], staging: Location
+        self,
+        name: str,
+        folder: Location,
+        partitioned_by: Mapping[str, str],
+        staging: Location,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         super().__init__(name, folder)
         self.partitioned_by = partitioned_by
+        self.rows_per_file = rows_per_file
         self._staging = staging
         self._pending = staging / "pending.json"
 
@@ -209,12 +222,22 @@ class PartitionedTable(Table):
         self._finish_pending()
         return self.read()
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes this table to the partitions in which the rows would lie."""
-        return self._within(self._partitions(rows))
+    def partitions_of(self, rows: DataFrame, columns: Sequence[str] = ()) -> Column:
+        """A filter that prunes this table to the partitions in which the rows would lie.
+
+        With ``columns``, only those of the partition columns are compared.
+        """
+        return self._within(self._partitions(rows, columns), columns)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table from another source. If this stops half way, run it again."""
+        """Create the table, or stage the new rows and only then replace the old ones."""
+        if self.exists():
+            self._require_own_folder()
+            staged = _stage(rows, self._staging)
+            self._note_pending(staged=staged.name, schema=rows.schema.jsonValue(), whole=True)
+            self._finish_pending()
+            staged.remove()
+            return
         self._note_pending()
         self._overwrite(self._balanced(rows), "static")
         self._register(rows.schema, self.folder)
@@ -256,15 +279,11 @@ class PartitionedTable(Table):
                 return
             stored = stored.where(self._within(touched))
 
-        staged = self._staging.new_folder("rows")
-        try:
-            self.conform(change(stored)).write.parquet(staged.path)
-            filled = self._partitions(self.spark.read.schema(stored.schema).parquet(staged.path))
-            if touching and not filled.keys() <= touched.keys():
-                raise ValueError(f"A change to {self.name} left the partitions it had declared.")
-        except Exception:
+        staged = _stage(self.conform(change(stored)), self._staging)
+        filled = self._partitions(self.spark.read.schema(stored.schema).parquet(staged.path))
+        if touching and not filled.keys() <= touched.keys():
             staged.remove()
-            raise
+            raise ValueError(f"A change to {self.name} left the partitions it had declared.")
 
         emptied = [values for label, values in touched.items() if label not in filled]
         self._note_pending(staged=staged.name, schema=stored.schema.jsonValue(), emptied=emptied)
@@ -272,11 +291,7 @@ class PartitionedTable(Table):
         staged.remove()
 
     def discard_history(self) -> None:
-        # Partitions are overwritten where they lie; only a stopped rewrite leaves a staged copy.
-        nothing = self.read_for_update().limit(0)
-        for leftover in self._staging.children():
-            if leftover.is_folder():
-                nothing.write.mode("overwrite").parquet(leftover.path)
+        _empty_leftovers(self._staging, self.read_for_update())
 
     def _note_pending(self, **overwrite: object) -> None:
         """Note that the folder is about to change, and from which staged rows if there are any."""
@@ -293,8 +308,9 @@ class PartitionedTable(Table):
             schema = StructType.fromJson(overwrite["schema"])
             staged = self._staging / overwrite["staged"]
             rows = self.spark.read.schema(schema).parquet(staged.path)
-            self._overwrite((layout or self._balanced)(rows), "dynamic")
-            if not self.spark.catalog.tableExists(self.name):
+            whole = overwrite.get("whole")
+            self._overwrite((layout or self._balanced)(rows), "static" if whole else "dynamic")
+            if whole or not self.spark.catalog.tableExists(self.name):
                 self._register(schema, self.folder)
         if self.spark.catalog.tableExists(self.name):
             self.spark.catalog.recoverPartitions(self.name)
@@ -316,16 +332,20 @@ class PartitionedTable(Table):
         )
         self.spark.sql(f"{before} PARTITION ({spec}) {after}", arguments)
 
-    def _partition_texts(self) -> list[Column]:
-        return [empty_to_null(as_column(name).cast("string")) for name in self.partitioned_by]
+    def _partition_texts(self, columns: Sequence[str]) -> list[Column]:
+        names = columns or self.partitioned_by
+        return [empty_to_null(as_column(name).cast("string")) for name in names]
 
-    def _partitions(self, rows: DataFrame) -> dict[str, list[str | None]]:
+    def _partitions(
+        self, rows: DataFrame, columns: Sequence[str] = ()
+    ) -> dict[str, list[str | None]]:
         """Partition values by their encoded form: one entry per folder, as in the catalog."""
-        values, texts = rows.select(*self.partitioned_by).distinct(), self._partition_texts()
+        values = rows.select(*(columns or self.partitioned_by)).distinct()
+        texts = self._partition_texts(columns)
         return dict(values.select(encode_key(*texts), F.array(*texts)).collect())
 
-    def _within(self, partitions: Mapping[str, object]) -> Column:
-        return encode_key(*self._partition_texts()).isin(list(partitions))
+    def _within(self, partitions: Mapping[str, object], columns: Sequence[str] = ()) -> Column:
+        return encode_key(*self._partition_texts(columns)).isin(list(partitions))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """One file for a small partition, and many tasks for a large one."""
@@ -335,10 +355,13 @@ class PartitionedTable(Table):
         self._write(rows.write.mode("overwrite").option("partitionOverwriteMode", mode))
 
     def _write(self, writer: DataFrameWriter) -> None:
+        self._require_own_folder()
+        writer.option(MARK_SUCCESS, True).option("maxRecordsPerFile", self.rows_per_file)
+        writer.partitionBy(*self.partitioned_by).parquet(self.folder.path)
+
+    def _require_own_folder(self) -> None:
         if self._catalog_location() not in (None, self.folder.absolute()):
             raise ForeignTableError(f"{self.name} does not lie in {self.folder.path}.")
-        writer.option(MARK_SUCCESS, True).partitionBy(*self.partitioned_by)
-        writer.parquet(self.folder.path)
 
     def _register_from_folder(self) -> bool:
         self._finish_pending()
@@ -351,6 +374,69 @@ class PartitionedTable(Table):
         return self.spark.catalog.tableExists(self.name)
 
 
+class ManagedTable(Table):
+    """A table that another program made and the catalog manages. It keeps its format and columns.
+
+    ``folder`` is only where replacements are staged.
+    """
+
+    def replace(self, rows: DataFrame) -> None:
+        staged = _stage(self.conform(rows), self.folder)
+        (self.folder / "pending").write_note(staged.name)
+        self._finish_pending()
+        staged.remove()
+
+    def append(self, rows: DataFrame) -> None:
+        self.conform(rows).write.insertInto(self.name)
+
+    def rewrite(
+        self,
+        change: Transform,
+        touching: Transform | None = None,
+        layout: Transform | None = None,
+    ) -> None:
+        rows = change(self.read())
+        self.replace(layout(rows) if layout else rows)
+
+    def read(self) -> DataFrame:
+        self._finish_pending()
+        return super().read()
+
+    def discard_history(self) -> None:
+        _empty_leftovers(self.folder, self.read())
+
+    def _register_from_folder(self) -> bool:
+        return False
+
+    def _finish_pending(self) -> None:
+        name = (self.folder / "pending").read_note()
+        if name and (self.folder / name).exists():
+            reader = self.spark.read.schema(self.spark.table(self.name).schema)
+            reader.parquet((self.folder / name).path).write.insertInto(self.name, overwrite=True)
+            (self.folder / "pending").write_note("")
+
+
+def _generation(slot: Location) -> int:
+    return int((slot / GENERATION_NOTE).read_note() or 0)
+
+
+def _stage(rows: DataFrame, staging: Location) -> OwnFolder:
+    staged = staging.new_folder("rows")
+    try:
+        rows.write.parquet(staged.path)
+    except Exception:
+        staged.remove()
+        raise
+    return staged
+
+
+def _empty_leftovers(staging: Location, like: DataFrame) -> None:
+    """Rows are overwritten where they lie, so only a stopped rewrite leaves a staged copy."""
+    for leftover in staging.children():
+        if leftover.is_folder():
+            like.limit(0).write.mode("overwrite").parquet(leftover.path)
+
+
 def _appender(rows: DataFrame) -> DataFrameWriter:
     """An appending writer with a work folder of its own.
 

@@ -1,6 +1,6 @@
 """Keyed writes: create the table if it is missing, else merge into it. Nothing is ever deleted.
 
-In a partitioned table only the partitions that gain a row or hold a matched one are rewritten.
+New keys are appended. In a partitioned table only the partitions of changed rows are rewritten.
 Merging keyed rows twice equals merging them once, so an interrupted write is simply run again.
 """
 
@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import has_key, require_unique
 from starmart.operators.joins import with_place_in_file
-from starmart.operators.merge import INSERTED, merge, newer_than, replace_by_key, with_keys_in
+from starmart.operators.merge import (
+    INSERTED,
+    REPLACED,
+    changes_to,
+    merge,
+    replace_by_key,
+    with_keys_in,
+)
 from starmart.storage.scratch import workspace
 from starmart.storage.tables import Table, Transform
 
@@ -49,6 +56,7 @@ def upsert_unique(
     newer_by: Sequence[str] = (),
     ties_win: bool = False,
     verify: bool = False,
+    fixed_by_key: Sequence[str] = (),
 ) -> None:
     """The cheaper upsert for a table and a source that both hold one row per key.
 
@@ -56,29 +64,41 @@ def upsert_unique(
     for it, and null is a key like any other. With ``newer_by``, a stored row gives way only to one
     that is later by those columns, so deliveries may come in any order, and a delivery that brings
     nothing new touches no file. With ``ties_win`` it also gives way to one that is just as late.
-    """
 
-    def verified(rows: DataFrame) -> DataFrame:
+    One join sorts the source into new keys and changed rows. It reads only the partitions that the
+    source's keys can lie in, going by key columns and by the partition columns ``fixed_by_key``.
+    """
+    exists = table.exists()
+    with workspace(table.spark) as work:
+        if exists or verify:
+            source = work.keep(table.conform(source) if exists else source)
         if verify:
-            require_unique(rows, keys)
-        return rows
+            require_unique(source, keys)
+        if not exists:
+            table.replace(source)
+            return
 
-    if not table.exists():
-        table.replace(verified(source))
+        stored, partitions = table.read_for_update(), list(table.partitioned_by)
+        if fixed := [name for name in partitions if name in (*keys, *fixed_by_key)]:
+            stored = stored.where(table.partitions_of(source, fixed))
+        changes = work.keep(changes_to(stored, source, keys, newer_by, ties_win, partitions))
+        _apply(table, changes, keys)
+
+
+def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    n_changes, n_updates = changes.agg(F.count("*"), F.count(REPLACED)).first()
+    if n_updates and not table.partitioned_by:
+        table.rewrite(lambda stored: replace_by_key(stored, changes.drop(REPLACED), keys))
         return
-    with workspace(table.spark) as work:
-        source = verified(work.keep(table.conform(source)))
-        if newer_by:
-            stored = table.read_for_update()
-            if _partitioned_by_key(table, keys):
-                stored = stored.where(table.partitions_of(source))
-            source = work.keep(newer_than(source, stored, keys, newer_by, ties_win))
-            if source.isEmpty():
-                return
+    if n_updates:
+        updates = changes.where(F.isnotnull(REPLACED))
+        origins = updates.select(f"{REPLACED}.*").select(*table.partitioned_by)
         table.rewrite(
-            lambda stored: replace_by_key(stored, source, keys),
-            _affected_rows(table, source, keys),
+            lambda stored: replace_by_key(stored, updates.drop(REPLACED), keys),
+            touching=lambda stored: origins.union(updates.select(*table.partitioned_by)),
         )
+    if n_changes > n_updates:
+        table.append(changes.where(F.isnull(REPLACED)).drop(REPLACED))
 
 
 def _partitioned_by_key(table: Table, keys: Sequence[str]) -> bool:

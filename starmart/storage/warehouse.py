@@ -11,34 +11,47 @@ from starmart.functions.columns import quoted
 from starmart.functions.times import utc_now
 from starmart.storage.files import Location
 from starmart.storage.scratch import scratch_root
-from starmart.storage.tables import PartitionedTable, WholeTable
+from starmart.storage.tables import ROWS_PER_FILE, ManagedTable, PartitionedTable, WholeTable
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A database in the catalog, and the folder under which its tables lie."""
+    """A database in the catalog, and the folder under which its tables lie.
+
+    Managed tables that are in the database already are written to only with ``take_over``.
+    """
 
     database: str
     folder: Location
+    take_over: bool = False
 
     @classmethod
-    def open(cls, name: str, folder: Location, catalog: str | None = None) -> Layer:
+    def open(
+        cls, name: str, folder: Location, catalog: str | None = None, take_over: bool = False
+    ) -> Layer:
         """The layer of this name, created in the catalog if it is missing."""
         database = ".".join(quoted(part) for part in (catalog, name) if part)
         statement = f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder"
         folder.spark.sql(statement, {"folder": folder.path})
-        return cls(database, folder)
+        return cls(database, folder, take_over)
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
-    def table(self, name: str) -> WholeTable:
-        return WholeTable(self._qualified(name), self.folder / name)
-
-    def partitioned_table(self, name: str, partitioned_by: Mapping[str, str]) -> PartitionedTable:
+    def table(self, name: str) -> WholeTable | ManagedTable:
+        qualified, catalog = self._qualified(name), self.spark.catalog
+        known = self.take_over and catalog.tableExists(qualified)
+        if known and catalog.getTable(qualified).tableType == "MANAGED":
+            return ManagedTable(qualified, self.folder / "_staging" / name)
+        return WholeTable(qualified, self.folder / name)
+
+    def partitioned_table(
+        self, name: str, partitioned_by: Mapping[str, str], rows_per_file: int = ROWS_PER_FILE
+    ) -> PartitionedTable:
+        qualified, folder = self._qualified(name), self.folder / name
         staging = self.folder / "_staging" / name
-        return PartitionedTable(self._qualified(name), self.folder / name, partitioned_by, staging)
+        return PartitionedTable(qualified, folder, partitioned_by, staging, rows_per_file)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table, from the catalog."""
@@ -77,23 +90,31 @@ class Warehouse:
         gold: str = "gold",
         gold_path: str | None = None,
         catalog: str | None = None,
+        bronze_catalog: str | None = None,
+        silver_catalog: str | None = None,
+        gold_catalog: str | None = None,
+        take_over: bool = False,
     ) -> Warehouse:
-        """The warehouse under ``root``. Gold may lie apart, where its consumers can reach it."""
+        """The warehouse under ``root``. Gold may lie apart, where its consumers can reach it.
+
+        ``catalog`` holds every layer that is not given one of its own. With ``take_over``, loads
+        also write to managed tables that another program has left under their names.
+        """
         folder = Location(spark, root).absolute()
         gold_folder = Location(spark, gold_path).absolute() if gold_path else folder / gold
         return cls(
             folder,
-            Layer.open(bronze, folder / bronze, catalog),
-            Layer.open(silver, folder / silver, catalog),
-            Layer.open(gold, gold_folder, catalog),
+            Layer.open(bronze, folder / bronze, bronze_catalog or catalog, take_over),
+            Layer.open(silver, folder / silver, silver_catalog or catalog, take_over),
+            Layer.open(gold, gold_folder, gold_catalog or catalog, take_over),
         )
 
     @classmethod
-    def sandbox(cls, spark: SparkSession) -> Warehouse:
+    def sandbox(cls, spark: SparkSession, take_over: bool = False) -> Warehouse:
         """A new, empty warehouse in scratch space, for a run that must not touch real tables."""
         root = scratch_root(spark).new_folder("warehouse")
         names = {layer: f"{layer}_{root.name[-12:]}" for layer in ("bronze", "silver", "gold")}
-        return cls.open(spark, root.path, **names)
+        return cls.open(spark, root.path, **names, take_over=take_over)
 
     @property
     def spark(self) -> SparkSession:

@@ -39,6 +39,7 @@ STATEMENTS = {
     loads.load_silver: loads_sql.BRONZE_ROWS_PER_MEMBER,
     loads.dim_articles_updated: loads_sql.UPSERTED_ARTICLE_DIMENSION,
     loads.surrogate_key: loads_sql.USER_KEYS_AFTER_RELOADS,
+    loads.surrogate_key_after_deletes: loads_sql.USER_KEYS_AFTER_DELETES,
     loads.upsert: loads_sql.MERGED_ARTICLES,
     loads.fact_article_engagement: loads_sql.SYNTHETIC_ENGAGEMENT,
     loads.fact_ad_performance: loads_sql.SYNTHETIC_AD_PERFORMANCE,
@@ -48,6 +49,7 @@ STATEMENTS = {
     loads.resume_gold_after_stop: loads_sql.GOLD_TOTALS_BY_STAGE,
     loads.observed_engagement_fact: loads_sql.OBSERVED_ENGAGEMENT,
     loads.observed_ad_fact: loads_sql.OBSERVED_AD_PERFORMANCE,
+    loads.logs_to_gold: loads_sql.LOG_TOTALS_BY_LAYER,
     steps.scan_parquet: loads_sql.ALL_AD_REPORTS,
     steps.ingest_file: loads_sql.ALL_ARTICLE_VERSIONS,
     steps.scan_table: loads_sql.ALL_USER_VERSIONS,

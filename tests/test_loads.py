@@ -94,10 +94,10 @@ def test_a_load_stops_at_the_first_layer_that_fails(warehouse, tmp_path):
 
 
 def test_a_run_stopped_between_its_facts_resumes_with_its_own_settings(spark, loaded, monkeypatch):
-    def publish_engagement_only(rows, fact, layer):
+    def publish_engagement_only(rows, fact, layer, verify):
         if fact != ENGAGEMENT:
             raise Stopped
-        gold.publish(rows, fact, layer)
+        gold.publish(rows, fact, layer, verify)
 
     def ad_dates(warehouse: Warehouse) -> list[date]:
         return [row.event_date for row in AD_PERFORMANCE.read(warehouse.gold).collect()]
@@ -196,3 +196,16 @@ def test_a_view_published_again_takes_todays_attributes(spark, loaded):
     silver.merge_dimension(moved, USERS, loaded.silver)
     gold.publish_observed_engagement(views, loaded)
     assert_rows(gold.OBSERVED_ENGAGEMENT.read(loaded.gold).select("location"), [("Ödby",)])
+
+
+@pytest.mark.side_by_side
+def test_rows_without_a_user_cluster_evenly_by_article(spark, warehouse):
+    fact = Fact("grid", ("id", "user", "article"), "id", {}, ("user", "article"))
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 97) user", "id article")
+    gold.publish(rows, fact, warehouse.gold)
+    gold.cluster(fact, warehouse.gold, files=16)
+    span = F.max("article") - F.min("article")
+    files = warehouse.gold.read(fact.name).groupBy("_metadata.file_path")
+    sizes = files.agg(F.count("*").alias("rows"), F.count("user").alias("users"), span).collect()
+    assert max(file.rows for file in sizes) < 2 * 30_000 / 16
+    assert min(file[3] for file in sizes if file.users < file.rows) < 30_000 / 4
