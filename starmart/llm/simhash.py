@@ -84,7 +84,9 @@ def drop_near_duplicates(
     leaders = materialize(grouped.groupBy("component").agg(F.min("key").alias("key")).select("key"))
     other_columns = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(other_columns)))
-    distinct = packed(docs, key=document_key()).withColumn("copy", copy).where("copy = 1")
+    # With the very same type on both sides, the join reuses the window's shuffle of the texts.
+    key = document_key().cast(leaders.schema["key"].dataType)
+    distinct = packed(docs, key=key).withColumn("copy", copy).where("copy = 1")
     return distinct.join(leaders, "key").select("row.*")
 
 

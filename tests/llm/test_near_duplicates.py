@@ -15,7 +15,7 @@ from starmart.llm.minhash import Banding, are_similar
 from starmart.llm.passages import PassageDeduplicator
 from starmart.storage.scratch import workspace
 from tests.llm.support import by_id, documents, prose, read_rows
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 
 def least_reachable(nodes: list[int], links) -> dict[int, int]:
@@ -81,11 +81,12 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch, links_per_task):
         assert least_reachable(nodes, found.collect()) == least_reachable(nodes, links)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, large_plans):
     long, other = prose(1, 3000), prose(2, 50)
     rows = [(5, long), (3, edited(long, 7)), (None, long), (8, other), (8, other), (9, None)]
     rows += [(10, ""), (None, prose(3, 50)), (None, prose(4, 50)), (5, prose(5, 50))]
     kept = simhash.drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
+    assert plan_of(kept).count("Exchange") == 2, "one for the texts and one for the kept keys"
     assert_rows(kept, [rows[1], (8, other), (9, None), *rows[-3:]])
 
 
