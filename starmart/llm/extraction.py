@@ -5,7 +5,8 @@ a *density sum* over its children. The container with the greatest sum is the he
 The least density on the path from it to the body is the threshold that further parts must reach.
 
 Text that the markup itself declares as furniture, such as ``<nav>`` or ``class="comments"``, counts
-as link text and is never returned.
+as link text and is never returned. Where the markup names one main part, the search stays within it,
+so that a short article does not lose to the long discussion beneath it.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ class _Measures:
 class _Page:
     def __init__(self, elements: list[Element]):
         self._elements, self._body = elements, elements[0]
+        self._main_parts = self._find_main_parts()
         self._furniture = self._find_furniture()
         self._of = {element: _Measures() for element in elements}
         self._count()
@@ -77,7 +79,7 @@ class _Page:
 
     def content(self) -> set[Element]:
         """The subtrees that make up the article."""
-        heart = self._of[self._body].densest
+        heart = self._of[self._scope()].densest
         path = heart.path()
         threshold = min(self._of[element].density for element in path)
         least_sum = MIN_PART_SHARE * self._of[heart].density_sum
@@ -110,16 +112,31 @@ class _Page:
                 children = [] if skipped else reversed(node.children)
                 waiting += edge + [(child, inside or node in content) for child in children] + edge
 
-    def _find_furniture(self) -> set[Element]:
-        """Declared furniture and all within it. What wraps the page's main part is not."""
-        wrappers: set[Element] = set()
-        headed: set[Element] = set()
+    def _scope(self) -> Element:
+        for tag in ("article", "main"):
+            named = [part for part in self._main_parts if part.tag == tag]
+            if len(named) == 1 and self._of[named[0]].chars > self._of[named[0]].link_chars:
+                return named[0]
+        return self._body
+
+    def _find_main_parts(self) -> set[Element]:
+        """``<main>``, and any article or form that holds a headline."""
+        headed: set[Element | None] = set()
         for element in reversed(self._elements):
             if element.tag == "h1" or element in headed:
                 headed.add(element.parent)
-            is_main = element.tag == "main" or (element.tag == "article" and element in headed)
-            if is_main or element in wrappers:
-                wrappers |= {element, element.parent}
+        return {
+            element
+            for element in self._elements
+            if element.tag == "main" or (element.tag in ("article", "form") and element in headed)
+        }
+
+    def _find_furniture(self) -> set[Element]:
+        """Declared furniture and all within it. What wraps a main part is not."""
+        wrappers: set[Element | None] = set(self._main_parts)
+        for element in reversed(self._elements):
+            if element in wrappers:
+                wrappers.add(element.parent)
         furniture: set[Element] = set()
         for element in self._elements:
             if element.parent in furniture or (element.furniture and element not in wrappers):

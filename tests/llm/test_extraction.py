@@ -30,6 +30,10 @@ PAGES = {
         f'<div class="post">{STORY}</div><div id="readerComments">{CHATTER}</div>',
         TOLD,
     ),
+    "longer unnamed comments": (
+        f"<article><h1>Title</h1><p>Yes.</p></article><div>{CHATTER}</div>",
+        "Title\nYes.",
+    ),
     "furniture inside": (
         f'<article><header><h1>Title</h1></header><div class="ad-slot">Buy</div>{STORY}'
         f"<form><p>Sign up</p></form><ul>{LINKS}</ul><p hidden>No</p><footer>Tags</footer>",
