@@ -32,14 +32,16 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words with which a class, id or role names page furniture.
+# Words with which a class, id, role or item property names page furniture.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 HEADER = frozenset({"header"})
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DESCRIBES_LAYOUT = re.compile(r"(?:^|[-_])(?:has|no|with|without|tag|category)[-_]")
@@ -54,8 +56,20 @@ class Element:
     parent: Element | None
     furniture: frozenset[str] = frozenset()
     unseen: bool = False
+    is_main: bool = False
     children: list[Element | str] = field(default_factory=list)
 
+    def child_elements(self) -> list[Element]:
+        return [child for child in self.children if isinstance(child, Element)]
+
+    def own_text(self) -> str:
+        """The text directly in the element, with single spaces."""
+        return " ".join("".join(each for each in self.children if isinstance(each, str)).split())
+
+    def loose_chars(self) -> int:
+        """How many characters lie directly in the element."""
+        return sum(len(child.strip()) for child in self.children if isinstance(child, str))
+
     def path(self) -> list[Element]:
         """This element and its ancestors, up to the body."""
         elements = [self]
@@ -112,7 +126,7 @@ class _TreeBuilder(HTMLParser):
             self._current.children.append(data)
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+        names = " ".join(attributes.get(name, "") for name in NAMING_ATTRIBUTES).split()
         words = {
             word.lower()
             for name in names
@@ -125,4 +139,5 @@ class _TreeBuilder(HTMLParser):
             furniture -= HEADER
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         unseen = self._current.unseen or tag in UNSEEN or bool(hidden)
-        return Element(tag, self._current, furniture, unseen)
+        is_main = tag == "main" or (tag in CONTAINERS and attributes.get("role") == "main")
+        return Element(tag, self._current, furniture, unseen, is_main)

@@ -5,8 +5,8 @@ a *density sum* over its children. The container with the greatest sum is the he
 The least density on the path from it to the body is the threshold that further parts must reach.
 
 Text that the markup itself declares as furniture, such as ``<nav>`` or ``class="comments"``, counts
-as link text and is never returned. Where the markup names one main part, the search stays within it,
-so that a short article does not lose to the long discussion beneath it.
+as link text and is never returned, and so do the comments that :mod:`starmart.llm.discussions`
+finds. Where the markup names one main part, the search stays within it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.columns import ColumnOrName
 from starmart.llm.corpus import text_of
+from starmart.llm.discussions import find_discussions
 from starmart.llm.dom import BLOCKS, CONTAINERS, HEADINGS, PARAGRAPHS, Element, parse
 from starmart.llm.tasks import per_row
 
@@ -72,7 +73,9 @@ class _Page:
     def __init__(self, elements: list[Element]):
         self._elements, self._body = elements, elements[0]
         self._main_parts = self._find_main_parts()
-        self._furniture = self._find_furniture()
+        self._furniture = self._subtrees({each for each in elements if each.furniture})
+        if discussions := find_discussions(elements, self._furniture):
+            self._furniture |= self._subtrees(discussions)
         self._of = {element: _Measures() for element in elements}
         self._count()
         self._weigh()
@@ -83,7 +86,7 @@ class _Page:
         path = heart.path()
         threshold = min(self._of[element].density for element in path)
         least_sum = MIN_PART_SHARE * self._of[heart].density_sum
-        declared = next((each for each in path if each.tag in ("article", "main")), self._body)
+        declared = next((box for box in path if box.tag == "article" or box.is_main), self._body)
 
         parts, waiting = {heart}, [declared]
         while waiting:
@@ -113,14 +116,14 @@ class _Page:
                 waiting += edge + [(child, inside or node in content) for child in children] + edge
 
     def _scope(self) -> Element:
-        for tag in ("article", "main"):
-            named = [part for part in self._main_parts if part.tag == tag]
+        articles = [part for part in self._main_parts if part.tag == "article"]
+        for named in (articles, [part for part in self._main_parts if part.is_main]):
             if len(named) == 1 and self._of[named[0]].chars > self._of[named[0]].link_chars:
                 return named[0]
         return self._body
 
     def _find_main_parts(self) -> set[Element]:
-        """``<main>``, and any article or form that holds a headline."""
+        """``<main>`` or a box in that role, and any article or form that holds a headline."""
         headed: set[Element | None] = set()
         for element in reversed(self._elements):
             if element.tag == "h1" or element in headed:
@@ -128,25 +131,25 @@ class _Page:
         return {
             element
             for element in self._elements
-            if element.tag == "main" or (element.tag in ("article", "form") and element in headed)
+            if element.is_main or (element.tag in ("article", "form") and element in headed)
         }
 
-    def _find_furniture(self) -> set[Element]:
-        """Declared furniture and all within it. What wraps a main part is not."""
+    def _subtrees(self, tops: set[Element]) -> set[Element]:
+        """These elements and all within them, leaving out any top that wraps a main part."""
         wrappers: set[Element | None] = set(self._main_parts)
         for element in reversed(self._elements):
             if element in wrappers:
                 wrappers.add(element.parent)
-        furniture: set[Element] = set()
+        within: set[Element] = set()
         for element in self._elements:
-            if element.parent in furniture or (element.furniture and element not in wrappers):
-                furniture.add(element)
-        return furniture
+            if element.parent in within or (element in tops and element not in wrappers):
+                within.add(element)
+        return within
 
     def _count(self) -> None:
         for element in reversed(self._elements):
             own = self._of[element]
-            own.chars += _loose_chars(element)
+            own.chars += element.loose_chars()
             is_link = element.tag == "a" or element in self._furniture
             if is_link:
                 own.link_chars = own.chars
@@ -166,7 +169,8 @@ class _Page:
             own = self._of[element]
             counts = own.chars, own.tags, own.link_chars, own.link_tags
             own.density = composite_density(*counts, link_share)
-            own.density_sum += composite_density(_loose_chars(element), 1, 0, 0, link_share)
+            # Text directly in the element counts as one more child of it.
+            own.density_sum += composite_density(element.loose_chars(), 1, 0, 0, link_share)
             if element.tag in CONTAINERS and element not in self._furniture:
                 self._offer(own, element)
             if element.parent:
@@ -199,8 +203,3 @@ class _Page:
         linked, shown = own.link_chars - own.furniture_chars, own.chars - own.furniture_chars
         is_list = element.tag in ("div", "ol", "section", "ul") and own.link_tags > 1
         return is_list and linked > MENU_LINK_SHARE * shown
-
-
-def _loose_chars(element: Element) -> int:
-    """Characters directly in the element. They count as one more child of it."""
-    return sum(len(child.strip()) for child in element.children if isinstance(child, str))

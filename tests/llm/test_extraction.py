@@ -18,7 +18,9 @@ STORY = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 TOLD = f"{FIRST}\nYes.\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(12))
 CHATTER = "".join(f"<div><p>{prose(seed, 90)}</p></div>" for seed in range(10, 16))
+SIGNED = "".join(f"<li><img><p><b>Kim</b> said<p>{prose(seed, 90)}</li>" for seed in range(20, 26))
 SOUP = "<p> </p> <a> </a> <div> </div> <li> <td> <nav> <article> <ul> <style> <![ <!- & < x".split()
+SOUP += ["<h1>x</h1>", "<h2>Comments</h2>", "<div role=main>", "<b>", FIRST]
 
 PAGES = {
     "unnamed boxes": (
@@ -34,6 +36,26 @@ PAGES = {
         f"<article><h1>Title</h1><p>Yes.</p></article><div>{CHATTER}</div>",
         "Title\nYes.",
     ),
+    "a box in the main role": (
+        f'<div role="main"><p>Yes.</p></div><div>{CHATTER}</div>',
+        "Yes.",
+    ),
+    "announced comments": (
+        f"<div><h1>Title</h1>{STORY}<h3>6 Kommentare:</h3>{CHATTER}</div>",
+        f"Title\n{TOLD}",
+    ),
+    "a section about comments": (
+        f"<div><h1>Title</h1>{STORY}<h2>Comments</h2><p>{THIRD}</p></div>",
+        f"Title\n{TOLD}\nComments\n{THIRD}",
+    ),
+    "signed posts": (
+        f"<div><div><h1>Title</h1>{STORY}</div></div><div><h3>Your say</h3><ol>{SIGNED}</ol></div>",
+        f"Title\n{TOLD}",
+    ),
+    "steps that look like posts": (
+        f"<div><h1>Title</h1>{STORY}<ol><li><b>One</b><p>{THIRD}<li><b>Two</b><p>{FIRST}</ol>",
+        f"Title\n{TOLD}\nOne\n{THIRD}\nTwo\n{FIRST}",
+    ),
     "furniture inside": (
         f'<article><header><h1>Title</h1></header><div class="ad-slot">Buy</div>{STORY}'
         f"<form><p>Sign up</p></form><ul>{LINKS}</ul><p hidden>No</p><footer>Tags</footer>",
