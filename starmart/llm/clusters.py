@@ -101,6 +101,8 @@ def _strays_against_all(labelled: DataFrame, work: Workspace) -> DataFrame:
         .select("bucket", "node", "payload", tile.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
         .withColumn("cell", F.struct(F.least("own", "other"), F.greatest("own", "other")))
+        # Else Spark would reuse the join's partitioning, with all cells of a bucket in one task.
+        .repartition("bucket", "cell")
     )
 
 

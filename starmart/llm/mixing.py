@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import packed, text_of
+from starmart.operators.joins import join_many_to_one
 from starmart.operators.ordered import OrderedRows, row_number, running_sum
 from starmart.storage.scratch import materialize
 
@@ -100,7 +101,7 @@ class Mixture:
         queue = OrderedRows.of(lots, ["origin"], ["draw"]).with_columns(end=running_sum("size"))
         budget = F.col("target") - F.col("epochs") * F.col("source_size")
         middle = F.col("end") - F.col("size") / 2
-        within = queue.rows.join(targets, "origin").where(middle <= budget)
+        within = join_many_to_one(queue.rows, targets, "origin", "inner").where(middle <= budget)
         cutoffs = within.groupBy("origin").agg(F.max("draw").alias("last_draw"))
         return materialize(targets.join(cutoffs, "origin", "left"))
 

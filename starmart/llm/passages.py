@@ -25,6 +25,7 @@ from starmart.llm.corpus import document_key, text_of
 from starmart.llm.minhash import Banding, are_similar
 from starmart.llm.tasks import lean_workspace, per_row
 from starmart.llm.words import RunHashes, character_spans, merged, without_spans, words_of
+from starmart.operators.joins import join_many_to_one
 from starmart.storage.scratch import Workspace, materialize
 
 WORDS_PER_WEIGHT = 1000
@@ -82,7 +83,10 @@ class PassageDeduplicator:
         members = banded.select(F.explode("bands").alias("bucket"), "node", "weight")
         members = collisions(members, work)
 
-        places = paragraphs.join(members.select("node"), "node", "semi")
+        colliding = work.keep(members.select("node").distinct())
+        # A very common paragraph is salted by the id and content of each document that holds it.
+        places = paragraphs.select("node", "key", "line", "key.doc_id", "key.content")
+        places = join_many_to_one(places, colliding, "node", "inner")
         one_each = places.groupBy("node").agg(F.min(F.struct("key", "line")).alias("place"))
         wanted = one_each.groupBy("place.key").agg(
             F.collect_list(F.struct("node", "place.line")).alias("wanted")
