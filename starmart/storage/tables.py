@@ -238,6 +238,8 @@ class PartitionedTable(Table):
             self._finish_pending()
             staged.remove()
             return
+        if any((self.folder / slot / SUCCESS_MARKER).exists() for slot in WholeTable.SLOTS):
+            raise ForeignTableError(f"{self.folder.path} holds an unpartitioned table.")
         self._note_pending()
         self._overwrite(self._balanced(rows), "static")
         self._register(rows.schema, self.folder)

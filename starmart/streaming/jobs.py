@@ -72,7 +72,8 @@ def stream_hourly_engagement(
     raw = RawTables(spark, data_dir)
     warehouse = warehouse_with_dimensions(raw, warehouse, [ARTICLES])
     backfill(live.update_hourly_engagement, raw.location("page_views"), warehouse)
-    return warehouse.gold.read(live.HOURLY_ENGAGEMENT).select(*live.HOURLY_COLUMNS)
+    hours = warehouse.gold.partitioned_table(live.HOURLY_ENGAGEMENT, live.MONTH_PARTITIONS)
+    return hours.read().select(*live.HOURLY_COLUMNS)
 
 
 def stream_trending_articles(
@@ -82,7 +83,8 @@ def stream_trending_articles(
     warehouse = warehouse or Warehouse.sandbox(spark)
     log = RawTables(spark, data_dir).location("page_views")
     backfill(live.update_trending_articles, log, warehouse)
-    return warehouse.gold.read(live.TRENDING_ARTICLES)
+    rankings = warehouse.gold.partitioned_table(live.TRENDING_ARTICLES, live.MONTH_PARTITIONS)
+    return rankings.read().drop("month")
 
 
 def stream_device_sessions(

@@ -3,6 +3,7 @@
 A view is *on time* if it arrives within a day of its event. That is decided from the view alone,
 so the figures do not depend on batch sizes, and a browser whose clock says 2035 cannot push the
 watermark past everyone else. Hours, periods and sessions are stored while they are still open.
+All three tables are partitioned by time, and a batch rewrites only the partitions that it reaches.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from starmart.operators.sessions import LONGEST_PAUSE, number_sessions, spans_of
 from starmart.operators.stacking import stack
 from starmart.plans.silver import ARTICLES
 from starmart.storage.scratch import workspace
-from starmart.storage.tables import PartitionedTable, Table
+from starmart.storage.tables import PartitionedTable
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.feeds import Feed, require_checkpoint
 from starmart.streaming.loads import BATCH_PARTITIONS, append_batch
@@ -46,6 +47,8 @@ HOURLY_COLUMNS = ("hour_start", "category", "views", "avg_read_time", "ad_views"
 HOURLY_SUMS = ("views", "timed_views", "read_seconds", "ad_views", "ad_clicks")
 SESSION_SUMS = ("views", "anonymous_views", "ad_clicks")
 SESSION_PARTITIONS = {"ended_on": "date"}
+# Hours and rankings make at most a few hundred rows a day, too few for a file of their own.
+MONTH_PARTITIONS = {"month": "date"}
 
 
 def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
@@ -54,7 +57,7 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
     Categories are looked up after each batch is reduced to articles and hours. A join within the
     stream would send every view of a popular article to one task.
     """
-    hourly = warehouse.gold.table(HOURLY_ENGAGEMENT)
+    hourly = warehouse.gold.partitioned_table(HOURLY_ENGAGEMENT, MONTH_PARTITIONS)
     untimely = warehouse.silver.partitioned_table(UNTIMELY_VIEWS, BATCH_PARTITIONS)
     require_checkpoint(HOURLY_ENGAGEMENT, warehouse, hourly)
 
@@ -64,7 +67,8 @@ def update_hourly_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery
             append_batch(untimely, views.where(~arrived_within(ON_TIME)), batch_id)
             articles = warehouse.silver.read(ARTICLES.name)
             additions = _hourly_sums(views.where(arrived_within(ON_TIME)), articles)
-            _add_to_hours(hourly, additions, batch_id)
+            additions = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            _add_to_hours(hourly, work.keep(_hour_totals(additions)), batch_id)
 
     views = (
         feed.read(warehouse.spark, "page_views")
@@ -90,16 +94,11 @@ def update_trending_articles(
     Counts only grow, so an article can enter a ranking only in a batch that changes its count. The
     new ranking is therefore the best of the old one and the changed counts.
     """
-    rankings = warehouse.gold.table(TRENDING_ARTICLES)
+    rankings = warehouse.gold.partitioned_table(TRENDING_ARTICLES, MONTH_PARTITIONS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with workspace(warehouse.spark) as work:
-            contenders = work.keep(_ranked(batch, top))
-            if not rankings.exists():
-                rankings.replace(contenders)
-            elif not contenders.isEmpty():
-                articles = rankings.read().union(contenders).groupBy("period_start", "article_id")
-                rankings.replace(_ranked(articles.agg(F.max("views").alias("views")), top))
+            _add_to_rankings(rankings, work.keep(_ranked(batch, top)), top)
 
     counts = (
         _on_time_views(feed, warehouse, "article_id")
@@ -164,20 +163,40 @@ def _hourly_sums(views: DataFrame, articles: DataFrame) -> DataFrame:
     return sums.join(newest_versions(articles, "article_id", "category"), "article_id", "left")
 
 
-def _add_to_hours(table: Table, additions: DataFrame, batch_id: int) -> None:
-    parts = [additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))]
+def _add_to_hours(table: PartitionedTable, additions: DataFrame, batch_id: int) -> None:
+    if not table.exists():
+        table.replace(additions)
+    elif not _holds_batch(table.read_for_update().where(table.partitions_of(additions)), batch_id):
+        table.rewrite(
+            lambda stored: _hour_totals(stack([additions, stored])), touching=lambda _: additions
+        )
+
+
+def _hour_totals(sums: DataFrame) -> DataFrame:
+    totals = sums.groupBy("hour_start", "category").agg(*_summed(HOURLY_SUMS))
+    average = F.try_divide("read_seconds", "timed_views")
+    return totals.withColumns({"avg_read_time": average, "month": _month_of("hour_start")})
+
+
+def _add_to_rankings(table: PartitionedTable, contenders: DataFrame, top: int) -> None:
+    def reranked(stored: DataFrame) -> DataFrame:
+        articles = stored.unionByName(contenders).groupBy("period_start", "article_id")
+        return _ranked(articles.agg(F.max("views").alias("views")), top)
+
     if table.exists():
-        if _holds_batch(table.read(), batch_id):
-            return
-        parts.append(table.read())
-    hours = stack(parts).groupBy("hour_start", "category")
-    totals = hours.agg(*_summed(HOURLY_SUMS))
-    table.replace(totals.withColumn("avg_read_time", F.try_divide("read_seconds", "timed_views")))
+        table.rewrite(reranked, touching=lambda _: contenders)
+    else:
+        table.replace(contenders)
 
 
 def _ranked(counts: DataFrame, top: int) -> DataFrame:
     best = top_k(counts, ["period_start"], [F.desc("views"), "article_id"], top, "article_rank")
-    return best.select("period_start", "article_rank", "article_id", "views")
+    month = _month_of("period_start").alias("month")
+    return best.select("period_start", "article_rank", "article_id", "views", month)
+
+
+def _month_of(time: str) -> Column:
+    return F.trunc(date_of(F.col(time)), "month")
 
 
 def _add_to_sessions(table: PartitionedTable, spans: DataFrame, batch_id: int) -> None:

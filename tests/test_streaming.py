@@ -17,6 +17,7 @@ from starmart.plans.gold import OBSERVED_ENGAGEMENT
 from starmart.plans.silver import ARTICLES, USERS
 from starmart.sources.raw import RawTables
 from starmart.storage.files import Location
+from starmart.storage.tables import ForeignTableError
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import duckdb_sql, jobs, live, loads
 from starmart.streaming.backfill import backfill
@@ -169,7 +170,7 @@ def test_hourly_engagement(raw, warehouse):
 @pytest.mark.side_by_side
 def test_trending_articles(raw, warehouse):
     run_in_arrival_order(live.update_trending_articles, raw, warehouse)
-    rankings = warehouse.gold.read(live.TRENDING_ARTICLES)
+    rankings = warehouse.gold.read(live.TRENDING_ARTICLES).drop("month")
     assert_matches_sql(rankings, duckdb_sql.TRENDING_ARTICLES, raw.folder)
 
 
@@ -180,6 +181,30 @@ def test_device_sessions(raw, warehouse):
     assert_matches_sql(sessions, duckdb_sql.DEVICE_SESSIONS, raw.folder)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("table", [live.HOURLY_ENGAGEMENT, live.TRENDING_ARTICLES])
+def test_a_batch_leaves_the_files_of_earlier_months_alone(raw, warehouse, tmp_path_factory, table):
+    warehouse_with_dimensions(raw, warehouse, [ARTICLES])
+    feed, files = tmp_path_factory.mktemp(table), []
+    for view_id, time in enumerate([datetime(2025, 1, 15), datetime(2025, 2, 15)]):
+        view = {"view_id": view_id, "article_id": 1, "event_timestamp": time, "received_at": time}
+        write_raw_table("page_views", [view], feed / f"{view_id}.parquet")
+        getattr(live, f"update_{table}")(Feed(str(feed)), warehouse).awaitTermination()
+        warehouse.spark.catalog.refreshTable(warehouse.gold.table(table).name)
+        files.append(set(warehouse.gold.read(table).inputFiles()))
+    assert set() < files[0] < files[1]
+
+
+def test_rankings_stored_without_partitions_are_not_overwritten(spark, warehouse):
+    earlier = warehouse.gold.table(live.TRENDING_ARTICLES)
+    earlier.replace(spark.range(3))
+    spark.sql(f"DROP TABLE {earlier.name}")
+    by_month = warehouse.gold.partitioned_table(live.TRENDING_ARTICLES, live.MONTH_PARTITIONS)
+    with pytest.raises(ForeignTableError, match="unpartitioned"):
+        by_month.replace(spark.sql("SELECT 1 AS id, DATE '2025-01-01' AS month"))
+    assert earlier.read().count() == 3
+
+
 def test_the_latest_possible_view_joins_two_sessions_across_midnight(warehouse, tmp_path):
     def view(view_id: int, minutes: int, arrival: datetime) -> dict:
         time = MIDNIGHT + timedelta(minutes=minutes)
