@@ -19,6 +19,7 @@ from starmart.session import build_session
 from starmart.sources.archive import read_landing_area
 from starmart.sources.formats import READERS
 from starmart.sources.raw import RawTables
+from starmart.storage.scratch import scratch_scope
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import live, loads
 from starmart.streaming.feeds import Feed
@@ -126,11 +127,12 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     if arguments.warehouse:
         parameters["warehouse"] = _warehouse(spark, arguments)
-    result = job(spark, arguments.data, **parameters)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope():
+        result = job(spark, arguments.data, **parameters)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
 
 
 def _stream(arguments: argparse.Namespace) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from starmart.storage.files import Location, OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared scratch folder. Only a single-machine session may do without the setting."""
@@ -31,16 +34,33 @@ def scratch_root(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute the rows once and return them from scratch, where they stay until Spark exits.
+    """Compute the rows once and return them from scratch.
 
+    They stay to the end of the enclosing :func:`scratch_scope`, or else until Spark exits.
     ``read_as`` gives them a schema with the same stored form, such as vectors for their structs.
     """
     folder = scratch_root(rows.sparkSession).new_folder("rows")
     stored = _write_and_read(rows, folder, read_as)
-    folder.remove_at_exit()
+    if (scope := _SCOPE.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what :func:`materialize` stores in the block, which must save its own results."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 class Workspace:
     """Scratch tables that one step needs for a while. See :func:`workspace`."""
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.session import byte_setting, shuffle_partitions, unless_configured
 from starmart.sources.raw import SCHEMAS
 from starmart.storage.files import Location
+from starmart.storage.scratch import scratch_scope
 from starmart.storage.tables import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -75,13 +76,21 @@ class Feed:
         warehouse: Warehouse,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Start the warehouse's stream of this name, from where it last stopped."""
+        """Start the warehouse's stream of this name, from where it last stopped.
+
+        Each batch's scratch tables are released once it is written.
+        """
+
+        def write_and_release(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                write_batch(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint_of(name, warehouse).path)
             .trigger(**trigger)
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_release)
         )
         with unless_configured(warehouse.spark, STATE_SETTINGS):
             return writer.start()

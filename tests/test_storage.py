@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import KeyViolationError
+from starmart.session import run_concurrently
 from starmart.storage import scratch
 from starmart.storage.files import Location
 from starmart.storage.layout import compact, lookup_cost
@@ -227,6 +228,19 @@ def test_scratch_lies_in_the_shared_folder_and_a_workspace_clears_only_its_own(s
     assert lasting.count() == 3
 
 
+def test_a_scope_releases_what_it_and_its_threads_stored_and_nothing_else(spark):
+    def stored_file(size: int) -> Location:
+        return Location(spark, scratch.materialize(spark.range(size)).inputFiles()[0])
+
+    before = stored_file(1)
+    with scratch.scratch_scope():
+        outer = stored_file(2)
+        with scratch.scratch_scope():
+            inner = run_concurrently(spark, stored_file, [3, 4])
+        assert outer.exists() and not any(file.exists() for file in inner)
+    assert before.exists() and not outer.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SETTING):
