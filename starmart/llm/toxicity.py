@@ -20,9 +20,14 @@ from starmart.functions.columns import ColumnOrName
 from starmart.llm.corpus import text_of
 from starmart.llm.deobfuscation import CharacterModel
 from starmart.llm.tasks import lean_workspace, per_row
-from starmart.llm.words import words_of
+from starmart.llm.words import RunHashes, scramble, words_of
 
 STEM_LENGTHS = range(3, 9)
+# A whole word of this many letters also stands for its inflections, even if none was seen.
+SHORTEST_ROOT = 5
+# A stem must be in more toxic texts than any one longer term is, by this factor.
+STEM_GAIN = 1.2
+FAMILY_SHINGLE_WORDS = 5
 EM_STEPS = 30
 TYPOGRAPHIC_PUNCTUATION = re.compile(r"[\xa1-\xbf\u2010-\u205e\u3001-\u3003\U0001f300-\U0001faff]")
 
@@ -48,20 +53,25 @@ class ToxicityModel:
 
         The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash
         of their ids, and weighs the ``max_terms`` terms most associated with the label. Labels
-        with a null are ignored. An id counts once, with its greatest label and text. Without
-        toxic examples every text scores 0.
+        with a null are ignored. An id counts once, with its greatest label and text, and so do
+        copies of one text. Without toxic examples every text scores 0.
         """
         spark, characters = docs.sparkSession, CharacterModel.fit(docs)
         shared = spark.sparkContext.broadcast(characters)
-        terms = per_row(
-            spark, lambda text: _with_stems(_restored_words(shared.value, text)), "array<string>"
+        describe = per_row(
+            spark,
+            lambda text: (_family(text), _with_stems(_restored_words(shared.value, text))),
+            "family bigint, terms array<string>",
         )
         with lean_workspace(spark) as work:
             sample = work.keep(_label_sample(docs, labels, max_examples))
             texts = docs.select("doc_id", text_of("text").alias("text"))
             texts = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
             texts = texts.agg(F.max("text").alias("text"))
-            examples = work.keep(texts.select("doc_id", "toxic", terms("text").alias("terms")))
+            examples = texts.withColumn("features", describe("text"))
+            examples = work.keep(examples.select("doc_id", "toxic", "features.*"))
+            firsts = examples.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
+            examples = examples.join(F.broadcast(work.keep(firsts.select("doc_id"))), "doc_id")
             return cls(characters, *_fit_classifier(examples, max_terms))
 
     def predict(self, spark: SparkSession, text: ColumnOrName = "text") -> Column:
@@ -96,10 +106,40 @@ def _restored_words(characters: CharacterModel, text: str) -> list[str]:
 
 def _with_stems(words: list[str]) -> list[str]:
     """The words and their beginnings, through which what is learned carries over to inflections."""
-    stems = (word[:size] + "-" for size in STEM_LENGTHS for word in words if len(word) > size)
+    stems = (word[:size] + "-" for size in STEM_LENGTHS for word in words if len(word) >= size)
     return list({*words, *stems})
 
 
+def _family(text: str) -> int:
+    """A MinHash key that copies share, and most near copies.
+
+    Were each copy of a toxic text counted, all of its rare words would look like insults.
+    """
+    words = words_of(text) or [b""]
+    shingles = scramble(RunHashes(words).sliding(min(FAMILY_SHINGLE_WORDS, len(words))))
+    return int((shingles.min() ^ shingles.max()).view(np.int64))
+
+
+def _most_specific(counts: dict[str, tuple[int, int]]) -> list[str]:
+    """Of terms with their examples and toxic examples, those that do not just echo another.
+
+    ``mor-`` would else inherit the blame of ``moron``, and pass it on to ``morning``.
+    """
+    echoes = set()
+    for term, (_, hits) in counts.items():
+        root = term.rstrip("-")
+        shorter = (root[:size] + "-" for size in range(len(root)))
+        echoes.update(
+            stem for stem in shorter if stem in counts and counts[stem][1] < STEM_GAIN * hits
+        )
+        if (inflected := term + "-") in counts:
+            if counts[inflected] == counts[term] and len(term) >= SHORTEST_ROOT:
+                echoes.add(term)
+            elif counts[inflected][1] < STEM_GAIN * hits:
+                echoes.add(inflected)
+    return [term for term in counts if term not in echoes]
+
+
 def _label_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -125,7 +165,8 @@ def _fit_classifier(examples: DataFrame, max_terms: int) -> tuple[dict[str, floa
         + (F.col("n") - F.col("hits")) * math.log(1 - TOXIC_PRECISION)
     )
     candidates = counts.where(log_odds > MIN_LOG_ODDS).orderBy(-log_odds, "term")
-    support = dict(candidates.select("term", "n").take(max_terms))
+    tallies = {term: (n, hits) for term, n, hits in candidates.take(max_terms)}
+    support = {term: tallies[term][0] for term in _most_specific(tallies)}
 
     chosen = F.filter("terms", lambda term: term.isin(list(support)))
     toxic = examples.where("toxic").select("doc_id", F.sort_array(chosen).alias("terms"))

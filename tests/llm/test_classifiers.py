@@ -69,6 +69,17 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark):
     assert {row.doc_id for row in model.drop_toxic(docs, 0.3).collect()} == {5, 6, 7, 8}
 
 
+def test_blame_passes_to_inflections_but_not_to_lookalikes_or_the_words_of_copies(spark):
+    texts = [f"{prose(key, 30)} {word}" for key, word in enumerate(["moron", "scum"] * 15)]
+    texts += [f"{prose(500, 30)} lighthouse moron"] * 40
+    labels = [(key, None, int(key < len(texts))) for key in range(400)]
+    texts += [prose(key, 30) for key in range(len(texts), 400)]
+    labels = frame(spark, SCHEMAS["labels"], labels)
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+    assert min(model.assess(text)[0] for text in ("moron", "morons", "scum")) > 0.8
+    assert model.assess("more sculptures in the morning by the lighthouse")[0] < 0.05
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
     found = by_id(jobs.toxicity_scores(spark, folder))
