@@ -18,7 +18,7 @@ from starmart.llm.decontamination import Benchmark
 from starmart.llm.pii import PiiDetector
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.tasks import lean_workspace
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = STAGES
     with lean_workspace(spark) as work:
         for _, stage in earlier:
-            docs = work.keep(stage(spark, docs, sf_dir), "documents")
+            with scratch_scope():
+                docs = work.keep(stage(spark, docs, sf_dir), "documents")
         return materialize(last(spark, docs, sf_dir))

@@ -14,7 +14,7 @@ from starmart.llm import clusters, jobs, simhash
 from starmart.llm.minhash import Banding, are_similar
 from starmart.llm.passages import PassageDeduplicator
 from starmart.storage.scratch import workspace
-from tests.llm.support import by_id, documents, prose, read_rows
+from tests.llm.support import documents, prose, read_rows
 from tests.support import assert_rows, frame, plan_of
 
 
@@ -135,6 +135,15 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert (found[9].text, found[9].removed) == ("", [])
 
 
+def test_a_paragraph_of_most_documents_goes_when_nothing_is_broadcast(spark, large_plans):
+    common = prose(1, 100)
+    openings = [common] * 60 + [edited(common, 33, 66)]
+    rows = [(key, f"{opening}\n{prose(100 + key, 9)}") for key, opening in enumerate(openings)]
+    result = PassageDeduplicator().remove_repeats(documents(spark, rows))
+    expected = [(key, 100 if key else 0) for key in range(len(rows))]
+    assert_rows(result.select("doc_id", "n_removed_words"), expected)
+
+
 def test_no_fifty_words_are_left_in_two_documents(spark, data_dir):
     def shared_runs(texts) -> int:
         owner, shared = {}, 0
