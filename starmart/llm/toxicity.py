@@ -54,7 +54,7 @@ class ToxicityModel:
         The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash
         of their ids, and weighs the ``max_terms`` terms most associated with the label. Labels
         with a null are ignored. An id counts once, with its greatest label and text, and so do
-        copies of one text. Without toxic examples every text scores 0.
+        copies of a toxic text. Without toxic examples every text scores 0.
         """
         spark, characters = docs.sparkSession, CharacterModel.fit(docs)
         shared = spark.sparkContext.broadcast(characters)
@@ -70,7 +70,9 @@ class ToxicityModel:
             texts = texts.agg(F.max("text").alias("text"))
             examples = texts.withColumn("features", describe("text"))
             examples = work.keep(examples.select("doc_id", "toxic", "features.*"))
-            firsts = examples.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
+            # Clean copies all count, or merging them would raise the base rate of every text.
+            family = F.when(F.col("toxic"), F.col("family")).otherwise(F.xxhash64("doc_id"))
+            firsts = examples.groupBy(family, "toxic").agg(F.min("doc_id").alias("doc_id"))
             examples = examples.join(F.broadcast(work.keep(firsts.select("doc_id"))), "doc_id")
             return cls(characters, *_fit_classifier(examples, max_terms))
 
