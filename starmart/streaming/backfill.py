@@ -35,7 +35,8 @@ def backfill(
     all_files = reader.parquet(page_views.path).inputFiles()
     if new_files := sorted(set(all_files).difference(*map(_files_of, intakes))):
         views = reader.parquet(*(literal(unquote(file)) for file in new_files))
-        new_bytes = page_views.size() * len(new_files) / len(all_files)
+        new_parts = [Location(spark, unquote(file)) for file in new_files] if intakes else []
+        new_bytes = sum(part.size() for part in new_parts or [page_views])
         batches = math.ceil(new_bytes / (batch_bytes or default_batch_bytes(spark)))
         # A stream sends all copies of a view to one task, so a flood of them is combined first.
         flooded = bool(Salting.measure(views, ["view_id"]).hot_hashes)

@@ -151,3 +151,21 @@ def test_a_log_that_grows_between_backfills_is_fed_once(spark, warehouse, batch_
         write_raw_table("page_views", views, log / f"{part}.parquet")
         backfill(note_views, Location(spark, str(log)), warehouse, batch_bytes)
     assert sorted(offered) == [(key,) for key in range(40)]
+
+
+def test_a_large_new_file_among_small_old_ones_is_cut_by_its_own_size(spark, warehouse):
+    sizes, log = [], local_path(warehouse.root) / "a log"
+
+    def count_views(feed, warehouse):
+        views = feed.read(spark, "page_views").select("view_id")
+        return feed.start("counted", views, lambda rows, _: sizes.append(rows.count()), warehouse)
+
+    views = [{"view_id": key, "received_at": MONDAY + timedelta(hours=key)} for key in range(3004)]
+    for part in range(4):
+        write_raw_table("page_views", [views[part]], log / f"{part}.parquet")
+    backfill(count_views, Location(spark, str(log)), warehouse)
+    write_raw_table("page_views", views[4:], log / "large.parquet")
+    half = (log / "large.parquet").stat().st_size // 2 + 1
+    backfill(count_views, Location(spark, str(log)), warehouse, batch_bytes=half)
+    assert sum(sizes) == len(views)
+    assert max(sizes) < 2000
