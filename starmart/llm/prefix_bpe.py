@@ -93,7 +93,8 @@ class PrefixCounter:
         """Counts by raw character. A prefix that ends before an accent normalises differently."""
         normal = self._normalize(text)
         counts, anchors = self._normal_counts(normal)
-        if len(normal) == len(text) and unicodedata.is_normalized("NFC", text):
+        # A letter that grows in lower case can make up for white space that shrinks.
+        if len(normal) == len(text) == len(text.lower()) and unicodedata.is_normalized("NFC", text):
             yield from counts[1:]
             return
         done = 0

@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,6 +41,8 @@ def encoded_length(definition):
 
 @settings(max_examples=600, deadline=None)
 @given(st.one_of(st.text(max_size=30), st.lists(st.sampled_from(TRICKY), max_size=12).map("".join)))
+@example(text="\r\rİ")
+@example(text="İa\t\tb")
 def test_every_prefix_has_the_tokenizers_count(counter, encoded_length, text):
     expected = [encoded_length(text[:end]) for end in range(len(text) + 1)]
     assert counter.prefix_counts([text])[0].tolist() == expected
