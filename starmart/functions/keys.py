@@ -35,6 +35,14 @@ def leading_hex(digest: ColumnOrName, digits: int) -> Column:
     return F.conv(F.substring(as_column(digest), 1, digits), 16, 10).cast("bigint")
 
 
+def packed(text: ColumnOrName) -> Column:
+    """Bytes that are equal just where the texts are, null included, and halve a hex digest."""
+    text = as_column(text)
+    digits = F.unhex(text)
+    tagged = F.when(F.lower(F.hex(digits)) == text, F.concat(digits, F.lit(b"\0")))
+    return F.coalesce(tagged, F.concat(text.cast("binary"), F.lit(b"\1")), F.lit(b"\2"))
+
+
 def token(identifier: ColumnOrName, secret: Column | str) -> Column:
     """A stable pseudonym that only holders of the secret can recompute. Null stays null."""
     return F.sha2(F.concat(F.lit(secret), F.lit(":"), as_column(identifier).cast("string")), 256)

@@ -7,12 +7,13 @@ handling is no substitute: it passes over joins whose other side is an aggregate
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, FractionalType, StringType, StructField
 
@@ -23,6 +24,7 @@ SALT = "_salt"
 PLACE_IN_FILE = "_place_in_file"
 PIECES_PER_TASK = 4
 FIELD_BYTES = 8
+SORTED_ROWS_PER_TASK = 1_000_000
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +38,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def tasks_to_sort(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks can sort so many narrow rows in memory; None if the session's are enough."""
+    tasks = math.ceil(n_rows / SORTED_ROWS_PER_TASK)
+    return tasks if tasks > shuffle_partitions(spark) else None
+
+
 def content_hash(rows: DataFrame) -> Column:
     """A value to spread rows by that a retried task arrives at again, unlike a random one.
 

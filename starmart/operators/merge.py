@@ -57,15 +57,14 @@ def changes_to(
     keys: Sequence[str],
     order: Sequence[str] = (),
     ties_win: bool = False,
-    noting: Sequence[str] = (),
 ) -> DataFrame:
     """The offers whose key is new, or that come later by ``order``, if any, than its stored row.
 
-    ``REPLACED`` is null for a new key, and else holds the ``noting`` columns of the stored row.
+    ``REPLACED`` is null just for a new key.
     """
     compared = offers.select(*map(as_column, (*keys, *order)))
     rank = precedence(compared, keys, order) if order else F.lit(0)
-    replaced = F.struct(rank.alias("_rank"), *map(as_column, noting)).alias(REPLACED)
+    replaced = F.struct(rank.alias("_rank")).alias(REPLACED)
     paired = offers.join(stored.select(*_renamed_keys(keys), replaced), _same_key(keys), "left")
     standing = F.col(REPLACED)["_rank"]
     wins = rank >= standing if ties_win or not order else rank > standing

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Hex digests are most of a keyed table. This codec halves them, where Snappy saves nothing.
+KEYED_CODEC = "zstd"
 
 
 def literal(path: str) -> str:
@@ -118,7 +120,8 @@ class Location:
         return system.getFileStatus(path)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Named in one step, because every dot would cost a search of the class path.
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

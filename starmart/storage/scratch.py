@@ -64,8 +64,9 @@ def scratch_scope() -> Iterator[None]:
 class Workspace:
     """Scratch tables that one step needs for a while. See :func:`workspace`."""
 
-    def __init__(self, folder: OwnFolder):
+    def __init__(self, folder: OwnFolder, codec: str | None = None):
         self._folder = folder
+        self._codec = codec
         self._slots: dict[str, OwnFolder] = {}
 
     def keep(self, rows: DataFrame, slot: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ class Workspace:
         a loop holds two iterations on disk however long it runs.
         """
         folder = self._folder.new_folder(slot or "rows")
-        stored = _write_and_read(rows, folder)
+        stored = _write_and_read(rows, folder, codec=self._codec)
         if slot is not None:
             if slot in self._slots:
                 self._slots[slot].remove()
@@ -84,17 +85,17 @@ class Workspace:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Workspace]:
+def workspace(spark: SparkSession, codec: str | None = None) -> Iterator[Workspace]:
     """A :class:`Workspace` whose tables are removed when the block ends."""
     folder = scratch_root(spark).new_folder("work")
     try:
-        yield Workspace(folder)
+        yield Workspace(folder, codec)
     finally:
         folder.remove()
 
 
 def _write_and_read(
-    rows: DataFrame, folder: Location, read_as: StructType | None = None
+    rows: DataFrame, folder: Location, read_as: StructType | None = None, codec: str | None = None
 ) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=codec)
     return folder.spark.read.schema(read_as or rows.schema).parquet(folder.path)

@@ -15,9 +15,11 @@ table, as Spark's default one does between runs, learns it again on first use.
 from __future__ import annotations
 
 import json
+import posixpath
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType
 from starmart.functions.columns import as_column, quoted
 from starmart.functions.keys import encode_key
 from starmart.functions.text import empty_to_null
-from starmart.storage.files import SUCCESS_MARKER, Location, OwnFolder
+from starmart.session import MAX_CONCURRENT_JOBS, run_concurrently
+from starmart.storage.files import KEYED_CODEC, SUCCESS_MARKER, Location, OwnFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -34,6 +37,9 @@ Transform = Callable[[DataFrame], DataFrame]
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 GENERATION_NOTE = "_generation"
 ROWS_PER_FILE = 1_000_000
+# Begins the name of the staged file with which a partition is overwritten.
+OPENER = "opener-"
+OPENED_NOTE = "_opened"
 
 
 class SchemaMismatchError(ValueError):
@@ -146,7 +152,7 @@ class WholeTable(Table):
     def replace(self, rows: DataFrame) -> None:
         exists = self.exists()
         idle = self._idle_slot() if exists else self.folder / self.SLOTS[0]
-        rows.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(idle.path)
+        _writer(rows).mode("overwrite").option(MARK_SUCCESS, True).parquet(idle.path)
         latest = max(_generation(self.folder / slot) for slot in self.SLOTS)
         (idle / GENERATION_NOTE).write_note(str(latest + 1))
         if exists and self.read().schema == rows.schema.toNullable():
@@ -201,7 +207,8 @@ class WholeTable(Table):
 class PartitionedTable(Table):
     """A table with one subfolder per partition; ``partitioned_by`` maps columns to SQL types.
 
-    Partition columns read back last, and empty text in them reads back as null.
+    Partition columns read back last, and empty text in them reads back as null. Rows are shuffled
+    by partition before they are written, unless the caller has ``arranged`` them so already.
     """
 
     def __init__(
@@ -229,7 +236,7 @@ class PartitionedTable(Table):
         """
         return self._within(self._partitions(rows, columns), columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arranged: bool = False) -> None:
         """Create the table, or stage the new rows and only then replace the old ones."""
         if self.exists():
             self._require_own_folder()
@@ -241,19 +248,53 @@ class PartitionedTable(Table):
         if any((self.folder / slot / SUCCESS_MARKER).exists() for slot in WholeTable.SLOTS):
             raise ForeignTableError(f"{self.folder.path} holds an unpartitioned table.")
         self._note_pending()
-        self._overwrite(self._balanced(rows), "static")
+        self._overwrite(self._balanced(rows, arranged), "static")
         self._register(rows.schema, self.folder)
         self._finish_pending()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
         self._finish_pending()
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, arranged)
             return
         self._note_pending()
-        self._write(_appender(self._balanced(self.conform(rows))))
+        self._write(_appender(self._balanced(self.conform(rows), arranged)))
         self._finish_pending()
 
+    def amend(
+        self, touching: DataFrame, keep: Transform, added: DataFrame, arranged: bool = False
+    ) -> None:
+        """Cut the partitions of ``touching`` down to ``keep(stored)``, and add rows to any.
+
+        The rows are staged as finished files. Spark overwrites each touched partition with the
+        smallest of them, and all others are moved in, so most rows are written only once.
+        """
+        stored = self.read_for_update()
+        touched = self._partitions(touching)
+        if not touched:
+            self.append(added, arranged)
+            return
+        kept = keep(stored.where(self._within(touched)))
+        rows = kept.unionByName(self._balanced(self.conform(added), arranged))
+        staged = _stage_with(self._in_folders(_writer(rows)), self._staging)
+
+        files = self.spark.read.schema(stored.schema).parquet(staged.path)
+        smallest = F.min_by("_metadata.file_path", "_metadata.file_size").alias("_opener")
+        openers = files.where(self._within(touched)).groupBy(*self.partitioned_by).agg(smallest)
+        openers = dict(openers.select(encode_key(*self._partition_texts(())), "_opener").collect())
+        for uri in openers.values():
+            *folders, name = map(unquote, uri.split("/")[-1 - len(self.partitioned_by) :])
+            folder = staged / posixpath.join(*folders)
+            (folder / name).move_to(folder / f"{OPENER}{name}")
+        if not openers:
+            (staged / OPENED_NOTE).write_note("")
+
+        emptied = [values for label, values in touched.items() if label not in openers]
+        schema = stored.schema.jsonValue()
+        self._note_pending(staged=staged.name, schema=schema, emptied=emptied, as_files=True)
+        self._finish_pending()
+        staged.remove()
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions that the rows, which come from another source, lie in.
 
@@ -309,9 +350,12 @@ class PartitionedTable(Table):
         if overwrite:
             schema = StructType.fromJson(overwrite["schema"])
             staged = self._staging / overwrite["staged"]
-            rows = self.spark.read.schema(schema).parquet(staged.path)
             whole = overwrite.get("whole")
-            self._overwrite((layout or self._balanced)(rows), "static" if whole else "dynamic")
+            if overwrite.get("as_files"):
+                self._move_in(staged, schema)
+            else:
+                rows = self.spark.read.schema(schema).parquet(staged.path)
+                self._overwrite((layout or self._balanced)(rows), "static" if whole else "dynamic")
             if whole or not self.spark.catalog.tableExists(self.name):
                 self._register(schema, self.folder)
         if self.spark.catalog.tableExists(self.name):
@@ -320,6 +364,20 @@ class PartitionedTable(Table):
             self._drop_partition(values)
         self._pending.write_note("")
 
+    def _move_in(self, staged: Location, schema: StructType) -> None:
+        if not (staged / OPENED_NOTE).exists():
+            reader = self.spark.read.schema(schema).option("pathGlobFilter", f"{OPENER}*")
+            self._overwrite(reader.parquet(staged.path), "dynamic")
+            # A second overwrite would take the moved files with it.
+            (staged / OPENED_NOTE).write_note("")
+        paths = [path for path, _ in staged.walk() if posixpath.basename(path).startswith("part-")]
+
+        def move(share: int) -> None:
+            for path in paths[share::MAX_CONCURRENT_JOBS]:
+                (staged / path).move_to(self.folder / path)
+
+        run_concurrently(self.spark, move, range(min(len(paths), MAX_CONCURRENT_JOBS)))
+
     def _drop_partition(self, values: list[str | None]) -> None:
         nulls = ", ".join(["NULL"] * (len(self.read().columns) - len(values)))
         # Dropping a partition of an external table leaves its files, so overwrite it with nothing.
@@ -349,17 +407,20 @@ class PartitionedTable(Table):
     def _within(self, partitions: Mapping[str, object], columns: Sequence[str] = ()) -> Column:
         return encode_key(*self._partition_texts(columns)).isin(list(partitions))
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """One file for a small partition, and many tasks for a large one."""
-        return rows.hint("rebalance", *self.partitioned_by)
+        return rows if arranged else rows.hint("rebalance", *self.partitioned_by)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        self._write(rows.write.mode("overwrite").option("partitionOverwriteMode", mode))
+        self._write(_writer(rows).mode("overwrite").option("partitionOverwriteMode", mode))
 
     def _write(self, writer: DataFrameWriter) -> None:
+        self._in_folders(writer).parquet(self.folder.path)
+
+    def _in_folders(self, writer: DataFrameWriter) -> DataFrameWriter:
         self._require_own_folder()
         writer.option(MARK_SUCCESS, True).option("maxRecordsPerFile", self.rows_per_file)
-        writer.partitionBy(*self.partitioned_by).parquet(self.folder.path)
+        return writer.partitionBy(*self.partitioned_by)
 
     def _require_own_folder(self) -> None:
         if self._catalog_location() not in (None, self.folder.absolute()):
@@ -422,10 +483,18 @@ def _generation(slot: Location) -> int:
     return int((slot / GENERATION_NOTE).read_note() or 0)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", KEYED_CODEC)
+
+
 def _stage(rows: DataFrame, staging: Location) -> OwnFolder:
+    return _stage_with(_writer(rows), staging)
+
+
+def _stage_with(writer: DataFrameWriter, staging: Location) -> OwnFolder:
     staged = staging.new_folder("rows")
     try:
-        rows.write.parquet(staged.path)
+        writer.parquet(staged.path)
     except Exception:
         staged.remove()
         raise
@@ -446,4 +515,4 @@ def _appender(rows: DataFrame) -> DataFrameWriter:
     one, that would include what a killed earlier append left behind.
     """
     attempt = 1 + secrets.randbelow(2**31 - 1)
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    return _writer(rows).mode("append").option("mapreduce.job.application.attempt.id", attempt)

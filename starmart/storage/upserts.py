@@ -21,7 +21,9 @@ from starmart.operators.merge import (
     replace_by_key,
     with_keys_in,
 )
+from starmart.storage.files import KEYED_CODEC
 from starmart.storage.scratch import workspace
+from starmart.storage.superseded import Superseded
 from starmart.storage.tables import Table, Transform
 
 
@@ -57,6 +59,8 @@ def upsert_unique(
     ties_win: bool = False,
     verify: bool = False,
     fixed_by_key: Sequence[str] = (),
+    arranged: bool = False,
+    recompute: bool = False,
 ) -> None:
     """The cheaper upsert for a table and a source that both hold one row per key.
 
@@ -65,40 +69,50 @@ def upsert_unique(
     that is later by those columns, so deliveries may come in any order, and a delivery that brings
     nothing new touches no file. With ``ties_win`` it also gives way to one that is just as late.
 
-    One join sorts the source into new keys and changed rows. It reads only the partitions that the
-    source's keys can lie in, going by key columns and by the partition columns ``fixed_by_key``.
+    A partitioned table is joined by its keys alone, and only in the partitions that the source's
+    keys can lie in, going by key columns and by the partition columns ``fixed_by_key``. A source
+    that is ``arranged``, with few partitions in each task, is written without a shuffle. With
+    ``recompute`` it is computed twice instead of stored, and must give the same rows both times.
     """
-    exists = table.exists()
-    with workspace(table.spark) as work:
-        if exists or verify:
-            source = work.keep(table.conform(source) if exists else source)
+    exists, partitions = table.exists(), list(table.partitioned_by)
+    with workspace(table.spark, KEYED_CODEC) as work:
+        if exists:
+            source = table.conform(source)
+        if verify or (exists and (newer_by or not recompute)):
+            source = work.keep(source)
         if verify:
             require_unique(source, keys)
-        if not exists:
-            table.replace(source)
+        if not partitions:
+            if exists:
+                changes = changes_to(table.read_for_update(), source, keys, newer_by, ties_win)
+                _apply(table, work.keep(changes), keys)
+            else:
+                table.replace(source)
             return
 
-        stored, partitions = table.read_for_update(), list(table.partitioned_by)
-        if fixed := [name for name in partitions if name in (*keys, *fixed_by_key)]:
-            stored = stored.where(table.partitions_of(source, fixed))
-        changes = work.keep(changes_to(stored, source, keys, newer_by, ties_win, partitions))
-        _apply(table, changes, keys)
+        losers = None
+        if exists:
+            stored = table.read_for_update()
+            if fixed := [name for name in partitions if name in (*keys, *fixed_by_key)]:
+                stored = stored.where(table.partitions_of(source, fixed))
+            losers = Superseded.find(stored, source, keys, newer_by, ties_win, partitions, work)
+        if losers is None:
+            table.append(source, arranged)
+            return
+        table.amend(
+            touching=losers.touched(partitions),
+            keep=lambda stored: losers.left_out_of(stored, partitions),
+            added=losers.left_out_of(source, partitions) if newer_by else source,
+            arranged=arranged,
+        )
 
 
 def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     n_changes, n_updates = changes.agg(F.count("*"), F.count(REPLACED)).first()
-    if n_updates and not table.partitioned_by:
-        table.rewrite(lambda stored: replace_by_key(stored, changes.drop(REPLACED), keys))
-        return
     if n_updates:
-        updates = changes.where(F.isnotnull(REPLACED))
-        origins = updates.select(f"{REPLACED}.*").select(*table.partitioned_by)
-        table.rewrite(
-            lambda stored: replace_by_key(stored, updates.drop(REPLACED), keys),
-            touching=lambda stored: origins.union(updates.select(*table.partitioned_by)),
-        )
-    if n_changes > n_updates:
-        table.append(changes.where(F.isnull(REPLACED)).drop(REPLACED))
+        table.rewrite(lambda stored: replace_by_key(stored, changes.drop(REPLACED), keys))
+    elif n_changes:
+        table.append(changes.drop(REPLACED))
 
 
 def _partitioned_by_key(table: Table, keys: Sequence[str]) -> bool:
