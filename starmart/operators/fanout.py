@@ -22,14 +22,31 @@ from starmart.session import shuffle_partitions
 TILE = "_tile"
 BUCKET = "_bucket"
 MATCHED = "_matched"
+# So many finished rows can be sorted by partition in memory while they are written.
+RESULT_ROWS_PER_TASK = 500_000
 
 
-def fan_out(rows: DataFrame, partners: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """One row for each row and partner. ``spread_by`` are columns that identify a row."""
+def fan_out(
+    rows: DataFrame,
+    partners: DataFrame,
+    spread_by: Sequence[str],
+    together: Sequence[str] = (),
+    result_rows: int = 0,
+) -> DataFrame:
+    """One row for each row and partner. ``spread_by`` are columns that identify a row.
+
+    Each task gets few values of the rows' columns ``together``, and a large group spans several
+    tasks. ``result_rows`` is about how many rows will come of these in the end, to size them by.
+    """
     if not fits_broadcast(partners):
-        return _grid_join(rows, partners, spread_by, on=[], has_partners=F.lit(True))
-    tasks = shuffle_partitions(rows.sparkSession)
-    dealt = rows.repartitionById(tasks, _tile_of(spread_by, tasks))
+        pairs = _grid_join(rows, partners, spread_by, on=[], has_partners=F.lit(True))
+        return _regrouped(pairs, together)
+    needed = math.ceil(result_rows / RESULT_ROWS_PER_TASK)
+    tasks = max(shuffle_partitions(rows.sparkSession), needed)
+    if together:
+        dealt = rows.repartitionByRange(tasks, *together, *spread_by)
+    else:
+        dealt = rows.repartitionById(tasks, _tile_of(spread_by, tasks))
     dealt = dealt.withColumn(TILE, _tile_of(spread_by, 1))
     in_one_tile = partners.withColumn(TILE, F.explode(F.lit([0])))
     return dealt.join(F.broadcast(in_one_tile), TILE).drop(TILE)
@@ -42,18 +59,25 @@ def fan_out_by_bucket(
     partner_draw: Column,
     spread_by: Sequence[str],
     buckets: int = 2,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Deal both sides into buckets by a draw, and join each row to the partners in its bucket.
 
     A row meets about ``1 / buckets`` of the partners. One whose bucket has none is kept, with
-    nulls. With two buckets the bucket is the coin flip ``draw > 0.5``.
+    nulls. With two buckets the bucket is the coin flip ``draw > 0.5``. Rows that come grouped by
+    the columns ``together`` stay so.
     """
     rows = rows.withColumn(BUCKET, _bucket(row_draw, buckets))
     partners = partners.withColumn(BUCKET, _bucket(partner_draw, buckets))
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), BUCKET, "left").drop(BUCKET)
     filled = [bucket for (bucket,) in partners.select(BUCKET).distinct().collect()]
-    return _grid_join(rows, partners, spread_by, [BUCKET], F.col(BUCKET).isin(filled)).drop(BUCKET)
+    joined = _grid_join(rows, partners, spread_by, [BUCKET], F.col(BUCKET).isin(filled))
+    return _regrouped(joined.drop(BUCKET), together)
+
+
+def _regrouped(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+    return rows.hint("rebalance", *together) if together else rows
 
 
 def _bucket(unit: Column, buckets: int) -> Column:

@@ -7,7 +7,7 @@ before any traffic is logged. The *observed* form takes both from the logs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -100,11 +100,14 @@ def synthetic_engagement(
 
     The result has users x articles x ads / ``ad_buckets`` rows, so feed it a reader panel. Authors
     are attached before the rows multiply, and an article without one is kept. ``layout`` orders the
-    rows while they are still narrow, before their keys are hashed and their measures drawn.
+    rows while they are still narrow, before their keys are hashed and their measures drawn. Without
+    one, each task makes the rows of few authors, so that they can be stored without a shuffle.
     """
     bylined = articles_with_authors(articles, authors, "left")
-    pairs = fan_out(bylined, _user_attributes(users), spread_by=["article_id"])
-    triples = attach_ads(pairs, _ad_attributes(ads), seed, ad_buckets)
+    together = [] if layout else ["author_name"]
+    size = articles.count() * users.count() * max(ads.count() // ad_buckets, 1)
+    pairs = fan_out(bylined, _user_attributes(users), ["article_id"], together, size)
+    triples = attach_ads(pairs, _ad_attributes(ads), seed, ad_buckets, together)
     return (
         (layout(triples) if layout else triples)
         .withColumn(ENGAGEMENT_KEY, hash_key(*ENGAGEMENT_GRAIN))
@@ -199,7 +202,11 @@ def articles_with_authors(articles: DataFrame, authors: DataFrame, how: str) ->
 
 
 def attach_ads(
-    pairs: DataFrame, ads: DataFrame, seed: int = DEFAULT_SEED, buckets: int = 2
+    pairs: DataFrame,
+    ads: DataFrame,
+    seed: int = DEFAULT_SEED,
+    buckets: int = 2,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Show each pair of user and article the ads that drew the same bucket as it did."""
     return fan_out_by_bucket(
@@ -209,6 +216,7 @@ def attach_ads(
         partner_draw=draw(hash_key("ad_id"), "ad_flag", seed),
         spread_by=["user_id", "article_id"],
         buckets=buckets,
+        together=together,
     )
 
 

@@ -99,9 +99,12 @@ def publish(rows: DataFrame, fact: Fact, gold: Layer, verify: bool = True) -> No
     """Create the fact's table, or merge into it on the hash key.
 
     The fact is a snapshot: a matched row is replaced, and moves if its partition values changed.
-    With ``verify``, a null or repeated hash key is refused before anything is written.
+    With ``verify``, a null or repeated hash key is refused before anything is written. Without,
+    a synthetic fact is taken as :func:`synthetic_rows` gives it, and neither copied nor shuffled.
     """
-    upsert_unique(fact.table(gold), rows, [fact.hash_key], verify=verify)
+    generated = fact == ENGAGEMENT and not verify
+    table, key = fact.table(gold), [fact.hash_key]
+    upsert_unique(table, rows, key, verify=verify, arranged=generated, recompute=generated)
 
 
 def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -12,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
+from starmart.plans import runs, silver
+from starmart.plans.gold import ENGAGEMENT
+from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.storage import superseded
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
+from starmart.storage.warehouse import Layer, Warehouse
 from tests.support import Stopped, assert_rows, frame
 
 MONDAY, TUESDAY = datetime(2025, 5, 5), datetime(2025, 5, 6)
@@ -86,3 +91,31 @@ def test_a_merge_tells_similar_keys_and_odd_partitions_apart(
     offers = [(key, 2, place) for key, place in changing]
     upsert_unique(table, frame(spark, schema, offers), ["k"])
     assert_rows(table.read(), staying + offers)
+
+
+@pytest.fixture(scope="module")
+def dimensions(spark) -> Layer:
+    layer = Warehouse.sandbox(spark).silver
+    extracts = {
+        USERS: ("raw_users", [{"user_id": key} for key in range(4)]),
+        AUTHORS: ("raw_authors", [{"author_id": key, "name": f"n{key}"} for key in range(3)]),
+        ADS: ("raw_ads", [{"ad_id": key, "advertiser": f"a{key % 2}"} for key in range(100)]),
+        ARTICLES: ("raw_articles", [{"article_id": k, "author_id": k % 3} for k in range(300)]),
+    }
+    for dimension, (table, rows) in extracts.items():
+        silver.replace_dimension(frame(spark, table, rows), dimension, layer)
+    return layer
+
+
+@pytest.fixture
+def star(warehouse, dimensions) -> Warehouse:
+    """An empty gold layer over dimensions that the tests share and leave unchanged."""
+    return replace(warehouse, silver=dimensions)
+
+
+def test_engagement_is_published_without_shuffling_its_rows(spark, star):
+    with shuffle_meter(spark) as shuffled:
+        runs.GoldRun.start(star, MONDAY).publish(ENGAGEMENT)
+    stored = ENGAGEMENT.read(star.gold)
+    assert shuffled.bytes < 4 * stored.count()
+    assert len(stored.inputFiles()) <= 2 * (8 + 3)
