@@ -119,3 +119,12 @@ def test_engagement_is_published_without_shuffling_its_rows(spark, star):
     stored = ENGAGEMENT.read(star.gold)
     assert shuffled.bytes < 4 * stored.count()
     assert len(stored.inputFiles()) <= 2 * (8 + 3)
+
+
+def test_engagement_is_republished_by_shuffling_keys_alone(spark, star):
+    runs.GoldRun.start(star, MONDAY).publish(ENGAGEMENT)
+    rows = ENGAGEMENT.read(star.gold).count()
+    with shuffle_meter(spark) as shuffled:
+        runs.GoldRun.start(star, TUESDAY).publish(ENGAGEMENT)
+    assert shuffled.bytes < 2 * rows * DIGEST_BYTES
+    assert_rows(ENGAGEMENT.read(star.gold).groupBy("event_timestamp").count(), [(TUESDAY, rows)])
