@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import empty_to_null
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, with_known_ids
 from starmart.plans.facts import ENGAGEMENT_NAMES, articles_with_authors
 from starmart.plans.gold import Fact
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS, Dimension
+from starmart.storage.scratch import workspace
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
 
@@ -41,12 +42,16 @@ def audit(engagement: DataFrame, silver: Layer) -> DataFrame:
         )
         for dimension in COPIED_COLUMNS
     ]
-    compared = _with_current_values(engagement, silver)
+    current = {each.surrogate_key: members for each, members in _current_values(silver).items()}
+    compared = lookup(engagement, **current)
     return compared.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def refresh(fact: Fact, warehouse: Warehouse) -> None:
-    """Merge renewed copies of just the stale rows. Those with a new name change partition."""
+    """Merge renewed copies of just the stale rows. Those with a new name change partition.
+
+    The members with stale copies are found first, and only their rows are looked up whole.
+    """
     table = fact.table(warehouse.gold)
     stored = table.read_for_update()
     renewed = {
@@ -54,25 +59,38 @@ def refresh(fact: Fact, warehouse: Warehouse) -> None:
         for dimension, names in COPIED_COLUMNS.items()
         for name in names
     }
-    compared = _with_current_values(stored, warehouse.silver)
-    stale = compared.where(reduce(or_, map(_is_stale, COPIED_COLUMNS)))
-    upsert_unique(table, stale.withColumns(renewed).select(*stored.columns), [fact.hash_key])
+    with workspace(warehouse.spark) as work:
+        changed = {}
+        for dimension, members in _current_values(warehouse.silver).items():
+            key = dimension.surrogate_key
+            outdated = _compared_copies(stored, dimension, members).where(_is_stale(dimension))
+            changed[key] = work.keep(outdated.select(key, dimension.name).distinct())
+        affected = reduce(or_, (F.col(f"known_{key}") for key in changed))
+        rows = with_known_ids(stored, **changed).where(affected).select(*stored.columns)
+        stale = lookup(rows, **changed).where(reduce(or_, map(_is_stale, COPIED_COLUMNS)))
+        upsert_unique(table, stale.withColumns(renewed).select(*stored.columns), [fact.hash_key])
+
 
+def _compared_copies(engagement: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """Each distinct copy of a member, with the ``count`` of its rows and today's values."""
+    key = dimension.surrogate_key
+    copies = engagement.groupBy(*dict.fromkeys([key, *COPIED_COLUMNS[dimension]])).count()
+    return copies.join(members.hint("merge"), key, "left")
 
-def _with_current_values(engagement: DataFrame, silver: Layer) -> DataFrame:
-    """Add, under each dimension's name, what the row would copy from it today."""
+
+def _current_values(silver: Layer) -> dict[Dimension, DataFrame]:
+    """Each surrogate key and, under its dimension's name, what a row would copy from it today."""
 
     def by_key(dimension: Dimension, members: DataFrame, key: str) -> DataFrame:
         values = F.struct(*COPIED_COLUMNS[dimension])
         return members.select(key, values).toDF(dimension.surrogate_key, dimension.name)
 
     ads = silver.read(ADS.name).withColumn("advertiser", empty_to_null("advertiser"))
-    return lookup(
-        engagement,
-        dim_users_sk_id=by_key(USERS, silver.read(USERS.name), USERS.surrogate_key),
-        dim_articles_sk_id=by_key(ARTICLES, _current_articles(silver), "own_key"),
-        dim_ads_sk_id=by_key(ADS, ads, ADS.surrogate_key),
-    )
+    return {
+        USERS: by_key(USERS, silver.read(USERS.name), USERS.surrogate_key),
+        ARTICLES: by_key(ARTICLES, _current_articles(silver), "own_key"),
+        ADS: by_key(ADS, ads, ADS.surrogate_key),
+    }
 
 
 def _current_articles(silver: Layer) -> DataFrame:

@@ -15,7 +15,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, FractionalType, StringType, StructField
+from pyspark.sql.types import (
+    AtomicType,
+    BinaryType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
 from starmart.functions.columns import as_column
 from starmart.session import byte_setting, run_concurrently, shuffle_partitions
@@ -161,6 +168,30 @@ def lookup(
     return rows
 
 
+def with_known_ids(
+    rows: DataFrame, hot_as_in: DataFrame | None = None, **tables: DataFrame
+) -> DataFrame:
+    """Add ``known_<key>`` per table: true if it has the row's id in that column, else null.
+
+    Integer ids are looked up as bits, 64 neighbours to a row. Where they lie close together, that
+    keeps a far larger table within a broadcast.
+    """
+    slots, sets, flags = {}, {}, {}
+    for key, table in tables.items():
+        slot, bit = as_column(key), F.lit(1)
+        if all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, table)):
+            number = slot.cast("bigint")
+            place = number.bitwiseAND(63).cast("int")
+            slot = F.shiftright(number, 6)
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        name, known = f"_slot_{key}", f"known_{key}"
+        slots[name] = slot
+        sets[name] = table.groupBy(slot.alias(name)).agg(F.bit_or(bit).alias(known))
+        flags[known] = F.when(F.col(known).bitwiseAND(bit) != 0, True)
+    measured = None if hot_as_in is None else hot_as_in.withColumns(slots)
+    return lookup(rows.withColumns(slots), measured, **sets).withColumns(flags).drop(*slots)
+
+
 @dataclass(frozen=True)
 class CachedRows:
     """Rows that lie shuffled and sorted by their keys. See :func:`cached_by`."""

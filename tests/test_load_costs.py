@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
+from starmart.maintenance import fact_refresh
 from starmart.plans import runs, silver
 from starmart.plans.gold import ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
@@ -20,10 +21,11 @@ from starmart.storage import superseded
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
-from tests.support import Stopped, assert_rows, frame
+from tests.support import Stopped, assert_rows, frame, session_settings
 
 MONDAY, TUESDAY = datetime(2025, 5, 5), datetime(2025, 5, 6)
 DIGEST_BYTES = 64
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "4k"}
 
 
 @contextmanager
@@ -128,3 +130,15 @@ def test_engagement_is_republished_by_shuffling_keys_alone(spark, star):
         runs.GoldRun.start(star, TUESDAY).publish(ENGAGEMENT)
     assert shuffled.bytes < 2 * rows * DIGEST_BYTES
     assert_rows(ENGAGEMENT.read(star.gold).groupBy("event_timestamp").count(), [(TUESDAY, rows)])
+
+
+def test_a_refresh_shuffles_whole_rows_only_of_changed_members(spark, star):
+    runs.GoldRun.start(star, MONDAY).publish(ENGAGEMENT)
+    table = ENGAGEMENT.table(star.gold)
+    outdated = F.when(F.col(ARTICLES.surrogate_key) == 7, "outdated")
+    table.rewrite(lambda stored: stored.withColumn("category", outdated))
+    rows = table.read().count()
+    with session_settings(spark, SMALL_BROADCASTS), shuffle_meter(spark) as shuffled:
+        fact_refresh.refresh(ENGAGEMENT, star)
+    assert shuffled.bytes < rows * DIGEST_BYTES
+    assert_rows(table.read().groupBy("category").count(), [(None, rows)])
