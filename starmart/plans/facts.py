@@ -140,11 +140,13 @@ def observed_engagement(
     articles: DataFrame,
     authors: DataFrame,
     ads: DataFrame,
+    layout: Transform | None = None,
 ) -> DataFrame:
     """The last-received view of each article, user and ad. A failed lookup loses no row.
 
     ``received_at`` and ``view_id`` follow the published columns. They let a merge tell which of
-    two rows is the later. ``article_range`` comes last and tells it where to look.
+    two rows is the later. ``article_range`` comes last and tells it where to look. ``layout``
+    distributes the rows while they are still narrow, before their keys are hashed.
     """
     views = page_views.select(
         *ENGAGEMENT_GRAIN, *ARRIVAL_ORDER, "event_timestamp", *ENGAGEMENT_MEASURES
@@ -158,10 +160,16 @@ def observed_engagement(
         ),
         ad_id=_ad_attributes(ads),
     )
-    keyed = described.withColumn(ENGAGEMENT_KEY, hash_key(*ENGAGEMENT_GRAIN))
+    ranged = described.withColumn(ARTICLE_RANGE, article_range())
+    placed = layout(ranged) if layout else ranged
+    keyed = placed.withColumn(ENGAGEMENT_KEY, hash_key(*ENGAGEMENT_GRAIN))
+    return _engagement_columns(keyed, *ARRIVAL_ORDER, ARTICLE_RANGE)
+
+
+def article_range() -> Column:
+    """The range in which the observed rows of an ``article_id`` are stored."""
     number = F.pmod(F.floor(F.col("article_id") / ARTICLES_PER_RANGE), F.lit(ARTICLE_RANGES))
-    ranged = keyed.withColumn(ARTICLE_RANGE, F.coalesce(number, F.lit(0)).cast("int"))
-    return _engagement_columns(ranged, *ARRIVAL_ORDER, ARTICLE_RANGE)
+    return F.coalesce(number, F.lit(0)).cast("int")
 
 
 def observed_ad_performance(

@@ -115,10 +115,14 @@ def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) ->
     users, articles, authors, ads = (
         warehouse.silver.read(dimension.name) for dimension in (USERS, ARTICLES, AUTHORS, ADS)
     )
-    rows = facts.observed_engagement(page_views, users, articles, authors, ads)
     table = OBSERVED_ENGAGEMENT.table(warehouse.gold)
+
+    def by_partition(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *table.partitioned_by)
+
+    rows = facts.observed_engagement(page_views, users, articles, authors, ads, by_partition)
     key, fixed = [facts.ENGAGEMENT_KEY], [facts.ARTICLE_RANGE]
-    upsert_unique(table, rows, key, newer_by=ARRIVAL_ORDER, ties_win=True, fixed_by_key=fixed)
+    upsert_unique(table, rows, key, ARRIVAL_ORDER, ties_win=True, fixed_by_key=fixed, arranged=True)
 
 
 def publish_observed_ad_performance(ad_reports: DataFrame, warehouse: Warehouse) -> None:

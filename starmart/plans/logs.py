@@ -19,6 +19,7 @@ from starmart.plans.gold import (
 from starmart.plans.runs import loading
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.quality import validation
+from starmart.storage.files import KEYED_CODEC
 from starmart.storage.scratch import workspace
 from starmart.storage.tables import PartitionedTable
 from starmart.storage.upserts import upsert_unique
@@ -60,10 +61,13 @@ def load_logs(page_views: DataFrame, ad_reports: DataFrame, warehouse: Warehouse
             report_tables[layer].replace(rows)
 
     def add_views(layer: str, rows: DataFrame) -> None:
-        key = ["view_id", *ARRIVAL_PARTITIONS]
-        upsert_unique(view_tables[layer], rows, key, newer_by=["received_at"])
+        table = view_tables[layer]
+        if table.exists() and table.read_for_update().where(table.partitions_of(rows)).isEmpty():
+            table.append(rows)
+        else:
+            upsert_unique(table, rows, ["view_id", *ARRIVAL_PARTITIONS], newer_by=["received_at"])
 
-    with workspace(warehouse.spark) as work:
+    with workspace(warehouse.spark, KEYED_CODEC) as work:
         with loading("validation"):
             users, articles, authors, ads = (
                 warehouse.silver.read(each.name) for each in (USERS, ARTICLES, AUTHORS, ADS)

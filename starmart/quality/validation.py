@@ -19,9 +19,9 @@ from starmart.functions.measures import (
     is_finite,
 )
 from starmart.functions.times import date_of
-from starmart.operators.current import PLACEMENT_DAY, REPORT_ORDER, known_ids
+from starmart.operators.current import PLACEMENT_DAY, REPORT_ORDER
 from starmart.operators.dedup import latest_by_key
-from starmart.operators.joins import lookup
+from starmart.operators.joins import with_known_ids
 
 MAX_VIEW_AGE = timedelta(days=30)
 ACCEPTED, SUPERSEDED, REJECTED = "accepted", "superseded", "rejected"
@@ -50,7 +50,7 @@ def check_views(
         "click_without_ad": is_click() & F.isnull("ad_id"),
     }
     views = page_views.groupBy(*page_views.columns).agg(F.count("*").alias("copies"))
-    checked = _with_known_ids(views, page_views, article_id=articles, user_id=users, ad_id=ads)
+    checked = with_known_ids(views, page_views, article_id=articles, user_id=users, ad_id=ads)
     return checked.select(*page_views.columns, broken_rules(rules).alias("reasons"), "copies")
 
 
@@ -71,19 +71,10 @@ def check_reports(ad_reports: DataFrame, ads: DataFrame, articles: DataFrame) ->
     }
     standing = latest_by_key(ad_reports.select(*PLACEMENT_DAY, *REPORT_ORDER), PLACEMENT_DAY)
     standing = standing.select("report_id", F.lit(True).alias("stands"))
-    reports = _with_known_ids(ad_reports.distinct(), ad_reports, ad_id=ads, article_id=articles)
+    reports = with_known_ids(ad_reports.distinct(), ad_reports, ad_id=ads, article_id=articles)
 
     reasons = broken_rules(rules)
     status = F.when(F.isnull("stands"), SUPERSEDED).when(reasons != "", REJECTED)
     return reports.join(standing, "report_id", "left").select(
         *ad_reports.columns, status.otherwise(ACCEPTED).alias("status"), reasons.alias("reasons")
     )
-
-
-def _with_known_ids(records: DataFrame, log: DataFrame, **extracts: DataFrame) -> DataFrame:
-    """Add ``known_<key>`` per extract: true if it has the record's id, else null."""
-    flags = {
-        key: known_ids(extract, key).withColumn(f"known_{key}", F.lit(True))
-        for key, extract in extracts.items()
-    }
-    return lookup(records, hot_as_in=log, **flags)

@@ -17,11 +17,12 @@ from starmart.maintenance import fact_refresh
 from starmart.plans import runs, silver
 from starmart.plans.gold import ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
+from starmart.quality import validation
 from starmart.storage import superseded
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
-from tests.support import Stopped, assert_rows, frame, session_settings
+from tests.support import Stopped, assert_rows, frame, plan_of, session_settings
 
 MONDAY, TUESDAY = datetime(2025, 5, 5), datetime(2025, 5, 6)
 DIGEST_BYTES = 64
@@ -142,3 +143,16 @@ def test_a_refresh_shuffles_whole_rows_only_of_changed_members(spark, star):
         fact_refresh.refresh(ENGAGEMENT, star)
     assert shuffled.bytes < rows * DIGEST_BYTES
     assert_rows(table.read().groupBy("category").count(), [(None, rows)])
+
+
+def test_views_are_checked_against_many_ids_without_a_shuffled_join(spark):
+    known = [*range(-200, 2000, 2), 63, -(2**63), 2**63 - 1]
+    asked = [-201, -200, -1, 0, 1, 62, 63, 64, 127, 1998, 2000, -(2**63), 2**63 - 1]
+    members = frame(spark, "id bigint", [(key,) for key in [*known, None, 0]])
+    views = [{"view_id": key, "user_id": key, "received_at": MONDAY} for key in asked]
+    with session_settings(spark, SMALL_BROADCASTS):
+        extracts = (members.toDF(key) for key in ("user_id", "article_id", "ad_id"))
+        checked = validation.check_views(frame(spark, "page_views", views), *extracts)
+        assert "SortMergeJoin" not in plan_of(checked)
+    found = checked.select("user_id", F.col("reasons").contains("user"))
+    assert_rows(found, [(key, key not in known) for key in asked])
