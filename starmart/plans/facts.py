@@ -129,7 +129,8 @@ def synthetic_ad_performance(
 ) -> DataFrame:
     """Every ad on every article that has a known author."""
     bylined = articles_with_authors(articles, authors, "inner")
-    placements = fan_out(bylined, _ad_attributes(ads), spread_by=["article_id"])
+    size = articles.count() * ads.count()
+    placements = fan_out(bylined, _ad_attributes(ads), ["article_id"], result_rows=size)
     placements = layout(placements) if layout else placements
     return _ad_columns(with_synthetic_delivery(placements, as_of, seed), masks)
 

@@ -102,7 +102,7 @@ def publish(rows: DataFrame, fact: Fact, gold: Layer, verify: bool = True) -> No
     With ``verify``, a null or repeated hash key is refused before anything is written. Without,
     a synthetic fact is taken as :func:`synthetic_rows` gives it, and neither copied nor shuffled.
     """
-    generated = fact == ENGAGEMENT and not verify
+    generated = fact in SYNTHETIC_FACTS and not verify
     table, key = fact.table(gold), [fact.hash_key]
     upsert_unique(table, rows, key, verify=verify, arranged=generated, recompute=generated)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import hash_key
 from starmart.maintenance import fact_refresh
 from starmart.plans import runs, silver
-from starmart.plans.gold import ENGAGEMENT
+from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.quality import validation
 from starmart.storage import superseded
@@ -156,3 +156,12 @@ def test_views_are_checked_against_many_ids_without_a_shuffled_join(spark):
         assert "SortMergeJoin" not in plan_of(checked)
     found = checked.select("user_id", F.col("reasons").contains("user"))
     assert_rows(found, [(key, key not in known) for key in asked])
+
+
+def test_the_ad_fact_is_republished_by_shuffling_keys_alone(spark, star):
+    with shuffle_meter(spark) as shuffled:
+        for day in (MONDAY, TUESDAY):
+            runs.GoldRun.start(star, day).publish(AD_PERFORMANCE)
+    assert shuffled.bytes < 2 * 30_000 * DIGEST_BYTES
+    dates = AD_PERFORMANCE.read(star.gold).groupBy("event_date").count()
+    assert_rows(dates, [(TUESDAY.date(), 30_000)])
