@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import leading_hex
 from starmart.functions.measures import total
 from starmart.functions.times import date_of
+from starmart.operators.joins import join_many_to_one, tasks_to_sort
 from starmart.operators.stacking import stack
 from starmart.plans import logs
-from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
+from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT, Fact
 from starmart.plans.silver import ARTICLES, DIMENSIONS
+from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Layer, Warehouse
 
 CHECKSUM_DIGITS = 6
@@ -63,20 +66,28 @@ def log_totals(warehouse: Warehouse) -> DataFrame:
 def totals_by_name(gold: Layer) -> DataFrame:
     """Both facts by advertiser and author, which shows one's partitions and the other's masks."""
     names = ["advertiser", "author_name"]
-    return stack(
-        fact.read(gold)
-        .groupBy(*names, fact.hash_key)
-        .agg(_row_count(), F.sum(F.col(clicks).cast("bigint")).alias("clicks"))
-        .groupBy(*names)
-        .agg(
-            total("row_count").alias("row_count"),
-            F.count(fact.hash_key).alias("key_count"),
-            F.min(fact.hash_key).alias("least_hash_key"),
-            total("clicks").alias("click_total"),
+
+    def totals(fact: Fact, clicks: str) -> DataFrame:
+        rows, key = fact.read(gold), fact.hash_key
+        counted = rows.groupBy(*names).agg(
+            _row_count(),
+            F.count(key).alias("key_count"),
+            F.min(key).alias("least_hash_key"),
+            F.sum(F.col(clicks).cast("bigint")).alias("clicks"),
         )
-        .select(F.lit(fact.name).alias("table_name"), "*")
-        for fact, clicks in ((ENGAGEMENT, "clicked_ad"), (AD_PERFORMANCE, "clicks"))
-    )
+        return (
+            stack([counted, _repeats(rows, F.col(key), names)])
+            .groupBy(*names)
+            .agg(
+                total("row_count").alias("row_count"),
+                (total("key_count") - total("repeats")).alias("key_count"),
+                F.min("least_hash_key").alias("least_hash_key"),
+                total("clicks").alias("click_total"),
+            )
+            .select(F.lit(fact.name).alias("table_name"), "*")
+        )
+
+    return stack([totals(ENGAGEMENT, "clicked_ad"), totals(AD_PERFORMANCE, "clicks")])
 
 
 def refresh_totals(gold: Layer, run_date: date) -> DataFrame:
@@ -95,6 +106,23 @@ def _row_count() -> Column:
     return F.count("*").alias("row_count")
 
 
+def _repeats(rows: DataFrame, key: Column, within: Sequence[str] = ()) -> DataFrame:
+    """The exact number of ``repeats`` of non-null keys, for the groups that may have any.
+
+    Only 8-byte fingerprints are shuffled. Whole keys are compared just where two of those agree.
+    """
+    keys = rows.select(*within, key.alias("_key")).where(F.isnotnull("_key"))
+    keys = keys.withColumn("_print", F.xxhash64("_key"))
+    tasks = tasks_to_sort(rows.sparkSession, rows.count())
+    prints = keys.select("_print").repartition(*([tasks] if tasks else []), "_print")
+    shared = materialize(prints.groupBy("_print").count().where("count > 1").select("_print"))
+    if shared.isEmpty():
+        suspects = keys.limit(0)
+    else:
+        suspects = join_many_to_one(keys, shared, "_print", "left_semi")
+    return suspects.groupBy(*within).agg((F.count("*") - F.count_distinct("_key")).alias("repeats"))
+
+
 def _key_totals(hash_key: str) -> list[Column]:
     """The checksum does not depend on row order, and moves if any key is lost or repeated."""
     return [

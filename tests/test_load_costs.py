@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
 from starmart.maintenance import fact_refresh
-from starmart.plans import runs, silver
+from starmart.plans import controls, runs, silver
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.quality import validation
@@ -165,3 +165,20 @@ def test_the_ad_fact_is_republished_by_shuffling_keys_alone(spark, star):
     assert shuffled.bytes < 2 * 30_000 * DIGEST_BYTES
     dates = AD_PERFORMANCE.read(star.gold).groupBy("event_date").count()
     assert_rows(dates, [(TUESDAY.date(), 30_000)])
+
+
+@pytest.fixture
+def with_repeats(star) -> Warehouse:
+    """Both facts, with five engagement rows stored twice."""
+    runs.GoldRun.start(star, MONDAY).finish()
+    table = ENGAGEMENT.table(star.gold)
+    table.append(table.read().limit(5))
+    return star
+
+
+def test_totals_by_name_count_keys_exactly_without_shuffling_them(spark, with_repeats):
+    with shuffle_meter(spark) as shuffled:
+        totals = controls.totals_by_name(with_repeats.gold).collect()
+    rows = sum(group.row_count for group in totals)
+    assert sum(group.key_count for group in totals) == rows - 5
+    assert shuffled.bytes < rows * DIGEST_BYTES / 3
