@@ -13,8 +13,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.measures import total
 from starmart.functions.text import empty_to_null
 from starmart.operators.joins import lookup, with_known_ids
+from starmart.operators.stacking import stack
 from starmart.plans.facts import ENGAGEMENT_NAMES, articles_with_authors
 from starmart.plans.gold import Fact
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS, Dimension
@@ -32,19 +34,21 @@ COPIED_COLUMNS = {
 
 def audit(engagement: DataFrame, silver: Layer) -> DataFrame:
     """Per dimension, the fact rows with no key, with a key that it lacks, and with stale copies."""
-    counts = [
-        F.struct(
+
+    def rows_with(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    def counts(dimension: Dimension, members: DataFrame) -> DataFrame:
+        keyed = F.isnotnull(dimension.surrogate_key)
+        return _compared_copies(engagement, dimension, members).agg(
             F.lit(dimension.name).alias("dimension"),
-            F.count("*").alias("fact_rows"),
-            F.count_if(F.isnull(dimension.surrogate_key)).alias("unkeyed_rows"),
-            (F.count(dimension.surrogate_key) - F.count(dimension.name)).alias("dangling_rows"),
-            F.count_if(_is_stale(dimension)).alias("stale_rows"),
+            total("count").alias("fact_rows"),
+            rows_with(~keyed).alias("unkeyed_rows"),
+            rows_with(keyed & F.isnull(dimension.name)).alias("dangling_rows"),
+            rows_with(_is_stale(dimension)).alias("stale_rows"),
         )
-        for dimension in COPIED_COLUMNS
-    ]
-    current = {each.surrogate_key: members for each, members in _current_values(silver).items()}
-    compared = lookup(engagement, **current)
-    return compared.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+    return stack(counts(*each) for each in _current_values(silver).items())
 
 
 def refresh(fact: Fact, warehouse: Warehouse) -> None:

@@ -182,3 +182,12 @@ def test_totals_by_name_count_keys_exactly_without_shuffling_them(spark, with_re
     rows = sum(group.row_count for group in totals)
     assert sum(group.key_count for group in totals) == rows - 5
     assert shuffled.bytes < rows * DIGEST_BYTES / 3
+
+
+def test_an_audit_shuffles_distinct_copies_and_not_the_fact(spark, star):
+    runs.GoldRun.start(star, MONDAY).publish(ENGAGEMENT)
+    stored = ENGAGEMENT.read(star.gold)
+    expected = [(each.name, stored.count(), 0, 0, 0) for each in (USERS, ARTICLES, ADS)]
+    with session_settings(spark, SMALL_BROADCASTS), shuffle_meter(spark) as shuffled:
+        assert_rows(fact_refresh.audit(stored, star.silver), expected)
+    assert shuffled.bytes < 4 * stored.count()
