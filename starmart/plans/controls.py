@@ -41,7 +41,7 @@ def warehouse_totals(warehouse: Warehouse, run_date: date | None = None) -> Data
         parts.append(totals("silver", name, warehouse.silver.read(name), _key_totals(key)))
     for fact in (ENGAGEMENT, AD_PERFORMANCE):
         rows = fact.read(warehouse.gold)
-        parts.append(totals("gold", fact.name, rows, _key_totals(fact.hash_key)))
+        parts.append(totals("gold", fact.name, rows, _fact_totals(rows, fact.hash_key)))
     return stack(parts)
 
 
@@ -96,7 +96,7 @@ def refresh_totals(gold: Layer, run_date: date) -> DataFrame:
         fact.read(gold).agg(
             F.lit(fact.name).alias("table_name"),
             F.count_if(date_of(time) == F.lit(run_date)).alias("refreshed_rows"),
-            *_key_totals(fact.hash_key),
+            *_fact_totals(fact.read(gold), fact.hash_key),
         )
         for fact, time in ((ENGAGEMENT, "event_timestamp"), (AD_PERFORMANCE, "event_date"))
     ).select("table_name", "row_count", "key_count", "refreshed_rows", "key_checksum")
@@ -123,11 +123,19 @@ def _repeats(rows: DataFrame, key: Column, within: Sequence[str] = ()) -> DataFr
     return suspects.groupBy(*within).agg((F.count("*") - F.count_distinct("_key")).alias("repeats"))
 
 
-def _key_totals(hash_key: str) -> list[Column]:
+def _fact_totals(rows: DataFrame, hash_key: str) -> list[Column]:
+    """:func:`_key_totals` for a table whose keys are too many to shuffle."""
+    key = F.unhex(hash_key)
+    return _key_totals(hash_key, F.count(key) - _repeats(rows, key).first().repeats)
+
+
+def _key_totals(hash_key: str, key_count: Column | None = None) -> list[Column]:
     """The checksum does not depend on row order, and moves if any key is lost or repeated."""
+    if key_count is None:
+        key_count = F.count_distinct(F.unhex(hash_key))
     return [
         _row_count(),
-        F.count_distinct(F.unhex(hash_key)).alias("key_count"),
+        key_count.alias("key_count"),
         total(leading_hex(hash_key, CHECKSUM_DIGITS)).alias("key_checksum"),
     ]
 

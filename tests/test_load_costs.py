@@ -191,3 +191,11 @@ def test_an_audit_shuffles_distinct_copies_and_not_the_fact(spark, star):
     with session_settings(spark, SMALL_BROADCASTS), shuffle_meter(spark) as shuffled:
         assert_rows(fact_refresh.audit(stored, star.silver), expected)
     assert shuffled.bytes < 4 * stored.count()
+
+
+def test_table_totals_count_keys_exactly_without_shuffling_them(spark, with_repeats):
+    with shuffle_meter(spark) as shuffled:
+        totals = controls.refresh_totals(with_repeats.gold, MONDAY.date()).collect()
+    repeats = {table.table_name: table.row_count - table.key_count for table in totals}
+    assert repeats == {ENGAGEMENT.name: 5, AD_PERFORMANCE.name: 0}
+    assert shuffled.bytes < sum(table.row_count for table in totals) * DIGEST_BYTES / 3
