@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import hash_key
 from starmart.maintenance import fact_refresh
+from starmart.operators import joins
+from starmart.operators.clustering import ZOrder
 from starmart.plans import controls, runs, silver
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
@@ -199,3 +201,10 @@ def test_table_totals_count_keys_exactly_without_shuffling_them(spark, with_repe
     repeats = {table.table_name: table.row_count - table.key_count for table in totals}
     assert repeats == {ENGAGEMENT.name: 5, AD_PERFORMANCE.name: 0}
     assert shuffled.bytes < sum(table.row_count for table in totals) * DIGEST_BYTES / 3
+
+
+def test_clustering_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 1000)
+    arranged = ZOrder("x", "y").arrange(spark.range(30_000).selectExpr("id % 97 x", "id y"))
+    sizes = [size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2000
