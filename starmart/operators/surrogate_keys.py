@@ -16,17 +16,21 @@ MAX_PREFIX_DIGITS = 4
 
 
 def assign_surrogate_keys(
-    rows: DataFrame, hash_key: str, surrogate_key: str, known: DataFrame | None = None
+    rows: DataFrame,
+    hash_key: str,
+    surrogate_key: str,
+    known: DataFrame | None = None,
+    after: int = 0,
 ) -> DataFrame:
     """Add ``surrogate_key`` to rows that are unique in ``hash_key``.
 
     Keys found in ``known`` keep their number. The others are numbered on from its highest, or
-    from 1, in ascending hash key order, so the result does not depend on partitioning.
+    else from ``after``, in ascending hash key order, so the result does not depend on partitioning.
     """
     if known is None:
-        return _number_by_hash(rows, hash_key, surrogate_key, after=0)
+        return _number_by_hash(rows, hash_key, surrogate_key, after)
     known = known.select(hash_key, surrogate_key)
-    highest = known.agg(F.max(surrogate_key)).first()[0] or 0
+    highest = known.agg(F.max(surrogate_key)).first()[0] or after
     unknown = rows.join(known, hash_key, "left_anti").select(*map(as_column, rows.columns))
     numbered = _number_by_hash(unknown, hash_key, surrogate_key, after=highest)
     return numbered.unionByName(rows.join(known, hash_key))

@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import as_column
 from starmart.functions.keys import hash_key
 from starmart.operators.current import VERSION_ORDER
 from starmart.operators.dedup import latest_by_key, ranked_columns
 from starmart.operators.surrogate_keys import assign_surrogate_keys
 from starmart.session import run_concurrently
+from starmart.storage.files import KEYED_CODEC
 from starmart.storage.scratch import workspace
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer
@@ -46,6 +48,7 @@ AUTHORS = Dimension("dim_authors", ("author_id",))
 ADS = Dimension("dim_ads", ("ad_id",))
 DIMENSIONS = (USERS, ARTICLES, AUTHORS, ADS)
 MODES = ("overwrite", "merge", "merge_newer")
+DELIVERED, HELD = "_delivered", "_held"
 
 
 def load_silver(
@@ -83,17 +86,27 @@ def replace_dimension(extract: DataFrame, dimension: Dimension, silver: Layer) -
     """Make the dimension hold exactly the members of a full extract.
 
     The keys of members that drop out are set aside, so that their numbers are never given to
-    another member and are theirs again should they return.
+    another member and are theirs again should they return. One join tells who stays, who is new
+    and who drops out.
     """
     table = silver.table(dimension.name)
-    with workspace(silver.spark) as work:
-        members = work.keep(members_of(extract, dimension))
-        if table.exists():
-            stored = table.read().select(dimension.hash_key, dimension.surrogate_key)
-            dropped = stored.join(members, dimension.hash_key, "left_anti")
-            if not dropped.isEmpty():
-                upsert_unique(silver.table(_retired_keys(dimension)), dropped, [dimension.hash_key])
-        table.replace(_numbered(members, dimension, silver))
+    key, number = dimension.hash_key, dimension.surrogate_key
+    members = members_of(extract, dimension)
+    with workspace(silver.spark, KEYED_CODEC) as work:
+        if not table.exists():
+            table.replace(assign_surrogate_keys(work.keep(members), key, number))
+            return
+        delivered = members.withColumn(DELIVERED, F.lit(True))
+        paired = work.keep(delivered.join(_keys_and_holders(dimension, silver), key, "full"))
+        dropped = paired.where(F.col(HELD) & F.isnull(DELIVERED)).select(key, number)
+        if not dropped.isEmpty():
+            upsert_unique(silver.table(_retired_keys(dimension)), dropped, [key])
+
+        columns = [as_column(name) for name in members.columns]
+        known = paired.where(F.col(DELIVERED) & F.isnotnull(HELD)).select(*columns, number)
+        new = paired.where(F.isnull(HELD)).select(*columns)
+        highest = paired.agg(F.max(number)).first()[0] or 0
+        table.replace(assign_surrogate_keys(new, key, number, after=highest).unionByName(known))
 
 
 def merge_dimension(
@@ -118,13 +131,9 @@ def members_of(extract: DataFrame, dimension: Dimension) -> DataFrame:
 
 def issued_keys(dimension: Dimension, silver: Layer) -> DataFrame | None:
     """Every hash key that was ever numbered, with its surrogate key; None before the first load."""
-    table, retired = silver.table(dimension.name), silver.table(_retired_keys(dimension))
-    if not table.exists():
+    if not silver.table(dimension.name).exists():
         return None
-    current = table.read().select(dimension.hash_key, dimension.surrogate_key)
-    if not retired.exists():
-        return current
-    return current.unionByName(retired.read().join(current, dimension.hash_key, "left_anti"))
+    return _keys_and_holders(dimension, silver).drop(HELD)
 
 
 def account_for_bronze(dimension: Dimension, bronze: Layer, silver: Layer) -> DataFrame:
@@ -141,6 +150,18 @@ def account_for_bronze(dimension: Dimension, bronze: Layer, silver: Layer) -> Da
     )
 
 
+def _keys_and_holders(dimension: Dimension, silver: Layer) -> DataFrame:
+    """The issued keys, with whether each is ``HELD`` by a member of the stored dimension."""
+    key, retired = dimension.hash_key, silver.table(_retired_keys(dimension))
+    current = silver.read(dimension.name).select(key, dimension.surrogate_key)
+    current = current.withColumn(HELD, F.lit(True))
+    if not retired.exists():
+        return current
+    both = current.unionByName(retired.read().withColumn(HELD, F.lit(False)))
+    counts = F.col(HELD) == F.max(HELD).over(Window.partitionBy(key))
+    return both.withColumn("_counts", counts).where("_counts").drop("_counts")
+
+
 def _numbered(members: DataFrame, dimension: Dimension, silver: Layer) -> DataFrame:
     known = issued_keys(dimension, silver)
     return assign_surrogate_keys(members, dimension.hash_key, dimension.surrogate_key, known)

@@ -208,3 +208,17 @@ def test_clustering_takes_more_tasks_for_more_rows(spark, monkeypatch):
     arranged = ZOrder("x", "y").arrange(spark.range(30_000).selectExpr("id % 97 x", "id y"))
     sizes = [size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 2000
+
+
+def test_a_reload_shuffles_the_hash_keys_of_either_side_once(spark, warehouse, large_plans):
+    def reload(start: int) -> dict[int, int]:
+        extract = spark.range(start, start + 20_000).toDF("user_id")
+        silver.replace_dimension(extract, USERS, warehouse.silver)
+        stored = warehouse.silver.read(USERS.name)
+        return dict(stored.select("user_id", USERS.surrogate_key).collect())
+
+    first = reload(0)
+    assert max(reload(100).values()) == 20_100
+    with shuffle_meter(spark) as shuffled:
+        assert reload(0) == first
+    assert shuffled.bytes < 3 * 20_000 * DIGEST_BYTES
