@@ -36,8 +36,9 @@ ENGAGEMENT_MEASURES = ("read_time_seconds", "scroll_depth", "clicked_ad")
 ENGAGEMENT_NAMES = {"language": "article_language"}
 
 # Neighbouring ids are read at about the same time, so a batch of views touches few of the ranges.
+# Every range multiplies the folders of all advertisers and authors, which are committed one by one.
 ARTICLE_RANGE = "article_range"
-ARTICLES_PER_RANGE, ARTICLE_RANGES = 4096, 256
+ARTICLES_PER_RANGE, ARTICLE_RANGES = 4096, 4
 
 AD_KEY = "fact_ad_performance_hash_key"
 AD_GRAIN = ("article_id", "ad_id")

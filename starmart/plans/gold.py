@@ -121,8 +121,8 @@ def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) ->
         return rows.hint("rebalance", *table.partitioned_by)
 
     rows = facts.observed_engagement(page_views, users, articles, authors, ads, by_partition)
-    key, fixed = [facts.ENGAGEMENT_KEY], [facts.ARTICLE_RANGE]
-    upsert_unique(table, rows, key, ARRIVAL_ORDER, ties_win=True, fixed_by_key=fixed, arranged=True)
+    key, within = [facts.ENGAGEMENT_KEY], _ranges_of(page_views) if table.exists() else None
+    upsert_unique(table, rows, key, ARRIVAL_ORDER, ties_win=True, within=within, arranged=True)
 
 
 def publish_observed_ad_performance(ad_reports: DataFrame, warehouse: Warehouse) -> None:
@@ -142,3 +142,12 @@ def cluster(fact: Fact, gold: Layer, files: int | None = None) -> None:
         lambda stored: stored,
         layout=lambda rows: curve.arrange(rows, list(fact.partitioned_by), files),
     )
+
+
+def _ranges_of(page_views: DataFrame) -> Column:
+    """A filter for the stored ranges that can hold the views' keys.
+
+    It also finds them in a table that was written with a multiple of today's number of ranges.
+    """
+    ranges = [number for (number,) in page_views.select(facts.article_range()).distinct().collect()]
+    return (F.col(facts.ARTICLE_RANGE) % facts.ARTICLE_RANGES).isin(ranges)

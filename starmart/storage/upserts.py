@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import has_key, require_unique
@@ -58,7 +58,7 @@ def upsert_unique(
     newer_by: Sequence[str] = (),
     ties_win: bool = False,
     verify: bool = False,
-    fixed_by_key: Sequence[str] = (),
+    within: Column | None = None,
     arranged: bool = False,
     recompute: bool = False,
 ) -> None:
@@ -70,7 +70,7 @@ def upsert_unique(
     nothing new touches no file. With ``ties_win`` it also gives way to one that is just as late.
 
     A partitioned table is joined by its keys alone, and only in the partitions that the source's
-    keys can lie in, going by key columns and by the partition columns ``fixed_by_key``. A source
+    keys can lie in, going by key columns and by ``within``, a filter on partition values. A source
     that is ``arranged``, with few partitions in each task, is written without a shuffle. With
     ``recompute`` it is computed twice instead of stored, and must give the same rows both times.
     """
@@ -93,7 +93,9 @@ def upsert_unique(
         losers = None
         if exists:
             stored = table.read_for_update()
-            if fixed := [name for name in partitions if name in (*keys, *fixed_by_key)]:
+            if within is not None:
+                stored = stored.where(within)
+            if fixed := [name for name in partitions if name in keys]:
                 stored = stored.where(table.partitions_of(source, fixed))
             losers = Superseded.find(stored, source, keys, newer_by, ties_win, partitions, work)
         if losers is None:

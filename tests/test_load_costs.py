@@ -16,8 +16,8 @@ from starmart.functions.keys import hash_key
 from starmart.maintenance import fact_refresh
 from starmart.operators import joins
 from starmart.operators.clustering import ZOrder
-from starmart.plans import controls, runs, silver
-from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT
+from starmart.plans import controls, facts, gold, runs, silver
+from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT, OBSERVED_ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.quality import validation
 from starmart.storage import superseded
@@ -222,3 +222,14 @@ def test_a_reload_shuffles_the_hash_keys_of_either_side_once(spark, warehouse, l
     with shuffle_meter(spark) as shuffled:
         assert reload(0) == first
     assert shuffled.bytes < 3 * 20_000 * DIGEST_BYTES
+
+
+def scattered_views(day: datetime) -> list[dict]:
+    """Views of articles that have no author, so that only their ranges set them apart."""
+    return [{"view_id": k, "article_id": (k + 1) * 5000, "received_at": day} for k in range(12)]
+
+
+def test_more_articles_do_not_make_more_folders(spark, star):
+    gold.publish_observed_engagement(frame(spark, "page_views", scattered_views(MONDAY)), star)
+    stored = OBSERVED_ENGAGEMENT.read(star.gold)
+    assert stored.count() == 12 and len(stored.inputFiles()) <= 4
