@@ -24,7 +24,9 @@ from starmart.storage import superseded
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
-from tests.support import Stopped, assert_rows, frame, plan_of, session_settings
+from starmart.streaming.feeds import Feed
+from starmart.streaming.loads import update_engagement
+from tests.support import Stopped, assert_rows, frame, plan_of, session_settings, write_raw_table
 
 MONDAY, TUESDAY = datetime(2025, 5, 5), datetime(2025, 5, 6)
 DIGEST_BYTES = 64
@@ -233,3 +235,14 @@ def test_more_articles_do_not_make_more_folders(spark, star):
     gold.publish_observed_engagement(frame(spark, "page_views", scattered_views(MONDAY)), star)
     stored = OBSERVED_ENGAGEMENT.read(star.gold)
     assert stored.count() == 12 and len(stored.inputFiles()) <= 4
+
+
+def test_a_stream_gathers_rows_from_a_table_of_many_ranges(spark, star, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(facts, "ARTICLE_RANGES", 256)
+        gold.publish_observed_engagement(frame(spark, "page_views", scattered_views(MONDAY)), star)
+    write_raw_table("page_views", scattered_views(TUESDAY), tmp_path / "views.parquet")
+    update_engagement(Feed(str(tmp_path)), star).awaitTermination()
+    stored = OBSERVED_ENGAGEMENT.table(star.gold).read()
+    assert_rows(stored.select("view_id", "received_at"), [(key, TUESDAY) for key in range(12)])
+    assert len(stored.inputFiles()) <= 8
