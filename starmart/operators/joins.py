@@ -168,6 +168,13 @@ def lookup(
     return rows
 
 
+def slot_and_bit(key: str) -> tuple[Column, Column]:
+    """An integer as the number that it shares with 63 neighbours, and its own bit among them."""
+    number = as_column(key).cast("bigint")
+    place = number.bitwiseAND(63).cast("int")
+    return F.shiftright(number, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
 def with_known_ids(
     rows: DataFrame, hot_as_in: DataFrame | None = None, **tables: DataFrame
 ) -> DataFrame:
@@ -180,10 +187,7 @@ def with_known_ids(
     for key, table in tables.items():
         slot, bit = as_column(key), F.lit(1)
         if all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, table)):
-            number = slot.cast("bigint")
-            place = number.bitwiseAND(63).cast("int")
-            slot = F.shiftright(number, 6)
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+            slot, bit = slot_and_bit(key)
         name, known = f"_slot_{key}", f"known_{key}"
         slots[name] = slot
         sets[name] = table.groupBy(slot.alias(name)).agg(F.bit_or(bit).alias(known))

@@ -14,6 +14,7 @@ from starmart.functions.keys import hash_key
 from starmart.operators.clustering import ZOrder
 from starmart.operators.current import ARRIVAL_ORDER, REPORT_ORDER
 from starmart.operators.dedup import require_unique
+from starmart.operators.merge import with_keys_in
 from starmart.operators.stacking import stack
 from starmart.plans import facts
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
@@ -95,16 +96,41 @@ def require_unique_members(fact: Fact, silver: Layer) -> None:
     require_unique(members, members.columns)
 
 
-def publish(rows: DataFrame, fact: Fact, gold: Layer, verify: bool = True) -> None:
+def other_articles(silver: Layer, articles_table: str) -> DataFrame:
+    """The surrogate keys of the articles that a run over this table leaves out.
+
+    An article has a number for every author that it has had, and a run covers them all. Both fact
+    keys name the article, so no stored row with one of the other numbers can be replaced.
+    """
+    number, articles = ARTICLES.surrogate_key, silver.read(ARTICLES.name)
+    covered = with_keys_in(articles, silver.read(articles_table), ["article_id"])
+    return articles.select(number).subtract(covered.select(number))
+
+
+def publish(
+    rows: DataFrame,
+    fact: Fact,
+    gold: Layer,
+    verify: bool = True,
+    bystanders: DataFrame | None = None,
+) -> None:
     """Create the fact's table, or merge into it on the hash key.
 
     The fact is a snapshot: a matched row is replaced, and moves if its partition values changed.
     With ``verify``, a null or repeated hash key is refused before anything is written. Without,
     a synthetic fact is taken as :func:`synthetic_rows` gives it, and neither copied nor shuffled.
+    ``bystanders``, such as :func:`other_articles`, spare the merge the keys of their stored rows.
     """
     generated = fact in SYNTHETIC_FACTS and not verify
-    table, key = fact.table(gold), [fact.hash_key]
-    upsert_unique(table, rows, key, verify=verify, arranged=generated, recompute=generated)
+    upsert_unique(
+        fact.table(gold),
+        rows,
+        [fact.hash_key],
+        verify=verify,
+        arranged=generated,
+        recompute=generated,
+        bystanders=bystanders,
+    )
 
 
 def publish_observed_engagement(page_views: DataFrame, warehouse: Warehouse) -> None:

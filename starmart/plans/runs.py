@@ -21,6 +21,7 @@ from starmart.plans.bronze import load_bronze
 from starmart.plans.gold import (
     SYNTHETIC_FACTS,
     Fact,
+    other_articles,
     publish,
     require_unique_members,
     synthetic_rows,
@@ -99,7 +100,11 @@ class GoldRun:
         silver, gold = self.warehouse.silver, self.warehouse.gold
         require_unique_members(fact, silver)
         rows = synthetic_rows(fact, silver, self.as_of, self.seed, self.articles_table)
-        publish(rows, fact, gold, verify=False)
+        if self.articles_table == ARTICLES.name:
+            publish(rows, fact, gold, verify=False)
+        else:
+            others = other_articles(silver, self.articles_table)
+            publish(rows, fact, gold, verify=False, bystanders=others)
         self._tick(fact).write_note(utc_now().isoformat())
 
     def finish(self) -> None:

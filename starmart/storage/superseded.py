@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from starmart.functions.columns import as_column
 from starmart.functions.keys import packed
 from starmart.operators.dedup import precedence
-from starmart.operators.joins import fits_broadcast, tasks_to_sort
+from starmart.operators.joins import fits_broadcast, slot_and_bit, tasks_to_sort
 from starmart.session import byte_setting
 from starmart.storage.scratch import Workspace
 
@@ -25,6 +25,8 @@ STORED, ROWS, DESTINATION = "_stored", "_rows", "_destination"
 WORD_BITS = WORDS_PER_BLOCK = 64
 # About 100 MB, for 800 million rows. Beyond that the rows are shuffled to their marks.
 MAX_BROADCAST_BLOCKS = 200_000
+# Enough for 128 million gapless ids. Beyond that the keys of bystanders are joined like any other.
+MAX_BROADCAST_SLOTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class Superseded:
     files: DataFrame
     marks: DataFrame
     blocks: int
+    rows_in_files: int
 
     @classmethod
     def find(
@@ -45,10 +48,12 @@ class Superseded:
         ties_win: bool,
         partitions: Sequence[str],
         work: Workspace,
+        bystanders: DataFrame | None = None,
     ) -> Superseded | None:
         """None if no key is on both sides. Null matches null.
 
         Without ``order`` every offer wins. With it, the offers too must be read from files.
+        Stored rows with a value that the one column of ``bystanders`` lists are not joined.
         """
         sides = _files(stored, [F.lit(True).alias(STORED), *map(as_column, partitions)])
         if order:
@@ -65,7 +70,10 @@ class Superseded:
         if order:
             compared = offers.select(*map(as_column, (*keys, *order)))
             details.append(precedence(compared, keys, order).alias(RANK))
-        old = _placed(stored, files).select(*identity, *details)
+        old = _placed(stored, files)
+        if bystanders is not None:
+            old = _thinned(old, bystanders, work)
+        old = old.select(*identity, *details)
         destination = _partition_hash(partitions).alias(DESTINATION)
         new = offers.select(*identity, destination)
         if order:
@@ -85,7 +93,7 @@ class Superseded:
         places = losers.select(*place.values(), DESTINATION).toDF(*place, DESTINATION)
         marks = work.keep(_as_bits(places, tasks))
         blocks = marks.count()
-        return cls(files, marks, blocks) if blocks else None
+        return cls(files, marks, blocks, sum(sizes.values())) if blocks else None
 
     def touched(self, partitions: Sequence[str]) -> DataFrame:
         """The values of the stored partitions that a replaced row leaves or enters."""
@@ -98,8 +106,7 @@ class Superseded:
 
     def left_out_of(self, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
         """The other rows of either side's files, with those of one partition still together."""
-        limit = byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        in_place = limit > 0 and self.blocks <= MAX_BROADCAST_BLOCKS
+        in_place = _may_broadcast(rows) and self.blocks <= MAX_BROADCAST_BLOCKS
         marks = self.marks.drop(DESTINATION)
         marks = F.broadcast(marks) if in_place else marks
         placed = _placed(rows, self.files).withColumn(BLOCK, _block())
@@ -119,6 +126,22 @@ def _placed(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.withColumns(places).join(F.broadcast(files.select(PATH, FILE)), PATH, "left")
 
 
+def _may_broadcast(rows: DataFrame) -> bool:
+    return byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold") > 0
+
+
+def _thinned(rows: DataFrame, bystanders: DataFrame, work: Workspace) -> DataFrame:
+    """Drop the bystanders as they are scanned. If that would take a shuffle, all rows stay."""
+    if not _may_broadcast(rows):
+        return rows
+    slot, bit = slot_and_bit(*bystanders.columns)
+    slots = work.keep(bystanders.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
+    if slots.count() > MAX_BROADCAST_SLOTS:
+        return rows
+    listed = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(slots), listed, "left_anti")
+
+
 def _joinable(rows: DataFrame, key: str) -> Column:
     """The key in a form that is never null, so that plain equality matches null with null."""
     return packed(key) if rows.schema[key].dataType == StringType() else F.struct(as_column(key))

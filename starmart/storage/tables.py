@@ -278,7 +278,8 @@ class PartitionedTable(Table):
         rows = kept.unionByName(self._balanced(self.conform(added), arranged))
         staged = _stage_with(self._in_folders(_writer(rows)), self._staging)
 
-        files = self.spark.read.schema(stored.schema).parquet(staged.path)
+        written = self.spark.read.schema(stored.schema).parquet(staged.path)
+        files = written.where(F.col("_metadata.row_index") == 0)
         smallest = F.min_by("_metadata.file_path", "_metadata.file_size").alias("_opener")
         openers = files.where(self._within(touched)).groupBy(*self.partitioned_by).agg(smallest)
         openers = dict(openers.select(encode_key(*self._partition_texts(())), "_opener").collect())

@@ -6,12 +6,15 @@ Merging keyed rows twice equals merging them once, so an interrupted write is si
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import has_key, require_unique
+from starmart.operators.fanout import RESULT_ROWS_PER_TASK
 from starmart.operators.joins import with_place_in_file
 from starmart.operators.merge import (
     INSERTED,
@@ -21,6 +24,7 @@ from starmart.operators.merge import (
     replace_by_key,
     with_keys_in,
 )
+from starmart.session import unless_configured
 from starmart.storage.files import KEYED_CODEC
 from starmart.storage.scratch import workspace
 from starmart.storage.superseded import Superseded
@@ -61,6 +65,7 @@ def upsert_unique(
     within: Column | None = None,
     arranged: bool = False,
     recompute: bool = False,
+    bystanders: DataFrame | None = None,
 ) -> None:
     """The cheaper upsert for a table and a source that both hold one row per key.
 
@@ -73,6 +78,8 @@ def upsert_unique(
     keys can lie in, going by key columns and by ``within``, a filter on partition values. A source
     that is ``arranged``, with few partitions in each task, is written without a shuffle. With
     ``recompute`` it is computed twice instead of stored, and must give the same rows both times.
+    ``bystanders`` lists values of one integer column of the table. The caller vouches that the
+    stored rows with these share no key with the source, so their keys need not be shuffled.
     """
     exists, partitions = table.exists(), list(table.partitioned_by)
     with workspace(table.spark, KEYED_CODEC) as work:
@@ -97,16 +104,30 @@ def upsert_unique(
                 stored = stored.where(within)
             if fixed := [name for name in partitions if name in keys]:
                 stored = stored.where(table.partitions_of(source, fixed))
-            losers = Superseded.find(stored, source, keys, newer_by, ties_win, partitions, work)
+            losers = Superseded.find(
+                stored, source, keys, newer_by, ties_win, partitions, work, bystanders
+            )
         if losers is None:
             table.append(source, arranged)
             return
-        table.amend(
-            touching=losers.touched(partitions),
-            keep=lambda stored: losers.left_out_of(stored, partitions),
-            added=losers.left_out_of(source, partitions) if newer_by else source,
-            arranged=arranged,
-        )
+        with _sortable_splits(table.spark, losers.rows_in_files):
+            table.amend(
+                touching=losers.touched(partitions),
+                keep=lambda stored: losers.left_out_of(stored, partitions),
+                added=losers.left_out_of(source, partitions) if newer_by else source,
+                arranged=arranged,
+            )
+
+
+def _sortable_splits(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Scan so many rows in enough tasks for each to sort its share by partition in memory.
+
+    Spark sizes a scan by compressed bytes, and the rows take several times as many once unpacked.
+    """
+    tasks = math.ceil(n_rows / RESULT_ROWS_PER_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    return unless_configured(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
 
 
 def _apply(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:

@@ -20,7 +20,7 @@ from starmart.plans import controls, facts, gold, runs, silver
 from starmart.plans.gold import AD_PERFORMANCE, ENGAGEMENT, OBSERVED_ENGAGEMENT
 from starmart.plans.silver import ADS, ARTICLES, AUTHORS, USERS
 from starmart.quality import validation
-from starmart.storage import superseded
+from starmart.storage import superseded, upserts
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
@@ -137,6 +137,45 @@ def test_engagement_is_republished_by_shuffling_keys_alone(spark, star):
     assert_rows(ENGAGEMENT.read(star.gold).groupBy("event_timestamp").count(), [(TUESDAY, rows)])
 
 
+@pytest.mark.parametrize("fact", gold.SYNTHETIC_FACTS, ids=lambda fact: fact.name)
+def test_a_run_over_few_articles_shuffles_no_keys_of_the_others(spark, warehouse, dimensions, fact):
+    def articles(authors: dict[int | None, int], day: datetime) -> DataFrame:
+        rows = [{"article_id": k, "author_id": v, "updated_at": day} for k, v in authors.items()]
+        return frame(spark, "raw_articles", rows)
+
+    layer, authors = warehouse.silver, {None: 0} | {key: key % 3 for key in range(300)}
+    for dimension in (USERS, AUTHORS, ADS):
+        layer.store(dimension.name, dimensions.read(dimension.name))
+    silver.replace_dimension(articles(authors, MONDAY), ARTICLES, layer)
+    runs.GoldRun.start(warehouse, MONDAY).publish(fact)
+    before = layer.store("before", fact.read(warehouse.gold))
+
+    # Article 3 keeps its number, 4 and null get a second one, and the first of 5 is retired.
+    silver.replace_dimension(articles(authors | {5: 0}, MONDAY), ARTICLES, layer)
+    changes = articles({3: 0, 4: 2, None: 1, 5: 0, 300: 1}, TUESDAY)
+    changed = runs.load_article_changes(changes, layer)
+    with shuffle_meter(spark) as shuffled:
+        runs.GoldRun.start(warehouse, TUESDAY, articles_table=changed).publish(fact)
+
+    offers = gold.synthetic_rows(fact, layer, TUESDAY, articles_table=changed)
+    expected = offers.unionByName(before.join(offers, fact.hash_key, "left_anti"))
+    stored = fact.read(warehouse.gold)
+    assert stored.exceptAll(expected).union(expected.exceptAll(stored)).isEmpty()
+    assert shuffled.bytes < before.count() * DIGEST_BYTES / 8
+
+
+def test_a_merge_rewrites_more_rows_in_more_tasks(spark, warehouse, monkeypatch):
+    table = warehouse.gold.partitioned_table("rows", {"p": "string"})
+    files = 4 * spark.sparkContext.defaultParallelism
+    ids = spark.range(0, files * 1000, 1, files)
+    table.replace(ids.select(hash_key("id").alias("k"), F.lit("x").alias("p")), arranged=True)
+    monkeypatch.setattr(upserts, "RESULT_ROWS_PER_TASK", 1000, raising=False)
+    upsert_unique(table, table.read().limit(1), ["k"])
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == files * 1000 and max(sizes) <= 2000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_refresh_shuffles_whole_rows_only_of_changed_members(spark, star):
     runs.GoldRun.start(star, MONDAY).publish(ENGAGEMENT)
     table = ENGAGEMENT.table(star.gold)
