@@ -34,6 +34,7 @@ ENGAGEMENT_KEY = "fact_article_engagement_hash_key"
 ENGAGEMENT_GRAIN = ("article_id", "user_id", "ad_id")
 ENGAGEMENT_MEASURES = ("read_time_seconds", "scroll_depth", "clicked_ad")
 ENGAGEMENT_NAMES = {"language": "article_language"}
+VIEW_COLUMNS = (*ENGAGEMENT_GRAIN, *ARRIVAL_ORDER, "event_timestamp", *ENGAGEMENT_MEASURES)
 
 # Neighbouring ids are read at about the same time, so a batch of views touches few of the ranges.
 # Every range multiplies the folders of all advertisers and authors, which are committed one by one.
@@ -150,9 +151,7 @@ def observed_engagement(
     two rows is the later. ``article_range`` comes last and tells it where to look. ``layout``
     distributes the rows while they are still narrow, before their keys are hashed.
     """
-    views = page_views.select(
-        *ENGAGEMENT_GRAIN, *ARRIVAL_ORDER, "event_timestamp", *ENGAGEMENT_MEASURES
-    )
+    views = page_views.select(*VIEW_COLUMNS)
     described = lookup(
         latest_by_key(views, ENGAGEMENT_GRAIN, ARRIVAL_ORDER),
         hot_as_in=page_views,

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.joins import tasks_to_sort
 from starmart.session import byte_setting, shuffle_partitions, unless_configured
 from starmart.sources.raw import SCHEMAS
 from starmart.storage.files import Location
@@ -34,6 +36,15 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
+def shuffles_sized_for(batch: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a larger batch is shuffled to more tasks instead of larger ones."""
+    tasks = tasks_to_sort(batch.sparkSession, batch.count())
+    if not tasks:
+        return nullcontext()
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
+    return unless_configured(batch.sparkSession, settings)
+
+
 def checkpoint_of(name: str, warehouse: Warehouse) -> Location:
     return warehouse.root / "checkpoints" / name
 
@@ -58,6 +69,14 @@ class Feed:
     batch_bytes: int | None = None
     every: str | None = None
 
+    def at_once(self) -> Feed:
+        """The feed with all that is waiting in each batch, unless it has ``batch_bytes``.
+
+        This suits a stream that compares every batch with its whole table. In batches of a fixed
+        size, the work of catching up would grow with the square of the backlog.
+        """
+        return replace(self, batch_bytes=self.batch_bytes or EVERYTHING)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of this raw table."""
         return (

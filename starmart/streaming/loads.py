@@ -16,6 +16,7 @@ from starmart.operators.dedup import has_key, latest_by_key
 from starmart.operators.enrich import add_exact_kpis
 from starmart.operators.joins import join_many_to_one
 from starmart.plans import bronze
+from starmart.plans.facts import VIEW_COLUMNS
 from starmart.plans.gold import publish_observed_engagement
 from starmart.plans.silver import USERS, merge_dimension
 from starmart.sources import csv_text
@@ -25,7 +26,7 @@ from starmart.storage.scratch import workspace
 from starmart.storage.tables import PartitionedTable
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Warehouse
-from starmart.streaming.feeds import Feed, require_checkpoint
+from starmart.streaming.feeds import Feed, require_checkpoint, shuffles_sized_for
 
 STREAMED_USERS = "streamed_users"
 STREAMED_USERS_QUARANTINE = "streamed_users_quarantine"
@@ -93,16 +94,19 @@ def update_users(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         merge_dimension(changes, USERS, warehouse.silver, only_newer=True)
 
-    return feed.start(USERS.name, feed.read(warehouse.spark, "raw_users"), write_batch, warehouse)
+    changes = feed.at_once().read(warehouse.spark, "raw_users")
+    return feed.start(USERS.name, changes, write_batch, warehouse)
 
 
 def update_engagement(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Merge views into the observed engagement fact, described by the dimensions as stored."""
 
     def write_batch(views: DataFrame, batch_id: int) -> None:
-        publish_observed_engagement(views, warehouse)
+        with shuffles_sized_for(views):
+            publish_observed_engagement(views, warehouse)
 
-    views = feed.read(warehouse.spark, "page_views")
+    # Spark prunes no columns inside a batch, so every pass over it would read the unused ones too.
+    views = feed.at_once().read(warehouse.spark, "page_views").select(*VIEW_COLUMNS)
     return feed.start("observed_engagement", views, write_batch, warehouse)
 
 

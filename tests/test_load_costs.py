@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -24,6 +25,7 @@ from starmart.storage import superseded, upserts
 from starmart.storage.files import Location
 from starmart.storage.upserts import upsert_unique
 from starmart.storage.warehouse import Layer, Warehouse
+from starmart.streaming import feeds, loads
 from starmart.streaming.feeds import Feed
 from starmart.streaming.loads import update_engagement
 from tests.support import Stopped, assert_rows, frame, plan_of, session_settings, write_raw_table
@@ -285,3 +287,42 @@ def test_a_stream_gathers_rows_from_a_table_of_many_ranges(spark, star, tmp_path
     stored = OBSERVED_ENGAGEMENT.table(star.gold).read()
     assert_rows(stored.select("view_id", "received_at"), [(key, TUESDAY) for key in range(12)])
     assert len(stored.inputFiles()) <= 8
+
+
+def batches_of(stream) -> int:
+    stream.awaitTermination()
+    return sum(progress.numInputRows > 0 for progress in stream.recentProgress)
+
+
+def test_a_backlog_of_views_is_merged_once(spark, star, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "default_batch_bytes", lambda spark: 1)
+    earlier, later = scattered_views(MONDAY), scattered_views(TUESDAY)
+    gold.publish_observed_engagement(frame(spark, "page_views", earlier[:4] + later[8:]), star)
+    write_raw_table("page_views", later[:8], tmp_path / "first.parquet")
+    write_raw_table("page_views", earlier[4:], tmp_path / "second.parquet")
+    assert batches_of(update_engagement(Feed(str(tmp_path)), star)) == 1
+    stored = OBSERVED_ENGAGEMENT.table(star.gold).read()
+    assert_rows(stored.select("view_id", "received_at"), [(key, TUESDAY) for key in range(12)])
+
+
+def test_a_backlog_of_user_changes_is_merged_once(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "default_batch_bytes", lambda spark: 1)
+    for key in range(2):
+        write_raw_table("raw_users", [{"user_id": key, "load_no": 1}], tmp_path / f"{key}.parquet")
+    assert batches_of(loads.update_users(Feed(str(tmp_path)), warehouse)) == 1
+    assert_rows(warehouse.silver.read(USERS.name).select("user_id"), [(0,), (1,)])
+
+
+def test_a_large_batch_of_views_is_narrow_and_takes_more_tasks(warehouse, tmp_path, monkeypatch):
+    seen = []
+
+    def note_batch(views: DataFrame, warehouse: Warehouse) -> None:
+        seen.append((views.columns, plan_of(views.repartition("view_id"))))
+
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(loads, "publish_observed_engagement", note_batch)
+    write_raw_table("page_views", scattered_views(MONDAY), tmp_path / "views.parquet")
+    update_engagement(Feed(str(tmp_path)), warehouse).awaitTermination()
+    ((columns, plan),) = seen
+    assert re.search(r"hashpartitioning\(view_id#\w+, 12\)", plan)
+    assert "referrer" not in columns
